@@ -1,0 +1,44 @@
+"""Statistics over the last rows of an ordered window. They count rows, not days."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
+
+BAND_COLUMNS = ("middle_band", "upper_band", "lower_band")
+
+
+def rolling(statistic: Callable[[str], Column], value: str, series: WindowSpec, length: int) -> Column:
+    """A statistic of this row and those before it; null unless all ``length`` have a value."""
+    frame = series.rowsBetween(1 - length, 0)
+    return F.when(F.count(value).over(frame) == length, statistic(value).over(frame))
+
+
+@dataclass(frozen=True)
+class Bands:
+    """Bollinger bands: the mean of ``length`` rows, plus and minus ``width`` sample deviations."""
+
+    length: int = 10
+    width: float = 2.0
+
+    def __post_init__(self) -> None:
+        if self.length < 2 or self.width < 0:
+            raise ValueError("bands need a length of 2 or more and a width of 0 or more")
+
+    def statistics(self, value: str, series: WindowSpec) -> dict[str, Column]:
+        """The window columns ``deviation`` and ``middle_band``."""
+        return {
+            "deviation": rolling(F.stddev_samp, value, series, self.length),
+            "middle_band": rolling(F.avg, value, series, self.length),
+        }
+
+    def limits(self) -> dict[str, Column]:
+        """``upper_band`` and ``lower_band``, from the columns that ``statistics`` made."""
+        middle, reach = F.col("middle_band"), self.width * F.col("deviation")
+        return {"upper_band": middle + reach, "lower_band": middle - reach}
+
+
+STANDARD_BANDS = Bands()

@@ -1,0 +1,126 @@
+"""Running callers' own Spark SQL over the warehouse tables."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import batched
+from typing import Any
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import ParseException, PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tapeloom.functions.prices import finite
+from tapeloom.functions.rolling import BAND_COLUMNS, STANDARD_BANDS, Bands
+from tapeloom.operators.indicators import with_bands
+from tapeloom.operators.series import over_series
+from tapeloom.runtime import run_together, small_frame
+from tapeloom.storage.tables import Store, Table
+
+Arguments = Mapping[str, Any] | Sequence[Any]
+
+OUTCOMES = "query_id bigint, ok boolean, column_names array<string>, n_rows bigint, error string"
+
+_STATEMENTS_PER_WRITE = 1000
+_NOT_IN_PARQUET = ("void", "interval", "struct<>")
+
+
+class NotAQuery(ValueError):
+    """The text is empty, malformed, several statements, or a statement that could change something."""
+
+
+class Console:
+    """Makes tables available by name, as temporary views, and runs read-only SQL over them.
+
+    It guards against mistakes, not against hostile users: a query can still read whatever the
+    session can.
+    """
+
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
+        self.spark = spark
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+
+    def query(self, text: str | None, arguments: Arguments | None = None) -> DataFrame:
+        """The result of one query. Arguments are bound to its ``:name`` or ``?`` markers as values."""
+        if not text or text.isspace():
+            raise NotAQuery("the statement is empty")
+        if arguments is not None:
+            arguments = dict(arguments) if isinstance(arguments, Mapping) else list(arguments)
+        try:
+            # Spark runs a command as soon as it sees one. After these words only a query parses.
+            self.spark.sql(f"DESCRIBE QUERY {text}", arguments)
+        except ParseException as error:
+            raise NotAQuery(f"expected a single query: {str(error).strip()}") from error
+        return self.spark.sql(text, arguments)
+
+    def bands_over(
+        self, text: str, arguments: Arguments | None = None, bands: Bands = STANDARD_BANDS
+    ) -> DataFrame:
+        """Add Bollinger bands to the result of a query that gives ``cid``, ``date`` and ``close``."""
+        rows = self._query_with(["cid", "date", "close"], text, arguments)
+        usable = rows.withColumn("_close", finite(F.col("close")))
+        banded = with_bands(usable, ["cid"], ["date", "_close"], "_close", bands)
+        return banded.select(*rows.columns, *BAND_COLUMNS)
+
+    def line_over(self, text: str, arguments: Arguments | None = None) -> DataFrame:
+        """Number the points of one line per name, from a query of ``name``, ``date`` and ``value``."""
+        rows = self._query_with(["name", "date", "value"], text, arguments)
+        return over_series(rows, ["name"], ["date", "value"])
+
+    def answer_all(self, statements: DataFrame, store: Store) -> DataFrame:
+        """Run a table of ``query_id`` and ``sql_text``, and return the outcome of each statement.
+
+        Every full result is written to ``results/<query_id>`` in the store; see ``read_result``.
+        Statements run side by side, and one that fails doesn't affect the others.
+        """
+        outcomes = Table(store, "console_outcomes", OUTCOMES)
+        write = outcomes.replace
+        pending = statements.select("query_id", "sql_text").toLocalIterator()
+        for some in batched(pending, _STATEMENTS_PER_WRITE):
+            answers = run_together(self.spark, *(partial(self._answer, store, *row) for row in some))
+            write(small_frame(self.spark, answers, OUTCOMES).coalesce(1))
+            write = outcomes.append
+        return outcomes.read().join(statements, "query_id", "left_semi")
+
+    def _answer(self, store: Store, query_id: int, text: str | None) -> tuple:
+        try:
+            result = self.query(text)
+            stored = _storable(result)
+            # Writing evaluates every column, so errors that a mere count would skip show up too.
+            stored.write.mode("overwrite").parquet(_result_folder(store, query_id))
+            written = self.spark.read.schema(stored.schema).parquet(_result_folder(store, query_id))
+            return query_id, True, result.columns, written.count(), None
+        except (NotAQuery, PySparkException, Py4JJavaError) as error:
+            return query_id, False, None, None, str(error).strip() or type(error).__name__
+
+    def _query_with(self, columns: list[str], text: str, arguments: Arguments | None) -> DataFrame:
+        rows = self.query(text, arguments)
+        present = [name.lower() for name in rows.columns]
+        lacking = [name for name in columns if present.count(name) != 1]
+        if lacking:
+            raise ValueError(f"the query must give exactly one column each of {', '.join(lacking)}")
+        return rows
+
+
+def read_result(store: Store, query_id: int) -> DataFrame:
+    """The rows that ``Console.answer_all`` stored for a statement, under their own column names."""
+    rows = store.spark.read.parquet(_result_folder(store, query_id))
+    return rows.toDF(*(field.metadata["name"] for field in rows.schema))
+
+
+def _result_folder(store: Store, query_id: int) -> str:
+    return f"{store.location}/results/{int(query_id)}"
+
+
+def _storable(result: DataFrame) -> DataFrame:
+    """Number the columns, whose names may repeat, and turn types that Parquet lacks into text."""
+    numbered = result.toDF(*(f"c{i}" for i in range(len(result.columns))))
+    columns = []
+    for field, name in zip(numbered.schema, result.columns, strict=True):
+        as_text = any(kind in field.dataType.simpleString() for kind in _NOT_IN_PARQUET)
+        column = F.col(field.name).cast("string") if as_text else F.col(field.name)
+        columns.append(column.alias(field.name, metadata={"name": name}))
+    return numbered.select(*columns)

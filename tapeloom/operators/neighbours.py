@@ -1,0 +1,188 @@
+"""Companies whose returns move alike, found through an inverted-file index.
+
+Each company is a unit vector of returns by date. Vectors are filed in the cell of their nearest
+centre, and each looks for peers only in the few cells nearest to it (Jegou et al., "Product
+Quantization for Nearest Neighbor Search", 2011). The similarities reported are exact; only the
+choice of peers is approximate.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tapeloom.runtime import ship_with_tasks
+from tapeloom.storage.scratch import materialize
+
+ship_with_tasks(__name__)
+
+_SAMPLE_PER_CELL = 24
+_MAX_SAMPLE_VALUES = 2**25
+_REFINEMENTS = 8
+_ROWS_PER_PRODUCT = 1024
+
+
+@dataclass(frozen=True)
+class PeerSearch:
+    """How hard to look. More ``probes`` find closer peers; ``shard_size`` bounds a task's memory."""
+
+    peers: int = 5
+    min_returns: int = 20
+    probes: int | None = None
+    max_cells: int = 8192
+    shard_size: int = 4096
+
+    def n_cells(self, n_companies: int) -> int:
+        """About twice the root of the companies, but few enough for a cell to offer enough peers."""
+        roomy = n_companies // (16 * self.peers)
+        return max(1, min(2 * math.isqrt(n_companies), roomy, self.max_cells))
+
+    def n_probes(self, n_cells: int) -> int:
+        return min(n_cells, self.probes or math.ceil(1.5 * math.log2(2 * n_cells)))
+
+
+def similar_companies(returns: DataFrame, search: PeerSearch = PeerSearch()) -> DataFrame:
+    """``(cid, rank, peer_cid, similarity)``: each company's closest peers by cosine of returns.
+
+    Companies with too few returns, or only returns of 0, take no part.
+    """
+    vectors = materialize(_unit_vectors(returns, search.min_returns))
+    n_companies = vectors.count()
+    if n_companies < 2:
+        return _best(returns.sparkSession.createDataFrame([], _MATCHES), search.peers)
+
+    n_cells = search.n_cells(n_companies)
+    index = returns.sparkSession.sparkContext.broadcast(_train_index(vectors, n_companies, n_cells))
+    filed = materialize(
+        vectors.mapInArrow(
+            partial(_file_vectors, index=index, n_probes=search.n_probes(n_cells)),
+            f"{vectors.schema.toDDL()}, cells array<int>",
+        )
+    )
+    matches = (
+        _meetings(filed, search)
+        .groupBy("cell", "shard")
+        .applyInArrow(lambda meeting: _match(meeting, search.peers), _MATCHES)
+    )
+    return _best(matches, search.peers)
+
+
+_MATCHES = "cid bigint, peer_cid bigint, similarity double"
+
+
+def _unit_vectors(returns: DataFrame, min_returns: int) -> DataFrame:
+    """Sparse vectors ``(cid, days, weights)``. The calendar bounds their length."""
+    move = F.col("daily_return")
+    return (
+        returns.groupBy("cid")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), move))).alias("moves"),
+            F.sqrt(F.sum(move * move)).alias("norm"),
+        )
+        .where((F.size("moves") >= min_returns) & (F.col("norm") > 0))
+        .select(
+            "cid",
+            F.col("moves.day").alias("days"),
+            F.transform("moves.daily_return", lambda value: value / F.col("norm")).alias("weights"),
+        )
+    )
+
+
+def _train_index(vectors: DataFrame, n_companies: int, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The days and cell centres that spherical k-means finds in a sample of bounded size."""
+    n_days = vectors.select(F.explode("days")).distinct().count()
+    size = max(1, min(_SAMPLE_PER_CELL * n_cells, _MAX_SAMPLE_VALUES // n_days))
+    draw = F.pmod(F.xxhash64("cid"), F.lit(n_companies))
+    sample = vectors.where(draw < 2 * size).orderBy(draw, "cid").limit(size).toArrow()
+
+    days = _days_of(sample)
+    points = _dense(sample, days)
+    centres = points[:n_cells]
+    for _ in range(_REFINEMENTS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _nearest(points, centres, 1)[0][:, 0], points)
+        lengths = np.linalg.norm(sums, axis=1)
+        if lengths.any():
+            centres = sums[lengths > 0] / lengths[lengths > 0, None]
+    return days, centres
+
+
+def _meetings(filed: DataFrame, search: PeerSearch) -> DataFrame:
+    """Send each vector to the cells it probes, as a ``member`` of the nearest and a visitor elsewhere.
+
+    A crowded cell is split into shards. Its members are then so alike that any shard holds good
+    peers, and a visitor is sent to just one.
+    """
+    visits = filed.select("cid", "days", "weights", F.posexplode("cells").alias("probe", "cell"))
+    visits = visits.withColumn("member", F.col("probe") == 0)
+    n_shards = F.ceil(F.count_if("member") / search.shard_size)
+    shards = visits.groupBy("cell").agg(n_shards.alias("n_shards")).where(F.col("n_shards") > 0)
+    # At most ``max_cells`` rows.
+    return visits.join(F.broadcast(shards), "cell").select(
+        "cell", F.pmod(F.hash("cid"), "n_shards").alias("shard"), "cid", "member", "days", "weights"
+    )
+
+
+def _best(matches: DataFrame, peers: int) -> DataFrame:
+    closest_first = Window.partitionBy("cid").orderBy(F.desc("similarity"), "peer_cid")
+    return (
+        matches.withColumn("rank", F.row_number().over(closest_first))
+        .where(F.col("rank") <= peers)
+        .select("cid", "rank", "peer_cid", "similarity")
+    )
+
+
+def _file_vectors(
+    batches: Iterator[pa.RecordBatch], index: Broadcast, n_probes: int
+) -> Iterator[pa.RecordBatch]:
+    days, centres = index.value
+    for batch in batches:
+        cells, _ = _nearest(_dense(batch, days), centres, n_probes)
+        yield batch.append_column("cells", pa.array(list(cells), pa.list_(pa.int32())))
+
+
+def _match(meeting: pa.Table, peers: int) -> pa.Table:
+    """Each vector's closest members in one shard."""
+    points, cids = _dense(meeting, _days_of(meeting)), meeting["cid"].to_numpy()
+    members = meeting["member"].to_numpy()
+    places, similarity = _nearest(points, points[members], peers + 1)
+    seeker, peer = np.repeat(cids, places.shape[1]), cids[members][places].ravel()
+    found = pa.table({"cid": seeker, "peer_cid": peer, "similarity": similarity.ravel()})
+    return found.filter(pa.array(seeker != peer))
+
+
+def _nearest(points: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per point, the places of the most similar targets, best first, and their similarities."""
+    count = min(count, len(targets))
+    places, values = [], []
+    for start in range(0, len(points), _ROWS_PER_PRODUCT):
+        scores = points[start : start + _ROWS_PER_PRODUCT] @ targets.T
+        top = np.argpartition(scores, -count, axis=1)[:, -count:]
+        top = np.take_along_axis(top, np.argsort(-np.take_along_axis(scores, top, 1), 1), 1)
+        places.append(top)
+        values.append(np.take_along_axis(scores, top, 1))
+    return np.concatenate(places), np.concatenate(values)
+
+
+def _days_of(vectors: pa.Table) -> np.ndarray:
+    return np.unique(pc.list_flatten(vectors["days"]).to_numpy())
+
+
+def _dense(vectors: pa.Table | pa.RecordBatch, days: np.ndarray) -> np.ndarray:
+    """One matrix row per sparse vector and one column per day; other days are left out."""
+    row = pc.list_parent_indices(vectors["days"]).to_numpy()
+    day = pc.list_flatten(vectors["days"]).to_numpy()
+    weight = pc.list_flatten(vectors["weights"]).to_numpy()
+    known = np.isin(day, days)
+    matrix = np.zeros((len(vectors), len(days)))
+    matrix[row[known], np.searchsorted(days, day[known])] = weight[known]
+    return matrix
