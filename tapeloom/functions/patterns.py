@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 GRAM_LENGTH = 6
 
 
+def is_plain_text(term: Column) -> Column:
+    """Whether the term has neither wildcards nor backslashes."""
+    return ~term.rlike(r"[%_\\]")
+
+
 def like_pattern(term: Column) -> Column:
     """The term as a pattern that LIKE accepts; null if it ends in an unpaired backslash."""
     unpaired = F.replace(term, F.lit("\\\\"), F.lit("")).endswith("\\")

@@ -23,7 +23,7 @@ def clean(quotes: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     Clean quotes have a parsed ``price`` and their symbol's latest name in capitals. Quarantined
     quotes keep all their columns as they were, beside that ``price`` and their ``verdict``.
     """
-    judged = with_verdict(materialize(with_fault(quotes)))
+    judged = materialize(with_verdict(with_fault(quotes)))
     is_kept = F.col("verdict") == KEPT
     kept = judged.where(is_kept).withColumn("name", F.col("clean_name"))
     kept, quarantined, n_quotes = run_together(

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.operators.closes import daily_closes, with_return
@@ -16,17 +16,20 @@ from tapeloom.runtime import run_together
 from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import Store
 
-# Companies within the same thousandth of a standard deviation are trained on as one weighted point.
-_CELLS_PER_DEVIATION = 1000
+# Training sees one weighted point per grid cell, so its cost doesn't grow with the companies.
+_CELLS_PER_DEVIATION = 64
+_LEAST_CELLS_PER_CLUSTER = 10
 
 
 def company_profiles(bars: DataFrame, ticks: DataFrame, min_returns: int = 20) -> DataFrame:
     """``swing``, the median absolute return, and ``activity``, the logarithm of 1 + ticks per close."""
-    # The median holds a company's returns in memory: at most one per calendar day.
+    # A company has at most one return per calendar day, so they fit in an array.
+    moves = F.sort_array(F.collect_list(F.abs("daily_return")))
+    middle_two = [F.get(moves, F.floor((F.size(moves) - less) / 2).cast("int")) for less in (0, 1)]
     swings = (
         with_return(daily_closes(bars))
         .groupBy("cid")
-        .agg(F.median(F.abs("daily_return")).alias("swing"), F.count("*").alias("n_closes"))
+        .agg((sum(middle_two) / 2).alias("swing"), F.count("*").alias("n_closes"))
         .where(F.col("n_closes") > min_returns)
     )
     activity = F.log1p(F.zeroifnull("count") / F.col("n_closes"))
@@ -46,23 +49,28 @@ def cluster_companies(profiles: DataFrame, store: Store, k: int = 5, restarts: i
     assembler = VectorAssembler(inputCols=["swing", "activity"], outputCol="measures")
     measured = assembler.transform(profiles)
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(measured)
-    centres = _best_centres(_weighted_points(scaler.transform(measured)), k, restarts)
+    centres = _best_centres(_weighted_points(scaler.transform(measured), k), k, restarts)
 
     model = PipelineModel([assembler, scaler, centres])
     model.write().overwrite().save(f"{store.location}/models/company_clusters")
     return model.transform(profiles).select(*profiles.columns, "cluster")
 
 
-def _weighted_points(scaled: DataFrame) -> DataFrame:
+def _weighted_points(scaled: DataFrame, k: int) -> DataFrame:
+    """The means of the grid's cells; or, where it is too coarse to tell them apart, the points."""
     axes = [vector_to_array("features")[axis] for axis in (0, 1)]
-    return materialize(
-        scaled.groupBy(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes))
-        .agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("weight"))
-        .select(array_to_vector("mean").alias("features"), "weight")
-    )
+
+    def merged_by(cell: list[Column]) -> DataFrame:
+        means = scaled.groupBy(*cell).agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("weight"))
+        return materialize(means.select(array_to_vector("mean").alias("features"), "weight"))
+
+    cells = merged_by([F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes])
+    return cells if cells.count() >= _LEAST_CELLS_PER_CLUSTER * k else merged_by(axes)
 
 
 def _best_centres(points: DataFrame, k: int, restarts: int) -> KMeansModel:
-    starts = [KMeans(k=k, seed=seed, weightCol="weight", predictionCol="cluster") for seed in range(restarts)]
+    """A single start often ends in a poor optimum. A random one is sure to begin with k centres."""
+    learner = partial(KMeans, k=k, tol=1 / _CELLS_PER_DEVIATION, weightCol="weight", predictionCol="cluster")
+    starts = [learner(seed=seed, initMode="k-means||" if seed else "random") for seed in range(restarts)]
     fitted = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(fitted, key=lambda model: model.summary.trainingCost)

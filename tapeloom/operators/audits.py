@@ -28,8 +28,10 @@ def price_conflicts(
     cut into slots, and prices near the end of one are also copied into the next.
     """
     is_audited, ts = F.col("audited_price").isNotNull(), F.col("ts")
+    sides = quotes.select("symbol", F.col("feed") == feed).distinct()
+    on_both_sides = sides.groupBy("symbol").count().where(F.col("count") == 2).select("symbol")
     instants = (
-        only_priced(quotes.where(F.col("symbol").isNotNull()))
+        only_priced(lookup(quotes, on_both_sides, "symbol", "left_semi"))
         .groupBy("symbol", "ts", F.when(F.col("feed") == feed, F.col("price")).alias("audited_price"))
         .agg(F.count("*").alias("n_quotes"), F.max_by("price", "seq").alias("price"))
     )

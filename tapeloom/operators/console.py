@@ -9,7 +9,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.functions.prices import finite
@@ -77,13 +77,15 @@ class Console:
         Statements run side by side, and one that fails doesn't affect the others.
         """
         outcomes = Table(store, "console_outcomes", OUTCOMES)
-        write = outcomes.replace
-        pending = statements.select("query_id", "sql_text").toLocalIterator()
-        for some in batched(pending, _STATEMENTS_PER_WRITE):
-            answers = run_together(self.spark, *(partial(self._answer, store, *row) for row in some))
-            write(small_frame(self.spark, answers, OUTCOMES).coalesce(1))
-            write = outcomes.append
-        return outcomes.read().join(statements, "query_id", "left_semi")
+        pending = batched(statements.select("query_id", "sql_text").toLocalIterator(), _STATEMENTS_PER_WRITE)
+        outcomes.replace(self._answer_some(store, next(pending, ())))
+        for some in pending:
+            outcomes.append(self._answer_some(store, some))
+        return outcomes.read()
+
+    def _answer_some(self, store: Store, statements: Sequence[Row]) -> DataFrame:
+        answers = run_together(self.spark, *(partial(self._answer, store, *row) for row in statements))
+        return small_frame(self.spark, answers, OUTCOMES).coalesce(1)
 
     def _answer(self, store: Store, query_id: int, text: str | None) -> tuple:
         try:

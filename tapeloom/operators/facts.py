@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.prices import finite, is_finite, quoted_number
@@ -26,10 +26,11 @@ def ticks(quotes: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def partial_bars(quotes: DataFrame, period: Column) -> DataFrame:
+def partial_bars(quotes: DataFrame, period: Column, *more: Column) -> DataFrame:
     """Per symbol and period, bars that still know when their ``first`` and ``last`` price were quoted.
 
     Every quote counts, whatever its volume. Partial bars of separate deliveries can be merged.
+    ``more`` are further aggregates to compute in the same pass.
     """
     return (
         with_price(quotes.where(F.col("symbol").isNotNull()))
@@ -41,6 +42,7 @@ def partial_bars(quotes: DataFrame, period: Column) -> DataFrame:
             F.min("price").alias("low"),
             F.sum("volume").alias("volume"),
             F.count("*").alias("n_quotes"),
+            *more,
         )
     )
 
@@ -52,12 +54,12 @@ def merge_partial_bars(partials: DataFrame, period: str) -> DataFrame:
     return partials.groupBy("symbol", period).agg(*(f(name).alias(name) for name, f in merge.items()))
 
 
-def finish_bars(partials: DataFrame, period: str) -> DataFrame:
+def finish_bars(partials: DataFrame, period: str, *more: str) -> DataFrame:
     """The bars of the periods in which the summed volume is positive."""
     return (
         partials.where(F.col("volume") > 0)
         .withColumns({"open": F.col("first.price"), "close": F.col("last.price")})
-        .select("symbol", period, *PRICES, "volume", "n_quotes")
+        .select("symbol", period, *more, *PRICES, "volume", "n_quotes")
     )
 
 
@@ -66,6 +68,13 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
     return finish_bars(partial_bars(quotes, day_of("ts").alias("date")), "date")
 
 
+def named_daily_bars(quotes: DataFrame) -> DataFrame:
+    """The ``daily_bars`` of symbols that have a name, with the latest one, from a single scan."""
+    partials = partial_bars(quotes, day_of("ts").alias("date"), F.max(stamped("name")).alias("naming"))
+    latest_name = F.max("naming").over(Window.partitionBy("symbol"))["name"]
+    return finish_bars(partials.withColumn("name", latest_name), "date", "name").dropna(subset="name")
+
+
 def intraday_bars(quotes: DataFrame, length: timedelta) -> DataFrame:
     """One bar per symbol and traded slot of the given length, from ``start`` on."""
     return finish_bars(partial_bars(quotes, time_slot("ts", length)["start"].alias("start")), "start")

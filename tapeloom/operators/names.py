@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeloom.functions.symbols import canonical_name
@@ -20,27 +20,12 @@ def name_periods(quotes: DataFrame) -> DataFrame:
     Runs of one name are first shortened to their head within each day, which leaves about one row
     per symbol and day. Only those heads are followed across a symbol's whole history.
     """
-    day = Window.partitionBy("symbol", day_of("ts")).orderBy("ts")
-    is_new_name = ~F.col("name").eqNullSafe(F.col("previous"))
-    daily_heads = materialize(
-        quotes.where(F.col("symbol").isNotNull() & F.col("name").isNotNull())
-        .groupBy("symbol", "ts")
-        .agg(canonical_name(F.max_by("name", "seq")).alias("name"))
-        .withColumn("previous", F.lag("name").over(day))
-        .where(is_new_name)
-        .select("symbol", "name", F.col("ts").alias("valid_from"))
+    heads = materialize(_daily_heads(quotes))
+    changes = over_series(heads, ["symbol"], ["ts"], _previous_name, lookback=1).where(_is_new_name())
+    periods = over_series(changes.select(*heads.columns), ["symbol"], ["ts"], _next_time, lookahead=1)
+    return periods.select(
+        "symbol", F.col("position").alias("version"), "name", F.col("ts").alias("valid_from"), "valid_to"
     )
-    changes = over_series(
-        daily_heads, ["symbol"], ["valid_from"], lambda w: {"previous": F.lag("name").over(w)}, 1
-    ).where(is_new_name)
-    periods = over_series(
-        changes.select(*daily_heads.columns),
-        ["symbol"],
-        ["valid_from"],
-        lambda w: {"valid_to": F.lead("valid_from").over(w)},
-        lookahead=1,
-    )
-    return periods.select("symbol", F.col("position").alias("version"), "name", "valid_from", "valid_to")
 
 
 def linked_symbols(*listings: DataFrame) -> DataFrame:
@@ -69,3 +54,40 @@ def linked_symbols(*listings: DataFrame) -> DataFrame:
     return lookup(members, followers, "group_symbol").select(
         "symbol", "group_symbol", (1 + F.zeroifnull("count")).alias("group_size")
     )
+
+
+def _daily_heads(quotes: DataFrame) -> DataFrame:
+    """``(symbol, name, ts)`` wherever a name opens a symbol's day or takes over during it.
+
+    On most days a symbol has one name, and an aggregate settles the matter. Only the quotes of the
+    other days are shuffled and put in order.
+    """
+    named = quotes.where(F.col("symbol").isNotNull() & F.col("name").isNotNull())
+    named = named.select("symbol", day_of("ts").alias("day"), "ts", "seq", "name")
+    name = canonical_name(F.col("name"))
+    days = materialize(
+        named.groupBy("symbol", "day", "name")
+        .agg(F.min("ts").alias("ts"))
+        .groupBy("symbol", "day")
+        .agg(F.min(name).alias("name"), F.min("ts").alias("ts"), (F.min(name) < F.max(name)).alias("mixed"))
+    )
+    of_mixed_days = (
+        lookup(named, days.where("mixed").select("symbol", "day"), ["symbol", "day"], "left_semi")
+        .groupBy("symbol", "day", "ts")
+        .agg(F.max_by(name, "seq").alias("name"))
+        .withColumns(_previous_name(Window.partitionBy("symbol", "day").orderBy("ts")))
+        .where(_is_new_name())
+    )
+    return unite(days.where(~F.col("mixed")), of_mixed_days).select("symbol", "name", "ts")
+
+
+def _previous_name(series: WindowSpec) -> dict[str, Column]:
+    return {"previous": F.lag("name").over(series)}
+
+
+def _next_time(series: WindowSpec) -> dict[str, Column]:
+    return {"valid_to": F.lead("ts").over(series)}
+
+
+def _is_new_name() -> Column:
+    return ~F.col("name").eqNullSafe(F.col("previous"))

@@ -20,11 +20,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.runtime import ship_with_tasks
+from tapeloom.runtime import ship_with_tasks, small_frame
 from tapeloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
+_MATCHES = "cid bigint, peer_cid bigint, similarity double"
+
 _SAMPLE_PER_CELL = 24
 _MAX_SAMPLE_VALUES = 2**25
 _REFINEMENTS = 8
@@ -33,61 +35,55 @@ _ROWS_PER_PRODUCT = 1024
 
 @dataclass(frozen=True)
 class PeerSearch:
-    """How hard to look. More ``probes`` find closer peers; ``shard_size`` bounds a task's memory."""
+    """How hard to look. More ``probes`` find closer peers; ``block_size`` bounds a task's memory."""
 
     peers: int = 5
     min_returns: int = 20
-    probes: int | None = None
+    probes: int = 6
     max_cells: int = 8192
-    shard_size: int = 4096
+    block_size: int = 4096
 
     def n_cells(self, n_companies: int) -> int:
-        """About twice the root of the companies, but few enough for a cell to offer enough peers."""
+        """About twice the root of the companies, but few enough for a cell to offer a choice."""
         roomy = n_companies // (16 * self.peers)
         return max(1, min(2 * math.isqrt(n_companies), roomy, self.max_cells))
 
-    def n_probes(self, n_cells: int) -> int:
-        return min(n_cells, self.probes or math.ceil(1.5 * math.log2(2 * n_cells)))
+
+STANDARD_SEARCH = PeerSearch()
 
 
-def similar_companies(returns: DataFrame, search: PeerSearch = PeerSearch()) -> DataFrame:
+def similar_companies(returns: DataFrame, search: PeerSearch = STANDARD_SEARCH) -> DataFrame:
     """``(cid, rank, peer_cid, similarity)``: each company's closest peers by cosine of returns.
 
     Companies with too few returns, or only returns of 0, take no part.
     """
+    spark = returns.sparkSession
     vectors = materialize(_unit_vectors(returns, search.min_returns))
     n_companies = vectors.count()
     if n_companies < 2:
-        return _best(returns.sparkSession.createDataFrame([], _MATCHES), search.peers)
+        return _best(small_frame(spark, [], _MATCHES), search.peers)
 
     n_cells = search.n_cells(n_companies)
-    index = returns.sparkSession.sparkContext.broadcast(_train_index(vectors, n_companies, n_cells))
-    filed = materialize(
-        vectors.mapInArrow(
-            partial(_file_vectors, index=index, n_probes=search.n_probes(n_cells)),
-            f"{vectors.schema.toDDL()}, cells array<int>",
-        )
-    )
-    matches = (
-        _meetings(filed, search)
-        .groupBy("cell", "shard")
-        .applyInArrow(lambda meeting: _match(meeting, search.peers), _MATCHES)
+    sample = _sample(vectors, n_companies, _SAMPLE_PER_CELL * n_cells, search.peers + 1)
+    index = spark.sparkContext.broadcast(_train_index(sample, n_cells))
+    file_vectors = partial(_file_vectors, index=index, n_probes=search.probes)
+    filed = materialize(vectors.mapInArrow(file_vectors, f"{vectors.schema.toDDL()}, cells array<int>"))
+
+    reserve, peers = sample.take(np.arange(len(sample))[: search.peers + 1]), search.peers
+    seekers, members = (side.groupBy("cell", "shard", "party") for side in _blocks(filed, search.block_size))
+    matches = seekers.cogroup(members).applyInArrow(
+        lambda asking, offered: _match(asking, offered, reserve, peers), _MATCHES
     )
-    return _best(matches, search.peers)
-
-
-_MATCHES = "cid bigint, peer_cid bigint, similarity double"
+    return _best(matches, peers)
 
 
 def _unit_vectors(returns: DataFrame, min_returns: int) -> DataFrame:
     """Sparse vectors ``(cid, days, weights)``. The calendar bounds their length."""
     move = F.col("daily_return")
+    moves = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), move)))
     return (
         returns.groupBy("cid")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), move))).alias("moves"),
-            F.sqrt(F.sum(move * move)).alias("norm"),
-        )
+        .agg(moves.alias("moves"), F.sqrt(F.sum(move * move)).alias("norm"))
         .where((F.size("moves") >= min_returns) & (F.col("norm") > 0))
         .select(
             "cid",
@@ -97,80 +93,96 @@ def _unit_vectors(returns: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
-def _train_index(vectors: DataFrame, n_companies: int, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The days and cell centres that spherical k-means finds in a sample of bounded size."""
+def _sample(vectors: DataFrame, n_companies: int, wanted: int, at_least: int) -> pa.Table:
+    """A repeatable sample to train on, cut so that its matrix has a fixed greatest size."""
     n_days = vectors.select(F.explode("days")).distinct().count()
-    size = max(1, min(_SAMPLE_PER_CELL * n_cells, _MAX_SAMPLE_VALUES // n_days))
+    size = max(at_least, min(wanted, _MAX_SAMPLE_VALUES // n_days))
     draw = F.pmod(F.xxhash64("cid"), F.lit(n_companies))
-    sample = vectors.where(draw < 2 * size).orderBy(draw, "cid").limit(size).toArrow()
-
-    days = _days_of(sample)
-    points = _dense(sample, days)
-    centres = points[:n_cells]
-    for _ in range(_REFINEMENTS):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest(points, centres, 1)[0][:, 0], points)
-        lengths = np.linalg.norm(sums, axis=1)
-        if lengths.any():
-            centres = sums[lengths > 0] / lengths[lengths > 0, None]
-    return days, centres
+    return vectors.where(draw < 2 * size + 64).orderBy(draw, "cid").limit(size).toArrow()
 
 
-def _meetings(filed: DataFrame, search: PeerSearch) -> DataFrame:
-    """Send each vector to the cells it probes, as a ``member`` of the nearest and a visitor elsewhere.
+def _blocks(filed: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The vectors that probe each cell and those filed in it, both cut into blocks of bounded size.
 
-    A crowded cell is split into shards. Its members are then so alike that any shard holds good
-    peers, and a visitor is sent to just one.
+    The members of a crowded cell are split into shards. They are then so alike that any shard holds
+    good peers, so a seeker visits just one. Too many seekers are split into parties, each of which
+    gets its own copy of the shard.
     """
     visits = filed.select("cid", "days", "weights", F.posexplode("cells").alias("probe", "cell"))
-    visits = visits.withColumn("member", F.col("probe") == 0)
-    n_shards = F.ceil(F.count_if("member") / search.shard_size)
-    shards = visits.groupBy("cell").agg(n_shards.alias("n_shards")).where(F.col("n_shards") > 0)
-    # At most ``max_cells`` rows.
-    return visits.join(F.broadcast(shards), "cell").select(
-        "cell", F.pmod(F.hash("cid"), "n_shards").alias("shard"), "cid", "member", "days", "weights"
-    )
+    is_member = F.col("probe") == 0
+    n_shards = F.greatest(F.ceil(F.count_if(is_member) / block_size), F.lit(1))
+    n_parties = F.ceil(F.count("*") / n_shards / block_size)
+    sizes = visits.groupBy("cell").agg(n_shards.alias("n_shards"), n_parties.alias("n_parties"))
+    # One row per cell, so at most ``max_cells`` rows.
+    visits = visits.join(F.broadcast(sizes), "cell").withColumn("shard", F.pmod(F.hash("cid"), "n_shards"))
+
+    seekers = visits.withColumn("party", F.pmod(F.xxhash64("cid"), "n_parties"))
+    members = visits.where(is_member).withColumn("party", F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)))
+    columns = ["cell", "shard", "party", "cid", "days", "weights"]
+    return seekers.select(*columns), members.select(*columns)
 
 
 def _best(matches: DataFrame, peers: int) -> DataFrame:
     closest_first = Window.partitionBy("cid").orderBy(F.desc("similarity"), "peer_cid")
     return (
-        matches.withColumn("rank", F.row_number().over(closest_first))
+        matches.repartition("cid")
+        .groupBy("cid", "peer_cid")
+        .agg(F.max("similarity").alias("similarity"))
+        .withColumn("rank", F.row_number().over(closest_first))
         .where(F.col("rank") <= peers)
         .select("cid", "rank", "peer_cid", "similarity")
     )
 
 
+def _train_index(sample: pa.Table, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sample's days, and the cell centres over them that spherical k-means finds."""
+    days = _days_of(sample)
+    points = _dense(sample, days)
+    centres = points[:n_cells]
+    for _ in range(_REFINEMENTS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _nearest(points, centres, 1)[0][:, 0], points)
+        lengths = np.linalg.norm(sums, axis=1)
+        if lengths.any():
+            centres = sums[lengths > 0] / lengths[lengths > 0, None]
+    return days, centres
+
+
 def _file_vectors(
     batches: Iterator[pa.RecordBatch], index: Broadcast, n_probes: int
 ) -> Iterator[pa.RecordBatch]:
     days, centres = index.value
-    for batch in batches:
+    for batch in filter(len, batches):
         cells, _ = _nearest(_dense(batch, days), centres, n_probes)
         yield batch.append_column("cells", pa.array(list(cells), pa.list_(pa.int32())))
 
 
-def _match(meeting: pa.Table, peers: int) -> pa.Table:
-    """Each vector's closest members in one shard."""
-    points, cids = _dense(meeting, _days_of(meeting)), meeting["cid"].to_numpy()
-    members = meeting["member"].to_numpy()
-    places, similarity = _nearest(points, points[members], peers + 1)
-    seeker, peer = np.repeat(cids, places.shape[1]), cids[members][places].ravel()
-    found = pa.table({"cid": seeker, "peer_cid": peer, "similarity": similarity.ravel()})
-    return found.filter(pa.array(seeker != peer))
+def _match(seekers: pa.Table, members: pa.Table, reserve: pa.Table, peers: int) -> pa.Table:
+    """Each seeker's closest members. A cell with too few also offers the reserve, so none goes short."""
+    found = []
+    for offered in [members] if len(members) > peers else filter(len, [members, reserve]):
+        days = _days_of(offered)
+        places, similarity = _nearest(_dense(seekers, days), _dense(offered, days), peers + 1)
+        pairs = {
+            "cid": np.repeat(seekers["cid"].to_numpy(), places.shape[1]),
+            "peer_cid": offered["cid"].to_numpy()[places].ravel(),
+            "similarity": similarity.ravel(),
+        }
+        found.append(pa.table(pairs).filter(pairs["cid"] != pairs["peer_cid"]))
+    return pa.concat_tables(found)
 
 
 def _nearest(points: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Per point, the places of the most similar targets, best first, and their similarities."""
     count = min(count, len(targets))
-    places, values = [], []
+    places, values = np.empty((len(points), count), int), np.empty((len(points), count))
     for start in range(0, len(points), _ROWS_PER_PRODUCT):
-        scores = points[start : start + _ROWS_PER_PRODUCT] @ targets.T
+        some = slice(start, start + _ROWS_PER_PRODUCT)
+        scores = points[some] @ targets.T
         top = np.argpartition(scores, -count, axis=1)[:, -count:]
-        top = np.take_along_axis(top, np.argsort(-np.take_along_axis(scores, top, 1), 1), 1)
-        places.append(top)
-        values.append(np.take_along_axis(scores, top, 1))
-    return np.concatenate(places), np.concatenate(values)
+        places[some] = np.take_along_axis(top, np.argsort(-np.take_along_axis(scores, top, 1), 1), 1)
+        values[some] = np.take_along_axis(scores, places[some], 1)
+    return places, values
 
 
 def _days_of(vectors: pa.Table) -> np.ndarray:

@@ -6,15 +6,31 @@ text that a match must contain, and an equi-join on that piece finds the few sym
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.patterns import fold_case, like_pattern, offered_grams, required_grams
+from tapeloom.functions.patterns import fold_case, is_plain_text, like_pattern, offered_grams, required_grams
 from tapeloom.functions.symbols import NO_COMPANY
 from tapeloom.operators.skew import lookup
 from tapeloom.storage.scratch import materialize
 
 
+class _Place(NamedTuple):
+    """Where in a symbol a term has to be: as wildcards around its pattern, and as a text test."""
+
+    before: str
+    after: str
+    plain_test: Callable[[Column, Column], Column]
+
+
+_WHOLE = _Place("", "", F.equal_null)
+_START = _Place("", "%", F.startswith)
+_ANYWHERE = _Place("%", "%", F.contains)
+
+
 def resolve_exactly(searches: DataFrame, companies: DataFrame) -> DataFrame:
     """Add ``n_matches``, the companies whose symbol is the ``term``, and ``company_id``.
 
@@ -34,10 +50,10 @@ def resolve_loosely(searches: DataFrame, companies: DataFrame) -> DataFrame:
     exact = symbols.withColumnRenamed("symbol", "term").withColumn("tier", F.lit(1))
     unsettled = searches.select("term").distinct().join(exact, "term", "left_anti")
     tier = (
-        F.when(_matches("{}", ignore_case=True), 2)
-        .when(_matches("{}%"), 3)
-        .when(_matches("%{}%"), 4)
-        .when(_matches("%{}%", ignore_case=True), 5)
+        F.when(_matches(_WHOLE, ignore_case=True), 2)
+        .when(_matches(_START), 3)
+        .when(_matches(_ANYWHERE), 4)
+        .when(_matches(_ANYWHERE, ignore_case=True), 5)
     )
     loose = (
         _candidates(_file_terms(unsettled, symbols), symbols)
@@ -57,7 +73,7 @@ def find_containing(searches: DataFrame, companies: DataFrame) -> DataFrame:
     """
     symbols = _symbols(companies)
     filed = _file_terms(searches.groupBy("term").agg(F.max("getmax").alias("getmax")), symbols)
-    contained = _matches("%{}%", ignore_case=True)
+    contained = _matches(_ANYWHERE, ignore_case=True)
     counted = materialize(
         _candidates(filed, symbols)
         .where(contained)
@@ -108,6 +124,7 @@ def _file_terms(terms: DataFrame, symbols: DataFrame) -> DataFrame:
         .groupBy(*terms.columns)
         .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
         .withColumns({"pattern": like_pattern(term), "lower_pattern": like_pattern(F.lower(term))})
+        .withColumn("is_plain", is_plain_text(term))
     )
 
 
@@ -115,9 +132,12 @@ def _candidates(filed_terms: DataFrame, symbols: DataFrame) -> DataFrame:
     return lookup(_gram_index(symbols), filed_terms, "gram", "inner")
 
 
-def _matches(template: str, ignore_case: bool = False) -> Column:
-    """Whether a candidate's symbol is like its term's pattern, put where the template has braces."""
-    before, after = template.split("{}")
-    symbol = F.lower("symbol") if ignore_case else F.col("symbol")
-    pattern = "lower_pattern" if ignore_case else "pattern"
-    return F.like(symbol, F.concat(F.lit(before), pattern, F.lit(after)))
+def _matches(place: _Place, ignore_case: bool = False) -> Column:
+    """Whether a candidate's symbol has the term in that place.
+
+    LIKE compiles a pattern for every row, so terms without wildcards get a plain text test.
+    """
+    case = F.lower if ignore_case else F.col
+    pattern = F.concat(F.lit(place.before), "lower_pattern" if ignore_case else "pattern", F.lit(place.after))
+    plainly = place.plain_test(case("symbol"), case("term"))
+    return F.when(F.col("is_plain"), plainly).otherwise(F.like(case("symbol"), pattern))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeloom.sizing import broadcast_threshold, estimated_bytes, scanned_bytes, shuffle_partitions
 from tapeloom.storage.scratch import materialize
 
 MIN_HOT_ROWS_SETTING = "spark.tapeloom.skew.minHotRows"
@@ -25,7 +26,7 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     only the key columns, and counts before it shuffles.
     """
     spark = rows.sparkSession
-    share = float(spark.conf.get(HOT_FACTOR_SETTING, "2")) / _shuffle_partitions(spark)
+    share = float(spark.conf.get(HOT_FACTOR_SETTING, "2")) / shuffle_partitions(spark)
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     limit = sizes.agg(F.greatest(F.sum("count") * share, F.lit(min_hot_rows(spark)))).scalar()
     return [row.key_hash for row in sizes.where(F.col("count") > limit).collect()]
@@ -43,13 +44,13 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    threshold = _broadcast_threshold(facts.sparkSession)
-    if _scanned_bytes(facts) <= threshold:
+    threshold = broadcast_threshold(facts.sparkSession)
+    if scanned_bytes(facts) <= threshold:
         return facts.join(dimension, keys, how)
-    if _estimated_bytes(dimension) > threshold > 0:
+    if estimated_bytes(dimension) > threshold > 0:
         # Estimates after an aggregate or a join are far too high; written files have a true size.
         dimension = materialize(dimension)
-    if _estimated_bytes(dimension) <= threshold:
+    if estimated_bytes(dimension) <= threshold:
         return facts.join(F.broadcast(dimension), keys, how)
     return _salted_join(facts, dimension, keys, how)
 
@@ -59,26 +60,9 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: s
     if not hot:
         return facts.join(dimension, keys, how)
     is_hot = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys)).isin(hot)
-    n_salts = F.when(is_hot, _shuffle_partitions(facts.sparkSession)).otherwise(1)
+    n_salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
     # Unlike a random salt, this one is the same when a task is retried. Unlike a hash of the row,
     # it also separates identical copies.
     salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _scanned_bytes(rows: DataFrame) -> int:
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.functions.rolling import BAND_COLUMNS
+from tapeloom.functions.symbols import market_of
 from tapeloom.operators.charts import DEFAULT_ALIASES
-from tapeloom.operators.companies import latest_listings, with_company_id
-from tapeloom.operators.facts import PRICES, daily_bars, intraday_bars, narrow_types
+from tapeloom.operators.companies import with_company_id
+from tapeloom.operators.facts import PRICES, intraday_bars, named_daily_bars, narrow_types
 from tapeloom.operators.indicators import with_daily_bands
 from tapeloom.operators.quotes import with_price
 from tapeloom.sources.dataset import read_table, read_tables
@@ -50,9 +51,9 @@ def quotes_to_candles(
     """Go from raw quotes to daily candles with Bollinger bands, storing nothing on the way."""
     quotes, markets = read_tables(spark, data_dir, "raw_quotes", "markets")
     shown = markets.where(F.col("alias").isin(list(aliases))).select(F.col("id").alias("mid"), "alias")
-    bars = daily_bars(quotes).where(F.col("date").between(start, end))
+    bars = named_daily_bars(quotes).where(F.col("date").between(start, end))
     return (
         with_daily_bands(bars, "symbol")
-        .join(latest_listings(quotes).join(shown, "mid"), "symbol")
+        .join(shown, market_of(F.col("symbol")) == F.col("mid"))
         .select("symbol", "date", "name", "alias", *PRICES, "volume", *BAND_COLUMNS)
     )

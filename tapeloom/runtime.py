@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tapeloom.sizing import cores, scanned_bytes
+
 MAX_CONCURRENT_ACTIONS = 8
 
+_BYTES_PER_CORE = 4 * 2**20
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
@@ -42,7 +46,7 @@ def ship_with_tasks(module_name: str) -> None:
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Make sure that every core gets a share of rows that are small to store but costly to process.
 
-    An input that already has enough partitions isn't shuffled.
+    An input large enough to be split among all cores by its scan isn't shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+    n_tasks = cores(rows.sparkSession)
+    return rows if scanned_bytes(rows) > n_tasks * _BYTES_PER_CORE else rows.repartition(n_tasks, key)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.runtime import ship_with_tasks, small_frame
+from tapeloom.sizing import cores
 from tapeloom.sources.archive import UNREADABLE, Archive, Decoder
 from tapeloom.sources.json_snapshots import decode_json
 from tapeloom.sources.manifest import STANDARD_SELECTION, Selection
@@ -63,8 +64,7 @@ def arrow_uri(spark: SparkSession, location: str) -> str:
 
 
 def _with_content(files: DataFrame, uri: str) -> DataFrame:
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, math.ceil(files.count() / _FILES_PER_TASK))
+    n_tasks = max(cores(files.sparkSession), math.ceil(files.count() / _FILES_PER_TASK))
     schema = f"{files.schema.toDDL()}, content binary"
     return files.repartition(n_tasks, "path").mapInArrow(partial(_read_files, uri=uri), schema)
 

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeloom.functions.times import day_of, period_start
+from tapeloom.sizing import cores, scanned_bytes
 from tapeloom.storage import paths
 from tapeloom.storage.scratch import scratch_folder
 
 WRITE_MODES = ("append", "replace", "fail")
 
+_SMALL_WRITE_BYTES = 16 * 2**20
+
 
 class WriteRefused(ValueError):
     """A write was turned down before it changed anything."""
@@ -181,15 +184,15 @@ class DatedTable:
             )
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing, unlike repartitioning, splits a large period among several tasks.
         stored = [name for name in self._schema.names if name not in self._layout]
-        return (
-            conform(rows, self._schema)
-            .withColumn(self._grain, self._period)
-            .select(*stored, *self._layout)
-            .hint("rebalance", self._grain)
-            .sortWithinPartitions(*self._layout, *self._order)
-        )
+        dated = conform(rows, self._schema).withColumn(self._grain, self._period)
+        if scanned_bytes(rows) <= _SMALL_WRITE_BYTES:
+            # Creating the files is then most of the work, which shouldn't be left to one task.
+            grouped = dated.repartition(cores(self.spark), self._grain)
+        else:
+            # Unlike repartitioning, rebalancing splits a large period among several tasks.
+            grouped = dated.hint("rebalance", self._grain)
+        return grouped.select(*stored, *self._layout).sortWithinPartitions(*self._layout, *self._order)
 
     def _scan(self, condition: Column) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
