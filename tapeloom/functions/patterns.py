@@ -34,17 +34,11 @@ def required_grams(term: Column) -> Column:
     """
     escaped_runs = F.regexp_extract_all(fold_case(term), F.lit(r"(?s)(?:[^\\%_]++|\\.)++"), 0)
     runs = F.transform(escaped_runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
-    grams = F.flatten(F.transform(runs, lambda run: _pieces(run, GRAM_LENGTH)))
-    return F.array_union(grams, F.array(F.lit("")))
+    return F.when(F.size(escaped_runs) == 0, F.array(F.lit(""))).otherwise(
+        F.array_distinct(F.flatten(F.transform(runs, _longest_grams)))
+    )
 
 
-def offered_grams(folded_symbol: Column) -> Column:
-    """Every piece of a case-folded symbol that ``required_grams`` could ask for."""
-    pieces = [_pieces(folded_symbol, length) for length in range(1, GRAM_LENGTH + 1)]
-    return F.array_union(F.concat(*pieces), F.array(F.lit("")))
-
-
-def _pieces(text: Column, length: int) -> Column:
-    """The substrings of one length, or the text itself if it is shorter."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: text.substr(start, F.lit(length)))
+def _longest_grams(text: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - GRAM_LENGTH + 1, F.lit(1)))
+    return F.transform(starts, lambda start: text.substr(start, F.lit(GRAM_LENGTH)))

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 _DECIMAL_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
-def quoted_number(text: Column) -> Column:
-    """The 32-bit number before any marker: null if malformed, infinite if too large for the type."""
-    bare = F.replace(F.substring_index(text, "(", 1), F.lit(" "), F.lit(""))
-    return F.regexp_extract(bare, _DECIMAL_NUMBER, 0).try_cast("float")
+def bare_price(text: Column) -> Column:
+    """The text before any marker, without spaces."""
+    return F.replace(F.substring_index(text, "(", 1), F.lit(" "), F.lit(""))
+
+
+def decimal_number(bare: Column) -> Column:
+    """The text as a 32-bit number: null if malformed, infinite if too large for the type."""
+    return F.when(bare.rlike(_DECIMAL_NUMBER), bare.try_cast("float"))
 
 
 def is_finite(number: Column) -> Column:

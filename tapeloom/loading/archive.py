@@ -26,7 +26,7 @@ from tapeloom.operators.skew import lookup
 from tapeloom.runtime import run_together
 from tapeloom.sources.archive import Archive, Delivery
 from tapeloom.sources.manifest import BAD_TIME, NOT_LISTED
-from tapeloom.storage.scratch import materialize
+from tapeloom.storage.scratch import materialize, scratch_scope
 from tapeloom.storage.tables import Table
 from tapeloom.storage.warehouse import Warehouse
 
@@ -55,7 +55,8 @@ def load_archive(
     """
     if company_rule not in COMPANY_RULES:
         raise ValueError(f"company_rule must be one of {COMPANY_RULES}, not {company_rule!r}")
-    return _Run(archive, warehouse.set_up(markets), company_rule, retry_skipped).load()
+    with scratch_scope(warehouse.spark):
+        return _Run(archive, warehouse.set_up(markets), company_rule, retry_skipped).load()
 
 
 def loaded_bars(warehouse: Warehouse) -> DataFrame:
@@ -80,12 +81,12 @@ class _Run:
 
     def load(self) -> list[date]:
         spark, done = self.warehouse.spark, self.warehouse.file_done.read()
-        delivery = self._decode_new_files(done)
+        # The count moves only when a run completes, so a retry overwrites its own first attempt.
+        batch = done.count()
+        delivery = self._decode_new_files(done) if batch else self.archive.decode()
         if delivery is None:
             log.info("no new files")
             return []
-        # The count moves only when a run completes, so a retry overwrites its own first attempt.
-        batch = done.count()
         new_days, *_ = run_together(
             spark,
             partial(days_in, delivery.quotes),

@@ -34,7 +34,7 @@ class BarBook:
 
     def apply(self, quotes: DataFrame, delivery: int) -> None:
         """Take in a delivery of quotes. Applying the same delivery again changes nothing."""
-        self.partials.replace_batch(partial_bars(quotes, day_of("ts").alias("date")), delivery)
+        self.partials.replace_batch(partial_bars(quotes, "date", day_of("ts")), delivery)
         days = days_in(self.partials.read_batch(delivery), "date")
         merged = merge_partial_bars(self.partials.read_days(days), "date")
         self.bars.replace_days(finish_bars(merged, "date"), days)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.operators.quality import KEPT, with_fault, with_verdict
+from tapeloom.operators.quality import KEPT, with_verdict
 from tapeloom.runtime import run_together
-from tapeloom.storage.scratch import materialize
+from tapeloom.storage.scratch import scratch_scope
 from tapeloom.storage.tables import Store
 
 
@@ -23,16 +21,14 @@ def clean(quotes: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     Clean quotes have a parsed ``price`` and their symbol's latest name in capitals. Quarantined
     quotes keep all their columns as they were, beside that ``price`` and their ``verdict``.
     """
-    judged = materialize(with_verdict(with_fault(quotes)))
-    is_kept = F.col("verdict") == KEPT
-    kept = judged.where(is_kept).withColumn("name", F.col("clean_name"))
-    kept, quarantined, n_quotes = run_together(
-        store.spark,
-        partial(store.save, "clean_quotes", kept.drop("index_symbol", "last_raw", "verdict", "clean_name")),
-        partial(store.save, "quarantined_quotes", judged.where(~is_kept).drop("clean_name")),
-        quotes.count,
-    )
-    n_kept, n_quarantined = run_together(store.spark, kept.count, quarantined.count)
+    with scratch_scope(store.spark):
+        judged, is_kept = with_verdict(quotes), F.col("verdict") == KEPT
+        kept = judged.where(is_kept).withColumn("name", F.col("clean_name"))
+        kept, quarantined = store.save_all(
+            clean_quotes=kept.drop("index_symbol", "last_raw", "verdict", "clean_name"),
+            quarantined_quotes=judged.where(~is_kept).drop("clean_name"),
+        )
+    n_kept, n_quarantined, n_quotes = run_together(store.spark, kept.count, quarantined.count, quotes.count)
     if n_kept + n_quarantined != n_quotes:
         raise RowsUnaccountedFor(f"{n_kept} kept and {n_quarantined} quarantined of {n_quotes} quotes")
     return kept, quarantined

@@ -61,7 +61,8 @@ def _weighted_points(scaled: DataFrame, k: int) -> DataFrame:
     axes = [vector_to_array("features")[axis] for axis in (0, 1)]
 
     def merged_by(cell: list[Column]) -> DataFrame:
-        means = scaled.groupBy(*cell).agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("weight"))
+        mean = F.array(*map(F.avg, axes)).alias("mean")
+        means = scaled.groupBy(*cell).agg(mean, F.count("*").alias("weight"))
         return materialize(means.select(array_to_vector("mean").alias("features"), "weight"))
 
     cells = merged_by([F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes])

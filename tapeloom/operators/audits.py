@@ -1,4 +1,4 @@
-"""Audits that compare rows with each other: feed against feed, ticks against bars, facts against companies."""
+"""Audits across rows: feed against feed, ticks against bars, and facts against companies."""
 
 from __future__ import annotations
 

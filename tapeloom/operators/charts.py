@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.prices import finite, is_finite
-from tapeloom.functions.rolling import BAND_COLUMNS, STANDARD_BANDS, Bands
 from tapeloom.functions.symbols import is_one_company
 from tapeloom.functions.times import period_start
 from tapeloom.operators.facts import PRICES, with_finite_prices
 from tapeloom.operators.indicators import with_bands
+from tapeloom.operators.rolling import BAND_COLUMNS, STANDARD_BANDS, Bands
 from tapeloom.operators.series import number_rows, over_series
 from tapeloom.operators.skew import lookup
 from tapeloom.storage.scratch import materialize

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeloom.functions.prices import is_finite
-from tapeloom.functions.rolling import rolling
 from tapeloom.functions.symbols import is_one_company
+from tapeloom.operators.rolling import with_moving_statistics
 
 
 def company_history() -> WindowSpec:
@@ -44,12 +44,11 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 def return_profile(closes: DataFrame, length: int = 10) -> DataFrame:
     """Per close: its return, the volatility of the last returns, and growth since the first close."""
     history = company_history()
-    return with_return(closes).select(
-        "cid",
-        "date",
-        "daily_return",
-        rolling(F.stddev_samp, "daily_return", history, length).alias("volatility"),
-        (F.col("close") / F.first("close").over(history)).alias("growth"),
+    return (
+        with_return(closes)
+        .withColumn("growth", F.col("close") / F.first("close").over(history))
+        .transform(with_moving_statistics, history, "daily_return", length, deviation="volatility")
+        .select("cid", "date", "daily_return", "volatility", "growth")
     )
 
 

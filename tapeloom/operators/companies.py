@@ -134,7 +134,7 @@ def with_company_id(rows: DataFrame, companies: DataFrame) -> DataFrame:
 def listed_companies(companies: DataFrame, markets: DataFrame) -> DataFrame:
     """The companies of known markets: ``cid``, ``symbol``, ``name``, ``pea``, ``mid``, ``alias``."""
     aliases = markets.select(F.col("id").alias("mid"), "alias")
-    return companies.join(aliases, "mid").select(
+    return lookup(companies, aliases, "mid", "inner").select(
         F.col("id").alias("cid"), "symbol", "name", "pea", "mid", "alias"
     )
 

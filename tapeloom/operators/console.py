@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.functions.prices import finite
-from tapeloom.functions.rolling import BAND_COLUMNS, STANDARD_BANDS, Bands
 from tapeloom.operators.indicators import with_bands
+from tapeloom.operators.rolling import BAND_COLUMNS, STANDARD_BANDS, Bands
 from tapeloom.operators.series import over_series
 from tapeloom.runtime import run_together, small_frame
+from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import Store, Table
 
 Arguments = Mapping[str, Any] | Sequence[Any]
@@ -104,7 +105,8 @@ class Console:
         lacking = [name for name in columns if present.count(name) != 1]
         if lacking:
             raise ValueError(f"the query must give exactly one column each of {', '.join(lacking)}")
-        return rows
+        # The query may be costly, or give other rows each time it runs.
+        return materialize(rows)
 
 
 def read_result(store: Store, query_id: int) -> DataFrame:

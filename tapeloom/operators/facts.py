@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.functions.prices import finite, is_finite, quoted_number
+from tapeloom.functions.columns import names_where
+from tapeloom.functions.prices import finite, is_finite
 from tapeloom.functions.symbols import is_one_company
 from tapeloom.functions.times import day_of, each_period, time_slot
 from tapeloom.operators.companies import with_company_id
-from tapeloom.operators.quotes import stamped, with_price
+from tapeloom.operators.quotes import packed_order, stamped, with_price, with_quoted_number
 from tapeloom.operators.skew import lookup
 
 PRICES = ("open", "high", "low", "close")
@@ -26,25 +27,14 @@ def ticks(quotes: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def partial_bars(quotes: DataFrame, period: Column, *more: Column) -> DataFrame:
+def partial_bars(quotes: DataFrame, period: str, start: Column) -> DataFrame:
     """Per symbol and period, bars that still know when their ``first`` and ``last`` price were quoted.
 
-    Every quote counts, whatever its volume. Partial bars of separate deliveries can be merged.
-    ``more`` are further aggregates to compute in the same pass.
+    ``period`` names the column that gets the ``start`` of each. Every quote counts, whatever its
+    volume. Partial bars of separate deliveries can be merged.
     """
-    return (
-        with_price(quotes.where(F.col("symbol").isNotNull()))
-        .groupBy("symbol", period)
-        .agg(
-            F.min(stamped("price")).alias("first"),
-            F.max(stamped("price")).alias("last"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.sum("volume").alias("volume"),
-            F.count("*").alias("n_quotes"),
-            *more,
-        )
-    )
+    quotes = quotes.withColumn(period, start)
+    return _summarize(quotes, period, packed_order(quotes, period))
 
 
 def merge_partial_bars(partials: DataFrame, period: str) -> DataFrame:
@@ -65,19 +55,20 @@ def finish_bars(partials: DataFrame, period: str, *more: str) -> DataFrame:
 
 def daily_bars(quotes: DataFrame) -> DataFrame:
     """One bar per symbol and traded ``date``."""
-    return finish_bars(partial_bars(quotes, day_of("ts").alias("date")), "date")
+    return finish_bars(partial_bars(quotes, "date", day_of("ts")), "date")
 
 
 def named_daily_bars(quotes: DataFrame) -> DataFrame:
     """The ``daily_bars`` of symbols that have a name, with the latest one, from a single scan."""
-    partials = partial_bars(quotes, day_of("ts").alias("date"), F.max(stamped("name")).alias("naming"))
+    naming = F.max(stamped("name")).alias("naming")
+    partials = _summarize(quotes.withColumn("date", day_of("ts")), "date", None, naming)
     latest_name = F.max("naming").over(Window.partitionBy("symbol"))["name"]
     return finish_bars(partials.withColumn("name", latest_name), "date", "name").dropna(subset="name")
 
 
 def intraday_bars(quotes: DataFrame, length: timedelta) -> DataFrame:
     """One bar per symbol and traded slot of the given length, from ``start`` on."""
-    return finish_bars(partial_bars(quotes, time_slot("ts", length)["start"].alias("start")), "start")
+    return finish_bars(partial_bars(quotes, "start", time_slot("ts", length)["start"]), "start")
 
 
 def company_bars(quotes: DataFrame, companies: DataFrame) -> DataFrame:
@@ -125,7 +116,7 @@ def narrow_types(quotes: DataFrame, companies: DataFrame) -> DataFrame:
         .groupBy("symbol")
         .agg(F.min("id").alias("cid"), F.min_by("mid", "id").alias("mid"))
     )
-    wide = lookup(quotes, owners, "symbol").withColumn("price", quoted_number(F.col("last_raw")))
+    wide = with_quoted_number(lookup(quotes, owners, "symbol"))
     fits = {
         "cid": F.col("cid").between(-(2**15), 2**15 - 1),
         "mid": F.col("mid").between(-(2**7), 2**7 - 1),
@@ -133,5 +124,29 @@ def narrow_types(quotes: DataFrame, companies: DataFrame) -> DataFrame:
     }
     types = {"cid": "smallint", "mid": "tinyint", "price": "float"}
     narrow = {name: F.when(fits[name], F.col(name)).cast(kind) for name, kind in types.items()}
-    overflowed = F.array_compact(F.array(*(F.when(~fit, name) for name, fit in fits.items())))
+    overflowed = names_where({name: ~fit for name, fit in fits.items()})
     return wide.withColumns({**narrow, "overflowed": overflowed})
+
+
+def _summarize(quotes: DataFrame, period: str, order: Column | None, *more: Column) -> DataFrame:
+    """Aggregate quotes into partial bars, by their ``packed_order`` if they have one."""
+    priced = with_price(quotes.where(F.col("symbol").isNotNull()))
+    if order is None:
+        first, last = F.min(stamped("price")), F.max(stamped("price"))
+    else:
+        priced = priced.withColumn("_order", F.when(F.col("price").isNotNull(), order))
+        first, last = _stamped_price(F.min_by), _stamped_price(F.max_by)
+    return priced.groupBy("symbol", period).agg(
+        first.alias("first"),
+        last.alias("last"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.sum("volume").alias("volume"),
+        F.count("*").alias("n_quotes"),
+        *more,
+    )
+
+
+def _stamped_price(pick: Callable[[str, str], Column]) -> Column:
+    fields = [pick(name, "_order").alias(name) for name in ("ts", "seq", "price")]
+    return F.when(F.max("price").isNotNull(), F.struct(*fields))

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.functions.rolling import STANDARD_BANDS, Bands, rolling
 from tapeloom.operators.closes import company_history
+from tapeloom.operators.rolling import STANDARD_BANDS, Bands, with_moving_statistics
 from tapeloom.operators.series import over_series
 
 # Averages closer than this share of the slow one are level: the difference is numerical noise.
@@ -24,14 +24,12 @@ def with_bands(
     bands: Bands = STANDARD_BANDS,
 ) -> DataFrame:
     """Add ``position``, ``deviation`` and the three bands to series of any length."""
-    measured = over_series(rows, keys, order, partial(bands.statistics, value), bands.length - 1)
-    return measured.withColumns(bands.limits())
+    return over_series(rows, keys, order, partial(bands.add_to, value=value), lookback=bands.length - 1)
 
 
 def with_daily_bands(closes: DataFrame, key: str = "cid", bands: Bands = STANDARD_BANDS) -> DataFrame:
     """Add ``deviation`` and the three bands to a table with one ``close`` per key and date."""
-    series = Window.partitionBy(key).orderBy("date")
-    return closes.withColumns(bands.statistics("close", series)).withColumns(bands.limits())
+    return bands.add_to(closes, Window.partitionBy(key).orderBy("date"), "close")
 
 
 def breakouts(closes: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
@@ -60,12 +58,8 @@ def crossovers(closes: DataFrame, fast_length: int = 10, slow_length: int = 20)
     """The days on which the fast moving average is first on the other side of the slow one."""
     history, lead = company_history(), F.col("fast") - F.col("slow")
     return (
-        closes.select(
-            "cid",
-            "date",
-            rolling(F.avg, "close", history, fast_length).alias("fast"),
-            rolling(F.avg, "close", history, slow_length).alias("slow"),
-        )
+        closes.transform(with_moving_statistics, history, "close", fast_length, mean="fast")
+        .transform(with_moving_statistics, history, "close", slow_length, mean="slow")
         .where(F.abs(lead) > _LEVEL_TOLERANCE * F.col("slow"))
         .withColumn("side", F.when(lead > 0, "up").otherwise("down"))
         .withColumn("previous_side", F.lag("side").over(history))

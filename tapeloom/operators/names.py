@@ -21,8 +21,8 @@ def name_periods(quotes: DataFrame) -> DataFrame:
     per symbol and day. Only those heads are followed across a symbol's whole history.
     """
     heads = materialize(_daily_heads(quotes))
-    changes = over_series(heads, ["symbol"], ["ts"], _previous_name, lookback=1).where(_is_new_name())
-    periods = over_series(changes.select(*heads.columns), ["symbol"], ["ts"], _next_time, lookahead=1)
+    changes = over_series(heads, ["symbol"], ["ts"], _with_previous, lookback=1).where(_is_new_name())
+    periods = over_series(changes.select(*heads.columns), ["symbol"], ["ts"], _with_valid_to, lookahead=1)
     return periods.select(
         "symbol", F.col("position").alias("version"), "name", F.col("ts").alias("valid_from"), "valid_to"
     )
@@ -75,18 +75,18 @@ def _daily_heads(quotes: DataFrame) -> DataFrame:
         lookup(named, days.where("mixed").select("symbol", "day"), ["symbol", "day"], "left_semi")
         .groupBy("symbol", "day", "ts")
         .agg(F.max_by(name, "seq").alias("name"))
-        .withColumns(_previous_name(Window.partitionBy("symbol", "day").orderBy("ts")))
+        .transform(_with_previous, Window.partitionBy("symbol", "day").orderBy("ts"))
         .where(_is_new_name())
     )
     return unite(days.where(~F.col("mixed")), of_mixed_days).select("symbol", "name", "ts")
 
 
-def _previous_name(series: WindowSpec) -> dict[str, Column]:
-    return {"previous": F.lag("name").over(series)}
+def _with_previous(names: DataFrame, series: WindowSpec) -> DataFrame:
+    return names.withColumn("previous", F.lag("name").over(series))
 
 
-def _next_time(series: WindowSpec) -> dict[str, Column]:
-    return {"valid_to": F.lead("ts").over(series)}
+def _with_valid_to(changes: DataFrame, series: WindowSpec) -> DataFrame:
+    return changes.withColumn("valid_to", F.lead("ts").over(series))
 
 
 def _is_new_name() -> Column:

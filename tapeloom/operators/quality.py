@@ -6,30 +6,31 @@ Loads don't apply these by themselves. Large price moves are normal, so no check
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.functions.columns import computed_once
 from tapeloom.functions.prices import price_marker
 from tapeloom.functions.symbols import SYMBOL_PATTERN, is_well_formed
 from tapeloom.functions.times import day_of
-from tapeloom.operators.quotes import stamped, with_price
+from tapeloom.operators.quotes import with_price
 from tapeloom.operators.skew import lookup
+from tapeloom.runtime import run_together
+from tapeloom.storage.scratch import materialize
 
 REQUIRED_COLUMNS = ("symbol", "name", "last_raw", "volume")
 INSTANT = ("symbol", "ts")
 KEPT = "kept"
 
 
-def with_missing_columns(quotes: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Add ``missing_columns``: those that are null, or a price that spells out NaN."""
-
-    def is_missing(name: str) -> Column:
-        value = F.col(name)
-        return value.isNull() | value.rlike(r"(?i)\Anan\z") if name == "last_raw" else value.isNull()
-
-    names = F.array(*(F.when(is_missing(name), name) for name in columns))
-    return quotes.withColumn("missing_columns", F.array_compact(names))
+def missing_values(columns: Sequence[str] = REQUIRED_COLUMNS) -> dict[str, Column]:
+    """Per column, whether a quote lacks it: the value is null, or a price that spells out NaN."""
+    missing = {name: F.col(name).isNull() for name in columns}
+    if "last_raw" in missing:
+        missing["last_raw"] |= F.lower("last_raw") == "nan"
+    return missing
 
 
 def mislabelled() -> Column:
@@ -61,28 +62,29 @@ def malformed_symbols(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataF
     return quotes.groupBy("symbol").agg(*_usage()).where(~is_well_formed(F.col("symbol"), pattern))
 
 
-def renames(quotes: DataFrame) -> DataFrame:
-    """Every name of the symbols that had several: when it was used, and whether it is the latest."""
-    names = (
-        _named(quotes)
-        .groupBy("symbol", "name")
-        .agg(*_usage(), F.max(F.struct("ts", "seq")).alias("last_use"))
-    )
+def name_uses(quotes: DataFrame) -> DataFrame:
+    """Per symbol and name, how often and when it was quoted."""
+    last_use = F.max(F.struct("ts", "seq")).alias("last_use")
+    return _named(quotes).groupBy("symbol", "name").agg(*_usage(), last_use)
+
+
+def renames(uses: DataFrame) -> DataFrame:
+    """The ``name_uses`` of the symbols that had several names, and which of these is the latest."""
     renamed = (
-        names.groupBy("symbol")
+        uses.groupBy("symbol")
         .agg(F.max("last_use").alias("latest_use"), F.count("*").alias("n_names"))
         .where(F.col("n_names") > 1)
     )
     return (
-        lookup(names, renamed, "symbol", "inner")
+        lookup(uses, renamed, "symbol", "inner")
         .withColumn("is_latest", F.col("last_use") == F.col("latest_use"))
         .select("symbol", "name", "first_ts", "last_ts", "n_quotes", "is_latest")
     )
 
 
-def with_latest_names(quotes: DataFrame) -> DataFrame:
-    """Give all quotes of a symbol, nameless ones included, the latest name it had."""
-    named = lookup(quotes, _latest_names(quotes), "symbol")
+def with_latest_names(quotes: DataFrame, uses: DataFrame) -> DataFrame:
+    """Give all quotes of a symbol, nameless ones included, the latest of its ``name_uses``."""
+    named = lookup(quotes, _latest_names(uses), "symbol")
     return named.withColumn("name", F.coalesce("latest_name", "name")).select(*quotes.columns)
 
 
@@ -131,8 +133,13 @@ def drop_repeats(quotes: DataFrame, repeats: DataFrame, keys: Sequence[str] = IN
     return lookup(quotes, repeats, keys).where(~_superseded()).select(*quotes.columns)
 
 
-def with_fault(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
-    """Add ``price`` and ``fault``: the first cleaning rule that the quote breaks by itself, if any."""
+def with_verdict(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
+    """Add ``price``, ``clean_name`` and ``verdict``: the first cleaning rule that a quote breaks, or kept.
+
+    Among the otherwise sound quotes of one symbol and instant, the last to land is kept. Kept quotes
+    get their symbol's latest name in capitals. What these two rules need to know is worked out at
+    once, so the result is cheap to read several times.
+    """
     fault = (
         F.when(_incomplete(), "missing")
         .when(mislabelled(), "header")
@@ -140,23 +147,16 @@ def with_fault(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
         .when(_not_positive("price"), "price")
         .when(F.col("volume") < 0, "volume")
     )
-    return with_price(quotes).withColumn("fault", fault)
-
-
-def with_verdict(checked: DataFrame) -> DataFrame:
-    """Turn ``fault`` into ``verdict`` by applying the rules that span rows, and add ``clean_name``.
-
-    Among the faultless quotes of one symbol and instant, the last to land is kept. Kept quotes get
-    their symbol's latest name in capitals.
-    """
-    sound = checked.where(F.col("fault").isNull())
-    names = _latest_names(sound).withColumn("latest_name", F.upper("latest_name"))
-    verdict = F.coalesce("fault", F.when(_superseded(), "duplicate").otherwise(KEPT))
+    checked = with_price(quotes).withColumn("verdict", computed_once(fault))
+    sound = checked.where(F.col("verdict").isNull())
+    repeats = repeated_instants(sound).drop("n_rows")
+    names = _latest_names(name_uses(sound)).withColumn("latest_name", F.upper("latest_name"))
+    repeats, names = run_together(quotes.sparkSession, *(partial(materialize, t) for t in (repeats, names)))
     return (
-        lookup(lookup(checked, repeated_instants(sound), INSTANT), names, "symbol")
-        .withColumn("verdict", verdict)
+        lookup(lookup(checked, repeats, INSTANT), names, "symbol")
+        .withColumn("verdict", F.coalesce("verdict", F.when(_superseded(), "duplicate").otherwise(KEPT)))
         .withColumn("clean_name", F.when(F.col("verdict") == KEPT, F.col("latest_name")))
-        .select(*checked.drop("fault").columns, "verdict", "clean_name")
+        .select(*checked.columns, "clean_name")
     )
 
 
@@ -196,8 +196,8 @@ def _named(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col("symbol").isNotNull() & F.col("name").isNotNull())
 
 
-def _latest_names(quotes: DataFrame) -> DataFrame:
-    return _named(quotes).groupBy("symbol").agg(F.max(stamped("name"))["name"].alias("latest_name"))
+def _latest_names(uses: DataFrame) -> DataFrame:
+    return uses.groupBy("symbol").agg(F.max_by("name", "last_use").alias("latest_name"))
 
 
 def _usage() -> list[Column]:

@@ -12,23 +12,30 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tapeloom.functions.prices import finite, is_finite, quoted_number
+from tapeloom.functions.columns import computed_once
+from tapeloom.functions.prices import bare_price, decimal_number, finite, is_finite
 from tapeloom.functions.times import day_of
 
+# Room for a day and a half of seconds and for 70 trillion quotes, in a positive 64-bit number.
+_SECOND_BITS, _SEQ_BITS = 17, 46
+
+
+def with_quoted_number(quotes: DataFrame) -> DataFrame:
+    """Add ``price`` just as ``last_raw`` gives it: null if malformed, infinite if too large."""
+    bare = quotes.withColumn("price", bare_price(F.col("last_raw")))
+    return bare.withColumn("price", computed_once(decimal_number(F.col("price"))))
+
 
 def with_price(quotes: DataFrame) -> DataFrame:
     """Add ``price``: the number in ``last_raw`` as a finite 32-bit float, or else null."""
-    # Two projections, so that the text is parsed once although the number is used twice.
-    numbers = quotes.withColumn("price", quoted_number(F.col("last_raw")))
-    return numbers.withColumn("price", finite(F.col("price")))
+    return with_quoted_number(quotes).withColumn("price", finite(F.col("price")))
 
 
 def only_priced(quotes: DataFrame) -> DataFrame:
     """The quotes that have a ``price``, with that column added."""
-    # Without the generator, filters on the price are pushed down and parse the text once per use.
-    number = F.explode(F.array(quoted_number(F.col("last_raw"))))
-    return quotes.withColumn("price", number).where(is_finite(F.col("price")))
+    return with_quoted_number(quotes).where(is_finite(F.col("price")))
 
 
 def stamped(column: str) -> Column:
@@ -36,6 +43,24 @@ def stamped(column: str) -> Column:
     return F.when(F.col(column).isNotNull(), F.struct("ts", "seq", column))
 
 
+def packed_order(quotes: DataFrame, start: str) -> Column | None:
+    """One number that orders the quotes of a period by ``ts``, then ``seq``; None if they don't all fit.
+
+    ``start`` names the column with each quote's period. Finding out takes a scan of ``ts`` and
+    ``seq``. In return, Spark can aggregate by hashing instead of sorting all quotes first.
+    """
+    if not isinstance(quotes.schema["seq"].dataType, IntegralType):
+        return None
+    elapsed = F.col("ts") - F.col(start).cast("timestamp_ntz")
+    second, seq = elapsed.cast("bigint"), F.col("seq")
+    fits = (
+        (elapsed == second.cast("interval second"))
+        & second.between(0, 2**_SECOND_BITS - 1)
+        & seq.between(0, 2**_SEQ_BITS - 1)
+    )
+    return F.shiftleft(second, _SEQ_BITS) + seq if quotes.agg(F.bool_and(fits)).first()[0] else None
+
+
 def days_in(rows: DataFrame, time: str = "ts") -> list[date]:
     """The calendar days that occur in a time column, ascending. The calendar bounds the list."""
     return sorted(day for (day,) in rows.select(day_of(time)).dropna().distinct().collect())

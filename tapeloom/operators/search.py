@@ -12,9 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.patterns import fold_case, is_plain_text, like_pattern, offered_grams, required_grams
+from tapeloom.functions.patterns import GRAM_LENGTH, fold_case, is_plain_text, like_pattern, required_grams
 from tapeloom.functions.symbols import NO_COMPANY
 from tapeloom.operators.skew import lookup
+from tapeloom.runtime import spread
 from tapeloom.storage.scratch import materialize
 
 
@@ -56,7 +57,7 @@ def resolve_loosely(searches: DataFrame, companies: DataFrame) -> DataFrame:
         .when(_matches(_ANYWHERE, ignore_case=True), 5)
     )
     loose = (
-        _candidates(_file_terms(unsettled, symbols), symbols)
+        _candidates(unsettled, symbols)
         .groupBy("term", tier.alias("tier"))
         .agg(F.sum("n_matches").alias("n_matches"), F.min("first_id").alias("first_id"))
         .groupBy("term")
@@ -71,23 +72,19 @@ def find_containing(searches: DataFrame, companies: DataFrame) -> DataFrame:
     ``company_ids`` is empty unless there are fewer than the search's ``getmax``. Matches are counted
     first, so no list is ever built that is longer than some search allows.
     """
-    symbols = _symbols(companies)
-    filed = _file_terms(searches.groupBy("term").agg(F.max("getmax").alias("getmax")), symbols)
-    contained = _matches(_ANYWHERE, ignore_case=True)
-    counted = materialize(
-        _candidates(filed, symbols)
-        .where(contained)
-        .groupBy(*filed.columns)
-        .agg(F.sum("n_matches").alias("n_matches"))
-    )
+    terms = searches.groupBy("term").agg(F.max("getmax").alias("getmax"))
+    matches = _candidates(terms, _symbols(companies)).where(_matches(_ANYWHERE, ignore_case=True))
+    counted = materialize(matches.groupBy("term", "getmax").agg(F.sum("n_matches").alias("n_matches")))
     few_enough = F.col("n_matches") < F.col("getmax")
+    listable = materialize(
+        lookup(matches, counted.where(few_enough), "term", "left_semi").select("term", "symbol")
+    )
     id_lists = (
-        _candidates(counted.where(few_enough), companies.select("symbol", "id").dropna())
-        .where(contained)
+        lookup(companies.select("symbol", "id"), listable, "symbol", "inner")
         .groupBy("term")
         .agg(F.sort_array(F.collect_list("id")).alias("company_ids"))
     )
-    answers = counted.select("term", "n_matches").join(id_lists, "term", "left")
+    answers = counted.drop("getmax").join(id_lists, "term", "left")
     nothing = F.array().cast("array<bigint>")
     return (
         lookup(searches, answers, "term")
@@ -109,27 +106,34 @@ def _with_answer(matched: DataFrame) -> DataFrame:
     return matched.withColumn("company_id", company_id).fillna({"n_matches": 0}).drop("first_id")
 
 
-def _gram_index(symbols: DataFrame) -> DataFrame:
-    folded = symbols.withColumn("gram", fold_case(F.col("symbol")))
-    return folded.withColumn("gram", F.explode(offered_grams(F.col("gram"))))
-
-
-def _file_terms(terms: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Give each distinct term its patterns and the required ``gram`` that the fewest symbols have."""
+def _candidates(terms: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Pair each distinct term with the symbols that have the rarest of its required grams."""
     term = F.col("term")
-    spread = _gram_index(symbols.select("symbol")).groupBy("gram").count()
-    required = terms.withColumn("gram", F.explode(required_grams(term)))
-    return (
-        lookup(required, spread, "gram")
+    required = materialize(spread(terms, "term").withColumn("gram", F.explode(required_grams(term))))
+    wanted = required.select("gram").distinct()
+    offered = materialize(lookup(_each_gram(spread(symbols, "symbol")), wanted, "gram", "left_semi"))
+    filed = (
+        lookup(required, offered.groupBy("gram").count(), "gram")
         .groupBy(*terms.columns)
         .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
         .withColumns({"pattern": like_pattern(term), "lower_pattern": like_pattern(F.lower(term))})
         .withColumn("is_plain", is_plain_text(term))
     )
+    return lookup(offered, filed, "gram", "inner")
 
 
-def _candidates(filed_terms: DataFrame, symbols: DataFrame) -> DataFrame:
-    return lookup(_gram_index(symbols), filed_terms, "gram", "inner")
+def _each_gram(symbols: DataFrame) -> DataFrame:
+    """One row per symbol and distinct ``gram`` in it that a term could require, the empty one included."""
+    text, start = F.col("_text"), F.col("_start")
+    longest = F.least(F.length(text) - start + 1, F.lit(GRAM_LENGTH))
+    return (
+        symbols.withColumn("_text", fold_case(F.col("symbol")))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))))
+        .withColumn("_length", F.explode(F.sequence(F.lit(0), longest)))
+        .withColumn("gram", text.substr(start, F.col("_length")))
+        .where(F.position("gram", text) == start)
+        .select(*symbols.columns, "gram")
+    )
 
 
 def _matches(place: _Place, ignore_case: bool = False) -> Column:

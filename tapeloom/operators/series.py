@@ -10,11 +10,7 @@ from pyspark.sql import functions as F
 from tapeloom.operators.skew import hot_key_hashes, min_hot_rows
 from tapeloom.storage.scratch import materialize
 
-Measures = Callable[[WindowSpec], dict[str, Column]]
-
-
-def _no_measures(series: WindowSpec) -> dict[str, Column]:
-    return {}
+Measure = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
@@ -47,33 +43,33 @@ def over_series(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    measures: Measures = _no_measures,
+    measure: Measure | None = None,
     lookback: int = 0,
     lookahead: int = 0,
 ) -> DataFrame:
     """Add each row's ``position`` in its series, and measures over it and its neighbours.
 
-    ``measures`` makes columns from an ordered window, using at most ``lookback`` earlier and
+    ``measure`` adds columns over an ordered window, using at most ``lookback`` earlier and
     ``lookahead`` later rows. The result is that of a window partitioned by ``keys``, but a series
-    too long for one task is numbered by ranges and measured in overlapping blocks.
+    too long for one task is numbered by ranges and measured in overlapping blocks. The rows are
+    read more than once, so they must be the same each time.
     """
     hot = hot_key_hashes(rows, keys)
     if not hot:
-        return _in_one_window(rows, keys, order, measures)
+        return _in_one_window(rows, keys, order, measure)
     is_hot = F.xxhash64(*keys).isin(hot)
-    short = _in_one_window(rows.where(~is_hot), keys, order, measures)
+    short = _in_one_window(rows.where(~is_hot), keys, order, measure)
     long = _positioned(rows.where(is_hot), keys, order)
-    if measures is not _no_measures:
-        long = _in_blocks(long, keys, measures, lookback, lookahead)
-    return short.unionByName(long)
+    return short.unionByName(_in_blocks(long, keys, measure, lookback, lookahead) if measure else long)
 
 
 def _in_one_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measure: Measure | None
 ) -> DataFrame:
     series = Window.partitionBy(*keys).orderBy(*order)
-    position = F.row_number().over(series).cast("bigint")
-    return rows.withColumns({"position": position, **measures(series)})
+    positioned = rows.withColumn("position", F.row_number().over(series))
+    measured = measure(positioned, series) if measure else positioned
+    return measured.withColumn("position", F.col("position").cast("bigint"))
 
 
 def _positioned(hot_rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -87,7 +83,7 @@ def _positioned(hot_rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def _in_blocks(
-    rows: DataFrame, keys: Sequence[str], measures: Measures, lookback: int, lookahead: int
+    rows: DataFrame, keys: Sequence[str], measure: Measure, lookback: int, lookahead: int
 ) -> DataFrame:
     """Measure block by block, lending the rows at each block's ends to its neighbours."""
     size = min_hot_rows(rows.sparkSession)
@@ -97,7 +93,7 @@ def _in_blocks(
 
     return (
         rows.withColumn("_block", F.explode(F.sequence(block_of(-lookahead), block_of(lookback))))
-        .withColumns(measures(Window.partitionBy(*keys, "_block").orderBy("position")))
+        .transform(measure, Window.partitionBy(*keys, "_block").orderBy("position"))
         .where(F.col("_block") == block_of(0))
         .drop("_block")
     )

@@ -32,14 +32,12 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.key_hash for row in sizes.where(F.col("count") > limit).collect()]
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join facts to a dimension of any size, without sending a hot key's rows to one task.
 
     The dimension is broadcast only if its size is within Spark's broadcast threshold. Otherwise
-    both sides are shuffled: the facts of a hot key, null included, are salted over all tasks, and
-    its dimension rows are repeated for each. The keys must have the same types on both sides.
+    both sides are shuffled: the rows of a hot key, null included, are salted over all tasks, and
+    their partners are repeated for each. The keys must have the same types on both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
@@ -52,17 +50,28 @@ def lookup(
         dimension = materialize(dimension)
     if estimated_bytes(dimension) <= threshold:
         return facts.join(F.broadcast(dimension), keys, how)
-    return _salted_join(facts, dimension, keys, how)
 
+    hot_facts = hot_key_hashes(facts, keys)
+    # Only an inner join may repeat the facts, as the copies without a partner drop out again.
+    hot_dimension = hot_key_hashes(dimension, keys) if how == "inner" else []
+    salts = []
+    if hot_facts:
+        salts.append("_fact_salt")
+        facts, dimension = _salted(facts, dimension, keys, hot_facts, salts[-1])
+    if hot_dimension:
+        salts.append("_dimension_salt")
+        dimension, facts = _salted(dimension, facts, keys, hot_dimension, salts[-1])
+    return facts.join(dimension, [*keys, *salts], how).drop(*salts)
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = hot_key_hashes(facts, keys)
-    if not hot:
-        return facts.join(dimension, keys, how)
-    is_hot = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys)).isin(hot)
-    n_salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+
+def _salted(
+    crowded: DataFrame, partners: DataFrame, keys: Sequence[str], hot: Sequence[int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    is_hot = F.xxhash64(*(F.col(key).cast(crowded.schema[key].dataType) for key in keys)).isin(hot)
+    n_salts = F.when(is_hot, shuffle_partitions(crowded.sparkSession)).otherwise(1)
     # Unlike a random salt, this one is the same when a task is retried. Unlike a hash of the row,
     # it also separates identical copies.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return (
+        crowded.withColumn(salt, F.spark_partition_id() % n_salts),
+        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1))),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.loading.landing import land_archive
 from tapeloom.operators.quotes import unite, with_price
+from tapeloom.runtime import spread
 from tapeloom.sources import manifest
 from tapeloom.sources.archive import Archive, Delivery
 from tapeloom.sources.dataset import read_table, read_tables
@@ -81,7 +82,8 @@ def union_snapshots(spark: SparkSession, data_dir: str, trusted: bool = True) ->
 
 def snapshot_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns each feed's snapshots carry from year to year."""
-    return member_usage(STANDARD_SELECTION.describe(read_table(spark, data_dir, "snapshot_files")))
+    files = spread(read_table(spark, data_dir, "snapshot_files"), "path")
+    return member_usage(STANDARD_SELECTION.describe(files))
 
 
 def _timed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.functions.prices import finite, is_finite
-from tapeloom.functions.rolling import BAND_COLUMNS, STANDARD_BANDS, Bands
 from tapeloom.functions.symbols import is_one_company
 from tapeloom.operators import closes, indicators
+from tapeloom.operators.rolling import BAND_COLUMNS, STANDARD_BANDS, Bands
 from tapeloom.operators.smoothing import convergence_divergence
 from tapeloom.sources.dataset import read_table
 

@@ -19,6 +19,7 @@ from tapeloom.operators.quotes import days_in, unite
 from tapeloom.runtime import run_together
 from tapeloom.sources.archive import Archive
 from tapeloom.sources.dataset import read_table, read_tables
+from tapeloom.sources.frame_snapshots import frame_decoder
 from tapeloom.sources.json_snapshots import decode_json
 from tapeloom.sources.manifest import STANDARD_SELECTION, Selection
 from tapeloom.storage.tables import Store
@@ -54,6 +55,16 @@ def archive_load(
     return loaded_bars(warehouse)
 
 
+def frame_archive_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trusted: bool = True
+) -> DataFrame:
+    """Fill a warehouse from the archive of pickled snapshots; the data set is taken as trusted."""
+    files, markets = read_tables(spark, data_dir, "frame_files", "markets")
+    archive, warehouse = Archive(files, frame_decoder(trusted=trusted)), Warehouse(spark, output_dir)
+    load_archive(archive, warehouse, markets, company_rule="by_feed")
+    return loaded_bars(warehouse)
+
+
 def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay two nights: first the files of ``file_done``, then all; mark the days the second touched."""
     files, file_done = read_tables(spark, data_dir, "snapshot_files", "file_done")

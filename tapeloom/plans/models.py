@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.models.clusters import cluster_companies, company_profiles
 from tapeloom.models.forecasts import forecast_directions, forecast_volumes
+from tapeloom.models.peers import similar_companies
 from tapeloom.operators.closes import daily_returns
-from tapeloom.operators.neighbours import similar_companies
 from tapeloom.sources.dataset import read_table, read_tables
 from tapeloom.storage.tables import Store
 

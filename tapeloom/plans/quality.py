@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeloom.functions.columns import names_where
 from tapeloom.functions.symbols import SYMBOL_PATTERN
 from tapeloom.loading.cleaning import clean
 from tapeloom.operators import quality
 from tapeloom.operators.quotes import unite
-from tapeloom.runtime import run_together
 from tapeloom.sources.dataset import read_table
 from tapeloom.sources.manifest import STANDARD_SELECTION, name_faults
 from tapeloom.storage.scratch import materialize
@@ -27,24 +25,23 @@ def clean_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def dq_missing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the quotes that lack a value; the repair drops them."""
-    checked = quality.with_missing_columns(_quotes(spark, data_dir))
-    is_complete = F.size("missing_columns") == 0
-    counts = [
-        F.count_if(F.array_contains("missing_columns", name)).alias(name) for name in quality.REQUIRED_COLUMNS
-    ]
-    _save(
-        Store(spark, output_dir),
-        missing_counts=checked.agg(*counts),
-        complete_quotes=checked.where(is_complete).drop("missing_columns"),
-    )
-    return checked.where(~is_complete).select("seq", "feed", "missing_columns")
+    quotes, missing = _quotes(spark, data_dir), quality.missing_values()
+    is_incomplete = F.greatest(*missing.values())
+    missing_columns = names_where(missing).alias("missing_columns")
+    findings = quotes.where(is_incomplete).select("seq", "feed", missing_columns)
+    store = Store(spark, output_dir)
+    findings, _ = store.save_all(missing_values=findings, complete_quotes=quotes.where(~is_incomplete))
+    counts = [F.count_if(F.array_contains("missing_columns", name)).alias(name) for name in missing]
+    store.save("missing_counts", findings.agg(*counts))
+    return findings
 
 
 def dq_renames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the symbols that had several names; the repair gives all their quotes the latest."""
     quotes = _quotes(spark, data_dir)
-    _save(Store(spark, output_dir), renamed_quotes=quality.with_latest_names(quotes))
-    return quality.renames(quotes)
+    uses = materialize(quality.name_uses(quotes))
+    Store(spark, output_dir).save("renamed_quotes", quality.with_latest_names(quotes, uses))
+    return quality.renames(uses)
 
 
 def dq_symbol_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +55,8 @@ def dq_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     checked = quality.with_price_problem(_quotes(spark, data_dir))
     findings = checked.dropna(subset="problem").select("seq", "last_raw", "price", "marker", "problem")
     store = Store(spark, output_dir)
-    findings, _ = _save(store, price_problems=findings, priced_quotes=checked.drop("last_raw", "problem"))
-    _save(store, price_problem_counts=findings.groupBy("problem", "marker").count())
+    findings, _ = store.save_all(price_problems=findings, priced_quotes=checked.drop("last_raw", "problem"))
+    store.save("price_problem_counts", findings.groupBy("problem", "marker").count())
     return findings
 
 
@@ -67,8 +64,7 @@ def dq_volumes(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Find the volumes that aren't positive; the repair keeps those of 0 or more."""
     quotes = _quotes(spark, data_dir)
     findings = quality.with_volume_problem(quotes).dropna(subset="problem")
-    _save(
-        Store(spark, output_dir),
+    Store(spark, output_dir).save_all(
         volume_problem_counts=findings.groupBy("problem").count(),
         counted_quotes=quotes.where(F.col("volume") >= 0),
     )
@@ -78,7 +74,7 @@ def dq_volumes(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def dq_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the names that aren't all capitals; the repair capitalizes them, merging the variants."""
     quotes = _quotes(spark, data_dir)
-    _save(Store(spark, output_dir), capitalized_quotes=quotes.withColumn("name", F.upper("name")))
+    Store(spark, output_dir).save("capitalized_quotes", quotes.withColumn("name", F.upper("name")))
     return quality.miscased_names(quotes)
 
 
@@ -96,7 +92,7 @@ def dq_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Find the instants at which a symbol was quoted more than once; the repair keeps the last quote."""
     quotes = _quotes(spark, data_dir)
     repeats = materialize(quality.repeated_instants(quotes))
-    _save(Store(spark, output_dir), unique_quotes=quality.drop_repeats(quotes, repeats))
+    Store(spark, output_dir).save("unique_quotes", quality.drop_repeats(quotes, repeats))
     return quality.describe_repeats(quotes, repeats)
 
 
@@ -107,7 +103,3 @@ def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_quotes")
-
-
-def _save(store: Store, **tables: DataFrame) -> list[DataFrame]:
-    return run_together(store.spark, *(partial(store.save, name, rows) for name, rows in tables.items()))

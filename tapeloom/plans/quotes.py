@@ -8,13 +8,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.functions.rolling import BAND_COLUMNS
 from tapeloom.functions.symbols import market_of
 from tapeloom.operators.charts import DEFAULT_ALIASES
 from tapeloom.operators.companies import with_company_id
 from tapeloom.operators.facts import PRICES, intraday_bars, named_daily_bars, narrow_types
 from tapeloom.operators.indicators import with_daily_bands
 from tapeloom.operators.quotes import with_price
+from tapeloom.operators.rolling import BAND_COLUMNS
 from tapeloom.sources.dataset import read_table, read_tables
 
 

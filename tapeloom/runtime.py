@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -27,7 +28,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     failure is raised, so nothing is still writing when the caller reacts to it.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
+        ]
     return [future.result() for future in futures]
 
 

@@ -12,7 +12,7 @@ def cores(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_threshold(spark: SparkSession) -> int:

@@ -8,21 +8,41 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.runtime import spread
 from tapeloom.sources.manifest import STANDARD_SELECTION, Selection
 from tapeloom.storage.scratch import materialize
 
 EMPTY = "empty"
 UNREADABLE = "unreadable"
 
-# What a decoder gives: one row per quote, or a single row without ``row_no`` for a file that has none.
-DECODED = (
-    "path string, feed string, ts timestamp_ntz, reason string, n_bytes bigint, n_rows bigint, "
-    "row_no int, index_symbol string, symbol string, name string, last_raw string, volume bigint"
-)
-
+# From described files with their ``content`` to what ``one_row_per_quote`` gives.
 Decoder = Callable[[DataFrame], DataFrame]
 
 
+def to_decode(described: DataFrame) -> DataFrame:
+    """A decoder's first step: note each file's size, and blank the content that its name rules out."""
+    return described.select(
+        *("path", "feed", "ts", "reason"),
+        F.zeroifnull(F.octet_length("content")).cast("bigint").alias("n_bytes"),
+        F.when(F.col("reason").isNull(), F.col("content")).alias("content"),
+    )
+
+
+def one_row_per_quote(files: DataFrame) -> DataFrame:
+    """A decoder's last step: unpack each file's array of ``quotes``, which is null if it was unreadable.
+
+    A file without quotes keeps one row, which has no ``row_no``.
+    """
+    fault = F.when(F.col("n_bytes") == 0, EMPTY).when(F.col("quotes").isNull(), UNREADABLE)
+    about_file = ("path", "feed", "ts", "reason", "n_bytes", "n_rows")
+    return (
+        files.withColumn("reason", F.coalesce("reason", fault))
+        .withColumn("n_rows", F.array_size("quotes").cast("bigint"))
+        .select(*about_file, F.posexplode_outer("quotes").alias("offset", "quote"))
+        .select(*about_file, (F.col("offset") + 1).alias("row_no"), "quote.*")
+    )
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Decoded files, seen as their quotes or as a report on each file."""
@@ -58,7 +78,7 @@ class Archive:
 
     def scan(self) -> Delivery:
         """Decode the files whenever the result is read. One bad file never affects another."""
-        return Delivery(self.decoder(self.selection.describe(self.files)))
+        return Delivery(self.decoder(self.selection.describe(spread(self.files, "path"))))
 
     def decode(self) -> Delivery:
         """Decode the files once, now, for a result that is read several times."""

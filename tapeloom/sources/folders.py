@@ -15,11 +15,10 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapeloom.runtime import ship_with_tasks, small_frame
 from tapeloom.sizing import cores
-from tapeloom.sources.archive import UNREADABLE, Archive, Decoder
+from tapeloom.sources.archive import Archive, Decoder
 from tapeloom.sources.json_snapshots import decode_json
 from tapeloom.sources.manifest import STANDARD_SELECTION, Selection
 from tapeloom.storage import paths
@@ -31,17 +30,10 @@ _FILES_PER_TASK = 2000
 _BYTES_PER_BATCH = 32 * 2**20
 
 
-def decode_json_bytes(files: DataFrame) -> DataFrame:
-    """Decode JSON snapshots from binary ``content``, which must be UTF-8."""
-    garbled = F.when(~F.is_valid_utf8("content"), UNREADABLE)
-    text = files.withColumn("content", F.col("content").cast("string"))
-    return decode_json(text.withColumn("reason", F.coalesce("reason", garbled)))
-
-
 def folder_archive(
     spark: SparkSession,
     root: str,
-    decoder: Decoder = decode_json_bytes,
+    decoder: Decoder = decode_json,
     selection: Selection = STANDARD_SELECTION,
 ) -> Archive:
     """The archive in the selected year folders of ``root``, as they are now.
@@ -49,7 +41,7 @@ def folder_archive(
     Paths are relative to the root. A file is opened only when it is decoded, so a nightly load
     doesn't read what it has loaded before.
     """
-    if paths.modified_at(spark, root) is None:
+    if not paths.exists(spark, root):
         raise FileNotFoundError(f"there is no archive at {root}")
     uri = arrow_uri(spark, root)
     folders = small_frame(spark, [[str(year)] for year in set(selection.years)], "folder string")

@@ -6,84 +6,58 @@ Loading a pickle can run any code, so the caller has to declare the archive trus
 from __future__ import annotations
 
 import io
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from numbers import Integral, Real
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from tapeloom.runtime import ship_with_tasks, spread
-from tapeloom.sources.archive import DECODED, EMPTY, UNREADABLE, Decoder
+from tapeloom.runtime import ship_with_tasks
+from tapeloom.sources.archive import Decoder, one_row_per_quote, to_decode
 
 ship_with_tasks(__name__)
 
-_ROWS_PER_BATCH = 20_000
+_COLUMNS = (
+    "struct<index_symbol: array<string>, symbol: array<string>, name: array<string>, "
+    "last_raw: array<string>, volume: array<bigint>>"
+)
+_FILES_PER_BATCH = 128
 
 
 def frame_decoder(*, trusted: bool = False, compression: str | None = "bz2") -> Decoder:
     """The decoder for pickled frames. ``compression`` is any that pandas knows, or None."""
     if not trusted:
-        raise PermissionError("a pickle can run code when loaded; pass trusted=True if its source is")
+        raise PermissionError("a pickle can run code when loaded, so its source must be declared trusted")
     return partial(_decode_frames, compression=compression)
 
 
-def _decode_frames(files: DataFrame, compression: str | None) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(DECODED))
-    decode = partial(_decode_batches, schema=schema, compression=compression)
-    return spread(files.select("path", "feed", "ts", "reason", "content"), "path").mapInArrow(
-        decode, DECODED
-    )
+def _decode_frames(described: DataFrame, compression: str | None) -> DataFrame:
+    files = to_decode(described)
+    unpickle = partial(_unpickle, kind=to_arrow_type(DataType.fromDDL(_COLUMNS)), compression=compression)
+    frames = files.mapInArrow(unpickle, f"{files.drop('content').schema.toDDL()}, frame {_COLUMNS}")
+    columns = [F.col(f"frame.{name}") for name in frames.schema["frame"].dataType.names]
+    return one_row_per_quote(frames.withColumn("quotes", F.arrays_zip(*columns)))
 
 
-def _decode_batches(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, compression: str | None
+def _unpickle(
+    batches: Iterator[pa.RecordBatch], kind: pa.DataType, compression: str | None
 ) -> Iterator[pa.RecordBatch]:
-    rows = []
     for batch in batches:
-        for file in batch.to_pylist():
-            rows += _decode_file(file, compression)
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows = []
-    yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _decode_file(file: dict[str, Any], compression: str | None) -> list[dict[str, Any]]:
-    content = file.pop("content") or b""
-    file["n_bytes"] = len(content)
-    if file["reason"] or not content:
-        return [file | {"reason": file["reason"] or EMPTY}]
-    frame = _load(content, compression)
-    if not isinstance(frame, pd.DataFrame):
-        return [file | {"reason": UNREADABLE}]
-
-    file["n_rows"] = len(frame)
-    found = {name: values.tolist() for name, values in frame.items()}
-    columns = [found.get(name, [None] * len(frame)) for name in ("symbol", "name", "last", "volume")]
-    quotes = [
-        {
-            **file,
-            "row_no": row_no,
-            "index_symbol": _text(label),
-            "symbol": _text(symbol),
-            "name": _text(name),
-            "last_raw": _text(last),
-            "volume": _whole_number(volume),
-        }
-        for row_no, (label, symbol, name, last, volume) in enumerate(zip(frame.index, *columns), 1)
-    ]
-    return quotes or [file]
-
-
-def _load(content: bytes, compression: str | None) -> Any:
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            files = batch.slice(start, _FILES_PER_BATCH)
+            frames = [_columns(_load(content, compression)) for content in files["content"].to_pylist()]
+            yield files.drop_columns("content").append_column("frame", pa.array(frames, kind))
+
+
+def _load(content: bytes | None, compression: str | None) -> Any:
     try:
-        return pd.read_pickle(io.BytesIO(content), compression=compression)
+        return pd.read_pickle(io.BytesIO(content or b""), compression=compression)
     except MemoryError:
         # The executor's trouble, not the file's: fail the task so that it is tried again.
         raise
@@ -92,15 +66,31 @@ def _load(content: bytes, compression: str | None) -> Any:
         return None
 
 
-def _text(value: Any) -> str | None:
-    if not isinstance(value, str) and pd.isna(value) is True:
+def _columns(frame: Any) -> dict[str, list] | None:
+    if not isinstance(frame, pd.DataFrame):
         return None
+    found = dict(frame.items())
+
+    def column(name: str, convert: Callable[[Any], Any]) -> list:
+        return list(map(convert, found[name].tolist())) if name in found else [None] * len(frame)
+
+    return {
+        "index_symbol": list(map(_text, frame.index.tolist())),
+        "symbol": column("symbol", _text),
+        "name": column("name", _text),
+        "last_raw": column("last", _text),
+        "volume": column("volume", _whole_number),
+    }
+
+
+def _text(value: Any) -> str | None:
+    if not isinstance(value, str):
+        return None if pd.isna(value) is True else _text(str(value))
     # A lone surrogate would make Arrow refuse the whole batch.
-    return str(value).encode(errors="replace").decode()
+    return value if value.isascii() else value.encode(errors="replace").decode()
 
 
 def _whole_number(value: Any) -> int | None:
-    if isinstance(value, bool) or not isinstance(value, Real):
+    if isinstance(value, bool) or not isinstance(value, (int, float, np.integer, np.floating)):
         return None
-    is_whole = isinstance(value, Integral) or (math.isfinite(value) and value == int(value))
-    return int(value) if is_whole and -(2**63) <= int(value) < 2**63 else None
+    return int(value) if -(2**63) <= value < 2**63 and value == int(value) else None

@@ -2,59 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.sources.archive import EMPTY, UNREADABLE
+from tapeloom.functions.columns import computed_once
+from tapeloom.sources.archive import one_row_per_quote, to_decode
 
 # As a variant, a volume keeps its JSON type, so the text "12" isn't taken for the number 12.
 _QUOTE = "struct<index: string, symbol: string, name: string, last: string, volume: variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def decode_json(files: DataFrame) -> DataFrame:
-    """Decode described files that have ``content``. A file is read as a whole or not at all."""
-    n_bytes = F.zeroifnull(F.octet_length("content")).cast("bigint")
-    fault = F.when(F.col("n_bytes") == 0, EMPTY).when(F.col("objects").isNull(), UNREADABLE)
-    volume = F.col("quote.volume")
+def decode_json(described: DataFrame) -> DataFrame:
+    """Decode files whose ``content`` is text or UTF-8 bytes. Each is read as a whole or not at all."""
+    files = _with_objects(to_decode(described), _QUOTE).withColumnRenamed("objects", "quotes")
+    volume = F.col("volume")
     return (
-        _with_objects(files.withColumn("n_bytes", n_bytes), _QUOTE)
-        .withColumn("reason", F.coalesce("reason", fault))
-        .withColumn("n_rows", F.array_size("objects").cast("bigint"))
-        .select("*", F.posexplode_outer("objects").alias("offset", "quote"))
-        .select(
-            *("path", "feed", "ts", "reason", "n_bytes", "n_rows"),
-            (F.col("offset") + 1).alias("row_no"),
-            F.col("quote.index").alias("index_symbol"),
-            "quote.symbol",
-            "quote.name",
-            F.col("quote.last").alias("last_raw"),
-            F.when(F.schema_of_variant(volume) == "BIGINT", volume.try_cast("bigint")).alias("volume"),
-        )
+        one_row_per_quote(files)
+        .withColumnsRenamed({"index": "index_symbol", "last": "last_raw"})
+        .withColumn("volume", F.when(F.schema_of_variant(volume) == "BIGINT", volume.try_cast("bigint")))
     )
 
 
-def member_usage(files: DataFrame) -> DataFrame:
-    """Per feed and year of described files, which members their objects have and how often."""
+def member_usage(described: DataFrame) -> DataFrame:
+    """Per feed and year, which members the files' objects have and how often."""
     members = (
-        _with_objects(files.where(F.col("reason").isNull()), "map<string, string>")
+        _with_objects(to_decode(described), "map<string, string>")
         .select("path", "feed", F.year("ts").alias("year"), F.explode("objects").alias("members"))
         # A nameless member in every object counts the files that have any object.
         .withColumn("names", F.array_append(F.array_distinct(F.map_keys("members")), None))
         .withColumn("column_name", F.explode("names"))
     )
     is_null = F.try_element_at("members", F.col("column_name")).isNull()
-    usage = (
+    all_files = F.max("n_files").over(Window.partitionBy("feed", "year"))
+    return (
         members.groupBy("feed", "year", "column_name")
         .agg(
             F.count_distinct("path").alias("n_files"),
             F.count("*").alias("n_rows"),
             F.count_if(is_null).alias("n_null"),
         )
-    )
-    all_files = F.expr("max(n_files) OVER (PARTITION BY feed, year)")
-    return (
-        usage.withColumn("n_files_without", all_files - F.col("n_files"))
+        .withColumn("n_files_without", all_files - F.col("n_files"))
         .where(F.col("column_name").isNotNull())
         .select("feed", "year", "column_name", "n_files", "n_files_without", "n_rows", "n_null")
     )
@@ -67,17 +55,14 @@ def _with_objects(files: DataFrame, element_type: str) -> DataFrame:
     content is wrapped in an outer array and followed by a seal, which the parser reaches only if
     the content is exactly one value.
     """
-    seal = F.xxhash64("content").cast("string")
-    sealed = F.concat(F.lit("["), "content", F.lit(',[{"index":"'), "seal", F.lit('"}]]'))
-    parsed = F.from_json(
-        F.when(F.col("reason").isNull(), sealed), f"array<array<{element_type}>>", _STRICT_JSON
-    )
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    sealed = F.concat(F.lit("["), text, F.lit(',[{"index":"'), "seal", F.lit('"}]]'))
+    parsed = F.from_json(sealed, f"array<array<{element_type}>>", _STRICT_JSON)
     objects = F.get("parsed", 0)
     is_whole = F.get(F.get("parsed", 1), 0)["index"] == F.col("seal")
     return (
-        files.withColumn("seal", seal)
-        # The generator keeps later filters from being pushed down, where each would parse again.
-        .withColumn("parsed", F.explode(F.array(parsed)))
+        files.withColumn("seal", F.xxhash64("content").cast("string"))
+        .withColumn("parsed", computed_once(parsed))
         .withColumn("objects", F.when(is_whole & F.forall(objects, F.isnotnull), objects))
         .drop("content", "seal", "parsed")
     )

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.functions.columns import computed_once
 from tapeloom.functions.feeds import FEEDS, YEARS
 from tapeloom.functions.file_names import has_standard_shape, lenient_time, strict_time
 from tapeloom.functions.times import day_of
@@ -39,11 +40,10 @@ class Selection:
         feed = F.coalesce(*(F.when(_base_name().startswith(feed), feed) for feed in longest_first))
         read_time = lenient_time if self.lenient_times else strict_time
         reason = F.when(F.col("feed").isNull(), NOT_LISTED).when(F.col("ts").isNull(), BAD_TIME)
-        # The generators keep later filters from being pushed down, where each would parse again.
         return (
-            files.withColumn("feed", F.explode(F.array(F.when(in_year_folder, feed))))
+            files.withColumn("feed", computed_once(F.when(in_year_folder, feed)))
             .withColumn("ts", F.trim(F.substring_index(_after_feed(), ".", 1)))
-            .withColumn("ts", F.explode(F.array(read_time(F.col("ts")))))
+            .withColumn("ts", computed_once(read_time(F.col("ts"))))
             .withColumn("reason", reason)
         )
 

@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The location's Hadoop file system, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def qualify(spark: SparkSession, location: str) -> str:
     """The location as an absolute path with a scheme, which means the same on every machine."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path)
+
+
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The base names of the files that match a glob pattern."""
+    file_system, path = resolve(spark, pattern)
+    return [found.getPath().getName() for found in file_system.globStatus(path) or ()]
+
+
 def make_folder(spark: SparkSession, location: str) -> bool:
     """Make the folder unless it exists, and tell whether it is new."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return not file_system.exists(path) and file_system.mkdirs(path)
 
 
-def modified_at(spark: SparkSession, location: str) -> int | None:
-    """When the file or folder last changed, in epoch milliseconds; None if there is none."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).getModificationTime() if file_system.exists(path) else None
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def make_empty_file(spark: SparkSession, location: str) -> None:
+    """Make a file without content, which on any file system is a single step."""
+    file_system, path = resolve(spark, location)
+    file_system.createNewFile(path)

@@ -6,13 +6,21 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeloom.storage import paths
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the shared folder that ``spark.checkpoint.dir`` names."""
-    return f"{_scratch_root(spark).rstrip('/')}/tapeloom-{label}-{uuid.uuid4().hex}"
+    parent = _scope_folder.get() or _scratch_root(spark).rstrip("/")
+    return f"{parent}/tapeloom-{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -26,6 +34,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch files of a block in one new folder, and remove that when the block ends.
+
+    Frames that read those files can't be used afterwards, so store the results inside the block.
+    """
+    own_folder = scratch_folder(spark, "scope")
+    outer = _scope_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        file_system, own_path = paths.resolve(spark, own_folder)
+        file_system.delete(own_path, True)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

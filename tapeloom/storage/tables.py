@@ -10,12 +10,15 @@ import hashlib
 import re
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeloom.functions.times import day_of, period_start
+from tapeloom.runtime import run_together
 from tapeloom.sizing import cores, scanned_bytes
 from tapeloom.storage import paths
 from tapeloom.storage.scratch import scratch_folder
@@ -23,6 +26,7 @@ from tapeloom.storage.scratch import scratch_folder
 WRITE_MODES = ("append", "replace", "fail")
 
 _SMALL_WRITE_BYTES = 16 * 2**20
+_VERSION_MARKER = "_version_"
 
 
 class WriteRefused(ValueError):
@@ -41,7 +45,13 @@ class Store:
 
     def has_table(self, name: str) -> bool:
         """Whether a table of this name was ever created here, by any session."""
-        return paths.modified_at(self.spark, f"{self.location}/{_identifier(name)}") is not None
+        return paths.exists(self.spark, f"{self.location}/{_identifier(name)}")
+
+    def read(self, name: str) -> DataFrame:
+        """The content of a table that ``write`` made, in this session or an earlier one."""
+        if not self.has_table(name):
+            raise FileNotFoundError(f"there is no table {name} in {self.location}")
+        return Table(self, name).read()
 
     def write(self, name: str, rows: DataFrame, mode: str = "append") -> Table:
         """Write rows to the named table, matching columns by name.
@@ -65,49 +75,70 @@ class Store:
         """Make the rows the content of the named table, and return them as stored."""
         return self.write(name, rows, "replace").read()
 
+    def save_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """``save`` several tables side by side."""
+        return run_together(self.spark, *(partial(self.save, name, rows) for name, rows in tables.items()))
+
 
 class Table:
     """An unpartitioned table, created if missing, whose content can be replaced in one step.
 
-    It alternates between two folders. New content is written in full to the idle one, and only
-    then does the catalog point there. A stop thus leaves the old table or the new one, and the
-    new content may be computed from the old.
+    It alternates between two folders. New content is written in full to the idle one, which becomes
+    the live one by getting a marker file with the next version number. A stop thus leaves the old
+    table or the new one, and the new content may be computed from the old.
     """
 
-    def __init__(self, store: Store, name: str, schema: str):
+    def __init__(self, store: Store, name: str, schema: str | None = None):
         self.spark = store.spark
         self.name = f"{store.name}.{_identifier(name)}"
         self._folders = [f"{store.location}/{_identifier(name)}/{side}" for side in "ab"]
         if not self.spark.catalog.tableExists(self.name):
             self._attach(schema)
+        self.schema = self.spark.table(self.name).schema
 
     def read(self) -> DataFrame:
         """The present content. It stays readable through the next ``replace``, but no further."""
-        self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
+        rows = self.spark.read.schema(self.schema).parquet(self._state().live)
         # Told that a new table is empty, the optimizer drops the joins against it.
         return rows if rows.inputFiles() else rows.limit(0)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns match by name, and omitted ones become null."""
-        conform(rows, self.spark.table(self.name).schema).write.insertInto(self.name)
+        conform(rows, self.schema).write.mode("append").parquet(self._state().live)
+        self.spark.catalog.refreshTable(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. Columns match as in ``append``."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        live = {row.col_name: row.data_type for row in details}["Location"]
-        idle = self._folders[1] if live.endswith("a") else self._folders[0]
-        conform(rows, self.spark.table(self.name).schema).write.mode("overwrite").parquet(idle)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION ?", [idle])
-
-    def _attach(self, schema: str) -> None:
-        written = {f: paths.modified_at(self.spark, f"{f}/_SUCCESS") or 0 for f in self._folders}
-        newest = max(self._folders, key=written.get)
-        paths.make_folder(self.spark, newest)
-        columns = "" if written[newest] else f"({schema})"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} {columns} USING parquet LOCATION ?", [newest]
-        )
+        rows, (version, live, idle) = conform(rows, self.schema), self._state()
+        # After a stop just before the last line, the catalog would still point to the idle folder.
+        self._point_to(live)
+        rows.write.mode("overwrite").parquet(idle)
+        paths.make_empty_file(self.spark, f"{idle}/{_VERSION_MARKER}{version + 1}")
+        self._point_to(idle)
+
+    def _state(self) -> _State:
+        def version_of(folder: str) -> int:
+            markers = paths.names_matching(self.spark, f"{folder}/{_VERSION_MARKER}*")
+            return max((int(name.removeprefix(_VERSION_MARKER)) for name in markers), default=0)
+
+        (_, idle), (version, live) = sorted((version_of(folder), folder) for folder in self._folders)
+        return _State(version, live, idle)
+
+    def _point_to(self, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION ?", [folder])
+
+    def _attach(self, schema: str | None) -> None:
+        live = self._state().live
+        paths.make_folder(self.spark, live)
+        # A table that was written before has the columns of its files.
+        columns = "" if schema is None or paths.exists(self.spark, f"{live}/_SUCCESS") else f"({schema})"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {columns} USING parquet LOCATION ?", [live])
+
+
+class _State(NamedTuple):
+    version: int
+    live: str
+    idle: str
 
 
 class DatedTable:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom import schemas
 from tapeloom.runtime import small_frame
+from tapeloom.storage import paths
 from tapeloom.storage.tables import DatedTable, Store, Table
 
 TABLE_NAMES = ("markets", "companies", "stocks", "daystocks", "file_done", "tags")
@@ -41,6 +42,13 @@ class Warehouse(Store):
     and rewrite the rows of another.
     """
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> Warehouse:
+        """The warehouse that was set up at a location; a mistyped one isn't created."""
+        if not paths.exists(spark, f"{location}/markets"):
+            raise FileNotFoundError(f"there is no warehouse at {location}")
+        return cls(spark, location)
+
     @cached_property
     def markets(self) -> Table:
         return Table(self, "markets", schemas.MARKETS)

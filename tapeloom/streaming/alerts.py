@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.rolling import STANDARD_BANDS, Bands
 from tapeloom.functions.times import day_of
-from tapeloom.operators.closes import daily_closes
+from tapeloom.operators.closes import company_history, daily_closes
 from tapeloom.operators.companies import company_ids
 from tapeloom.operators.indicators import with_daily_bands
-from tapeloom.operators.quotes import only_priced, unite
+from tapeloom.operators.quotes import days_in, only_priced
+from tapeloom.operators.rolling import STANDARD_BANDS, Bands
 from tapeloom.operators.skew import lookup
 from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import DatedTable, Store
@@ -30,49 +33,41 @@ class BandAlerts(StreamJob):
     def __init__(self, store: Store, companies: DataFrame, bars: DataFrame, bands: Bands = STANDARD_BANDS):
         super().__init__(store)
         self.alerts = DatedTable(store, self.name, _ALERTS, "day", ["day", "cid"], "month", batched=True)
-        self._history = materialize(
+        # A close's bands are in force from the day after it through the day of the next close.
+        next_close = F.coalesce(F.lead("date").over(company_history()), F.lit(date.max))
+        self._limits = materialize(
             with_daily_bands(daily_closes(bars), bands=bands)
+            .withColumns({"since": F.date_add("date", 1), "through": next_close})
             .where(F.col("middle_band").isNotNull())
             .join(company_ids(companies), "cid")
-            .select(
-                "symbol",
-                F.date_add("date", 1).alias("day"),
-                F.struct("cid", "lower_band", "upper_band").alias("limits"),
-            )
+            .select("symbol", "cid", "since", "through", "lower_band", "upper_band")
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         traded = stream.where(F.col("symbol").isNotNull() & (F.col("volume") > 0))
-        priced = only_priced(traded).where(F.col("price") > 0)
-        return priced.select("symbol", day_of("ts").alias("day"), "ts", "price")
+        return traded.select("symbol", day_of("ts").alias("day"), "ts", "last_raw")
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        levels = materialize(
-            rows.groupBy("symbol", "day", "price").agg(F.count("*").alias("n"), F.min("ts").alias("ts"))
-        )
-        above = F.col("price") > F.col("limits.upper_band")
-        below = F.col("price") < F.col("limits.lower_band")
+        price = F.col("price")
+        above, below = price > F.col("upper_band"), price < F.col("lower_band")
         alerts = (
-            lookup(levels, self._limits_for(levels), ["symbol", "day"], "inner")
-            .where(above | below)
-            .select(
-                "limits.cid",
-                "day",
-                F.when(above, F.col("n")).otherwise(0).alias("n_above"),
-                F.when(below, F.col("n")).otherwise(0).alias("n_below"),
-                F.col("ts").alias("first_ts"),
-            )
+            only_priced(lookup(rows, self._limits_on(days_in(rows)), ["symbol", "day"], "inner"))
+            .where((price > 0) & (above | below))
+            .withColumns({"n_above": above.cast("int"), "n_below": below.cast("int")})
+            .withColumnRenamed("ts", "first_ts")
         )
         self.alerts.replace_batch(_totals(alerts), batch)
 
     def result(self) -> DataFrame:
         return _totals(self.alerts.read())
 
-    def _limits_for(self, levels: DataFrame) -> DataFrame:
-        """The limits in force on each quoted symbol and day: an as-of join over days, not quotes."""
-        quoted = levels.select("symbol", "day").distinct().withColumn("is_quoted", F.lit(True))
-        in_force = F.last("limits", ignorenulls=True).over(Window.partitionBy("symbol").orderBy("day"))
-        return unite(quoted, self._history).withColumn("limits", in_force).dropna().drop("is_quoted")
+    def _limits_on(self, days: Sequence[date]) -> DataFrame:
+        """The bands in force for each symbol on each of the days."""
+        since, through = F.col("since"), F.col("through")
+        in_span = (since <= max(days, default=date.min)) & (through >= min(days, default=date.max))
+        in_force = F.filter(F.lit(list(days)).cast("array<date>"), lambda day: day.between(since, through))
+        limits = self._limits.where(in_span).withColumn("day", F.explode(in_force))
+        return materialize(limits.drop("since", "through"))
 
 
 def _totals(alerts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tapeloom.storage.scratch import scratch_scope
 from tapeloom.storage.tables import Store
 
 
@@ -38,7 +39,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.location}/checkpoints/{self.name}")
-            .foreachBatch(self.absorb)
+            .foreachBatch(self._absorb_and_tidy)
             .trigger(**trigger)
             .start()
         )
@@ -47,3 +48,7 @@ class StreamJob(ABC):
         """Take in all that arrived since the last run, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _absorb_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            self.absorb(rows, batch)

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import bz2
+import json
 import math
+import pickle
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tapeloom import schemas
 from tapeloom.runtime import small_frame
@@ -36,7 +44,9 @@ def day(number: int) -> date:
     return date(2020, 1, 1) + timedelta(days=number - 1)
 
 
-def quote(time: str, symbol: str | None = "1rPA", last: str | None = "1", volume: int | None = 1, **more) -> dict:
+def quote(
+    time: str, symbol: str | None = "1rPA", last: str | None = "1", volume: int | None = 1, **more
+) -> dict:
     """A quote that is sound and punctual unless told otherwise."""
     usual = {"feed": "compA", "arrived_at": at(time), "index_symbol": symbol, "name": "ACME"}
     return {"ts": at(time), "symbol": symbol, "last_raw": last, "volume": volume} | usual | more
@@ -69,6 +79,34 @@ def bars_of(spark: SparkSession, closes: Mapping[int | None, Iterable[float | No
     return table(spark, "daystocks", records)
 
 
+def snapshot(time: str, *quotes: tuple, feed: str = "compA", ending: str = "000000.json") -> dict:
+    """A JSON snapshot file of ``(symbol, name, last, volume)`` quotes."""
+    members = ("index", "symbol", "name", "last", "volume")
+    content = json.dumps([dict(zip(members, (fields[0], *fields), strict=True)) for fields in quotes])
+    return {"path": f"2020/{feed} {at(time)}.{ending}", "arrived_at": at(time), "content": content}
+
+
+def pickled(value: object) -> bytes:
+    """The content of a snapshot in the binary format."""
+    return bz2.compress(pickle.dumps(value))
+
+
+def deliver(data_dir: Path, name: str, records: Iterable[Mapping]) -> None:
+    """Add one file of records to an input table of a data set."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    schema = to_arrow_schema(StructType.fromDDL(schemas.INPUT_TABLES[name]))
+    pq.write_table(pa.Table.from_pylist(list(records), schema), folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def write_files(root: Path, files: Iterable[Mapping]) -> None:
+    """Put each ``content``, text or bytes, at its ``path`` under the root."""
+    for file in files:
+        target, content = root / file["path"], file["content"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or the named columns of them, as sorted tuples."""
     found = (frame.select(*columns) if columns else frame).toArrow()
@@ -88,12 +126,26 @@ def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
     assert len(found) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The frame has the columns, types and rows that DuckDB computes from the same tables."""
+@contextmanager
+def duckdb_over(data_dir: str | Path) -> Iterator[duckdb.DuckDBPyConnection]:
+    """A DuckDB connection that has the data set's tables as views."""
     with duckdb.connect() as connection:
         for name in schemas.INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+            if path.exists():
+                connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        yield connection
+
+
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    """The sorted rows that DuckDB computes from a data set."""
+    with duckdb_over(data_dir) as connection:
+        return _in_order(connection.sql(sql).fetchall())
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None:
+    """The frame has the columns, types and rows that DuckDB computes from the same tables."""
+    with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql)
         kinds = [_SPARK_TYPES[str(kind)] for kind in expected.types]
         assert frame.dtypes == list(zip(expected.columns, kinds, strict=True))
