@@ -21,6 +21,7 @@ _DATE_LAYOUTS = (
     (r"(\d\d)[-_ ](\d\d?)[-_ ](\d{4})(?!\d)", "$3 $2 $1|"),
     (rf"{_DAY}[-_ ]?{_MONTH},?[-_ ]?(\d{{4}})(?!\d)", "$3 $2 $1|"),
     (rf"{_MONTH}[-_ ]?{_DAY},?[-_ ](\d{{4}})(?!\d)", "$3 $1 $2|"),
+    (rf"{_MONTH} +{_DAY} (\d\d?:.+) (\d{{4}})\z", "$4 $1 $2|$3"),
 )
 _CLOCK = r"(\d\d?)(?:[-:_h]?(\d\d)(?:[-:_m]?(\d\d)(?:,\d+)?s?|m)?|h)? *([ap]m)?"
 _ZONE = r"(?: *(?:z|utc|gmt|ces?t|[+-]\d\d:?\d\d))?"

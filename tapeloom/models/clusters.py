@@ -71,7 +71,9 @@ def _weighted_points(scaled: DataFrame, k: int) -> DataFrame:
 
 def _best_centres(points: DataFrame, k: int, restarts: int) -> KMeansModel:
     """A single start often ends in a poor optimum. A random one is sure to begin with k centres."""
-    learner = partial(KMeans, k=k, tol=1 / _CELLS_PER_DEVIATION, weightCol="weight", predictionCol="cluster")
+    columns = {"weightCol": "weight", "predictionCol": "cluster"}
+    # The default solver fails when all points are the same.
+    learner = partial(KMeans, k=k, tol=1 / _CELLS_PER_DEVIATION, solver="row", **columns)
     starts = [learner(seed=seed, initMode="k-means||" if seed else "random") for seed in range(restarts)]
     fitted = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(fitted, key=lambda model: model.summary.trainingCost)

@@ -51,10 +51,11 @@ class Console:
         if arguments is not None:
             arguments = dict(arguments) if isinstance(arguments, Mapping) else list(arguments)
         try:
-            # Spark runs a command as soon as it sees one. After these words only a query parses.
-            self.spark.sql(f"DESCRIBE QUERY {text}", arguments)
+            # Spark runs a command as soon as it sees one. This runs nothing, and only a query parses here.
+            self.spark.sql(f"EXPLAIN CREATE TABLE answer AS {text}", arguments)
         except ParseException as error:
-            raise NotAQuery(f"expected a single query: {str(error).strip()}") from error
+            problem = str(error).partition("SQLSTATE")[0].strip()
+            raise NotAQuery(f"expected a single query: {problem}") from error
         return self.spark.sql(text, arguments)
 
     def bands_over(

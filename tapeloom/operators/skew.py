@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
 from tapeloom.sizing import broadcast_threshold, estimated_bytes, scanned_bytes, shuffle_partitions
 from tapeloom.storage.scratch import materialize
@@ -13,6 +14,10 @@ from tapeloom.storage.scratch import materialize
 MIN_HOT_ROWS_SETTING = "spark.tapeloom.skew.minHotRows"
 HOT_FACTOR_SETTING = "spark.tapeloom.skew.hotFactor"
 
+# Salts are hashed to tasks, so with only one per task some would get several and others none.
+_SALTS_PER_TASK = 4
+_EXACT_TYPES = (IntegralType, DateType, TimestampNTZType)
+
 
 def min_hot_rows(spark: SparkSession) -> int:
     """The number of rows up to which a key is never worth splitting."""
@@ -68,10 +73,11 @@ def _salted(
     crowded: DataFrame, partners: DataFrame, keys: Sequence[str], hot: Sequence[int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     is_hot = F.xxhash64(*(F.col(key).cast(crowded.schema[key].dataType) for key in keys)).isin(hot)
-    n_salts = F.when(is_hot, shuffle_partitions(crowded.sparkSession)).otherwise(1)
-    # Unlike a random salt, this one is the same when a task is retried. Unlike a hash of the row,
-    # it also separates identical copies.
+    n_salts = F.when(is_hot, _SALTS_PER_TASK * shuffle_partitions(crowded.sparkSession)).otherwise(1)
+    # Unlike a random salt, this one is the same when a task is retried. The partition number
+    # separates identical copies, and the exactly computed columns the rows of one partition.
+    exact = [field.name for field in crowded.schema if isinstance(field.dataType, _EXACT_TYPES)]
     return (
-        crowded.withColumn(salt, F.spark_partition_id() % n_salts),
+        crowded.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *exact), n_salts)),
         partners.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1))),
     )

@@ -5,6 +5,7 @@ Loading a pickle can run any code, so the caller has to declare the archive trus
 
 from __future__ import annotations
 
+import bz2
 import io
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -16,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
 from tapeloom.runtime import ship_with_tasks
 from tapeloom.sources.archive import Decoder, one_row_per_quote, to_decode
 
 ship_with_tasks(__name__)
 
+Decompress = Callable[[bytes], bytes]
+
 _COLUMNS = (
     "struct<index_symbol: array<string>, symbol: array<string>, name: array<string>, "
     "last_raw: array<string>, volume: array<bigint>>"
@@ -30,34 +33,35 @@ _COLUMNS = (
 _FILES_PER_BATCH = 128
 
 
-def frame_decoder(*, trusted: bool = False, compression: str | None = "bz2") -> Decoder:
-    """The decoder for pickled frames. ``compression`` is any that pandas knows, or None."""
+def frame_decoder(*, trusted: bool = False, decompress: Decompress = bz2.decompress) -> Decoder:
+    """The decoder for pickled frames. For uncompressed files, pass ``bytes`` as ``decompress``."""
     if not trusted:
         raise PermissionError("a pickle can run code when loaded, so its source must be declared trusted")
-    return partial(_decode_frames, compression=compression)
+    return partial(_decode_frames, decompress=decompress)
 
 
-def _decode_frames(described: DataFrame, compression: str | None) -> DataFrame:
-    files = to_decode(described)
-    unpickle = partial(_unpickle, kind=to_arrow_type(DataType.fromDDL(_COLUMNS)), compression=compression)
+def _decode_frames(described: DataFrame, decompress: Decompress) -> DataFrame:
+    files, kind = to_decode(described), StructType.fromDDL(_COLUMNS)
+    unpickle = partial(_unpickle, kind=to_arrow_type(kind), decompress=decompress)
     frames = files.mapInArrow(unpickle, f"{files.drop('content').schema.toDDL()}, frame {_COLUMNS}")
-    columns = [F.col(f"frame.{name}") for name in frames.schema["frame"].dataType.names]
-    return one_row_per_quote(frames.withColumn("quotes", F.arrays_zip(*columns)))
+    quotes = F.arrays_zip(*(F.col(f"frame.{name}") for name in kind.names))
+    return one_row_per_quote(frames.withColumn("quotes", quotes))
 
 
 def _unpickle(
-    batches: Iterator[pa.RecordBatch], kind: pa.DataType, compression: str | None
+    batches: Iterator[pa.RecordBatch], kind: pa.DataType, decompress: Decompress
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _FILES_PER_BATCH):
             files = batch.slice(start, _FILES_PER_BATCH)
-            frames = [_columns(_load(content, compression)) for content in files["content"].to_pylist()]
+            frames = [_columns(_load(content, decompress)) for content in files["content"].to_pylist()]
             yield files.drop_columns("content").append_column("frame", pa.array(frames, kind))
 
 
-def _load(content: bytes | None, compression: str | None) -> Any:
+def _load(content: bytes | None, decompress: Decompress) -> Any:
     try:
-        return pd.read_pickle(io.BytesIO(content or b""), compression=compression)
+        # Left to decompress by itself, pandas stops at the pickle's end and misses a cut-off file.
+        return pd.read_pickle(io.BytesIO(decompress(content or b"")), compression=None)
     except MemoryError:
         # The executor's trouble, not the file's: fail the task so that it is tried again.
         raise

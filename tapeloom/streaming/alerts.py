@@ -48,10 +48,12 @@ class BandAlerts(StreamJob):
         return traded.select("symbol", day_of("ts").alias("day"), "ts", "last_raw")
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        price = F.col("price")
+        days, price = days_in(rows), F.col("price")
+        if not days:
+            return
         above, below = price > F.col("upper_band"), price < F.col("lower_band")
         alerts = (
-            only_priced(lookup(rows, self._limits_on(days_in(rows)), ["symbol", "day"], "inner"))
+            only_priced(lookup(rows, self._limits_on(days), ["symbol", "day"], "inner"))
             .where((price > 0) & (above | below))
             .withColumns({"n_above": above.cast("int"), "n_below": below.cast("int")})
             .withColumnRenamed("ts", "first_ts")
@@ -64,8 +66,8 @@ class BandAlerts(StreamJob):
     def _limits_on(self, days: Sequence[date]) -> DataFrame:
         """The bands in force for each symbol on each of the days."""
         since, through = F.col("since"), F.col("through")
-        in_span = (since <= max(days, default=date.min)) & (through >= min(days, default=date.max))
-        in_force = F.filter(F.lit(list(days)).cast("array<date>"), lambda day: day.between(since, through))
+        in_span = (since <= max(days)) & (through >= min(days))
+        in_force = F.filter(F.lit(list(days)), lambda day: day.between(since, through))
         limits = self._limits.where(in_span).withColumn("day", F.explode(in_force))
         return materialize(limits.drop("since", "through"))
 

@@ -27,10 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # On such small inputs, the JVM's optimizing compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": (
-                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
-            ),
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

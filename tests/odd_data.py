@@ -25,6 +25,7 @@ GOOD_PRICES = ("7.5", "7.500(c)", "8", "6.25 (s)", "1 002.5", ".5", "9.", "+2e1"
 BAD_PRICES = ("0", "-0.0", "-6.4", "nan", "NaN", "inf", "47,25", "64d", "1e60", "7\n", "\xa07", "", None)
 VOLUMES = (1, 2, 5, 100, 100, 2**33, 0, 0, -3, None)
 FEEDS = ("compA", "compB", "peapme", "peapme", "amsterdam", "other")
+MARKETS = {6: "amsterdam", 10: "bruxelle", 11: "paris", 300: "far"}
 COMPANY_IDS = (HOT_COMPANY, 2, 3, 5, 8, 13, 21, 34, 2**15, 2**40)
 
 QUOTE_DAYS = (date(2019, 12, 31), *(date(2020, 3, day) for day in range(20, 32)))
@@ -41,7 +42,7 @@ def write_odd_data(folder: Path, seed: int = 0) -> None:
     files = list(_snapshot_files(random))
     tables = {
         "raw_quotes": odd_quotes(random, 2500),
-        "markets": [{"id": mid, "name": "SAME", "alias": alias} for mid, alias in _MARKETS.items()],
+        "markets": [{"id": mid, "name": "SAME", "alias": alias} for mid, alias in MARKETS.items()],
         "companies": list(_companies(random)),
         "stocks": _with_repeats(random, list(_ticks(random))),
         "daystocks": _with_repeats(random, list(_bars(random))),
@@ -77,9 +78,6 @@ def odd_quotes(random: Random, count: int, days: tuple[date, ...] = QUOTE_DAYS)
     return quotes
 
 
-_MARKETS = {6: "amsterdam", 10: "bruxelle", 11: "paris", 300: "far"}
-
-
 def _symbol(random: Random) -> str | None:
     return HOT_SYMBOL if random.random() < 1 / 3 else random.choice((*SYMBOLS, "NAMELESS"))
 
@@ -108,9 +106,9 @@ def _with_repeats(random: Random, records: list[dict]) -> list[dict]:
 
 def _companies(random: Random) -> Iterator[dict]:
     symbols = (HOT_SYMBOL, "1rPA", "1rPA", "1rPa", "1rAB", "FF11_C", None, None, "", "1rPD\n")
-    unquoted = {100 + place: symbol for place, symbol in enumerate(("1rP%", "1rP\\", "1rPé", "X1rPLONGSYMBOLS"))}
+    unquoted = enumerate(("1rP%", "1rP\\", "1rPé", "X1rPLONGSYMBOLS"), 100)
     mids = (11, 11, 11, 6, 6, 10, 300, 11, None, 77)
-    for place, (cid, symbol) in enumerate([*zip(COMPANY_IDS, symbols, strict=True), *unquoted.items()]):
+    for place, (cid, symbol) in enumerate([*zip(COMPANY_IDS, symbols, strict=True), *unquoted]):
         yield {
             "id": cid,
             "name": NAMES[place % len(NAMES)] if place != 1 else NAMES[0],
@@ -137,7 +135,7 @@ def _bars(random: Random) -> Iterator[dict]:
 
 
 def _requests(random: Random) -> Iterator[dict]:
-    aliases = (*_MARKETS.values(), "PARIS", None)
+    aliases = (*MARKETS.values(), "PARIS", None)
     for request_id in range(40):
         yield {
             "request_id": request_id,
@@ -150,8 +148,9 @@ def _requests(random: Random) -> Iterator[dict]:
 
 
 def _searches(random: Random) -> Iterator[dict]:
-    pieces = ("pa", "PA", "1rP", "A", "%", "_", "____", "1r%B", "1rP\\%", "\\\\", "\\A", "_\n", "longsymbol", "é")
-    for search_id, term in enumerate((*SYMBOLS, *pieces, *[HOT_SYMBOL] * 12) * 2):
+    pieces = ("pa", "PA", "1rP", "A", "longsymbol", "é")
+    patterns = ("%", "_", "____", "1r%B", "1rP\\%", "\\\\", "\\A", "_\n")
+    for search_id, term in enumerate((*SYMBOLS, *pieces, *patterns, *[HOT_SYMBOL] * 12) * 2):
         yield {"search_id": search_id, "term": term, "getmax": random.choice((None, 0, 1, 2, 3, 4, 100))}
 
 
@@ -160,9 +159,10 @@ def _snapshot_files(random: Random) -> Iterator[dict]:
         *("2018/{feed} {ts}.{n}", "2020/deep/{feed} {ts}.{n}", "2021/{feed}  {ts} .{n}", "{feed} {ts}.{n}"),
         *("2020/{feed} 2020-02-31 09:00:00.{n}", "2020/{feed} 2020-03-20 24:00:00.{n}", "2020/{feed}.{n}"),
     )
-    odd_contents = (None, "", " ", "[]", "{}", "[1]", "[null]", "[[]]", '[{"symbol": "1rPA"}', "[{}] x", "<html>")
+    odd_contents = (None, "", " ", "[]", "{}", "[1]", "[null]", "[[]]", '[{"name": "A"}', "[{}] x", "<html>")
     for number in range(150):
-        ts, feed = _instant(random, QUOTE_DAYS[:2] + QUOTE_DAYS[-3:]).replace(microsecond=0), random.choice(FEEDS)
+        ts = _instant(random, QUOTE_DAYS[:2] + QUOTE_DAYS[-3:]).replace(microsecond=0)
+        feed = random.choice(FEEDS)
         path = random.choice(odd_paths) if random.random() < 0.15 else "2020/{feed} {ts}.{n}"
         content = json.dumps([_snapshot_row(random) for _ in range(random.randint(1, 6))], ensure_ascii=False)
         yield {

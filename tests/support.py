@@ -96,7 +96,9 @@ def deliver(data_dir: Path, name: str, records: Iterable[Mapping]) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(schemas.INPUT_TABLES[name]))
-    pq.write_table(pa.Table.from_pylist(list(records), schema), folder / f"{uuid.uuid4().hex}.parquet")
+    # Spark ignores the hidden name, so a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(list(records), schema), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_files(root: Path, files: Iterable[Mapping]) -> None:
