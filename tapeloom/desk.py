@@ -15,6 +15,7 @@ from tapeloom.operators.console import Arguments, Console
 from tapeloom.operators.rolling import STANDARD_BANDS, Bands
 from tapeloom.runtime import small_frame
 from tapeloom.schemas import INPUT_TABLES
+from tapeloom.storage.tables import DatedTable
 from tapeloom.storage.warehouse import Warehouse
 
 _MOST_IDS_IN_A_FILTER = 1000
@@ -72,8 +73,14 @@ class Desk:
         return search.find_containing(searches, self._warehouse.companies.read()).drop("getmax")
 
     def sql(self, text: str, arguments: Arguments | None = None) -> DataFrame:
-        """The result of a read-only query over the six warehouse tables."""
-        tables = {name: table.read() for name, table in self._warehouse.tables().items()}
+        """The result of a read-only query over the six warehouse tables.
+
+        Ticks and bars have a further column ``day``; a filter on it opens only those days' files.
+        """
+        tables = {
+            name: table.read_with_period() if isinstance(table, DatedTable) else table.read()
+            for name, table in self._warehouse.tables().items()
+        }
         return Console(self._spark, tables).query(text, arguments)
 
     def _choose(self, chart: Chart) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tapeloom.functions.times import day_of
 from tapeloom.operators.companies import merge_listings
 from tapeloom.operators.facts import company_bars, ticks
-from tapeloom.operators.quotes import days_in, on_days
+from tapeloom.operators.quotes import days_in
 from tapeloom.runtime import run_together, small_frame
-from tapeloom.storage.scratch import materialize
+from tapeloom.storage.scratch import materialize, scratch_scope
 from tapeloom.storage.tables import Table
 from tapeloom.storage.warehouse import Warehouse
 
@@ -26,6 +26,10 @@ log = logging.getLogger(__name__)
 
 _FINISHED_DAYS = "delivery string, day date"
 
+# Spark can't skip Parquet data by a time without a zone, so every step would scan all quotes.
+# A load with more steps than this first copies them, split by day.
+_STEPS_WORTH_A_RESCAN = 2
+
 
 def store_listings(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
     """Merge listings into the stored companies in one step, and return these."""
@@ -85,27 +89,30 @@ class DailyLoad:
     def run(self, days_per_step: int = 64) -> list[date]:
         """Load the days that aren't finished, half-written ones included, and return them."""
         pending = sorted(set(days_in(self._quotes)) - set(self.finished_days()))
-        errors = {}
-        for days in batched(pending, days_per_step):
-            errors |= self._attempt(days)
+        steps, errors = list(batched(pending, days_per_step)), {}
+        quotes = self._quotes.select("seq", "ts", "symbol", "last_raw", "volume", day_of("ts").alias("day"))
+        with scratch_scope(quotes.sparkSession):
+            if len(steps) > _STEPS_WORTH_A_RESCAN:
+                quotes = materialize(quotes.where(F.col("day").isin(pending)), split_by="day")
+            for days in steps:
+                errors |= self._attempt(quotes, days)
         if errors:
             raise DaysFailed(errors) from next(iter(errors.values()))
         return pending
 
-    def _attempt(self, days: Sequence[date]) -> dict[date, Exception]:
+    def _attempt(self, quotes: DataFrame, days: Sequence[date]) -> dict[date, Exception]:
         """Load some days; if that fails, halve them until the failing ones stand alone."""
         try:
-            self._load(days)
+            self._load(quotes.where(F.col("day").isin(*days)), days)
         except (PySparkException, Py4JJavaError) as error:
             log.warning("loading %s to %s failed", days[0], days[-1])
             if len(days) == 1:
                 return {days[0]: error}
             middle = len(days) // 2
-            return self._attempt(days[:middle]) | self._attempt(days[middle:])
+            return self._attempt(quotes, days[:middle]) | self._attempt(quotes, days[middle:])
         return {}
 
-    def _load(self, days: Sequence[date]) -> None:
-        quotes = on_days(self._quotes, days)
+    def _load(self, quotes: DataFrame, days: Sequence[date]) -> None:
         self._warehouse.stocks.replace_days(ticks(quotes, self._companies), days)
         self._stop_if_asked("stocks", days)
         self._warehouse.daystocks.replace_days(company_bars(quotes, self._companies), days)

@@ -83,6 +83,7 @@ class _Index:
         seeds = _draw(offered, n_offered, max(n_cells, search.peers + 1)).toArrow()
         # Every cell also offers these few, so that no company goes short of peers.
         self._reserve = seeds.take(np.arange(min(len(seeds), search.peers + 1)))
+        # The centres start at the seeds, and then move to the middle of what the seeds attract.
         self._centres = context.broadcast(_dense(seeds, days)[:n_cells])
         self._centres = context.broadcast(self._cell_directions(offered))
         self._members = _visits(materialize(self._with_cells(offered, 1))).drop("probe")

@@ -6,7 +6,6 @@ any ordered type, breaks ties between quotes of one instant.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
@@ -66,12 +65,6 @@ def days_in(rows: DataFrame, time: str = "ts") -> list[date]:
     return sorted(day for (day,) in rows.select(day_of(time)).dropna().distinct().collect())
 
 
-def on_days(quotes: DataFrame, days: Collection[date]) -> DataFrame:
-    """The quotes of one or more days. The enclosing range lets a scan skip whole files."""
-    day = day_of("ts")
-    return quotes.where(day.between(min(days), max(days)) & day.isin(list(days)))
-
-
 def unite(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matching columns by name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -119,7 +119,7 @@ def _candidates(terms: DataFrame, symbols: DataFrame) -> DataFrame:
         .withColumns({"pattern": like_pattern(term), "lower_pattern": like_pattern(F.lower(term))})
         .withColumn("is_plain", is_plain_text(term))
     )
-    return lookup(offered, filed, "gram", "inner")
+    return lookup(offered, spread(filed, "term"), "gram", "inner")
 
 
 def _each_gram(symbols: DataFrame) -> DataFrame:

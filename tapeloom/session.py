@@ -10,8 +10,12 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python line behind every expression doubles the time to build a plan.
+    # A load is dozens of short Spark jobs, so the time to plan and compile each one adds up. An
+    # isolated session looks up every class of generated code remotely, and debugging records the
+    # Python line behind every expression.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # A year of day folders is listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }

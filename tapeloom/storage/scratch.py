@@ -23,14 +23,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/tapeloom-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
     This cuts the lineage, fixes non-deterministic values for good, and tells the optimizer the
-    true size. Readers of the copy still get column pruning and filter pushdown.
+    true size. Readers of the copy still get column pruning and filter pushdown, and a filter on
+    the column ``split_by`` opens only the files of its values.
     """
     folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    grouped = rows.hint("rebalance", split_by) if split_by else rows
+    grouped.write.parquet(folder, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -25,7 +25,7 @@ from tapeloom.storage.scratch import scratch_folder
 
 WRITE_MODES = ("append", "replace", "fail")
 
-_SMALL_WRITE_BYTES = 16 * 2**20
+_SMALL_WRITE_BYTES = 8 * 2**20
 _VERSION_MARKER = "_version_"
 
 
@@ -178,6 +178,11 @@ class DatedTable:
             wanted &= (period <= end) & (day <= end)
         return self._scan(wanted)
 
+    def read_with_period(self) -> DataFrame:
+        """All rows with the column of their period, for callers that write their own filters."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of the given days; only their files are opened."""
         return self._scan(self._on_days(days))
@@ -226,8 +231,7 @@ class DatedTable:
         return grouped.select(*stored, *self._layout).sortWithinPartitions(*self._layout, *self._order)
 
     def _scan(self, condition: Column) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).where(condition).select(*self._schema.names)
+        return self.read_with_period().where(condition).select(*self._schema.names)
 
     def _on_days(self, days: Collection[date]) -> Column:
         if self._grain != "day":

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tapeloom.loading.bar_book import BarBook
 from tapeloom.operators.quotes import days_in, only_priced
+from tapeloom.operators.skew import lookup
+from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import DatedTable, Store
 from tapeloom.streaming.job import StreamJob
 
@@ -48,8 +50,10 @@ class UniqueTicks(StreamJob):
     def absorb(self, rows: DataFrame, batch: int) -> None:
         ticks = only_priced(rows).select("symbol", "ts", "price", "volume").distinct()
         if batch > 0:
-            stored = self.ticks.read_days(days_in(rows)).where(F.col("batch") < batch)
-            ticks = ticks.join(stored, ticks.columns, "left_anti")
+            ticks = materialize(ticks)
+            stored = self.ticks.read_days(days_in(ticks)).where(F.col("batch") < batch)
+            # A micro-batch is usually far smaller than its days, which then needn't be shuffled.
+            ticks = ticks.join(lookup(stored, ticks, ticks.columns, "left_semi"), ticks.columns, "left_anti")
         self.ticks.replace_batch(ticks, batch)
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The company dimension and its names."""
 
+from itertools import pairwise
 from random import Random
 
 from tapeloom.loading.facts import store_listings
@@ -84,7 +85,7 @@ def test_symbols_are_linked_through_names_but_not_through_blank_ones(spark):
 def test_components_of_a_long_chain_and_a_random_graph(spark):
     random = Random(0)
     chain = random.sample(range(100), 100)
-    edges = [*zip(chain, chain[1:]), *((random.randrange(100, 300), random.randrange(100, 300)) for _ in chain)]
+    edges = [*pairwise(chain), *((random.randrange(100, 300), random.randrange(100, 300)) for _ in chain)]
     groups = {node: {node} for edge in edges for node in edge}
     for one, other in edges:
         joined = groups[one] | groups[other]
