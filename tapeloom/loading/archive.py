@@ -2,13 +2,16 @@
 
 The first run is the bulk load and every later one the nightly load. Each step can be repeated,
 and files are recorded as done only at the very end, in one step. So a run that stops anywhere is
-simply started again.
+simply started again; to put less at stake, load a large archive year by year.
+
+Files are sorted into days before they are decoded. As long as the companies can be broadcast, no
+quote is shuffled on its way into the warehouse.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -18,13 +21,14 @@ from pyspark.sql import functions as F
 from tapeloom.functions.feeds import feed_rank
 from tapeloom.functions.times import day_of
 from tapeloom.loading.facts import replace_days, store_listings
-from tapeloom.loading.landing import landed_quotes_table, skipped_files_table
-from tapeloom.operators.companies import combine_sightings, listings_by_feed, listings_of, sightings
-from tapeloom.operators.facts import PRICES
-from tapeloom.operators.quotes import days_in
+from tapeloom.loading.landing import land, landed_quotes_table, skipped_files_table
+from tapeloom.operators.companies import combine_sightings, company_ids, listings_by_feed, listings_of
+from tapeloom.operators.facts import PRICES, finish_bars, for_bar_table, symbol_days, ticks
+from tapeloom.operators.quotes import days_in, unite
 from tapeloom.operators.skew import lookup
 from tapeloom.runtime import run_together
-from tapeloom.sources.archive import Archive, Delivery
+from tapeloom.sizing import can_broadcast
+from tapeloom.sources.archive import Archive, skipped_in
 from tapeloom.sources.manifest import BAD_TIME, NOT_LISTED
 from tapeloom.storage.scratch import materialize, scratch_scope
 from tapeloom.storage.tables import Table
@@ -49,9 +53,13 @@ def load_archive(
 ) -> list[date]:
     """Take in the archive's files that aren't done yet, and return the days they had quotes for.
 
-    The archive's selection names the years and feeds. Companies follow ``latest_listings``, which
-    needs only the new quotes, or ``listings_by_feed``, which reads all landed quotes again. Empty
-    and unreadable files are tried once, unless ``retry_skipped`` is set.
+    The archive's selection names the years and feeds. Empty and unreadable files are tried once,
+    unless ``retry_skipped`` is set.
+
+    Under the rule ``latest``, companies follow ``latest_listings``, and any split into runs gives
+    the same warehouse but for the numbering of ids. Under ``by_feed`` they follow
+    ``listings_by_feed``, which reads all landed quotes again; a later run then never takes back a
+    company or an eligibility that an earlier one stored.
     """
     if company_rule not in COMPANY_RULES:
         raise ValueError(f"company_rule must be one of {COMPANY_RULES}, not {company_rule!r}")
@@ -70,42 +78,34 @@ def loaded_bars(warehouse: Warehouse) -> DataFrame:
 
 class _Run:
     def __init__(self, archive: Archive, warehouse: Warehouse, company_rule: str, retry_skipped: bool):
-        self.archive, self.warehouse = archive, warehouse
+        self.spark, self.archive, self.warehouse = warehouse.spark, archive, warehouse
         self.company_rule, self.retry_skipped = company_rule, retry_skipped
         self.landed = landed_quotes_table(warehouse)
         self.skipped = skipped_files_table(warehouse)
         # All that the quotes so far tell about each symbol, so that a late file can't undo a rename.
         self.sightings = Table(warehouse, "symbol_sightings", _SIGHTINGS)
         # Where facts are stored without an id, to give them one once their symbol has a company.
-        self.unmatched = Table(warehouse, "unmatched_symbols", "symbol string, day date")
+        self.unmatched = Table(warehouse, "unmatched_symbols", "symbol string, date date")
 
     def load(self) -> list[date]:
-        spark, done = self.warehouse.spark, self.warehouse.file_done.read()
+        done = self.warehouse.file_done.read()
         # The count moves only when a run completes, so a retry overwrites its own first attempt.
         batch = done.count()
-        delivery = self._decode_new_files(done) if batch else self.archive.decode()
-        if delivery is None:
+        new_files = self._new_files(done) if batch else self.archive
+        if new_files is None:
             log.info("no new files")
             return []
-        new_days, *_ = run_together(
-            spark,
-            partial(days_in, delivery.quotes),
-            partial(self.landed.replace_batch, delivery.quotes, batch),
-            partial(self._record_sightings, delivery),
-            partial(self._record_skipped, delivery),
-        )
-        companies = store_listings(self.warehouse, self._listings())
-        now_matched = self.unmatched.read().join(companies, "symbol", "left_semi")
-        days = sorted({*new_days, *days_in(now_matched, "day")})
-        replace_days(self.warehouse, self._in_order(self.landed.read_days(days)), companies, days)
-        self._record_unmatched(delivery, companies)
 
-        loaded = delivery.files.where(F.col("reason").isNull()).select(F.col("path").alias("name"))
+        report = land(new_files, self.landed, batch)
+        days = days_in(report.where(F.col("n_rows") > 0))
+        log.info("landed quotes of %d days", len(days))
+        run_together(self.spark, partial(self._rebuild, days), partial(self._record_skipped, report))
+
+        loaded = report.where(F.col("reason").isNull()).select(F.col("path").alias("name"))
         self.warehouse.file_done.replace(done.unionByName(loaded))
-        log.info("rebuilt %d days, %d of them with new quotes", len(days), len(new_days))
-        return new_days
+        return days
 
-    def _decode_new_files(self, done: DataFrame) -> Delivery | None:
+    def _new_files(self, done: DataFrame) -> Archive | None:
         earlier = self.skipped.read().select("path", F.col("reason").alias("earlier"))
         worth_retrying = F.col("earlier").isin(NOT_LISTED, BAD_TIME) | F.lit(self.retry_skipped)
         pending = materialize(
@@ -115,9 +115,37 @@ class _Run:
             .where(F.col("earlier").isNull() | (F.col("reason").isNull() & worth_retrying))
             .select("path")
         )
-        if pending.isEmpty():
-            return None
-        return replace(self.archive, files=lookup(self.archive.files, pending, "path", "left_semi")).decode()
+        return None if pending.isEmpty() else self.archive.only(pending)
+
+    def _record_skipped(self, report: DataFrame) -> None:
+        others = self.skipped.read().join(report, "path", "left_anti")
+        self.skipped.replace(others.unionByName(skipped_in(report)))
+
+    def _rebuild(self, days: Sequence[date]) -> None:
+        """Bring the companies, and then the facts, up to date with all landed quotes of the days."""
+        quotes = self._in_order(self.landed.read_days(days))
+        summary = materialize(symbol_days(quotes))
+        self.sightings.replace(combine_sightings(unite(self.sightings.read(), summary)))
+        companies = store_listings(self.warehouse, self._listings())
+
+        bars = for_bar_table(finish_bars(summary, "date"), companies)
+        still_by_day = can_broadcast(company_ids(companies))
+        run_together(
+            self.spark,
+            partial(self.warehouse.stocks.replace_days, ticks(quotes, companies), days, still_by_day),
+            partial(self.warehouse.daystocks.replace_days, bars, days),
+        )
+        self._settle_unmatched(summary, companies, days)
+
+    def _settle_unmatched(self, summary: DataFrame, companies: DataFrame, rebuilt: Sequence[date]) -> None:
+        """Rebuild the earlier days of symbols that only now have a company, and note who still has none."""
+        waiting = self.unmatched.read()
+        days = sorted(set(days_in(waiting.join(companies, "symbol", "left_semi"), "date")) - set(rebuilt))
+        if days:
+            log.info("rebuilding %d earlier days for newly named symbols", len(days))
+            replace_days(self.warehouse, self._in_order(self.landed.read_days(days)), companies, days)
+        quoted = waiting.unionByName(summary.select("symbol", "date"))
+        self.unmatched.replace(quoted.join(companies, "symbol", "left_anti").distinct())
 
     def _in_order(self, quotes: DataFrame) -> DataFrame:
         """Order quotes of one instant by feed, file and row, which doesn't depend on when they came."""
@@ -128,16 +156,3 @@ class _Run:
         if self.company_rule == "by_feed":
             return listings_by_feed(self._in_order(self.landed.read()), self.archive.selection.feeds)
         return listings_of(self.sightings.read())
-
-    def _record_sightings(self, delivery: Delivery) -> None:
-        seen = sightings(self._in_order(delivery.quotes))
-        self.sightings.replace(combine_sightings(self.sightings.read().unionByName(seen)))
-
-    def _record_skipped(self, delivery: Delivery) -> None:
-        others = self.skipped.read().join(delivery.files, "path", "left_anti")
-        self.skipped.replace(others.unionByName(delivery.skipped))
-
-    def _record_unmatched(self, delivery: Delivery, companies: DataFrame) -> None:
-        quoted = delivery.quotes.select("symbol", day_of("ts").alias("day")).dropna()
-        waiting = self.unmatched.read().unionByName(quoted).distinct()
-        self.unmatched.replace(waiting.join(companies, "symbol", "left_anti"))

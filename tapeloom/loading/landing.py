@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapeloom import schemas
-from tapeloom.runtime import run_together
-from tapeloom.sources.archive import Delivery
+from tapeloom.operators.quotes import unite
+from tapeloom.sources.archive import Archive, skipped_in
+from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import DatedTable, Store, Table
 
 
 def landed_quotes_table(store: Store, name: str = "landed_quotes") -> DatedTable:
     """The landed quotes. Each delivery is a batch of its own within the days that it touches."""
-    return DatedTable(store, name, schemas.LANDED_QUOTES, "ts", ["symbol", "ts"], batched=True)
+    return DatedTable(store, name, schemas.LANDED_QUOTES, "ts", order=[], batched=True)
 
 
 def skipped_files_table(store: Store) -> Table:
@@ -22,12 +22,22 @@ def skipped_files_table(store: Store) -> Table:
     return Table(store, "skipped_files", schemas.SKIPPED_FILES)
 
 
-def land_archive(delivery: Delivery, store: Store) -> DataFrame:
-    """Store a whole decoded archive and its skipped files, and return the landed quotes."""
+def land(archive: Archive, table: DatedTable, batch: int) -> DataFrame:
+    """Store the archive's quotes as one batch, and return its ``report``, with sizes for skipped files.
+
+    Quotes go straight from the decoder into the table. Only the files that gave none are decoded a
+    second time, to tell why. One that has changed in between is left out, so that it stays pending.
+    """
+    table.replace_batch(archive.quotes_by_day(), batch, grouped=True)
+    per_file = table.read_batch(batch).groupBy("path", "feed", "ts")
+    stored = materialize(per_file.agg(F.count("*").alias("n_rows")))
+    others = archive.only(archive.files.select("path").join(stored, "path", "left_anti")).report()
+    return unite(stored, materialize(others.where(F.zeroifnull("n_rows") == 0)))
+
+
+def land_archive(archive: Archive, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Store a whole archive and its skipped files; return the landed quotes and the report."""
     landed = landed_quotes_table(store)
-    run_together(
-        store.spark,
-        partial(landed.replace_batch, delivery.quotes, 0),
-        partial(skipped_files_table(store).replace, delivery.skipped),
-    )
-    return landed.read_batch(0).drop("batch")
+    report = land(archive, landed, 0)
+    skipped_files_table(store).replace(skipped_in(report))
+    return landed.read_batch(0).drop("batch"), report

@@ -18,11 +18,9 @@ from tapeloom.operators.series import number_rows
 from tapeloom.operators.skew import lookup
 
 
-def sightings(quotes: DataFrame) -> DataFrame:
-    """What each quote tells about its symbol: a dated name (``naming``) and eligibility (``pea``)."""
-    return quotes.where(F.col("symbol").isNotNull()).select(
-        "symbol", stamped("name").alias("naming"), is_savings_plan(F.col("feed")).alias("pea")
-    )
+def sighting() -> list[Column]:
+    """What a group of quotes tells about its symbol: a dated name (``naming``) and eligibility (``pea``)."""
+    return [F.max(stamped("name")).alias("naming"), F.bool_or(is_savings_plan(F.col("feed"))).alias("pea")]
 
 
 def combine_sightings(seen: DataFrame) -> DataFrame:
@@ -39,7 +37,7 @@ def listings_of(combined: DataFrame) -> DataFrame:
 
 def latest_listings(quotes: DataFrame) -> DataFrame:
     """Each symbol under its latest name, eligible if the savings-plan feed ever carried it."""
-    return listings_of(combine_sightings(sightings(quotes)))
+    return listings_of(quotes.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(*sighting()))
 
 
 def day_edge_quotes(quotes: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
@@ -84,12 +82,9 @@ def compare_listing_rules(quotes: DataFrame) -> DataFrame:
     latest = (
         quotes.where(F.col("symbol").isNotNull())
         .groupBy("symbol")
-        .agg(
-            F.max(stamped("name"))["name"].alias("latest_name"),
-            F.bool_or(is_savings_plan(F.col("feed"))).alias("latest_pea"),
-            F.count_if(F.col("volume") > 0).alias("n_ticks"),
-        )
-        .dropna(subset="latest_name")
+        .agg(*sighting(), F.count_if(F.col("volume") > 0).alias("n_ticks"))
+        .dropna(subset="naming")
+        .withColumns({"latest_name": F.col("naming.name"), "latest_pea": F.col("pea")})
     )
     by_feed = listings_by_feed(quotes).withColumnsRenamed({"name": "feed_name", "pea": "feed_pea"})
     lost = F.col("feed_name").isNull()

@@ -12,7 +12,7 @@ from tapeloom.functions.columns import names_where
 from tapeloom.functions.prices import finite, is_finite
 from tapeloom.functions.symbols import is_one_company
 from tapeloom.functions.times import day_of, each_period, time_slot
-from tapeloom.operators.companies import with_company_id
+from tapeloom.operators.companies import sighting, with_company_id
 from tapeloom.operators.quotes import packed_order, stamped, with_price, with_quoted_number
 from tapeloom.operators.skew import lookup
 
@@ -58,12 +58,16 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
     return finish_bars(partial_bars(quotes, "date", day_of("ts")), "date")
 
 
+def symbol_days(quotes: DataFrame) -> DataFrame:
+    """Per symbol and ``date``, both the partial bar and the combined sighting, from a single scan."""
+    return _summarize(quotes.withColumn("date", day_of("ts")), "date", None, *sighting())
+
+
 def named_daily_bars(quotes: DataFrame) -> DataFrame:
-    """The ``daily_bars`` of symbols that have a name, with the latest one, from a single scan."""
-    naming = F.max(stamped("name")).alias("naming")
-    partials = _summarize(quotes.withColumn("date", day_of("ts")), "date", None, naming)
+    """The ``daily_bars`` of symbols that have a name, with the latest one."""
     latest_name = F.max("naming").over(Window.partitionBy("symbol"))["name"]
-    return finish_bars(partials.withColumn("name", latest_name), "date", "name").dropna(subset="name")
+    named = symbol_days(quotes).withColumn("name", latest_name).dropna(subset="name")
+    return finish_bars(named, "date", "name")
 
 
 def intraday_bars(quotes: DataFrame, length: timedelta) -> DataFrame:
@@ -71,11 +75,14 @@ def intraday_bars(quotes: DataFrame, length: timedelta) -> DataFrame:
     return finish_bars(partial_bars(quotes, "start", time_slot("ts", length)["start"]), "start")
 
 
+def for_bar_table(bars: DataFrame, companies: DataFrame) -> DataFrame:
+    """Daily bars under their company's id. It is attached last, so unknown symbols keep separate bars."""
+    return with_company_id(bars, companies).select("date", "cid", "open", "close", "high", "low", "volume")
+
+
 def company_bars(quotes: DataFrame, companies: DataFrame) -> DataFrame:
-    """Rows for the bar table. Ids are attached last, so unknown symbols keep separate bars."""
-    return with_company_id(daily_bars(quotes), companies).select(
-        "date", "cid", "open", "close", "high", "low", "volume"
-    )
+    """Rows for the bar table: one per symbol and traded day."""
+    return for_bar_table(daily_bars(quotes), companies)
 
 
 def with_finite_prices(bars: DataFrame) -> DataFrame:

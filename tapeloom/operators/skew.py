@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
-from tapeloom.sizing import broadcast_threshold, estimated_bytes, scanned_bytes, shuffle_partitions
+from tapeloom.sizing import broadcast_threshold, can_broadcast, scanned_bytes, shuffle_partitions
 from tapeloom.storage.scratch import materialize
 
 MIN_HOT_ROWS_SETTING = "spark.tapeloom.skew.minHotRows"
@@ -50,10 +50,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     threshold = broadcast_threshold(facts.sparkSession)
     if scanned_bytes(facts) <= threshold:
         return facts.join(dimension, keys, how)
-    if estimated_bytes(dimension) > threshold > 0:
+    if threshold > 0 and not can_broadcast(dimension):
         # Estimates after an aggregate or a join are far too high; written files have a true size.
         dimension = materialize(dimension)
-    if estimated_bytes(dimension) <= threshold:
+    if can_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
     hot_facts = hot_key_hashes(facts, keys)

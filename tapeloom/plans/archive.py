@@ -9,7 +9,7 @@ from tapeloom.loading.landing import land_archive
 from tapeloom.operators.quotes import unite, with_price
 from tapeloom.runtime import spread
 from tapeloom.sources import manifest
-from tapeloom.sources.archive import Archive, Delivery
+from tapeloom.sources.archive import Archive, skipped_in
 from tapeloom.sources.dataset import read_table, read_tables
 from tapeloom.sources.frame_snapshots import frame_decoder
 from tapeloom.sources.json_snapshots import decode_json, member_usage
@@ -52,13 +52,13 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and report every file that a load leaves out, with the reason."""
     archive = Archive(read_table(spark, data_dir, "snapshot_files"), decode_json)
-    return Store(spark, output_dir).save("skipped_files", archive.scan().skipped)
+    return Store(spark, output_dir).save("skipped_files", skipped_in(archive.report()))
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the quotes of all JSON snapshots in one table, and return them with parsed prices."""
     archive = Archive(read_table(spark, data_dir, "snapshot_files"), decode_json)
-    return _land(archive.decode(), Store(spark, output_dir))
+    return _land(archive, Store(spark, output_dir))
 
 
 def frame_archive_scan(
@@ -66,7 +66,7 @@ def frame_archive_scan(
 ) -> DataFrame:
     """Land the quotes of all pickled snapshots in one table; the data set is taken as trusted."""
     archive = Archive(read_table(spark, data_dir, "frame_files"), frame_decoder(trusted=trusted))
-    return _land(archive.decode(), Store(spark, output_dir))
+    return _land(archive, Store(spark, output_dir))
 
 
 def union_snapshots(spark: SparkSession, data_dir: str, trusted: bool = True) -> DataFrame:
@@ -76,7 +76,7 @@ def union_snapshots(spark: SparkSession, data_dir: str, trusted: bool = True) ->
         "json": Archive(json_files, decode_json),
         "frame": Archive(frame_files, frame_decoder(trusted=trusted)),
     }
-    quotes = unite(*(a.scan().quotes.withColumn("format", F.lit(kind)) for kind, a in archives.items()))
+    quotes = unite(*(a.quotes().withColumn("format", F.lit(kind)) for kind, a in archives.items()))
     return with_price(quotes).select("format", *_QUOTE_COLUMNS)
 
 
@@ -90,5 +90,6 @@ def _timed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return STANDARD_SELECTION.timed(read_table(spark, data_dir, "snapshot_files"))
 
 
-def _land(delivery: Delivery, store: Store) -> DataFrame:
-    return with_price(land_archive(delivery, store)).select(*_QUOTE_COLUMNS)
+def _land(archive: Archive, store: Store) -> DataFrame:
+    quotes, _ = land_archive(archive, store)
+    return with_price(quotes).select(*_QUOTE_COLUMNS)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +68,7 @@ def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None
     """Replay two nights: first the files of ``file_done``, then all; mark the days the second touched."""
     files, file_done = read_tables(spark, data_dir, "snapshot_files", "file_done")
     tonight = Archive(files, decode_json)
-    last_night = replace(tonight, files=files.join(file_done, files.path == file_done.name, "left_semi"))
+    last_night = tonight.only(file_done.withColumnRenamed("name", "path"))
     warehouse = Warehouse(spark, output_dir)
     load_archive(last_night, warehouse)
     touched = load_archive(tonight, warehouse)

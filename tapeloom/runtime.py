@@ -19,6 +19,7 @@ from tapeloom.sizing import cores, scanned_bytes
 MAX_CONCURRENT_ACTIONS = 8
 
 _BYTES_PER_CORE = 4 * 2**20
+_TOO_SMALL_TO_REBALANCE = 8 * 2**20
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -53,3 +54,12 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """
     n_tasks = cores(rows.sparkSession)
     return rows if scanned_bytes(rows) > n_tasks * _BYTES_PER_CORE else rows.repartition(n_tasks, key)
+
+
+def gather(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each key together, so that a write split by that key makes few files."""
+    if scanned_bytes(rows) <= _TOO_SMALL_TO_REBALANCE:
+        # Creating the files is then most of the work, which shouldn't be left to one task.
+        return rows.repartition(cores(rows.sparkSession), key)
+    # Unlike repartitioning, rebalancing splits a large key among several tasks.
+    return rows.hint("rebalance", key)

@@ -20,9 +20,10 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark itself would decide on a broadcast."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the broadcast threshold, by the size that Spark itself would go by."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= broadcast_threshold(rows.sparkSession)
 
 
 def scanned_bytes(rows: DataFrame) -> int:

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.runtime import spread
+from tapeloom.functions.times import day_of
+from tapeloom.operators.skew import lookup
+from tapeloom.runtime import gather, spread
 from tapeloom.sources.manifest import STANDARD_SELECTION, Selection
-from tapeloom.storage.scratch import materialize
 
 EMPTY = "empty"
 UNREADABLE = "unreadable"
 
+_ABOUT_A_FILE = ("path", "feed", "ts", "reason", "n_bytes", "n_rows")
+
 # From described files with their ``content`` to what ``one_row_per_quote`` gives.
 Decoder = Callable[[DataFrame], DataFrame]
 
@@ -34,52 +37,53 @@ def one_row_per_quote(files: DataFrame) -> DataFrame:
     A file without quotes keeps one row, which has no ``row_no``.
     """
     fault = F.when(F.col("n_bytes") == 0, EMPTY).when(F.col("quotes").isNull(), UNREADABLE)
-    about_file = ("path", "feed", "ts", "reason", "n_bytes", "n_rows")
     return (
         files.withColumn("reason", F.coalesce("reason", fault))
         .withColumn("n_rows", F.array_size("quotes").cast("bigint"))
-        .select(*about_file, F.posexplode_outer("quotes").alias("offset", "quote"))
-        .select(*about_file, (F.col("offset") + 1).alias("row_no"), "quote.*")
+        .select(*_ABOUT_A_FILE, F.posexplode_outer("quotes").alias("offset", "quote"))
+        .select(*_ABOUT_A_FILE, (F.col("offset") + 1).alias("row_no"), "quote.*")
     )
 
 
 @dataclass(frozen=True)
-class Delivery:
-    """Decoded files, seen as their quotes or as a report on each file."""
+class Archive:
+    """A table with one ``path`` per file, the decoder for their format, and the files to take.
+
+    Files are decoded whenever a result is read. One bad file never affects another.
+    """
+
+    files: DataFrame
+    decoder: Decoder
+    selection: Selection = STANDARD_SELECTION
 
-    decoded: DataFrame
+    def only(self, paths: DataFrame) -> Archive:
+        """The part of the archive that a table of ``path`` names."""
+        return replace(self, files=lookup(self.files, paths, "path", "left_semi"))
 
-    @property
     def quotes(self) -> DataFrame:
         """One row per quote, stamped with its file's feed and time."""
-        return self.decoded.where(F.col("row_no").isNotNull()).select(
-            "path", "row_no", "feed", "ts", "index_symbol", "symbol", "name", "last_raw", "volume"
-        )
+        return _quotes_in(self._decoded())
 
-    @property
-    def files(self) -> DataFrame:
-        """One row per file, with either its ``n_rows`` or the ``reason`` why it was skipped."""
-        first_rows = self.decoded.where(F.col("row_no").isNull() | (F.col("row_no") == 1))
-        return first_rows.select("path", "feed", "ts", "reason", "n_bytes", "n_rows")
+    def quotes_by_day(self) -> DataFrame:
+        """The ``quotes``, with those of a day in few tasks. For that, the undecoded files are shuffled."""
+        timed = self.selection.describe(self.files).where(F.col("reason").isNull())
+        return _quotes_in(self.decoder(gather(timed.withColumn("day", day_of("ts")), "day")))
 
-    @property
-    def skipped(self) -> DataFrame:
-        """``path``, ``reason`` and ``n_bytes`` of the files that were left out."""
-        return self.files.where(F.col("reason").isNotNull()).select("path", "reason", "n_bytes")
+    def report(self) -> DataFrame:
+        """One row per file, with either its ``n_rows`` or the ``reason`` why it is skipped."""
+        first_rows = self._decoded().where(F.col("row_no").isNull() | (F.col("row_no") == 1))
+        return first_rows.select(*_ABOUT_A_FILE)
 
+    def _decoded(self) -> DataFrame:
+        return self.decoder(self.selection.describe(spread(self.files, "path")))
 
-@dataclass(frozen=True)
-class Archive:
-    """A table with one ``path`` per file, the decoder for their format, and the files to take."""
 
-    files: DataFrame
-    decoder: Decoder
-    selection: Selection = STANDARD_SELECTION
+def skipped_in(report: DataFrame) -> DataFrame:
+    """``path``, ``reason`` and ``n_bytes`` of the files that are left out."""
+    return report.where(F.col("reason").isNotNull()).select("path", "reason", "n_bytes")
 
-    def scan(self) -> Delivery:
-        """Decode the files whenever the result is read. One bad file never affects another."""
-        return Delivery(self.decoder(self.selection.describe(spread(self.files, "path"))))
 
-    def decode(self) -> Delivery:
-        """Decode the files once, now, for a result that is read several times."""
-        return Delivery(materialize(self.scan().decoded))
+def _quotes_in(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("row_no").isNotNull()).select(
+        "path", "row_no", "feed", "ts", "index_symbol", "symbol", "name", "last_raw", "volume"
+    )

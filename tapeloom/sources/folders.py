@@ -15,6 +15,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeloom.runtime import ship_with_tasks, small_frame
 from tapeloom.sizing import cores
@@ -26,7 +27,8 @@ from tapeloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-_FILES_PER_TASK = 2000
+_BYTES_PER_TASK = 32 * 2**20
+_BYTES_TO_OPEN_A_FILE = 8 * 2**10
 _BYTES_PER_BATCH = 32 * 2**20
 
 
@@ -38,14 +40,14 @@ def folder_archive(
 ) -> Archive:
     """The archive in the selected year folders of ``root``, as they are now.
 
-    Paths are relative to the root. A file is opened only when it is decoded, so a nightly load
-    doesn't read what it has loaded before.
+    Each file has a ``path`` relative to the root and a ``size``. It is opened only when it is
+    decoded, so a nightly load doesn't read what it has loaded before.
     """
     if not paths.exists(spark, root):
         raise FileNotFoundError(f"there is no archive at {root}")
     uri = arrow_uri(spark, root)
     folders = small_frame(spark, [[str(year)] for year in set(selection.years)], "folder string")
-    files = materialize(folders.mapInArrow(partial(_list_folders, uri=uri), "path string"))
+    files = materialize(folders.mapInArrow(partial(_list_folders, uri=uri), "path string, size bigint"))
     return Archive(files, lambda described: decoder(_with_content(described, uri)), selection)
 
 
@@ -56,9 +58,11 @@ def arrow_uri(spark: SparkSession, location: str) -> str:
 
 
 def _with_content(files: DataFrame, uri: str) -> DataFrame:
-    n_tasks = max(cores(files.sparkSession), math.ceil(files.count() / _FILES_PER_TASK))
+    """Read the files in tasks of bounded size, each of which gets one stretch of time."""
+    work = files.agg(F.sum(F.col("size") + _BYTES_TO_OPEN_A_FILE)).first()[0] or 0
+    n_tasks = max(cores(files.sparkSession), math.ceil(work / _BYTES_PER_TASK))
     schema = f"{files.schema.toDDL()}, content binary"
-    return files.repartition(n_tasks, "path").mapInArrow(partial(_read_files, uri=uri), schema)
+    return files.repartitionByRange(n_tasks, "ts", "path").mapInArrow(partial(_read_files, uri=uri), schema)
 
 
 def _list_folders(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
@@ -66,8 +70,9 @@ def _list_folders(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Re
     for batch in batches:
         for folder in batch["folder"].to_pylist():
             entries = file_system.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
-            names = [f"{folder}/{entry.base_name}" for entry in entries if entry.is_file]
-            yield pa.record_batch({"path": pa.array(names, pa.string())})
+            sizes = {f"{folder}/{entry.base_name}": entry.size for entry in entries if entry.is_file}
+            if sizes:
+                yield pa.record_batch({"path": list(sizes), "size": list(sizes.values())})
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

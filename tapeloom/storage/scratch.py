@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeloom.runtime import gather
 from tapeloom.storage import paths
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -31,7 +32,7 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     the column ``split_by`` opens only the files of its values.
     """
     folder = scratch_folder(rows.sparkSession, "stage")
-    grouped = rows.hint("rebalance", split_by) if split_by else rows
+    grouped = gather(rows, split_by) if split_by else rows
     grouped.write.parquet(folder, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeloom.functions.times import day_of, period_start
-from tapeloom.runtime import run_together
-from tapeloom.sizing import cores, scanned_bytes
+from tapeloom.runtime import gather, run_together
 from tapeloom.storage import paths
 from tapeloom.storage.scratch import scratch_folder
 
 WRITE_MODES = ("append", "replace", "fail")
 
-_SMALL_WRITE_BYTES = 8 * 2**20
 _VERSION_MARKER = "_version_"
 
 
@@ -147,6 +145,8 @@ class DatedTable:
     Each file is sorted by ``order``, so Parquet statistics do the work of an index. With
     ``batched``, periods are split further by a ``batch`` number, so that a delivery which is
     written again lands on top of its first attempt.
+
+    A write shuffles its rows by period, unless told that they come ``grouped`` like that already.
     """
 
     def __init__(
@@ -195,21 +195,21 @@ class DatedTable:
         """Add rows. Columns match by name, and omitted ones become null."""
         self._laid_out(rows).write.insertInto(self.name)
 
-    def replace_periods(self, rows: DataFrame) -> None:
+    def replace_periods(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace the periods in which the rows lie, and leave all others as they are."""
-        self._laid_out(rows).write.insertInto(self.name, overwrite=True)
+        self._laid_out(rows, grouped).write.insertInto(self.name, overwrite=True)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date], grouped: bool = False) -> None:
         """Make the rows the whole content of the given days; a day without rows ends up empty."""
-        self._replace_where(rows, self._on_days(days))
+        self._replace_where(rows, self._on_days(days), grouped)
 
-    def replace_batch(self, rows: DataFrame, batch: int) -> None:
+    def replace_batch(self, rows: DataFrame, batch: int, grouped: bool = False) -> None:
         """Make the rows the whole content of one batch."""
-        self._replace_where(rows.withColumn("batch", F.lit(batch)), F.col("batch") == batch)
+        self._replace_where(rows.withColumn("batch", F.lit(batch)), F.col("batch") == batch, grouped)
 
-    def _replace_where(self, rows: DataFrame, partitions: Column) -> None:
+    def _replace_where(self, rows: DataFrame, partitions: Column, grouped: bool) -> None:
         before = set(self._scan(partitions).inputFiles())
-        self.replace_periods(rows)
+        self.replace_periods(rows, grouped)
         # A dynamic overwrite leaves alone the partitions for which it was given no row.
         left_over = before and before.intersection(self._scan(partitions).inputFiles())
         for folders in {tuple(file.split("/")[-1 - len(self._layout) : -1]) for file in left_over}:
@@ -219,16 +219,11 @@ class DatedTable:
                 f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} WHERE false"
             )
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
         stored = [name for name in self._schema.names if name not in self._layout]
         dated = conform(rows, self._schema).withColumn(self._grain, self._period)
-        if scanned_bytes(rows) <= _SMALL_WRITE_BYTES:
-            # Creating the files is then most of the work, which shouldn't be left to one task.
-            grouped = dated.repartition(cores(self.spark), self._grain)
-        else:
-            # Unlike repartitioning, rebalancing splits a large period among several tasks.
-            grouped = dated.hint("rebalance", self._grain)
-        return grouped.select(*stored, *self._layout).sortWithinPartitions(*self._layout, *self._order)
+        by_period = dated if grouped else gather(dated, self._grain)
+        return by_period.select(*stored, *self._layout).sortWithinPartitions(*self._layout, *self._order)
 
     def _scan(self, condition: Column) -> DataFrame:
         return self.read_with_period().where(condition).select(*self._schema.names)

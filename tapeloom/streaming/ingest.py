@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.times import day_of
-from tapeloom.loading.landing import landed_quotes_table
+from tapeloom.loading.landing import land, landed_quotes_table
 from tapeloom.operators.quotes import with_price
-from tapeloom.runtime import run_together
 from tapeloom.sources.archive import Archive, Decoder
 from tapeloom.sources.json_snapshots import decode_json
 from tapeloom.sources.manifest import STANDARD_SELECTION, Selection
@@ -37,12 +34,8 @@ class SnapshotIngest(StreamJob):
         self.file_log = DatedTable(store, "file_log", _FILE_LOG, "ts", ["path"], "year", batched=True)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        delivery = Archive(rows.select("path", "content"), self._decoder, self._selection).decode()
-        run_together(
-            rows.sparkSession,
-            partial(self.quotes.replace_batch, delivery.quotes, batch),
-            partial(self.file_log.replace_batch, delivery.files, batch),
-        )
+        archive = Archive(rows.select("path", "content"), self._decoder, self._selection)
+        self.file_log.replace_batch(land(archive, self.quotes, batch), batch)
 
     def result(self) -> DataFrame:
         """Per feed and day, the files that came and the quotes that they held."""

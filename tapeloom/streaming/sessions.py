@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ class FeedSessions(StreamJob):
 
     name = "feed_sessions"
     output_mode = "complete"
+    # Every partition has its own state store, and commits it in every micro-batch.
+    settings = MappingProxyType({"spark.sql.shuffle.partitions": "8"})
 
     def __init__(self, store: Store, max_gap: timedelta = timedelta(minutes=15)):
         super().__init__(store)

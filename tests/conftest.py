@@ -8,11 +8,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tapeloom.session import build_session
+from tapeloom.session import build_session, changed_settings
 from tapeloom.storage.tables import Store
 from tapeloom.storage.warehouse import Warehouse
 from tests.odd_data import write_odd_data
-from tests.support import AS_IF_HUGE, settings
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -57,7 +57,7 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, AS_IF_HUGE):
+    with changed_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -25,7 +25,7 @@ def path_of(number):
 
 def decoded(spark, *contents, name="snapshot_files", decoder=decode_json):
     files = ({"path": path_of(number), "content": content} for number, content in enumerate(contents))
-    return Archive(table(spark, name, files), decoder).scan()
+    return Archive(table(spark, name, files), decoder)
 
 
 def unpickled(spark, *contents):
@@ -38,10 +38,10 @@ def test_json_is_read_whole_or_not_at_all(spark):
         *("[{}], [{}]", "[{}]]", "[{},]", "[{}, 1]", "[{}, null]", "[[{}]]", '[""]', '""', "null", "7", " "),
         *("[{'symbol': 'A'}]", '[{"last": NaN}]', "<html></html>"),
     )
-    delivery = decoded(spark, " [ {} ]\n", "[]", None, "", *unreadable)
+    archive = decoded(spark, " [ {} ]\n", "[]", None, "", *unreadable)
 
-    assert values(delivery.files, "reason", "path") == [None, None, "empty", "empty"] + ["unreadable"] * 19
-    assert rows(delivery.quotes, "path") == [(path_of(0),)]
+    assert values(archive.report(), "reason", "path") == [None, None, "empty", "empty"] + ["unreadable"] * 19
+    assert rows(archive.quotes(), "path") == [(path_of(0),)]
 
 
 def test_a_bad_json_value_spoils_only_itself(spark):
@@ -51,7 +51,7 @@ def test_a_bad_json_value_spoils_only_itself(spark):
         {"volume": 2.0}, {"volume": 1e3}, {"volume": 9223372036854775808}, {"volume": [1]},
         {"volume": -9223372036854775808}
     ]"""
-    assert rows(decoded(spark, content).quotes, *QUOTE_COLUMNS) == [
+    assert rows(decoded(spark, content).quotes(), *QUOTE_COLUMNS) == [
         (1, "a", "A", "É", "1.5", 5),
         (2, None, None, None, "2 (c)", None),
         *((row_no, None, None, None, None, None) for row_no in range(3, 7)),
@@ -75,7 +75,7 @@ def test_frame_columns_match_by_name_and_missing_values_become_null(spark):
     }
     content = pickled(pd.DataFrame(columns, index=["a", "a", None, "\ud800"]))
 
-    assert rows(unpickled(spark, content).quotes, *QUOTE_COLUMNS) == [
+    assert rows(unpickled(spark, content).quotes(), *QUOTE_COLUMNS) == [
         (1, "a", "A", None, "1.5", 3),
         (2, "a", None, None, "2 (c)", None),
         (3, None, None, None, None, None),
@@ -85,8 +85,8 @@ def test_frame_columns_match_by_name_and_missing_values_become_null(spark):
 
 def test_a_damaged_pickle_is_skipped_with_its_reason(spark):
     sound = pickled(pd.DataFrame({"symbol": ["A"]}))
-    delivery = unpickled(spark, sound, pickled(pd.DataFrame()), None, b"", sound[:-9], b"junk", pickled([1]))
-    assert [row[1:] for row in rows(delivery.files, "path", "n_rows", "reason")] == [
+    archive = unpickled(spark, sound, pickled(pd.DataFrame()), None, b"", sound[:-9], b"junk", pickled([1]))
+    assert [row[1:] for row in rows(archive.report(), "path", "n_rows", "reason")] == [
         (1, None),
         (0, None),
         *[(None, "empty")] * 2,
@@ -146,7 +146,7 @@ def test_files_in_folders_are_read_under_their_own_names(spark, tmp_path):
     elsewhere = [sound | {"path": f"{folder}/compA {at('09:00')}"} for folder in ("2018", "2020/spare")]
     write_files(root, [sound, empty, garbled, *elsewhere])
 
-    assert rows(folder_archive(spark, str(root)).scan().files, "path", "n_rows", "reason") == [
+    assert rows(folder_archive(spark, str(root)).report(), "path", "n_rows", "reason") == [
         (sound["path"], 1, None),
         (empty["path"], None, "empty"),
         (garbled["path"], None, "unreadable"),

@@ -15,7 +15,8 @@ from tapeloom.operators.closes import (
 from tapeloom.operators.indicators import breakouts, crossovers, with_bands
 from tapeloom.operators.rolling import Bands
 from tapeloom.operators.smoothing import convergence_divergence
-from tests.support import INF, NAN, assert_same_rows, bars_of, day, rows, settings
+from tapeloom.session import changed_settings
+from tests.support import INF, NAN, assert_same_rows, bars_of, day, rows
 
 
 def random_closes(seed, count):
@@ -83,7 +84,7 @@ def test_exponential_averages_run_on_across_arrow_batches(spark):
             signal += 2 / 10 * (fast - slow - signal)
             expected.append((cid, day(number), fast, slow, fast - slow, signal))
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_same_rows(rows(convergence_divergence(daily_closes(bars_of(spark, series)))), expected)
 
 

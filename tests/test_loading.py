@@ -66,8 +66,8 @@ def files_of(warehouse):
 def cut_power_after(monkeypatch, table_name):
     for kind, method in ((Table, "replace"), (DatedTable, "replace_periods")):
 
-        def write_then_stop(self, rows, write=getattr(kind, method)):
-            write(self, rows)
+        def write_then_stop(self, *arguments, write=getattr(kind, method)):
+            write(self, *arguments)
             if self.name.endswith(f".{table_name}"):
                 raise PowerCut
 

@@ -12,8 +12,9 @@ from tapeloom.operators.median import exact_median
 from tapeloom.operators.series import number_rows, over_series
 from tapeloom.operators.skew import MIN_HOT_ROWS_SETTING, hot_key_hashes, lookup
 from tapeloom.runtime import small_frame
+from tapeloom.session import changed_settings
 from tapeloom.storage.scratch import materialize
-from tests.support import AS_IF_HUGE, plan_of, rows, settings
+from tests.support import AS_IF_HUGE, plan_of, rows
 
 N_ROWS = 6000
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -22,7 +23,7 @@ THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 @pytest.fixture(autouse=True)
 def splitting_from_a_hundred_rows(spark):
     no_shortcuts = {name: value for name, value in AS_IF_HUGE.items() if name.startswith("spark.sql")}
-    with settings(spark, no_shortcuts | {MIN_HOT_ROWS_SETTING: "100"}):
+    with changed_settings(spark, no_shortcuts | {MIN_HOT_ROWS_SETTING: "100"}):
         yield
 
 
@@ -70,7 +71,7 @@ def test_an_inner_lookup_also_spreads_a_key_that_is_hot_in_the_dimension(spark):
 def test_a_dimension_is_broadcast_only_within_the_threshold(spark):
     facts = spark.range(10**6).withColumn("key", F.col("id") % 1000)
     large = materialize(spark.range(50_000).select(F.col("id").alias("key"), F.xxhash64("id").alias("label")))
-    with settings(spark, {THRESHOLD: "100k"}):
+    with changed_settings(spark, {THRESHOLD: "100k"}):
         assert "BroadcastHashJoin" in plan_of(lookup(facts, labels(spark), "key"))
         assert "BroadcastHashJoin" not in plan_of(lookup(facts, large, "key"))
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tapeloom.plans.transfers import database_query_scan
 from tapeloom.runtime import small_frame
+from tapeloom.session import changed_settings
 from tapeloom.sources.csv_files import read_csv, write_csv
 from tapeloom.sources.database import URL_SETTING, Database
-from tests.support import INF, NAN, assert_same_rows, at, day, rows, settings, sql_rows
+from tests.support import INF, NAN, assert_same_rows, at, day, rows, sql_rows
 
 # Made-up texts that CSV writers and readers tend to alter.
 AWKWARD_TEXTS = (
@@ -92,7 +93,7 @@ def test_statement_arguments_are_values(database):
 
 def test_the_session_names_the_database_and_the_caller_the_query(spark, database, odd_dir):
     query = "SELECT {mid}, COUNT(*) AS n FROM {companies} GROUP BY {mid}"
-    with settings(spark, {URL_SETTING: database.url}):
+    with changed_settings(spark, {URL_SETTING: database.url}):
         counts = database_query_scan(spark, odd_dir, query=query, split_on="mid", fetch_size=1)
 
     assert rows(counts) == sql_rows("SELECT mid, count(*) FROM companies GROUP BY mid", odd_dir)
