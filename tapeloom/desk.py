@@ -15,6 +15,7 @@ from tapeloom.operators.console import Arguments, Console
 from tapeloom.operators.rolling import STANDARD_BANDS, Bands
 from tapeloom.runtime import small_frame
 from tapeloom.schemas import INPUT_TABLES
+from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import DatedTable
 from tapeloom.storage.warehouse import Warehouse
 
@@ -98,9 +99,9 @@ class Desk:
 
 
 def _narrowed(facts: DataFrame, choice: DataFrame) -> DataFrame:
-    """Tell the scan the chosen ids if they are few. The join with the choice selects the same rows anyway."""
+    """If few companies are chosen, fetch just their rows, once. The join would select the same ones."""
     ids = [row.cid for row in choice.select("cid").take(_MOST_IDS_IN_A_FILTER + 1)]
-    return facts.where(F.col("cid").isin(ids)) if len(ids) <= _MOST_IDS_IN_A_FILTER else facts
+    return materialize(facts.where(F.col("cid").isin(ids))) if len(ids) <= _MOST_IDS_IN_A_FILTER else facts
 
 
 def _in_drawing_order(series: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # A year of day folders is listed faster directly than by a Spark job.
+    # A year of day folders is listed faster directly than by a job, and no job needs a task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

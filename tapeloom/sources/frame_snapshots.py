@@ -54,14 +54,15 @@ def _unpickle(
     for batch in batches:
         for start in range(0, len(batch), _FILES_PER_BATCH):
             files = batch.slice(start, _FILES_PER_BATCH)
-            frames = [_columns(_load(content, decompress)) for content in files["content"].to_pylist()]
+            frames = [_load(content, decompress) for content in files["content"].to_pylist()]
             yield files.drop_columns("content").append_column("frame", pa.array(frames, kind))
 
 
-def _load(content: bytes | None, decompress: Decompress) -> Any:
+def _load(content: bytes | None, decompress: Decompress) -> dict[str, list] | None:
     try:
         # Left to decompress by itself, pandas stops at the pickle's end and misses a cut-off file.
-        return pd.read_pickle(io.BytesIO(decompress(content or b"")), compression=None)
+        frame = pd.read_pickle(io.BytesIO(decompress(content or b"")), compression=None)
+        return _columns(frame) if isinstance(frame, pd.DataFrame) else None
     except MemoryError:
         # The executor's trouble, not the file's: fail the task so that it is tried again.
         raise
@@ -70,9 +71,7 @@ def _load(content: bytes | None, decompress: Decompress) -> Any:
         return None
 
 
-def _columns(frame: Any) -> dict[str, list] | None:
-    if not isinstance(frame, pd.DataFrame):
-        return None
+def _columns(frame: pd.DataFrame) -> dict[str, list]:
     found = dict(frame.items())
 
     def column(name: str, convert: Callable[[Any], Any]) -> list:

@@ -8,11 +8,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tapeloom.session import build_session, changed_settings
+from tapeloom.schemas import INPUT_TABLES
+from tapeloom.session import build_session
 from tapeloom.storage.tables import Store
 from tapeloom.storage.warehouse import Warehouse
 from tests.odd_data import write_odd_data
-from tests.support import AS_IF_HUGE
+from tests.support import deliver
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -55,10 +56,13 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return str(folder)
 
 
-@pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    with changed_settings(spark, AS_IF_HUGE):
-        yield
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data set whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_TABLES:
+        deliver(folder, name, [])
+    return str(folder)
 
 
 @pytest.fixture

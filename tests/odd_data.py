@@ -12,7 +12,9 @@ from datetime import date, datetime, time, timedelta
 from pathlib import Path
 from random import Random
 
-from tests.support import INF, NAN, deliver
+import pandas as pd
+
+from tests.support import INF, NAN, deliver, pickled
 
 HOT_SYMBOL, HOT_COMPANY = "1rPHOT", 1
 
@@ -49,6 +51,8 @@ def write_odd_data(folder: Path, seed: int = 0) -> None:
         "chart_requests": list(_requests(random)),
         "search_terms": list(_searches(random)),
         "snapshot_files": files,
+        "frame_files": [{"path": file["path"], "content": _frame_content(random)} for file in files[:40]],
+        "console_queries": [{"query_id": -1, "sql_text": "FROM stocks"}, {"query_id": 2**60}],
         "file_done": [{"name": "2020/gone"}, *({"name": f["path"]} for f in files if random.random() < 0.6)],
     }
     for name, records in tables.items():
@@ -172,6 +176,11 @@ def _snapshot_files(random: Random) -> Iterator[dict]:
         }
 
 
+def _frame_content(random: Random) -> bytes | None:
+    sound = pickled(pd.DataFrame([_snapshot_row(random) for _ in range(random.randint(0, 6))]))
+    return random.choice((sound, sound, sound, sound[:-1], pickled([]), b"", None))
+
+
 def _snapshot_row(random: Random) -> dict:
     symbol = _symbol(random)
     members = {

@@ -12,6 +12,7 @@ from tapeloom.loading.facts import DailyLoad, DaysFailed, LoadStopped, replace_d
 from tapeloom.loading.repair import repair
 from tapeloom.plans.loads import frame_archive_load
 from tapeloom.sources.archive import Archive
+from tapeloom.sources.folders import folder_archive
 from tapeloom.sources.json_snapshots import decode_json
 from tapeloom.storage.tables import DatedTable, Table
 from tapeloom.storage.warehouse import Warehouse
@@ -28,6 +29,7 @@ from tests.support import (
     rows,
     snapshot,
     table,
+    write_files,
 )
 
 FIRST_NIGHT = [
@@ -110,6 +112,22 @@ def test_a_load_that_is_stopped_again_and_again_loses_and_doubles_nothing(spark,
     assert bars_in(warehouse) == ALL_BARS
 
 
+def test_a_file_that_is_completed_during_a_load_stays_pending(spark, warehouse, tmp_path):
+    file = snapshot("09:00", ("A", "ACME", 1, 1))
+    write_files(tmp_path, [file | {"content": file["content"][:9]}])
+    archive, write = folder_archive(spark, str(tmp_path)), DatedTable.replace_batch
+
+    def write_then_complete_the_file(*arguments, **options):
+        write(*arguments, **options)
+        write_files(tmp_path, [file])
+
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        monkeypatch.setattr(DatedTable, "replace_batch", write_then_complete_the_file)
+        assert load_archive(archive, warehouse) == []
+
+    assert (warehouse.file_done.read().count(), warehouse.read("skipped_files").count()) == (0, 0)
+
+
 def test_a_pickled_archive_loads_like_a_json_one(spark, tmp_path):
     frames = [
         file | {"content": pickled(pd.DataFrame(json.loads(file["content"])).set_index("index"))}
