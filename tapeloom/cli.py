@@ -7,6 +7,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +20,13 @@ from tapeloom.loading.facts import stored_per_day
 from tapeloom.operators.console import NotAQuery
 from tapeloom.plans.catalog import jobs
 from tapeloom.session import build_session
+from tapeloom.sources.csv_files import write_csv
+from tapeloom.sources.database import Database
 from tapeloom.sources.folders import folder_archive
 from tapeloom.sources.frame_snapshots import frame_decoder
 from tapeloom.sources.json_snapshots import decode_json
 from tapeloom.sources.manifest import Selection
-from tapeloom.storage.scratch import scratch_scope
+from tapeloom.storage.scratch import materialize, scratch_scope
 from tapeloom.storage.warehouse import Warehouse
 
 _CHART_STYLES = {"candles": Desk.candles, "volumes": Desk.volumes, "lines": Desk.lines}
@@ -41,15 +45,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(options.master)
     try:
         with scratch_scope(spark):
-            result = options.action(spark, options)
-            if options.save:
-                result.write.parquet(options.save)
-            else:
-                result.show(options.show, truncate=False)
+            _deliver(options.action(spark, options), options)
     except (AnalysisException, FileNotFoundError, NotAQuery, PermissionError) as error:
         raise SystemExit(f"tapeloom: {error}") from error
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        result.write.parquet(options.save)
+    elif options.csv:
+        write_csv(result, options.csv)
+    elif options.jdbc:
+        url, table = options.jdbc
+        Database(result.sparkSession, url).append(materialize(result), table)
+    else:
+        result.show(options.show, truncate=False)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     decoder = decode_json if options.format == "json" else frame_decoder(trusted=options.trust_pickles)
     selection = Selection(options.years, options.feeds, options.lenient_times)
@@ -91,19 +103,25 @@ def _desk(spark: SparkSession, options: argparse.Namespace) -> Desk:
     return Desk(Warehouse.existing(spark, options.warehouse))
 
 
+def _add_command(commands: Any, name: str, action: Callable, summary: str, *folders: str) -> Callable:
+    """Add a command with the options that all share, and return the function that adds its own."""
+    command = commands.add_parser(name, help=summary, description=summary)
+    command.set_defaults(action=action)
+    for folder in folders:
+        command.add_argument(folder, help=f"the {folder}'s folder")
+    command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    output = command.add_mutually_exclusive_group().add_argument
+    output("--show", type=int, default=20, metavar="N", help="print the first rows (default: 20)")
+    output("--save", metavar="FOLDER", help="write the whole result as Parquet")
+    output("--csv", metavar="FOLDER", help="write the whole result as headerless CSV")
+    output("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="append the whole result to a database table")
+    return command.add_argument
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapeloom", description="Load, audit and analyse stock quotes.")
     commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, action: Callable, summary: str, *folders: str) -> Callable:
-        option = commands.add_parser(name, help=summary, description=summary)
-        option.set_defaults(action=action)
-        for folder in folders:
-            option.add_argument(folder, help=f"the {folder}'s folder")
-        option.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        option.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
-        option.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet instead")
-        return option.add_argument
+    command = partial(_add_command, commands)
 
     add = command("load", _load, "load an archive's new files into a warehouse", "archive", "warehouse")
     add("--format", choices=("json", "pickle"), default="json", help="the format of the snapshots")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tapeloom.runtime import ship_with_tasks, small_frame
+from tapeloom.sizing import cores
 from tapeloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -44,7 +45,7 @@ class PeerSearch:
 
     peers: int = 5
     min_returns: int = 20
-    tolerance: float = 0.03
+    tolerance: float = 0.025
     cell_size: int = 256
     block_size: int = 4096
 
@@ -67,7 +68,7 @@ def similar_companies(returns: DataFrame, search: PeerSearch = STANDARD_SEARCH)
         matches = small_frame(returns.sparkSession, [], _MATCHES)
     else:
         index = _Index(_without_surplus_copies(vectors, search.peers + 1), np.array(days), search)
-        probes = index.probes_needed(_draw(vectors, n_companies, _TRIAL_COMPANIES))
+        probes = index.probes_needed(_draw(vectors, n_companies, _TRIAL_COMPANIES, "trial"))
         matches = index.matches(vectors, probes)
     return _closest(matches, search.peers).select("cid", "rank", "peer_cid", "similarity")
 
@@ -80,7 +81,7 @@ class _Index:
         offered, context = materialize(offered), offered.sparkSession.sparkContext
         n_offered = offered.count()
         n_cells = min(math.ceil(n_offered / search.cell_size), _MAX_CENTRE_VALUES // len(days))
-        seeds = _draw(offered, n_offered, max(n_cells, search.peers + 1)).toArrow()
+        seeds = _draw(offered, n_offered, max(n_cells, search.peers + 1), "seeds").toArrow()
         # Every cell also offers these few, so that no company goes short of peers.
         self._reserve = seeds.take(np.arange(min(len(seeds), search.peers + 1)))
         # The centres start at the seeds, and then move to the middle of what the seeds attract.
@@ -93,7 +94,7 @@ class _Index:
         n_cells = len(self._centres.value)
         efforts = sorted({min(math.ceil(1.5**step), n_cells) for step in range(2 * n_cells.bit_length())})
         within_reach = (
-            self.matches(trial, n_cells)
+            self.matches(trial.repartition(cores(trial.sparkSession), "cid"), n_cells)
             .withColumn("probes", F.explode(F.lit(efforts)))
             .where(F.col("probe") < F.col("probes"))
         )
@@ -170,9 +171,9 @@ def _without_surplus_copies(vectors: DataFrame, enough: int) -> DataFrame:
     return vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= enough).drop("copy")
 
 
-def _draw(vectors: DataFrame, n_vectors: int, size: int) -> DataFrame:
-    """A random sample of a fixed size that doesn't depend on how the vectors are partitioned."""
-    lot = F.hash(F.xxhash64("cid")) / 2**32 + 0.5
+def _draw(vectors: DataFrame, n_vectors: int, size: int, purpose: str) -> DataFrame:
+    """A repeatable random sample of a fixed size, independent of those for other purposes."""
+    lot = F.hash(F.xxhash64(F.lit(purpose), "cid")) / 2**32 + 0.5
     return vectors.where(lot < (2 * size + 64) / n_vectors).orderBy(lot, "cid").limit(size)
 
 

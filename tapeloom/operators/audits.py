@@ -59,24 +59,34 @@ def volume_accumulation(quotes: DataFrame) -> DataFrame:
 
     If so, ``closing_volume`` is what was traded, and the bars' ``summed_volume`` overstates it.
     """
-    volume = F.col("volume")
-    day = Window.partitionBy("symbol", "feed", day_of("ts")).orderBy("ts")
+    totals = [F.sum(name).alias(name) for name in ("n_steps", "n_falls", "summed_volume", "closing_volume")]
     return (
-        quotes.where(F.col("symbol").isNotNull() & (volume >= 0))
-        .groupBy("symbol", "feed", "ts")
-        .agg(F.max_by(volume, "seq").alias("volume"))
-        .withColumns({"before": F.lag(volume).over(day), "after": F.lead(volume).over(day)})
+        _daily_volume_steps(quotes)
         .groupBy("symbol", "feed")
-        .agg(
-            F.count("before").alias("n_steps"),
-            F.count_if(volume < F.col("before")).alias("n_falls"),
-            F.sum(volume).alias("summed_volume"),
-            F.sum(F.when(F.col("after").isNull(), volume)).alias("closing_volume"),
-        )
+        .agg(*totals)
         .withColumn("looks_cumulative", (F.col("n_steps") > 0) & (F.col("n_falls") == 0))
     )
 
 
+def traded_volumes(quotes: DataFrame, min_steps: int = 10) -> DataFrame:
+    """Per symbol and day, the ``volume`` without what a plain sum counts twice, and the ``feed`` it is from.
+
+    A resent quote counts once. So does a running total, which a feed is taken to report if its
+    volume of the symbol never fell in ``min_steps`` steps or more. Feeds that carry the same symbol
+    see the same trades, so the one that saw most stands for all.
+    """
+    history = Window.partitionBy("symbol", "feed")
+    is_cumulative = (F.sum("n_steps").over(history) >= min_steps) & (F.sum("n_falls").over(history) == 0)
+    volume = F.when(F.col("is_cumulative"), F.col("closing_volume")).otherwise(F.col("summed_volume"))
+    return (
+        _daily_volume_steps(quotes)
+        .withColumn("is_cumulative", is_cumulative)
+        .groupBy("symbol", "day")
+        .agg(F.max(F.struct(volume.alias("volume"), "feed", "is_cumulative")).alias("fullest"))
+        .select("symbol", "day", "fullest.*")
+    )
+
+
 def orphans(fact_tables: Mapping[str, DataFrame], companies: DataFrame, markets: DataFrame) -> DataFrame:
     """Per table, day and reason, the facts that no chart can reach through a company and its market."""
     facts = unite(
@@ -132,3 +142,22 @@ def reconcile(ticks: DataFrame, bars: DataFrame) -> DataFrame:
         .fillna(0, totals)
         .select("cid", "day", *totals, status.alias("status"))
     )
+
+
+def _daily_volume_steps(quotes: DataFrame) -> DataFrame:
+    """How volume moved from instant to instant, per symbol, feed and day. The clock bounds each window."""
+    volume = F.col("volume")
+    day = Window.partitionBy("symbol", "feed", "day").orderBy("ts")
+    return (
+        quotes.where(F.col("symbol").isNotNull() & (volume >= 0))
+        .groupBy("symbol", "feed", "ts")
+        .agg(day_of("ts").alias("day"), F.max_by(volume, "seq").alias("volume"))
+        .withColumn("before", F.lag(volume).over(day))
+        .groupBy("symbol", "feed", "day")
+        .agg(
+            F.count("before").alias("n_steps"),
+            F.count_if(volume < F.col("before")).alias("n_falls"),
+            F.sum(volume).alias("summed_volume"),
+            F.max_by(volume, "ts").alias("closing_volume"),
+        )
+    )

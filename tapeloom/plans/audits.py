@@ -19,6 +19,11 @@ def cumulative_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.volume_accumulation(read_table(spark, data_dir, "raw_quotes"))
 
 
+def corrected_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each symbol's daily volume without resent quotes, overlapping feeds and running totals."""
+    return audits.traded_volumes(read_table(spark, data_dir, "raw_quotes"))
+
+
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored ticks and bars whose company or market is missing."""
     facts = {name: read_table(spark, data_dir, name) for name in ("stocks", "daystocks")}

@@ -31,6 +31,21 @@ SELECT symbol, feed, count(earlier) AS n_steps, count(*) FILTER (volume < earlie
 FROM steps GROUP BY symbol, feed
 """
 
+CORRECTED_DAILY_VOLUMES = f"""
+WITH days AS (
+    SELECT symbol, feed, ts::DATE AS day, sum(volume)::BIGINT AS summed, arg_max(volume, ts) AS closing
+    FROM (
+        SELECT * FROM raw_quotes WHERE volume >= 0
+        QUALIFY seq = max(seq) OVER (PARTITION BY symbol, feed, ts)
+    )
+    GROUP BY ALL
+),
+series AS (SELECT *, n_steps >= 10 AND n_falls = 0 AS is_cumulative FROM ({CUMULATIVE_VOLUME_CHECK}))
+SELECT symbol, day, if(is_cumulative, closing, summed) AS volume, feed, is_cumulative
+FROM days JOIN series USING (symbol, feed)
+QUALIFY row_number() OVER (PARTITION BY symbol, day ORDER BY volume DESC, feed DESC) = 1
+"""
+
 ORPHAN_FACTS = """
 SELECT table_name, day,
        CASE WHEN c.id IS NOT NULL THEN 'no_market' WHEN cid IS NULL THEN 'null_cid'

@@ -2,7 +2,7 @@
 
 Spark's file sources can't open names with a colon, which every snapshot's time has, and they skip
 empty files. So tasks list and read the files themselves through Arrow's file systems: a shared
-mount, HDFS, S3 or GCS.
+mount or an object store.
 """
 
 from __future__ import annotations

@@ -17,7 +17,8 @@ class QuoteBoard(StreamJob):
     """Keeps each symbol's latest price and its change since the previous close.
 
     The table holds two quotes per symbol: its last one, and the last of an earlier day. Whatever
-    comes later can only displace these, so they are all the history that is needed.
+    comes later can only displace these, so they are all the history that is needed. A snapshot
+    quotes nearly every symbol, so each micro-batch merges into the table and swaps it as a whole.
     """
 
     name = "quote_board"

@@ -40,6 +40,7 @@ def test_each_statement_gets_its_full_result_or_its_error(spark, console, store)
     assert sorted(read_result(store, 1).collect()) == [(1, "A", 1, None), (2, "L'B", 2, None)]
 
 
+# Made-up attempts to change something through the console.
 @pytest.mark.parametrize(
     "statement",
     [
@@ -65,6 +66,7 @@ def test_anything_but_one_query_is_refused_before_it_runs(spark, console, guarde
 def test_arguments_are_values_and_never_sql(console):
     by_name = "SELECT id, :since AS since FROM companies WHERE symbol = :symbol"
     assert rows(console.query(by_name, {"symbol": "L'B", "since": day(1)})) == [(2, day(1))]
+    # Made-up injection attempts.
     assert rows(console.query("SELECT id FROM companies WHERE symbol = ?", ["' OR '' = '"])) == []
     assert rows(console.query("SELECT id FROM companies WHERE symbol = ?", ["\\' OR true --"])) == []
 

@@ -59,6 +59,7 @@ def test_a_table_can_be_replaced_by_rows_computed_from_itself(spark, store):
     assert rows(counter.read()) == [(8, "first")]
 
 
+# Made-up hostile names.
 @pytest.mark.parametrize("name", ["../escape", "a; DROP TABLE b", ""])
 def test_only_plain_names_become_tables(spark, store, name):
     with pytest.raises(ValueError, match="plain"):
