@@ -13,11 +13,11 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeloom.console import NotAQuery
 from tapeloom.desk import Chart, Desk
 from tapeloom.functions.feeds import FEEDS, YEARS
 from tapeloom.loading.archive import COMPANY_RULES, load_archive
 from tapeloom.loading.facts import stored_per_day
-from tapeloom.operators.console import NotAQuery
 from tapeloom.plans.catalog import jobs
 from tapeloom.session import build_session
 from tapeloom.sources.csv_files import write_csv

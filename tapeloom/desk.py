@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.console import Arguments, Console
 from tapeloom.operators import charts, search
 from tapeloom.operators.companies import listed_companies
-from tapeloom.operators.console import Arguments, Console
 from tapeloom.operators.rolling import STANDARD_BANDS, Bands
 from tapeloom.runtime import small_frame
 from tapeloom.schemas import INPUT_TABLES

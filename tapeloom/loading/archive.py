@@ -24,7 +24,7 @@ from tapeloom.loading.facts import replace_days, store_listings
 from tapeloom.loading.landing import land, landed_quotes_table, skipped_files_table
 from tapeloom.operators.companies import combine_sightings, company_ids, listings_by_feed, listings_of
 from tapeloom.operators.facts import PRICES, finish_bars, for_bar_table, symbol_days, ticks
-from tapeloom.operators.quotes import days_in, unite
+from tapeloom.operators.frames import days_in, unite
 from tapeloom.operators.skew import lookup
 from tapeloom.runtime import run_together
 from tapeloom.sizing import can_broadcast

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tapeloom.functions.times import day_of
 from tapeloom.operators.facts import finish_bars, merge_partial_bars, partial_bars
-from tapeloom.operators.quotes import days_in
+from tapeloom.operators.frames import days_in
 from tapeloom.storage.tables import DatedTable, Store
 
 _STAMPED_PRICE = "struct<ts: timestamp_ntz, seq: bigint, price: float>"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tapeloom.functions.times import day_of
 from tapeloom.operators.companies import merge_listings
 from tapeloom.operators.facts import company_bars, ticks
-from tapeloom.operators.quotes import days_in
+from tapeloom.operators.frames import days_in
 from tapeloom.runtime import run_together, small_frame
 from tapeloom.storage.scratch import materialize, scratch_scope
 from tapeloom.storage.tables import Table

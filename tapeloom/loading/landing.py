@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom import schemas
-from tapeloom.operators.quotes import unite
+from tapeloom.operators.frames import unite
 from tapeloom.sources.archive import Archive, skipped_in
 from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import DatedTable, Store, Table

@@ -12,7 +12,8 @@ from tapeloom.functions.feeds import SAVINGS_PLAN_FEED
 from tapeloom.functions.prices import finite
 from tapeloom.functions.symbols import NO_COMPANY, is_one_company
 from tapeloom.functions.times import day_of, time_slot
-from tapeloom.operators.quotes import only_priced, unite
+from tapeloom.operators.frames import unite
+from tapeloom.operators.quotes import only_priced
 from tapeloom.operators.skew import lookup
 
 # Longer slots copy fewer quotes into the next one; shorter ones spread a busy symbol further.

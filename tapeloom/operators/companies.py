@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tapeloom.functions.feeds import FEEDS, feed_rank, is_savings_plan
 from tapeloom.functions.symbols import market_of
 from tapeloom.functions.times import day_of
-from tapeloom.operators.quotes import stamped, unite
+from tapeloom.operators.frames import unite
+from tapeloom.operators.quotes import stamped
 from tapeloom.operators.series import number_rows
 from tapeloom.operators.skew import lookup
 

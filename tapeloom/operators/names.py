@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeloom.functions.symbols import canonical_name
 from tapeloom.functions.times import day_of
 from tapeloom.operators.components import component_roots
-from tapeloom.operators.quotes import unite
+from tapeloom.operators.frames import unite
 from tapeloom.operators.series import over_series
 from tapeloom.operators.skew import lookup
 from tapeloom.storage.scratch import materialize

@@ -6,16 +6,12 @@ any ordered type, breaks ties between quotes of one instant.
 
 from __future__ import annotations
 
-from datetime import date
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tapeloom.functions.columns import computed_once
 from tapeloom.functions.prices import bare_price, decimal_number, finite, is_finite
-from tapeloom.functions.times import day_of
 
 # Room for a day and a half of seconds and for 70 trillion quotes, in a positive 64-bit number.
 _SECOND_BITS, _SEQ_BITS = 17, 46
@@ -58,13 +54,3 @@ def packed_order(quotes: DataFrame, start: str) -> Column | None:
         & seq.between(0, 2**_SEQ_BITS - 1)
     )
     return F.shiftleft(second, _SEQ_BITS) + seq if quotes.agg(F.bool_and(fits)).first()[0] else None
-
-
-def days_in(rows: DataFrame, time: str = "ts") -> list[date]:
-    """The calendar days that occur in a time column, ascending. The calendar bounds the list."""
-    return sorted(day for (day,) in rows.select(day_of(time)).dropna().distinct().collect())
-
-
-def unite(*frames: DataFrame) -> DataFrame:
-    """All rows of all frames, matching columns by name; a column that a frame lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tapeloom.functions.patterns import GRAM_LENGTH, fold_case, is_plain_text, like_pattern, required_grams
 from tapeloom.functions.symbols import NO_COMPANY
 from tapeloom.operators.skew import lookup
-from tapeloom.runtime import spread
+from tapeloom.partitioning import spread
 from tapeloom.storage.scratch import materialize
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.loading.landing import land_archive
-from tapeloom.operators.quotes import unite, with_price
-from tapeloom.runtime import spread
+from tapeloom.operators.frames import unite
+from tapeloom.operators.quotes import with_price
+from tapeloom.partitioning import spread
 from tapeloom.sources import manifest
 from tapeloom.sources.archive import Archive, skipped_in
 from tapeloom.sources.dataset import read_table, read_tables

@@ -7,10 +7,11 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeloom.operators.console import Arguments, Console
+from tapeloom.console import Arguments, Console
 from tapeloom.sources.dataset import read_table
 from tapeloom.storage.tables import Store
 
+# The default statements aggregate before they join, so a busy company doesn't burden one task.
 MARKET_ACTIVITY = """
 SELECT c.id AS cid, c.name, coalesce(contains(c.name, :text), false) AS has_text,
        b.n_bars, b.first_date, b.last_date, b.volume
@@ -30,23 +31,28 @@ MARKET_ACTIVITY_ARGUMENTS = MappingProxyType(
 )
 
 SAVINGS_PLAN_HIGHS = """
-SELECT cid, date, close
+SELECT s.cid, s.date, s.close
 FROM (
     SELECT cid, CAST(date AS DATE) AS date, max(value) AS close
     FROM stocks
     WHERE abs(value) < float('inf')
     GROUP BY 1, 2
-)
-WHERE cid IN (SELECT id FROM companies WHERE pea)
+) s
+JOIN companies c ON c.id = s.cid
+WHERE c.pea
 """
 
 MARKET_TURNOVER = """
-SELECT m.alias AS name, s.date, sum(CAST(s.value AS DOUBLE) * s.volume) AS value
-FROM stocks s
-JOIN companies c ON c.id = s.cid
-JOIN markets m ON m.id = c.mid
-WHERE s.value > 0 AND s.value < float('inf') AND s.volume > 0
-GROUP BY m.alias, s.date
+WITH per_company AS (
+    SELECT cid, CAST(date AS DATE) AS date, sum(CAST(value AS DOUBLE) * volume) AS value
+    FROM stocks
+    WHERE value > 0 AND value < float('inf') AND volume > 0
+    GROUP BY 1, 2
+),
+per_market AS (
+    SELECT mid, date, sum(value) AS value FROM per_company JOIN companies ON id = cid GROUP BY mid, date
+)
+SELECT alias AS name, date, value FROM per_market JOIN markets ON id = mid
 """
 
 
@@ -72,7 +78,7 @@ def indicators_over_sql(spark: SparkSession, data_dir: str, statement: str = SAV
 
 
 def line_over_sql(spark: SparkSession, data_dir: str, statement: str = MARKET_TURNOVER) -> DataFrame:
-    """Turn a query's result into chart lines; by default, each market's turnover per instant."""
+    """Turn a query's result into chart lines; by default, each market's turnover per day."""
     return _console(spark, data_dir).line_over(statement)
 
 

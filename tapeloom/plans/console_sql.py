@@ -20,8 +20,10 @@ WINDOW ten AS (PARTITION BY cid ORDER BY date ROWS 9 PRECEDING)
 """
 
 LINE_OVER_SQL = f"""
-SELECT alias AS name, date, sum(s.value::DOUBLE * volume) AS value,
-       row_number() OVER (PARTITION BY alias ORDER BY date) AS position
-FROM stocks s JOIN {LISTED_COMPANIES} USING (cid)
-WHERE isfinite(s.value) AND s.value > 0 AND volume > 0 GROUP BY alias, date
+SELECT *, row_number() OVER (PARTITION BY name ORDER BY date, value) AS position
+FROM (
+    SELECT alias AS name, date::DATE AS date, sum(s.value::DOUBLE * volume) AS value
+    FROM stocks s JOIN {LISTED_COMPANIES} USING (cid)
+    WHERE isfinite(s.value) AND s.value > 0 AND volume > 0 GROUP BY 1, 2, mid
+)
 """

@@ -14,7 +14,7 @@ from tapeloom.loading.bar_book import BarBook
 from tapeloom.loading.facts import DailyLoad, LoadStopped, replace_days, stored_per_day
 from tapeloom.loading.repair import repair
 from tapeloom.operators.facts import PRICES, company_bars, ticks
-from tapeloom.operators.quotes import days_in, unite
+from tapeloom.operators.frames import days_in, unite
 from tapeloom.runtime import run_together
 from tapeloom.sources.archive import Archive
 from tapeloom.sources.dataset import read_table, read_tables

@@ -9,7 +9,7 @@ from tapeloom.functions.columns import names_where
 from tapeloom.functions.symbols import SYMBOL_PATTERN
 from tapeloom.loading.cleaning import clean
 from tapeloom.operators import quality
-from tapeloom.operators.quotes import unite
+from tapeloom.operators.frames import unite
 from tapeloom.sources.dataset import read_table
 from tapeloom.sources.manifest import STANDARD_SELECTION, name_faults
 from tapeloom.storage.scratch import materialize

@@ -14,13 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapeloom.sizing import cores, scanned_bytes
-
 MAX_CONCURRENT_ACTIONS = 8
 
-_BYTES_PER_CORE = 4 * 2**20
-_TOO_SMALL_TO_REBALANCE = 8 * 2**20
-
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
@@ -45,21 +40,3 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str)
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Make sure that every core gets a share of rows that are small to store but costly to process.
-
-    An input large enough to be split among all cores by its scan isn't shuffled.
-    """
-    n_tasks = cores(rows.sparkSession)
-    return rows if scanned_bytes(rows) > n_tasks * _BYTES_PER_CORE else rows.repartition(n_tasks, key)
-
-
-def gather(rows: DataFrame, key: str) -> DataFrame:
-    """Bring the rows of each key together, so that a write split by that key makes few files."""
-    if scanned_bytes(rows) <= _TOO_SMALL_TO_REBALANCE:
-        # Creating the files is then most of the work, which shouldn't be left to one task.
-        return rows.repartition(cores(rows.sparkSession), key)
-    # Unlike repartitioning, rebalancing splits a large key among several tasks.
-    return rows.hint("rebalance", key)

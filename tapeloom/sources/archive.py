@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.times import day_of
 from tapeloom.operators.skew import lookup
-from tapeloom.runtime import gather, spread
+from tapeloom.partitioning import gather, spread
 from tapeloom.sources.manifest import STANDARD_SELECTION, Selection
 
 EMPTY = "empty"

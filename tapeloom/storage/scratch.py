@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeloom.runtime import gather
+from tapeloom.partitioning import gather
 from tapeloom.storage import paths
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeloom.functions.times import day_of, period_start
-from tapeloom.runtime import gather, run_together
+from tapeloom.partitioning import gather
+from tapeloom.runtime import run_together
 from tapeloom.storage import paths
 from tapeloom.storage.scratch import scratch_folder
 
@@ -32,13 +33,15 @@ class WriteRefused(ValueError):
 
 
 class Store:
-    """A catalog database whose tables lie in one folder, by default a fresh scratch folder."""
+    """A catalog database whose tables lie in one folder, by default a fresh scratch folder.
 
-    def __init__(self, spark: SparkSession, location: str | None = None, name: str | None = None):
+    The database is named after the folder, so two stores never share a name.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = paths.qualify(spark, location or scratch_folder(spark, "store"))
-        digest = hashlib.sha256(self.location.encode()).hexdigest()
-        self.name = _identifier(name or f"tapeloom_{digest[:16]}")
+        self.name = f"tapeloom_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION ?", [self.location])
 
     def has_table(self, name: str) -> bool:
@@ -49,9 +52,9 @@ class Store:
         """The content of a table that ``write`` made, in this session or an earlier one."""
         if not self.has_table(name):
             raise FileNotFoundError(f"there is no table {name} in {self.location}")
-        return Table(self, name).read()
+        return self._open(name).read()
 
-    def write(self, name: str, rows: DataFrame, mode: str = "append") -> Table:
+    def write(self, name: str, rows: DataFrame, mode: str = "append") -> Table | DatedTable:
         """Write rows to the named table, matching columns by name.
 
         A missing table is created with the rows' schema. An existing one is appended to, has its
@@ -62,7 +65,7 @@ class Store:
         exists = self.has_table(name)
         if exists and mode == "fail":
             raise WriteRefused(f"table {name} exists already")
-        table = Table(self, name, rows.schema.toNullable().toDDL())
+        table = self._open(name, rows.schema.toNullable().toDDL())
         if exists and mode == "append":
             table.append(rows)
         else:
@@ -77,6 +80,11 @@ class Store:
         """``save`` several tables side by side."""
         return run_together(self.spark, *(partial(self.save, name, rows) for name, rows in tables.items()))
 
+    def _open(self, name: str, schema: str | None = None) -> Table | DatedTable:
+        if paths.names_matching(self.spark, f"{self.location}/{_identifier(name)}/*=*"):
+            raise ValueError(f"{name} is split by time, so it has to be opened as a DatedTable")
+        return Table(self, name, schema)
+
 
 class Table:
     """An unpartitioned table, created if missing, whose content can be replaced in one step.
@@ -126,10 +134,10 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION ?", [folder])
 
     def _attach(self, schema: str | None) -> None:
-        live = self._state().live
+        version, live, _ = self._state()
         paths.make_folder(self.spark, live)
         # A table that was written before has the columns of its files.
-        columns = "" if schema is None or paths.exists(self.spark, f"{live}/_SUCCESS") else f"({schema})"
+        columns = "" if version or schema is None else f"({schema})"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {columns} USING parquet LOCATION ?", [live])
 
 
@@ -166,7 +174,9 @@ class DatedTable:
         self._time, self._order, self._grain = time, order, grain
         self._period = period_start(time, grain)
         self._layout = {grain: "date", "batch": "bigint"} if batched else {grain: "date"}
-        if not self.spark.catalog.tableExists(self.name):
+        # Without a shared metastore, another session's periods are known only from the folders.
+        is_shared = self.spark.conf.get("spark.sql.catalogImplementation") == "hive"
+        if not (is_shared and self.spark.catalog.tableExists(self.name)):
             self._attach(schema)
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -195,6 +205,10 @@ class DatedTable:
         """Add rows. Columns match by name, and omitted ones become null."""
         self._laid_out(rows).write.insertInto(self.name)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the table's whole content, one period after another."""
+        self._replace_where(rows, F.lit(True), grouped=False)
+
     def replace_periods(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace the periods in which the rows lie, and leave all others as they are."""
         self._laid_out(rows, grouped).write.insertInto(self.name, overwrite=True)

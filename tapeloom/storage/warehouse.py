@@ -39,7 +39,7 @@ class Warehouse(Store):
     """Dimensions, facts and bookkeeping. A table is created or attached when first used.
 
     Ticks and bars are both split by day. A day is what loads replace, so they never have to read
-    and rewrite the rows of another.
+    and rewrite the rows of another. To see days that another session has added, open it anew.
     """
 
     @classmethod
@@ -84,3 +84,6 @@ class Warehouse(Store):
                 markets = small_frame(self.spark, DEFAULT_MARKETS, schemas.MARKETS).coalesce(1)
             self.markets.replace(markets)
         return self
+
+    def _open(self, name: str, schema: str | None = None) -> Table | DatedTable:
+        return getattr(self, name.lower()) if name.lower() in TABLE_NAMES else super()._open(name, schema)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tapeloom.functions.times import day_of
 from tapeloom.operators.closes import company_history, daily_closes
 from tapeloom.operators.companies import company_ids
+from tapeloom.operators.frames import days_in
 from tapeloom.operators.indicators import with_daily_bands
-from tapeloom.operators.quotes import days_in, only_priced
+from tapeloom.operators.quotes import only_priced
 from tapeloom.operators.rolling import STANDARD_BANDS, Bands
 from tapeloom.operators.skew import lookup
 from tapeloom.storage.scratch import materialize

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.loading.bar_book import BarBook
-from tapeloom.operators.quotes import days_in, only_priced
+from tapeloom.operators.frames import days_in
+from tapeloom.operators.quotes import only_priced
 from tapeloom.operators.skew import lookup
 from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import DatedTable, Store

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from tapeloom.operators.console import Console, NotAQuery, read_result
+from tapeloom.console import Console, NotAQuery, read_result
 from tapeloom.operators.rolling import Bands
 from tapeloom.plans.console import adhoc_sql
 from tapeloom.storage.tables import Store

@@ -12,7 +12,7 @@ from tapeloom import schemas
 from tapeloom.runtime import run_together, small_frame
 from tapeloom.storage import paths
 from tapeloom.storage.scratch import materialize, scratch_scope
-from tapeloom.storage.tables import WriteRefused
+from tapeloom.storage.tables import Store, WriteRefused
 from tapeloom.storage.warehouse import DEFAULT_MARKETS, Warehouse, fact_table
 from tests.support import at, bars_of, companies_of, day, rows, table
 
@@ -80,6 +80,26 @@ def test_setting_up_again_harms_nothing_and_the_files_alone_make_the_warehouse(s
     assert rows(copy.stocks.read(), "date", "cid") == [(at("09:00"), 1)]
 
 
+def test_the_warehouse_s_own_tables_keep_their_layout_when_written_by_name(spark, warehouse):
+    warehouse.write("stocks", ticks_of(spark, ("1 09:00", 1)))
+    warehouse.write("stocks", ticks_of(spark, ("2 09:00", 2)), "replace")
+    warehouse.write("stocks", ticks_of(spark, ("3 09:00", 3)).select("cid", "date"))
+
+    assert rows(warehouse.read("stocks"), "cid") == [(2,), (3,)]
+    assert folders_read(warehouse.stocks.read()) == {"day=2020-01-02", "day=2020-01-03"}
+    with pytest.raises(ValueError, match="split by time"):
+        Store(spark, warehouse.location).write("stocks", ticks_of(spark), "replace")
+
+
+def test_a_warehouse_opened_anew_sees_the_days_that_another_session_added(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "here")).stocks.append(ticks_of(spark, ("1 09:00", 1)))
+    # Under another path, the same folder has catalog entries of its own, as in another session.
+    (tmp_path / "there").symlink_to(tmp_path / "here")
+    Warehouse(spark, str(tmp_path / "there")).stocks.append(ticks_of(spark, ("2 09:00", 2)))
+
+    assert rows(Warehouse(spark, str(tmp_path / "here")).stocks.read(), "cid") == [(1,), (2,)]
+
+
 def test_a_write_replaces_only_its_own_periods(spark, warehouse):
     warehouse.stocks.replace_periods(ticks_of(spark, ("1 09:00", 1), ("2 09:00", 1), ("2 10:00", 2)))
     warehouse.stocks.replace_periods(ticks_of(spark, ("2 23:59:59", 3), ("3 00:00", 4)))
