@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,16 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def date_literal(day: date) -> Column:
+    """The day as a constant. ``F.lit`` fails before the year 1000, where a mistyped time can lie."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def is_one_of(column: str, days: Iterable[date]) -> Column:
+    """Whether the named date column holds one of the days."""
+    return F.col(column).isin([date_literal(day) for day in days])
+
+
 def period_start(time: str, period: str) -> Column:
     """The first day of the period that holds the named time column. Weeks start on Monday."""
     if period not in PERIODS:

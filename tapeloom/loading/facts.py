@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.times import day_of
+from tapeloom.functions.times import day_of, is_one_of
 from tapeloom.operators.companies import merge_listings
 from tapeloom.operators.facts import company_bars, ticks
 from tapeloom.operators.frames import days_in
@@ -93,7 +93,7 @@ class DailyLoad:
         quotes = self._quotes.select("seq", "ts", "symbol", "last_raw", "volume", day_of("ts").alias("day"))
         with scratch_scope(quotes.sparkSession):
             if len(steps) > _STEPS_WORTH_A_RESCAN:
-                quotes = materialize(quotes.where(F.col("day").isin(pending)), split_by="day")
+                quotes = materialize(quotes.where(is_one_of("day", pending)), split_by="day")
             for days in steps:
                 errors |= self._attempt(quotes, days)
         if errors:
@@ -103,7 +103,7 @@ class DailyLoad:
     def _attempt(self, quotes: DataFrame, days: Sequence[date]) -> dict[date, Exception]:
         """Load some days; if that fails, halve them until the failing ones stand alone."""
         try:
-            self._load(quotes.where(F.col("day").isin(*days)), days)
+            self._load(quotes.where(is_one_of("day", days)), days)
         except (PySparkException, Py4JJavaError) as error:
             log.warning("loading %s to %s failed", days[0], days[-1])
             if len(days) == 1:

@@ -92,6 +92,8 @@ class _Index:
     def probes_needed(self, trial: DataFrame) -> int:
         """The fewest cells to visit for the trial's peers to be nearly as close as if it visited all."""
         n_cells = len(self._centres.value)
+        if n_cells == 1:
+            return 1
         efforts = sorted({min(math.ceil(1.5**step), n_cells) for step in range(2 * n_cells.bit_length())})
         within_reach = (
             self.matches(trial.repartition(cores(trial.sparkSession), "cid"), n_cells)

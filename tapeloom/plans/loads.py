@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.functions.times import day_of
+from tapeloom.functions.times import day_of, is_one_of
 from tapeloom.loading.archive import load_archive, loaded_bars
 from tapeloom.loading.bar_book import BarBook
 from tapeloom.loading.facts import DailyLoad, LoadStopped, replace_days, stored_per_day
@@ -72,7 +72,7 @@ def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse = Warehouse(spark, output_dir)
     load_archive(last_night, warehouse)
     touched = load_archive(tonight, warehouse)
-    return loaded_bars(warehouse).withColumn("touched", F.col("date").isin(touched))
+    return loaded_bars(warehouse).withColumn("touched", is_one_of("date", touched))
 
 
 def load_ticks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,7 +114,7 @@ def reload_days(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         partial(warehouse.daystocks.replace_periods, daystocks),
     )
     replace_days(warehouse, quotes, companies, days)
-    return warehouse.daystocks.read().withColumn("reloaded", F.col("date").isin(days))
+    return warehouse.daystocks.read().withColumn("reloaded", is_one_of("date", days))
 
 
 def merge_late_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeloom.functions.times import day_of, period_start
+from tapeloom.functions.times import day_of, is_one_of, period_start
 from tapeloom.partitioning import gather
 from tapeloom.runtime import run_together
 from tapeloom.storage import paths
@@ -245,7 +245,7 @@ class DatedTable:
     def _on_days(self, days: Collection[date]) -> Column:
         if self._grain != "day":
             raise ValueError(f"{self.name} is laid out by {self._grain}, not by day")
-        return F.col("day").isin(list(days))
+        return is_one_of("day", days)
 
     def _period_of(self, day: date) -> Column:
         return F.lit(day) if self._grain == "day" else F.trunc(F.lit(day), self._grain)

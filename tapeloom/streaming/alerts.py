@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.times import day_of
+from tapeloom.functions.times import date_literal, day_of
 from tapeloom.operators.closes import company_history, daily_closes
 from tapeloom.operators.companies import company_ids
 from tapeloom.operators.frames import days_in
@@ -66,9 +66,9 @@ class BandAlerts(StreamJob):
 
     def _limits_on(self, days: Sequence[date]) -> DataFrame:
         """The bands in force for each symbol on each of the days."""
-        since, through = F.col("since"), F.col("through")
-        in_span = (since <= max(days)) & (through >= min(days))
-        in_force = F.filter(F.lit(list(days)), lambda day: day.between(since, through))
+        since, through, wanted = F.col("since"), F.col("through"), [date_literal(day) for day in sorted(days)]
+        in_span = (since <= wanted[-1]) & (through >= wanted[0])
+        in_force = F.filter(F.array(*wanted), lambda day: day.between(since, through))
         limits = self._limits.where(in_span).withColumn("day", F.explode(in_force))
         return materialize(limits.drop("since", "through"))
 

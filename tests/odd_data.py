@@ -1,7 +1,8 @@
 """A small data set, made up for the tests, with deliberately corrupted values everywhere.
 
 One symbol and one company hold a third of the rows, instants and whole rows repeat, times have
-fractions of a second and fall into the hour that summer time skips, and ids use all 64 bits.
+fractions of a second and fall into the hour that summer time skips, one year is mistyped, and ids use
+all 64 bits.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ FEEDS = ("compA", "compB", "peapme", "peapme", "amsterdam", "other")
 MARKETS = {6: "amsterdam", 10: "bruxelle", 11: "paris", 300: "far"}
 COMPANY_IDS = (HOT_COMPANY, 2, 3, 5, 8, 13, 21, 34, 2**15, 2**40)
 
-QUOTE_DAYS = (date(2019, 12, 31), *(date(2020, 3, day) for day in range(20, 32)))
+QUOTE_DAYS = (date(202, 3, 4), date(2019, 12, 31), *(date(2020, 3, day) for day in range(20, 32)))
 BAR_DAYS = tuple(date(2019, 12, 21) + timedelta(days=3 * step) for step in range(34))
 CLOCKS = (
     *(time(0), time(2, 30), time(3, 10), time(9), time(9, 10), time(9, 25), time(9, 55)),
@@ -165,7 +166,7 @@ def _snapshot_files(random: Random) -> Iterator[dict]:
     )
     odd_contents = (None, "", " ", "[]", "{}", "[1]", "[null]", "[[]]", '[{"name": "A"}', "[{}] x", "<html>")
     for number in range(150):
-        ts = _instant(random, QUOTE_DAYS[:2] + QUOTE_DAYS[-3:]).replace(microsecond=0)
+        ts = _instant(random, QUOTE_DAYS[:3] + QUOTE_DAYS[-3:]).replace(microsecond=0)
         feed = random.choice(FEEDS)
         path = random.choice(odd_paths) if random.random() < 0.15 else "2020/{feed} {ts}.{n}"
         content = json.dumps([_snapshot_row(random) for _ in range(random.randint(1, 6))], ensure_ascii=False)
