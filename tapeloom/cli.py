@@ -11,6 +11,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.console import NotAQuery
@@ -42,6 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    # It would log each error in a user's SQL a second time, with the whole JVM stack.
+    PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True
     spark = build_session(options.master)
     try:
         with scratch_scope(spark):

@@ -71,7 +71,7 @@ def loaded_bars(warehouse: Warehouse) -> DataFrame:
     """Every stored bar with its company, if it has one, and that company's ticks of the day."""
     companies = warehouse.companies.read().select(F.col("id").alias("cid"), "symbol", "name", "mid", "pea")
     tick_counts = warehouse.stocks.read().groupBy("cid", day_of("date").alias("date")).count()
-    bars = lookup(lookup(warehouse.daystocks.read(), tick_counts, ["cid", "date"]), companies, "cid")
+    bars = lookup(lookup(warehouse.daystocks.read(), companies, "cid"), tick_counts, ["cid", "date"])
     n_ticks = F.when(F.col("cid").isNotNull(), F.zeroifnull("count"))
     return bars.select("date", "symbol", "name", "mid", "pea", *PRICES, "volume", n_ticks.alias("n_ticks"))
 

@@ -64,10 +64,10 @@ def volumes(choice: DataFrame, bars: DataFrame) -> DataFrame:
 def price_lines(choice: DataFrame, ticks: DataFrame) -> DataFrame:
     """Every tick of the chosen companies in time order. A line has no date range.
 
-    So a company's line is put in order once, however many requests ask for it.
+    So a company's line is fetched and put in order once, however many requests ask for it.
     """
     points = ticks.select("cid", "date", finite(F.col("value")).alias("value"))
-    asked_for = lookup(points, choice.select("cid").distinct(), "cid", "left_semi")
+    asked_for = materialize(lookup(points, choice.select("cid").distinct(), "cid", "left_semi"))
     lines = over_series(asked_for, ["cid"], ["date", "value"])
     return lookup(lines, choice.select(*_SERIES, "name"), "cid", "inner").select(
         *_SERIES, "position", "name", "date", "value"

@@ -90,17 +90,13 @@ def with_latest_names(quotes: DataFrame, uses: DataFrame) -> DataFrame:
 
 def miscased_names(quotes: DataFrame) -> DataFrame:
     """The names that aren't all capitals, and whether their symbol also has them in capitals."""
-    names = (
+    in_capitals = F.col("name") == F.col("upper_name")
+    return (
         _named(quotes)
         .groupBy("symbol", "name")
         .agg(F.upper("name").alias("upper_name"), F.count("*").alias("n_quotes"))
-    )
-    twins = names.select("symbol", F.col("name").alias("upper_name"), F.lit(True).alias("has_twin"))
-    return (
-        names.where(F.col("name") != F.col("upper_name"))
-        .join(twins, ["symbol", "upper_name"], "left")
-        .fillna({"has_twin": False})
-        .select("symbol", "name", "upper_name", "n_quotes", "has_twin")
+        .withColumn("has_twin", F.bool_or(in_capitals).over(Window.partitionBy("symbol", "upper_name")))
+        .where(~in_capitals)
     )
 
 
@@ -153,7 +149,7 @@ def with_verdict(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
     names = _latest_names(name_uses(sound)).withColumn("latest_name", F.upper("latest_name"))
     repeats, names = run_together(quotes.sparkSession, *(partial(materialize, t) for t in (repeats, names)))
     return (
-        lookup(lookup(checked, repeats, INSTANT), names, "symbol")
+        lookup(lookup(checked, names, "symbol"), repeats, INSTANT)
         .withColumn("verdict", F.coalesce("verdict", F.when(_superseded(), "duplicate").otherwise(KEPT)))
         .withColumn("clean_name", F.when(F.col("verdict") == KEPT, F.col("latest_name")))
         .select(*checked.columns, "clean_name")

@@ -49,6 +49,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     keys = [on] if isinstance(on, str) else list(on)
     threshold = broadcast_threshold(facts.sparkSession)
     if scanned_bytes(facts) <= threshold:
+        # So few facts can't overload a task, whatever their keys.
         return facts.join(dimension, keys, how)
     if threshold > 0 and not can_broadcast(dimension):
         # Estimates after an aggregate or a join are far too high; written files have a true size.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapeloom.sizing import cores, scanned_bytes
 
@@ -16,7 +17,10 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     An input large enough to be split among all cores by its scan isn't shuffled.
     """
     n_tasks = cores(rows.sparkSession)
-    return rows if scanned_bytes(rows) > n_tasks * _BYTES_PER_CORE else rows.repartition(n_tasks, key)
+    if scanned_bytes(rows) > n_tasks * _BYTES_PER_CORE:
+        return rows
+    # Without the hash, Spark would drop this shuffle after an aggregate on the same key.
+    return rows.repartition(n_tasks, F.xxhash64(key))
 
 
 def gather(rows: DataFrame, key: str) -> DataFrame:

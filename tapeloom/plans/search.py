@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.operators.search import find_containing, resolve_exactly, resolve_loosely
 from tapeloom.sources.dataset import read_tables
+from tapeloom.storage.scratch import materialize
 
 
 def resolve_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def search_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, before a load, which quoted symbols resolve to a single stored company."""
     quotes, companies = read_tables(spark, data_dir, "raw_quotes", "companies")
-    symbols = quotes.groupBy(F.col("symbol").alias("term")).count().dropna()
+    symbols = materialize(quotes.groupBy(F.col("symbol").alias("term")).count().dropna())
     return resolve_loosely(symbols, companies).select(
         F.col("term").alias("symbol"),
         (F.col("n_matches") == 1).alias("known"),

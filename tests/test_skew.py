@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tapeloom.operators.median import exact_median
 from tapeloom.operators.series import number_rows, over_series
 from tapeloom.operators.skew import MIN_HOT_ROWS_SETTING, hot_key_hashes, lookup
+from tapeloom.partitioning import spread
 from tapeloom.runtime import small_frame
 from tapeloom.session import changed_settings
+from tapeloom.sizing import cores
 from tapeloom.storage.scratch import materialize
 from tests.support import AS_IF_HUGE, plan_of, rows
 
@@ -76,6 +78,15 @@ def test_a_dimension_is_broadcast_only_within_the_threshold(spark):
         assert "BroadcastHashJoin" not in plan_of(lookup(facts, large, "key"))
 
 
+def test_a_small_aggregate_stays_spread_over_all_cores(spark):
+    merging = {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with changed_settings(spark, merging | {"spark.sql.shuffle.partitions": str(cores(spark))}):
+        keys = spread(skewed(spark).groupBy("key").count(), "key")
+        copy = materialize(keys.select(F.explode(F.array("key", "count")).alias("value")))
+
+    assert len(copy.inputFiles()) == cores(spark)
+
+
 def test_a_lookup_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed(spark), labels(spark), "key", "full")
