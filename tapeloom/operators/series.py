@@ -20,14 +20,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position") -
     the ranges are counted, so a retried task can't shift a number. One count per range is collected.
     """
     ranges = materialize(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
-        .sortWithinPartitions(*order)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
+        rows.select(F.struct("*").alias("_row"), F.spark_partition_id().alias("_source"))
+        .repartitionByRange(*(F.col("_row")[column] for column in order), "_source")
+        .sortWithinPartitions(*(F.col("_row")[column] for column in order))
+        .select("_row", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_serial"))
     )
     sizes = ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
     shifts = [0] * (1 + max((size[0] for size in sizes), default=0))
@@ -36,7 +32,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position") -
         shifts[index] = next_number - first_serial
         next_number += n_rows
     number = F.col("_serial") + F.lit(shifts)[F.col("_range")]
-    return ranges.select(*rows.columns, number.alias(name))
+    return ranges.select("_row.*", number.alias(name))
 
 
 def over_series(
@@ -46,15 +42,17 @@ def over_series(
     measure: Measure | None = None,
     lookback: int = 0,
     lookahead: int = 0,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` in its series, and measures over it and its neighbours.
 
     ``measure`` adds columns over an ordered window, using at most ``lookback`` earlier and
     ``lookahead`` later rows. The result is that of a window partitioned by ``keys``, but a series
     too long for one task is numbered by ranges and measured in overlapping blocks. The rows are
-    read more than once, so they must be the same each time.
+    read more than once, so they must be the same each time. If they are costly, the long series can be
+    looked for in ``sized_by``, which has at least as many rows of each.
     """
-    hot = hot_key_hashes(rows, keys)
+    hot = hot_key_hashes(rows if sized_by is None else sized_by, keys)
     if not hot:
         return _in_one_window(rows, keys, order, measure)
     is_hot = F.xxhash64(*keys).isin(hot)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
+from tapeloom.operators.frames import unused_name
 from tapeloom.sizing import broadcast_threshold, can_broadcast, scanned_bytes, shuffle_partitions
 from tapeloom.storage.scratch import materialize
 
@@ -62,10 +63,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     hot_dimension = hot_key_hashes(dimension, keys) if how == "inner" else []
     salts = []
     if hot_facts:
-        salts.append("_fact_salt")
+        salts.append(unused_name(facts, "fact_salt"))
         facts, dimension = _salted(facts, dimension, keys, hot_facts, salts[-1])
     if hot_dimension:
-        salts.append("_dimension_salt")
+        salts.append(unused_name(facts, "dimension_salt"))
         dimension, facts = _salted(dimension, facts, keys, hot_dimension, salts[-1])
     return facts.join(dimension, [*keys, *salts], how).drop(*salts)
 
@@ -77,7 +78,7 @@ def _salted(
     n_salts = F.when(is_hot, _SALTS_PER_TASK * shuffle_partitions(crowded.sparkSession)).otherwise(1)
     # Unlike a random salt, this one is the same when a task is retried. The partition number
     # separates identical copies, and the exactly computed columns the rows of one partition.
-    exact = [field.name for field in crowded.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    exact = [f"`{field.name}`" for field in crowded.schema if isinstance(field.dataType, _EXACT_TYPES)]
     return (
         crowded.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *exact), n_salts)),
         partners.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1))),
