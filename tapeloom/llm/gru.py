@@ -18,7 +18,7 @@ import numpy as np
 from tapeloom.llm.arrays import bounds_of, distinct, run_bounds
 
 _MAX_LANES = 384
-_MIN_UPDATES = 256
+_MIN_UPDATES = 512
 _SCORED_AT_ONCE = 8192
 _ADAM_DECAYS = 0.9, 0.99
 

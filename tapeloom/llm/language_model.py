@@ -4,8 +4,9 @@ The network tells the most frequent words apart. All others share one symbol, wh
 divided among them by their exact counts, so the model is a distribution over the same tokens as the
 unigram model beside it, and their scores can be compared.
 
-Every training token is learned from once. In each of a few rounds, tasks improve the same weights on
-their own documents, and Spark averages what they reach.
+Every training token is learned from once. In a round, tasks improve the same weights on their own
+documents, and Spark averages what they reach. Averages work only from a common course, so the first round
+takes at most a million tokens, and each further one eight times as many.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ from tapeloom.llm.arrays import GOLDEN, KeyIndex, bounds_of, run_bounds, to_list
 from tapeloom.llm.frames import store_outcome, store_step
 from tapeloom.llm.gru import Network
 from tapeloom.llm.words import Hashes, in_pieces, split_words
+from tapeloom.storage.scratch import scratch_scope
 
 _END = GOLDEN
 _ADDED_COUNT = 0.5
 _TOKENS_AT_ONCE = 2**22
-# The rounds take these 64ths of the documents. Weights can be averaged only once they have a common
-# course, so the early rounds are small enough for few tasks.
-_ROUNDS = (0, 1, 8, 64)
+_TOKENS_PER_TRAINER = 2**20
+_ROUND_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -95,12 +96,16 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     vocabulary = _Vocabulary(frequent, n_texts, _smoothed_total(n_tokens, n_distinct), training.n_symbols)
     network = Network(vocabulary.shares, vocabulary.end_symbol, training.n_units)
 
-    weights = network.initial_weights()
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_ROUNDS[-1]))
-    for first, end in pairwise(_ROUNDS):
-        n_tasks = 1 + n_tokens * (end - first) // _ROUNDS[-1] // (_TOKENS_AT_ONCE // 4)
-        texts = docs.where(lot.between(first, end - 1)).select("text").coalesce(n_tasks)
-        weights = _train_round(texts, vocabulary, network, weights, training)
+    def learned_from(texts: DataFrame, size: int, depth: int) -> np.ndarray:
+        if size <= _TOKENS_PER_TRAINER:
+            return _train_round(texts.coalesce(1), vocabulary, network, network.initial_weights(), training)
+        is_early = F.pmod(F.xxhash64(F.lit(depth), "doc_id", "text"), F.lit(_ROUND_GROWTH)) == 0
+        start = learned_from(store_step(texts.where(is_early)), size // _ROUND_GROWTH, depth + 1)
+        rest = texts.where(~is_early).coalesce(1 + size // _TOKENS_PER_TRAINER)
+        return _train_round(rest, vocabulary, network, start, training)
+
+    with scratch_scope(docs.sparkSession):
+        weights = learned_from(docs.select("doc_id", "text"), n_tokens, 0)
     return LanguageModel(counts, n_tokens, n_distinct, vocabulary, network, weights)
 
 
@@ -170,6 +175,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 def _most_frequent(counts: DataFrame, training: Training) -> pa.Table:
     """The tokens that get a symbol, and as many more as fit, by descending count."""
+    # N tokens allow fewer than the square root of 2 N different counts.
     tokens_by_count = counts.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).toArrow()
     n_at_least = np.cumsum(tokens_by_count["n"].to_numpy())
     fitting = np.flatnonzero((n_at_least >= training.n_symbols) & (n_at_least <= training.n_counts_sent))
