@@ -34,7 +34,8 @@ class Template:
         for one in controls:
             tails = [one[start:] for start in range(1, len(one))]
             overlaps = any(c.startswith(tuple(tails)) or (c != one and c in one) for c in controls)
-            if not tails or "\\" in one or overlaps or self._openers().count(one) > 1:
+            is_reused_opener = one in self._openers() and self._controls().count(one) > 1
+            if not tails or "\\" in one or overlaps or is_reused_opener:
                 raise ValueError(f"the control string {one!r} can't be told from text or from another one")
 
     def escape(self, text: Column) -> Column:

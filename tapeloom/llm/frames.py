@@ -36,15 +36,6 @@ def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFr
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def document_key() -> Column:
     """Identifies a document even if its id is null or also used for another text."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from tapeloom.llm.arrays import bounds_of, changes, mix, owners, run_bounds, to_lists
 from tapeloom.llm.exchange import PARCELS, bucket_of, count_buckets, pack, repeated_records, unpack
-from tapeloom.llm.frames import document_key, join_narrow, store_outcome, store_step, unused_name
+from tapeloom.llm.frames import document_key, join_narrow, store_outcome, store_step
 from tapeloom.llm.incidence import least_linked, overlap_counts
 from tapeloom.llm.words import Hashes, in_pieces, shingles, split_words
 from tapeloom.operators.components import component_roots
+from tapeloom.operators.frames import unused_name
 from tapeloom.sizing import shuffle_partitions
 
 _ENTRY = np.dtype([("key", "<u4"), ("doc_id", "<i8")])

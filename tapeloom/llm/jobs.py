@@ -128,6 +128,20 @@ def sentence_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return _spread_documents(spark, data_dir).select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
 
 
+JOBS = (
+    chat_windows,
+    nearest_vectors,
+    benchmark_leaks,
+    document_shards,
+    jaccard_components,
+    language_model_scores,
+    toxicity_scores,
+    deduplicated_passages,
+    source_mix,
+    sentence_tokens,
+)
+
+
 def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus(spark, data_dir, "documents"), "doc_id")
 

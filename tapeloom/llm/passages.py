@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tapeloom.llm.arrays import changes, from_lists, owners, ranges, run_bounds, to_lists
 from tapeloom.llm.chaining import REACH, Match, Passage, align, chains, without_covered
 from tapeloom.llm.exchange import count_buckets, repeated_records
-from tapeloom.llm.frames import document_key, join_narrow, store_outcome, store_step, unused_name
+from tapeloom.llm.frames import document_key, join_narrow, store_outcome, store_step
 from tapeloom.llm.words import WORD_PATTERN, hash_spans, in_pieces, split_words
+from tapeloom.operators.frames import unused_name
 from tapeloom.sizing import shuffle_partitions
 
 _SEED = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i2")])
