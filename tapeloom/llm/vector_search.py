@@ -180,8 +180,8 @@ def _read_vectors(index: VectorIndex, leads: DataFrame, k: int, block_queries: i
         asked, ceilings = _matrix(queries["vector"], vectors.shape[1]), _score_bounds(page, queries)[1]
         floors = queries["floor"].to_pylist()
         best = [best_in_page(*lead, vectors, ids, k)[0] for lead in zip(asked, ceilings, floors, strict=True)]
-        askers = queries.take(np.repeat(np.arange(len(queries)), [len(rows) for rows in best]))
-        found = np.concatenate(best).T.copy()
+        askers = queries.take(owners(bounds_of([len(rows) for rows in best])))
+        found = np.concatenate([np.empty((0, 2), np.int64), *best]).T.copy()
         return pa.table([askers["query"], askers["vec_id"], *found], ["query", "query_id", "vec_id", "score"])
 
     n_lots = F.ceil(F.count("*") / block_queries).cast("int")

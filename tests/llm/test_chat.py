@@ -25,17 +25,21 @@ def plain_windows(conv_id, turns, budget):
     def cost(some):
         return sum(len(text) + 2 for _, text in some)
 
+    def fits(start, end):
+        return cost(system + turns[start:end]) <= budget.tokens
+
     system = turns[:1] if turns[0][0] == "system" else []
     new = len(system)
     while new < len(turns) or new == len(system):
         old, end = max(new - budget.history_turns, len(system)), new + 1
-        while old < new and (cost(turns[old:new]) > budget.history_tokens or cost(system + turns[old:end]) > budget.tokens):
+        while old < new and (cost(turns[old:new]) > budget.history_tokens or not fits(old, end)):
             old += 1
-        while end < len(turns) and end % budget.block_turns and cost(system + turns[old : end + 1]) <= budget.tokens:
+        while end < len(turns) and end % budget.block_turns and fits(old, end + 1):
             end += 1
         shown, is_first = system + turns[old:end], new == len(system)
         targets = [text for role, text in turns[new:end] if role == "assistant"]
-        yield conv_id, 1 if is_first else new + 1, 0 if is_first else len(system) + new - old, cost(shown), shown, targets
+        first_turn, n_repeated = (1, 0) if is_first else (new + 1, len(system) + new - old)
+        yield conv_id, first_turn, n_repeated, cost(shown), shown, targets
         new = end
 
 
@@ -84,7 +88,9 @@ def test_another_template_and_no_rows(spark):
     assert format_windows(turns_of(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("markers", [("<", "</u>"), ("<u>", "\\u"), ("##", "</u>"), ("<u>", "[<u>]"), ("<u>", "[ROLE]")])
+@pytest.mark.parametrize(
+    "markers", [("<", "</u>"), ("<u>", "\\u"), ("##", "</u>"), ("<u>", "[<u>]"), ("<u>", "[ROLE]")]
+)
 def test_a_template_that_text_could_imitate_is_refused(markers):
     with pytest.raises(ValueError, match="control string"):
         Template({"user": markers})

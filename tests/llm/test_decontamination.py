@@ -31,7 +31,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
 
     found = search.near(np.array(queries, np.uint64), indexed, search.index(indexed))
 
-    pairs = [(i, j) for i, query in enumerate(queries) for j, p in enumerate(prints) if (query ^ p).bit_count() <= radius]
+    pairs = [(i, j) for i, q in enumerate(queries) for j, p in enumerate(prints) if (q ^ p).bit_count() <= radius]
     assert sorted(zip(*found)) == pairs
 
 
@@ -87,8 +87,9 @@ def test_nearly_all_windows_at_the_threshold_are_found(spark):
     random = Random(1)
     items = [random_words(random, 29) for _ in range(300)]
     docs = [random_words(random, 5) + item[:14] + ["changed"] + item[15:] + ["end"] for item in items]
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
 
-    found = with_leaks(docs_of(spark, enumerate(map(" ".join, docs))), benchmark_of(spark, enumerate(map(" ".join, items))))
+    found = with_leaks(docs_of(spark, enumerate(map(" ".join, docs))), benchmark)
 
     assert sum(leaks == [(doc_id, 5, 0.8)] for doc_id, leaks in leaks_by_id(found).items()) >= 0.95 * len(items)
 

@@ -12,7 +12,14 @@ from tapeloom.llm.incidence import least_linked, overlap_counts
 from tapeloom.llm.jaccard import Likeness, drop_near_duplicates, link_documents
 from tapeloom.llm.jobs import jaccard_components
 from tapeloom.llm.jobs_sql import JACCARD_COMPONENTS
-from tests.llm.support import assert_matches_corpus_sql, assert_own_columns_kept, docs_of, edited, random_words, words_of
+from tests.llm.support import (
+    assert_matches_corpus_sql,
+    assert_own_columns_kept,
+    docs_of,
+    edited,
+    random_words,
+    words_of,
+)
 from tests.support import assert_same_rows, rows
 
 
@@ -29,10 +36,12 @@ def brute_force(records, likeness):
     width = likeness.shingle_words
     texts = [words_of(text) for _, text in records]
     sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))} for w in texts]
-    links = [
-        [j for j, b in enumerate(sets) if j != i and a and 100 * len(a & b) >= likeness.percent * (len(a) + len(b) - len(a & b))]
-        for i, a in enumerate(sets)
-    ]
+
+    def are_linked(one, other):
+        shared = len(one & other)
+        return shared and 100 * shared >= likeness.percent * (len(one) + len(other) - shared)
+
+    links = [[j for j, other in enumerate(sets) if j != i and are_linked(one, other)] for i, one in enumerate(sets)]
     for i, (doc_id, _) in enumerate(records):
         ids = {records[j][0] for j in reachable(i, links)} - {None}
         yield doc_id, len(sets[i]), min(ids, default=None), len(links[i])
@@ -40,7 +49,7 @@ def brute_force(records, likeness):
 
 def test_the_sparse_and_the_dense_product_add_up_to_all_overlaps():
     random = Random(0)
-    sets = [set(random.sample(range(5000), 2500)) | set(random.sample(range(5000, 7000), 40)) for _ in range(60)] + [set()]
+    sets = [{*random.sample(range(5000), 2500), *random.sample(range(5000, 7000), 40)} for _ in range(60)] + [set()]
     left, right = (pa.chunked_array([list(map(list, side))]) for side in (sets[:25], sets[25:]))
     assert overlap_counts(left, right).tolist() == [[len(a & b) for b in sets[25:]] for a in sets[:25]]
 

@@ -11,7 +11,12 @@ from tapeloom.llm.jobs_sql import SOURCE_TARGETS
 from tapeloom.llm.mixing import Recipe, mix_sources, with_copies
 from tapeloom.runtime import small_frame
 from tapeloom.session import changed_settings
-from tests.llm.support import assert_matches_corpus_sql, assert_no_python, assert_own_columns_kept, with_clashing_columns
+from tests.llm.support import (
+    assert_matches_corpus_sql,
+    assert_no_python,
+    assert_own_columns_kept,
+    with_clashing_columns,
+)
 from tests.support import AS_IF_HUGE, rows
 
 
@@ -38,7 +43,8 @@ def test_an_exhausted_source_leaves_its_share_to_the_others(spark):
 
 def test_mixes_meet_their_targets_nest_and_do_not_depend_on_the_layout(spark):
     random = Random(0)
-    records = [(n, random.choice(("hot", "hot", "b", "c", None)), random.choice((None, -3, 1, 4, 9))) for n in range(9000)]
+    sources, sizes = ("hot", "hot", "b", "c", None), (None, -3, 1, 4, 9)
+    records = [(n, random.choice(sources), random.choice(sizes)) for n in range(9000)]
     recipe = Recipe({"hot": 3, "b": 2, None: 1}, budgets=[0.01, 0.4, 1.3], max_epochs=2.5)
     columns = "doc_id", "source", "n", "targets", "copies"
 
@@ -58,7 +64,8 @@ def test_mixes_meet_their_targets_nest_and_do_not_depend_on_the_layout(spark):
 
 
 def test_the_mix_repeats_odd_rows_unchanged(spark):
-    records = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z " * 10**5), (2, "a", None), (3, None, ""), (4, "b", "x")]
+    records = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z " * 10**5)]
+    records += [(2, "a", None), (3, None, ""), (4, "b", "x")]
     docs = with_clashing_columns(small_frame(spark, records, "doc_id bigint, source string, text string"))
     docs = docs.withColumn("copies", F.lit("own"))
     recipe = Recipe({"a": 1, None: 1}, [9.0], max_epochs=2)
@@ -72,7 +79,8 @@ def test_the_mix_repeats_odd_rows_unchanged(spark):
 
 def test_the_job_matches_its_sql_and_comes_near_each_target(spark, sample_dir):
     mixed = source_mix(spark, sample_dir)
-    sources = mixed.groupBy("source", "source_size", "target").agg(F.sum("taken").alias("taken"), F.max("size").alias("top"))
+    totals = F.sum("taken").alias("taken"), F.max("size").alias("top")
+    sources = mixed.groupBy("source", "source_size", "target").agg(*totals)
 
     assert_matches_corpus_sql(sources, SOURCE_TARGETS, sample_dir)
     assert sources.where("abs(taken - target) > top / 2").isEmpty()

@@ -83,7 +83,8 @@ def test_edited_passages_are_found_and_their_alignments_are_true(spark):
 
     found = find_repeats(docs_of(spark, enumerate(map(" ".join, texts)))).collect()
 
-    assert {(row.doc_id, row.source_id) for row in found if row.end - row.start >= 85} == {(n + 60, n) for n in range(60)}
+    nearly_whole = {(row.doc_id, row.source_id) for row in found if row.end - row.start >= 85}
+    assert nearly_whole == {(n + 60, n) for n in range(60)}
     for row in found:
         own, source = texts[row.doc_id][row.start : row.end], texts[row.source_id][row.source_start : row.source_end]
         assert edit_distance(own, source) <= row.n_edits <= 0.1 * (len(own) + len(source))

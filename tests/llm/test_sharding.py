@@ -58,7 +58,8 @@ def test_odd_documents_and_fewer_groups_than_shards(spark, tmp_path):
     assert_own_columns_kept(sharded)
     assert_no_python(sharded)
     write_shards(sharded, str(tmp_path / "shards"))
-    assert rows(spark.read.parquet(str(tmp_path / "shards/shard=3")), "doc_id") == rows(sharded.where("shard = 3"), "doc_id")
+    last_shard = spark.read.parquet(str(tmp_path / "shards/shard=3"))
+    assert rows(last_shard, "doc_id") == rows(sharded.where("shard = 3"), "doc_id")
 
 
 def test_no_documents_make_no_shards(spark):
@@ -70,6 +71,7 @@ def test_the_job_places_every_document_in_shards_of_nearly_equal_bytes(spark, sa
     found = document_shards(spark, sample_dir)
     loads = [load for _, load in rows(found.groupBy("shard").sum("size"))]
 
-    assert [row[1:] for row in rows(found, "doc_id", "size", "text_crc32")] == [(len(t) + 1, zlib.crc32(t)) for t in texts]
+    digests = [row[1:] for row in rows(found, "doc_id", "size", "text_crc32")]
+    assert digests == [(len(text) + 1, zlib.crc32(text)) for text in texts]
     assert_gapless(rows(found, "shard", "slot"))
     assert len(loads) == 16 and max(loads) < 1.05 * sum(loads) / 16

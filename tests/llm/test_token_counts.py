@@ -71,7 +71,8 @@ def test_odd_sections_are_cut_to_the_text_and_to_each_other(spark, ranks):
 
 
 def test_null_empty_repeated_and_very_long_texts(spark, ranks):
-    docs = docs_of(spark, [(None, None), (1, ""), (2, "a\nb"), (2, "a\nb"), (3, "word\n" * 10**5), (4, " " * 1_100_000 + "a")])
+    long = [(3, "word\n" * 10**5), (4, " " * 1_100_000 + "a")]
+    docs = docs_of(spark, [(None, None), (1, ""), (2, "a\nb"), (2, "a\nb"), *long])
     found = counts_of(docs, "text", LINES, ranks)
 
     assert [(row.n_tokens, len(row.sections)) for row in found] == [

@@ -61,7 +61,8 @@ def test_parcels_give_their_records_back():
 def test_no_repeated_record_is_lost_and_a_hot_key_is_spread(spark, monkeypatch):
     monkeypatch.setattr("tapeloom.llm.exchange._TEXT_BYTES_PER_PIECE", 100)
     kind = np.dtype([("key", "<u8"), ("doc_id", "<i8")])
-    texts = ["hot"] * 600 + [f"only{n}" for n in range(50)] + ["pair", "hot"] + [f"lone{n}" for n in range(50)] + ["pair"]
+    texts = ["hot"] * 600 + [f"only{n}" for n in range(50)] + ["pair", "hot"]
+    texts += [f"lone{n}" for n in range(50)] + ["pair"]
 
     def extract(ids, batch):
         keys = mix(split_words(batch).values)
@@ -70,7 +71,8 @@ def test_no_repeated_record_is_lost_and_a_hot_key_is_spread(spark, monkeypatch):
     def finish(records):
         return pa.record_batch({"doc_id": records["doc_id"].copy(), "load": np.full(len(records), len(records))})
 
-    found = rows(repeated_records(docs_of(spark, enumerate(texts)), extract, kind, 16, finish, "doc_id long, load long"))
+    docs = docs_of(spark, enumerate(texts))
+    found = rows(repeated_records(docs, extract, kind, 16, finish, "doc_id long, load long"))
 
     assert {doc_id for doc_id, _ in found} == {n for n, text in enumerate(texts) if Counter(texts)[text] > 1}
     assert max(load for _, load in found) < 200
