@@ -1,4 +1,4 @@
-"""From a raw corpus to balanced shards of training documents.
+"""From a raw corpus to balanced shards of training documents: ``corpus_pipeline.py CORPUS OUTPUT``.
 
 ``sf_dir`` is a corpus folder with the tables ``documents``, ``labels`` and ``benchmark``. Each stage takes
 all that the one before it kept. Rows pass through with all their columns unchanged, whatever those are
@@ -7,6 +7,8 @@ called, and an empty table stays empty.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.llm.decontamination import drop_contaminated
@@ -14,9 +16,11 @@ from tapeloom.llm.frames import store_outcome
 from tapeloom.llm.jaccard import Likeness, drop_near_duplicates
 from tapeloom.llm.jobs import N_SHARDS, RECIPE, TOXIC_FROM, word_count
 from tapeloom.llm.mixing import mix_sources
-from tapeloom.llm.sharding import shard_documents
+from tapeloom.llm.sharding import shard_documents, write_shards
 from tapeloom.llm.tables import read_corpus
 from tapeloom.llm.toxicity import train_toxicity
+from tapeloom.session import build_session
+from tapeloom.storage.scratch import scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +64,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_outcome(spark, lambda: stage(spark, docs, sf_dir))
     return docs
+
+
+def main(corpus_dir: str, output_dir: str) -> None:
+    """Run the pipeline and write one folder for each shard."""
+    spark = build_session()
+    with scratch_scope(spark):
+        write_shards(run(spark, corpus_dir), output_dir)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])
