@@ -7,8 +7,7 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.operators.closes import daily_closes, with_return
@@ -16,9 +15,9 @@ from tapeloom.runtime import run_together
 from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import Store
 
-# Training sees one weighted point per grid cell, so its cost doesn't grow with the companies.
-_CELLS_PER_DEVIATION = 64
-_LEAST_CELLS_PER_CLUSTER = 10
+_MEASURES = ["swing", "activity"]
+# A start ends once no centre moves by this many standard deviations.
+_SETTLED = 1 / 64
 
 
 def company_profiles(bars: DataFrame, ticks: DataFrame, min_returns: int = 20) -> DataFrame:
@@ -46,34 +45,26 @@ def cluster_companies(profiles: DataFrame, store: Store, k: int = 5, restarts: i
     profiles = materialize(profiles)
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
-    assembler = VectorAssembler(inputCols=["swing", "activity"], outputCol="measures")
+    assembler = VectorAssembler(inputCols=_MEASURES, outputCol="measures")
     measured = assembler.transform(profiles)
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(measured)
-    centres = _best_centres(_weighted_points(scaler.transform(measured), k), k, restarts)
+    centres = _best_centres(scaler.transform(assembler.transform(_distinct_points(profiles))), k, restarts)
 
     model = PipelineModel([assembler, scaler, centres])
     model.write().overwrite().save(f"{store.location}/models/company_clusters")
     return model.transform(profiles).select(*profiles.columns, "cluster")
 
 
-def _weighted_points(scaled: DataFrame, k: int) -> DataFrame:
-    """The means of the grid's cells; or, where it is too coarse to tell them apart, the points."""
-    axes = [vector_to_array("features")[axis] for axis in (0, 1)]
-
-    def merged_by(cell: list[Column]) -> DataFrame:
-        mean = F.array(*map(F.avg, axes)).alias("mean")
-        means = scaled.groupBy(*cell).agg(mean, F.count("*").alias("weight"))
-        return materialize(means.select(array_to_vector("mean").alias("features"), "weight"))
-
-    cells = merged_by([F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes])
-    return cells if cells.count() >= _LEAST_CELLS_PER_CLUSTER * k else merged_by(axes)
+def _distinct_points(profiles: DataFrame) -> DataFrame:
+    """Every point once, with the number of its companies as its ``weight``."""
+    return materialize(profiles.groupBy(*_MEASURES).agg(F.count("*").alias("weight")))
 
 
 def _best_centres(points: DataFrame, k: int, restarts: int) -> KMeansModel:
     """A single start often ends in a poor optimum. A random one is sure to begin with k centres."""
     columns = {"weightCol": "weight", "predictionCol": "cluster"}
     # The default solver fails when all points are the same.
-    learner = partial(KMeans, k=k, tol=1 / _CELLS_PER_DEVIATION, solver="row", **columns)
+    learner = partial(KMeans, k=k, tol=_SETTLED, solver="row", **columns)
     starts = [learner(seed=seed, initMode="k-means||" if seed else "random") for seed in range(restarts)]
     fitted = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(fitted, key=lambda model: model.summary.trainingCost)

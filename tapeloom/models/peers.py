@@ -1,53 +1,55 @@
-"""Companies whose returns move alike, found through an inverted-file index.
-
-Each company is a unit vector of returns by date. Vectors are filed in the cell of their nearest
-centre, and each looks for peers only in the few cells nearest to it (Jegou et al., "Product
-Quantization for Nearest Neighbor Search", 2011). The similarities reported are exact; only the
-choice of peers is approximate, and a trial on the data decides how many cells are enough.
+"""Companies whose returns move alike, found by locality-sensitive hashing.
+
+Each company is a unit vector of returns by date. A *pass* orders all companies by their sides of random
+hyperplanes (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002), cuts that order
+into cells of equal size, and compares the companies of each cell. A pass thus costs the same for every
+company, however many there are and however many are alike, and nothing is broadcast. Passes are added
+until all companies together have little left to gain. Only the choice of peers is approximate; the
+similarities reported are exact.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.runtime import ship_with_tasks, small_frame
-from tapeloom.sizing import cores
+from tapeloom.operators.series import number_rows
+from tapeloom.runtime import ship_with_tasks
+from tapeloom.sizing import shuffle_partitions
 from tapeloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-_MATCHES = "cid bigint, probe int, peer_cid bigint, similarity double"
+log = logging.getLogger(__name__)
 
-# Cells times days never exceed this, which bounds the broadcast centres at 64 MB.
-_MAX_CENTRE_VALUES = 2**23
-_TRIAL_COMPANIES = 256
-_COPY_PRECISION = 1e-3
-_ROWS_PER_PRODUCT = 512
+_N_PLANES = 62
+_ROWS_PER_PRODUCT = 1024
 
 
 @dataclass(frozen=True)
 class PeerSearch:
     """What to look for, and how hard.
 
-    ``tolerance`` is how far the mean similarity may fall below that of the exact best peers.
-    ``cell_size`` is the usual number of companies in a cell; ``block_size`` bounds a task's memory.
+    ``tolerance`` is how far the mean similarity may, by estimate, fall below that of the exact best peers.
+    ``cell_size`` is the most companies that are compared with one another at a time.
     """
 
     peers: int = 5
     min_returns: int = 20
-    tolerance: float = 0.025
-    cell_size: int = 256
-    block_size: int = 4096
+    tolerance: float = 0.03
+    cell_size: int = 512
+
+    def __post_init__(self) -> None:
+        if self.peers < 1 or self.cell_size < 2 * (self.peers + 1):
+            raise ValueError("half a cell must hold a company and its peers")
 
 
 STANDARD_SEARCH = PeerSearch()
@@ -59,92 +61,20 @@ def similar_companies(returns: DataFrame, search: PeerSearch = STANDARD_SEARCH)
     Companies with too few returns, or only returns of 0, take no part.
     """
     vectors = materialize(_unit_vectors(returns, search.min_returns))
-    n_companies, days = (
-        vectors.select(F.posexplode("days").alias("place", "day"))
-        .agg(F.count_if(F.col("place") == 0), F.sort_array(F.collect_set("day")))
-        .first()
-    )
-    if n_companies < 2:
-        matches = small_frame(returns.sparkSession, [], _MATCHES)
-    else:
-        index = _Index(_without_surplus_copies(vectors, search.peers + 1), np.array(days), search)
-        probes = index.probes_needed(_draw(vectors, n_companies, _TRIAL_COMPANIES, "trial"))
-        matches = index.matches(vectors, probes)
-    return _closest(matches, search.peers).select("cid", "rank", "peer_cid", "similarity")
-
-
-class _Index:
-    """The companies on offer as peers, each filed in one cell."""
-
-    def __init__(self, offered: DataFrame, days: np.ndarray, search: PeerSearch):
-        self._days, self._search = days, search
-        offered, context = materialize(offered), offered.sparkSession.sparkContext
-        n_offered = offered.count()
-        n_cells = min(math.ceil(n_offered / search.cell_size), _MAX_CENTRE_VALUES // len(days))
-        seeds = _draw(offered, n_offered, max(n_cells, search.peers + 1), "seeds").toArrow()
-        # Every cell also offers these few, so that no company goes short of peers.
-        self._reserve = seeds.take(np.arange(min(len(seeds), search.peers + 1)))
-        # The centres start at the seeds, and then move to the middle of what the seeds attract.
-        self._centres = context.broadcast(_dense(seeds, days)[:n_cells])
-        self._centres = context.broadcast(self._cell_directions(offered))
-        self._members = _visits(materialize(self._with_cells(offered, 1))).drop("probe")
-
-    def probes_needed(self, trial: DataFrame) -> int:
-        """The fewest cells to visit for the trial's peers to be nearly as close as if it visited all."""
-        n_cells = len(self._centres.value)
-        if n_cells == 1:
-            return 1
-        efforts = sorted({min(math.ceil(1.5**step), n_cells) for step in range(2 * n_cells.bit_length())})
-        within_reach = (
-            self.matches(trial.repartition(cores(trial.sparkSession), "cid"), n_cells)
-            .withColumn("probes", F.explode(F.lit(efforts)))
-            .where(F.col("probe") < F.col("probes"))
-        )
-        closest = _closest(within_reach, self._search.peers, "probes")
-        means = dict(closest.groupBy("probes").avg("similarity").collect())
-        return min(probes for probes in efforts if means[probes] >= means[n_cells] - self._search.tolerance)
-
-    def matches(self, seekers: DataFrame, probes: int) -> DataFrame:
-        """Each seeker's closest members in each of its nearest cells.
-
-        A crowded cell is worked off as a grid of blocks: its members are split into shards, its
-        seekers into parties, and each party meets each shard.
-        """
-        visits = _visits(materialize(self._with_cells(seekers, probes)))
-        n_blocks = F.ceil(F.count("*") / self._search.block_size)
-        # One row per cell, so no more than there are centres.
-        grid = F.broadcast(
-            visits.groupBy("cell")
-            .agg(n_blocks.alias("party"))
-            .join(self._members.groupBy("cell").agg(n_blocks.alias("shard")), "cell", "left")
-            .fillna({"shard": 1})
-        )
+    n_companies = vectors.count()
 
-        def in_blocks(side: DataFrame, own: str, other: str) -> GroupedData:
-            placed = side.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64("cid"), own))
-            repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            return repeated.groupBy("cell", "party", "shard")
-
-        reserve, peers = self._reserve, self._search.peers
-        blocks = in_blocks(visits, "party", "shard").cogroup(in_blocks(self._members, "shard", "party"))
-        return blocks.applyInArrow(lambda party, shard: _match(party, shard, reserve, peers), _MATCHES)
-
-    def _with_cells(self, vectors: DataFrame, count: int) -> DataFrame:
-        add_cells = partial(_add_nearest_cells, centres=self._centres, days=self._days, count=count)
-        return vectors.mapInArrow(add_cells, f"{vectors.schema.toDDL()}, cells array<int>")
-
-    def _cell_directions(self, offered: DataFrame) -> np.ndarray:
-        """One step of spherical k-means over all companies; further steps gain little."""
-        sums = (
-            self._with_cells(offered, 1)
-            .select(F.col("cells")[0].alias("cell"), F.inline(F.arrays_zip("days", "weights")))
-            .groupBy("cell", "days")
-            .sum("weights")
-        )
-        cell, day, weight = (column.to_numpy() for column in sums.toArrow().columns)
-        centres = np.zeros_like(self._centres.value)
-        centres[cell, np.searchsorted(self._days, day)] = weight
-        return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
+    def found_in(passes: range) -> DataFrame:
+        return materialize(_closest(_cell_matches(vectors, n_companies, passes, search), search.peers))
+
+    n_passes, best = 1, found_in(range(1))
+    # Companies that all fit in one cell have met in the first pass.
+    shortfall = math.inf if n_companies > search.cell_size else 0
+    while shortfall > search.tolerance:
+        earlier, later = best, found_in(range(n_passes, 2 * n_passes))
+        best, n_passes = materialize(_closest(earlier.union(later), search.peers)), 2 * n_passes
+        shortfall = _estimated_shortfall(earlier, later, best)
+    log.info("compared %d companies in %d passes", n_companies, n_passes)
+    return best.select("cid", "rank", "peer_cid", "similarity")
 
 
 def _unit_vectors(returns: DataFrame, min_returns: int) -> DataFrame:
@@ -163,75 +93,80 @@ def _unit_vectors(returns: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
-def _without_surplus_copies(vectors: DataFrame, enough: int) -> DataFrame:
-    """Of companies with the same vector, only the few with the lowest ids can be anyone's best peers."""
-
-    def coarse(weight: Column) -> Column:
-        return F.rint(weight / _COPY_PRECISION)
-
-    copies = Window.partitionBy(F.xxhash64("days", F.transform("weights", coarse))).orderBy("cid")
-    return vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= enough).drop("copy")
-
-
-def _draw(vectors: DataFrame, n_vectors: int, size: int, purpose: str) -> DataFrame:
-    """A repeatable random sample of a fixed size, independent of those for other purposes."""
-    lot = F.hash(F.xxhash64(F.lit(purpose), "cid")) / 2**32 + 0.5
-    return vectors.where(lot < (2 * size + 64) / n_vectors).orderBy(lot, "cid").limit(size)
-
-
-def _visits(filed: DataFrame) -> DataFrame:
-    return filed.select("cid", "days", "weights", F.posexplode("cells").alias("probe", "cell"))
+def _cell_matches(vectors: DataFrame, n_companies: int, passes: range, search: PeerSearch) -> DataFrame:
+    """Each company's closest others within its cell, in each of the passes."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_PER_PRODUCT):
+                some = batch.slice(start, _ROWS_PER_PRODUCT)
+                days, matrix = _dense(some)
+                for number in passes:
+                    codes = (matrix @ _planes(days, number) > 0) @ 2 ** np.arange(_N_PLANES)
+                    yield pa.record_batch({"cid": some["cid"], "pass": np.full(len(some), number), "code": codes})
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("cid")
+        ids, matrix = cell["cid"].to_numpy(), _dense(cell)[1]
+        similarity = matrix @ matrix.T
+        np.fill_diagonal(similarity, -np.inf)
+        peers = np.argsort(-similarity, axis=1, kind="stable")[:, : min(search.peers, len(ids) - 1)]
+        found = [np.repeat(ids, peers.shape[1]), ids[peers].ravel(), np.take_along_axis(similarity, peers, 1).ravel()]
+        return pa.table(found, ["cid", "peer_cid", "similarity"])
+
+    n_cells = math.ceil(n_companies / search.cell_size)
+    ordered = number_rows(vectors.mapInArrow(encode, "cid bigint, pass bigint, code bigint"), ["pass", "code", "cid"])
+    cell = F.expr(f"(position - 1) % {n_companies} * {n_cells} div {n_companies}")
+    return (
+        ordered.select("cid", "pass", cell.alias("cell"))
+        .join(vectors, "cid")
+        .repartition(shuffle_partitions(vectors.sparkSession), "pass", "cell")
+        .groupBy("pass", "cell")
+        .applyInArrow(compare, "cid bigint, peer_cid bigint, similarity double")
+    )
 
 
-def _closest(matches: DataFrame, peers: int, *keys: str) -> DataFrame:
-    closest_first = Window.partitionBy("cid", *keys).orderBy(F.desc("similarity"), "peer_cid")
+def _closest(matches: DataFrame, peers: int) -> DataFrame:
+    closest_first = Window.partitionBy("cid").orderBy(F.desc("similarity"), "peer_cid")
     return (
         matches.repartition("cid")
-        .groupBy("cid", *keys, "peer_cid")
+        .groupBy("cid", "peer_cid")
         .agg(F.max("similarity").alias("similarity"))
         .withColumn("rank", F.row_number().over(closest_first))
         .where(F.col("rank") <= peers)
     )
 
 
-def _add_nearest_cells(
-    batches: Iterator[pa.RecordBatch], centres: Broadcast, days: np.ndarray, count: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        cells, _ = _nearest(_dense(batch, days), centres.value, count)
-        yield batch.append_column("cells", pa.array(list(cells), pa.list_(pa.int32())))
-
-
-def _match(party: pa.Table, shard: pa.Table, reserve: pa.Table, peers: int) -> pa.Table:
-    """Each seeker's closest members of one shard, itself aside."""
-    ids, once = np.unique(np.r_[shard["cid"].to_numpy(), reserve["cid"].to_numpy()], return_index=True)
-    days = np.unique(pc.list_flatten(party["days"]).to_numpy())
-    offered = np.vstack([_dense(shard, days), _dense(reserve, days)])[once]
-    places, similarity = _nearest(_dense(party, days), offered, peers + 1)
-    pairs = {name: np.repeat(party[name].to_numpy(), places.shape[1]) for name in ("cid", "probe")}
-    pairs |= {"peer_cid": ids[places].ravel(), "similarity": similarity.ravel()}
-    return pa.table(pairs).filter(pairs["cid"] != pairs["peer_cid"])
-
-
-def _nearest(points: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per point, the places of the most similar targets, best first, and their similarities."""
-    count = min(count, len(targets))
-    places, values = np.empty((len(points), count), int), np.empty((len(points), count))
-    for start in range(0, len(points), _ROWS_PER_PRODUCT):
-        some = slice(start, start + _ROWS_PER_PRODUCT)
-        scores = points[some] @ targets.T
-        top = np.argpartition(scores, -count, axis=1)[:, -count:]
-        places[some] = np.take_along_axis(top, np.argsort(-np.take_along_axis(scores, top, 1), 1), 1)
-        values[some] = np.take_along_axis(scores, places[some], 1)
-    return places, values
-
-
-def _dense(vectors: pa.Table | pa.RecordBatch, days: np.ndarray) -> np.ndarray:
-    """One matrix row per sparse vector and one column per day; other days are left out."""
-    row = pc.list_parent_indices(vectors["days"]).to_numpy()
-    day = pc.list_flatten(vectors["days"]).to_numpy()
-    weight = pc.list_flatten(vectors["weights"]).to_numpy()
-    known = np.isin(day, days)
+def _estimated_shortfall(one: DataFrame, other: DataFrame, joint: DataFrame) -> float:
+    """How far the ``joint`` result of two equal, independent efforts is below the best mean similarity.
+
+    As in capture and recapture, the share of peers that both found is the recall r of either, and
+    together they have r (2 - r). Similarity rises with the logarithm of recall, so what that step gained
+    tells what is left up to a recall of 1. Companies count towards r as far as they still gain.
+    """
+    apart = one.union(other).groupBy("cid").agg(
+        F.avg("similarity").alias("apart"), (2 - 2 * F.size(F.collect_set("peer_cid")) / F.count("*")).alias("recall")
+    )
+    gain = F.greatest(F.col("together") - F.col("apart"), F.lit(0.0))
+    mean_gain, weighted_recall = (
+        joint.groupBy("cid")
+        .agg(F.avg("similarity").alias("together"))
+        .join(apart, "cid")
+        .agg(F.avg(gain), F.avg(gain * F.col("recall")))
+        .first()
+    )
+    recall = min(max(weighted_recall / (mean_gain or 1), 1e-9), 1 - 1e-6)
+    return mean_gain * math.log(recall * (2 - recall)) / -math.log(2 - recall)
+
+
+def _planes(days: np.ndarray, number: int) -> np.ndarray:
+    """The components of one pass's hyperplanes on these days. Every task draws the same for a day."""
+    return np.array([np.random.default_rng([number, day % 2**32]).normal(size=_N_PLANES) for day in days.tolist()])
+
+
+def _dense(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The days that occur in sparse vectors, and a matrix with a row for each vector and a column for each day."""
+    days, columns = np.unique(pc.list_flatten(vectors["days"]).to_numpy(), return_inverse=True)
     matrix = np.zeros((len(vectors), len(days)))
-    matrix[row[known], np.searchsorted(days, day[known])] = weight[known]
-    return matrix
+    matrix[pc.list_parent_indices(vectors["days"]).to_numpy(), columns] = pc.list_flatten(vectors["weights"])
+    return days, matrix

@@ -1,5 +1,7 @@
 """Peers, clusters and forecasts, held against brute force and against held-out days."""
 
+import logging
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -77,11 +79,32 @@ def test_peers_are_found_in_pure_noise_of_which_a_third_is_one_company_s_copies(
     returns = [(cid, day(n + 1), move) for cid, series in enumerate(moves) for n, move in enumerate(series)]
 
     frame = small_frame(spark, returns, "cid bigint, date date, daily_return double")
-    found = similar_companies(frame, PeerSearch(cell_size=20, block_size=16))
+    found = similar_companies(frame, PeerSearch(cell_size=40))
 
     assert_close_peers(rows(found), returns)
 
 
+def test_comparisons_grow_about_as_the_companies_do(spark, caplog):
+    def comparisons(n_companies):
+        random = np.random.default_rng(0)
+        sectors = random.normal(size=(n_companies // 20, 30)).repeat(20, axis=0)
+        moves = random.permutation(sectors + 0.4 * random.normal(size=sectors.shape))
+        returns = [(cid, day(n + 1), move) for cid, series in enumerate(moves) for n, move in enumerate(series)]
+        frame = small_frame(spark, returns, "cid bigint, date date, daily_return double")
+        with caplog.at_level(logging.INFO, "tapeloom.models.peers"):
+            assert_close_peers(rows(similar_companies(frame, PeerSearch(cell_size=200))), returns)
+        return 200 * np.prod(caplog.records[-1].args)
+
+    assert comparisons(4000) <= 20 * comparisons(400)
+
+
+def test_companies_that_are_merely_close_all_stay_on_offer(spark):
+    returns = [(cid, day(n), move) for cid in range(20) for n, move in ((1, 1.0), (2, 1e-5 * cid))]
+    frame = small_frame(spark, returns, "cid bigint, date date, daily_return double")
+    peers = similar_companies(frame, PeerSearch(min_returns=1)).where("cid = 19")
+    assert rows(peers, "rank", "peer_cid") == [(rank, 19 - rank) for rank in range(1, 6)]
+
+
 def test_two_companies_are_each_other_s_only_peer_and_a_lone_one_has_none(spark):
     returns = [(1, day(1), 0.5), (2, day(1), -0.1), (3, day(1), 0.0)]
     frame = small_frame(spark, returns, "cid bigint, date date, daily_return double")
