@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeloom.functions.feeds import SAVINGS_PLAN_FEED
@@ -14,6 +14,7 @@ from tapeloom.functions.symbols import NO_COMPANY, is_one_company
 from tapeloom.functions.times import day_of, time_slot
 from tapeloom.operators.frames import unite
 from tapeloom.operators.quotes import only_priced
+from tapeloom.operators.series import over_series
 from tapeloom.operators.skew import lookup
 
 # Longer slots copy fewer quotes into the next one; shorter ones spread a busy symbol further.
@@ -146,14 +147,16 @@ def reconcile(ticks: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def _daily_volume_steps(quotes: DataFrame) -> DataFrame:
-    """How volume moved from instant to instant, per symbol, feed and day. The clock bounds each window."""
-    volume = F.col("volume")
-    day = Window.partitionBy("symbol", "feed", "day").orderBy("ts")
+    """How volume moved from instant to instant, per symbol, feed and day."""
+    volume, keys = F.col("volume"), ["symbol", "feed", "day"]
+
+    def with_volume_before(instants: DataFrame, day: WindowSpec) -> DataFrame:
+        return instants.withColumn("before", F.lag(volume).over(day))
+
+    counted = quotes.where(F.col("symbol").isNotNull() & (volume >= 0)).withColumn("day", day_of("ts"))
+    instants = counted.groupBy(*keys, "ts").agg(F.max_by(volume, "seq").alias("volume"))
     return (
-        quotes.where(F.col("symbol").isNotNull() & (volume >= 0))
-        .groupBy("symbol", "feed", "ts")
-        .agg(day_of("ts").alias("day"), F.max_by(volume, "seq").alias("volume"))
-        .withColumn("before", F.lag(volume).over(day))
+        over_series(instants, keys, ["ts"], with_volume_before, lookback=1, sized_by=counted)
         .groupBy("symbol", "feed", "day")
         .agg(
             F.count("before").alias("n_steps"),

@@ -15,16 +15,22 @@ _FINEST_VALUE = 1e-9
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of a finite column per group: the mean of the middle two for an even count.
+    """The median of a finite column per group: the mean of the middle two for an even count."""
+    return middle_values(rows, keys, value, F.lit(1)).groupBy(*keys).agg(F.avg(value).alias(name))
 
-    A histogram, combined before the shuffle, shows which one or two bins hold the middle ranks.
-    Only the distinct values of those bins are then put in order. Keys must not be null.
+
+def middle_values(rows: DataFrame, keys: Sequence[str], value: str, weight: Column) -> DataFrame:
+    """Each group's one or two values that have at most half of its positive weight on either side.
+
+    A histogram, combined before the shuffle, shows which bins hold them. Only the distinct values of
+    those bins are then put in order. Keys must not be null.
     """
-    binned = rows.where(F.col(value).isNotNull()).select(*keys, value, _bin(value).alias("_bin"))
+    weighed = rows.where(F.col(value).isNotNull()).select(*keys, value, weight.alias("count"))
+    binned, summed = weighed.withColumn("_bin", _bin(value)), F.sum("count").alias("count")
     group = Window.partitionBy(*keys)
     histogram = (
         binned.groupBy(*keys, "_bin")
-        .count()
+        .agg(summed)
         .withColumn("_total", F.sum("count").over(group))
         .withColumn("_before", F.sum("count").over(group.orderBy("_bin")) - F.col("count"))
     )
@@ -34,11 +40,10 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return (
         lookup(binned, middle_bins, [*keys, "_bin"], "inner")
         .groupBy(*keys, "_bin", "_total", "_before", value)
-        .count()
+        .agg(summed)
         .withColumn("_before", F.col("_before") + earlier_in_bin - F.col("count"))
         .where(_holds_a_middle_rank())
-        .groupBy(*keys)
-        .agg(F.avg(value).alias(name))
+        .select(*keys, value)
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeloom.functions.symbols import canonical_name
@@ -71,13 +71,10 @@ def _daily_heads(quotes: DataFrame) -> DataFrame:
         .groupBy("symbol", "day")
         .agg(F.min(name).alias("name"), F.min("ts").alias("ts"), (F.min(name) < F.max(name)).alias("mixed"))
     )
-    of_mixed_days = (
-        lookup(named, days.where("mixed").select("symbol", "day"), ["symbol", "day"], "left_semi")
-        .groupBy("symbol", "day", "ts")
-        .agg(F.max_by(name, "seq").alias("name"))
-        .transform(_with_previous, Window.partitionBy("symbol", "day").orderBy("ts"))
-        .where(_is_new_name())
-    )
+    mixed = lookup(named, days.where("mixed").select("symbol", "day"), ["symbol", "day"], "left_semi")
+    instants = mixed.groupBy("symbol", "day", "ts").agg(F.max_by(name, "seq").alias("name"))
+    in_order = over_series(instants, ["symbol", "day"], ["ts"], _with_previous, lookback=1, sized_by=named)
+    of_mixed_days = in_order.where(_is_new_name())
     return unite(days.where(~F.col("mixed")), of_mixed_days).select("symbol", "name", "ts")
 
 

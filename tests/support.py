@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tapeloom import schemas
 from tapeloom.runtime import small_frame
+from tapeloom.session import changed_settings
 
 NAN, INF = float("nan"), float("inf")
 
@@ -159,6 +160,42 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_run_by(spark: SparkSession) -> Iterator[list[list[str]]]:
+    """A list that, after the block, holds the lines of each physical plan that ran in it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution() -> int:
+        spark.range(0).count()
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    before = last_execution()
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+    for execution in range(before + 1, last_execution()):
+        nodes = history.planGraph(execution).allNodes()
+        steps = (nodes.apply(n) for n in range(nodes.size()))
+        plans.append([line for _, line in sorted((step.id(), step.desc()) for step in steps)])
+
+
+@contextmanager
+def largest_shuffle_reads(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds for each of its stages the most shuffled rows that a task read."""
+    context, group, reads = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield reads
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = context._jsc.sc().statusStore().taskList(stage, 0, 1000)
+        metrics = (tasks.apply(n).taskMetrics().get().shuffleReadMetrics() for n in range(tasks.size()))
+        reads.append(max((read.recordsRead() for read in metrics), default=0))
+
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",

@@ -8,7 +8,10 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tapeloom.operators.audits import traded_volumes, volume_accumulation
+from tapeloom.operators.markets import volume_weighted_prices
 from tapeloom.operators.median import exact_median
+from tapeloom.operators.names import name_periods
 from tapeloom.operators.series import number_rows, over_series
 from tapeloom.operators.skew import MIN_HOT_ROWS_SETTING, hot_key_hashes, lookup
 from tapeloom.partitioning import spread
@@ -16,7 +19,7 @@ from tapeloom.runtime import small_frame
 from tapeloom.session import changed_settings
 from tapeloom.sizing import cores
 from tapeloom.storage.scratch import materialize
-from tests.support import AS_IF_HUGE, plan_of, rows
+from tests.support import AS_IF_HUGE, largest_shuffle_reads, plan_of, rows
 
 N_ROWS = 6000
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -128,3 +131,25 @@ def test_medians_are_exact(spark):
     medians = exact_median(small_frame(spark, points, "key string, value double"), ["key"], "value", "median")
 
     assert dict(rows(medians)) == {key: statistics.median(group) for key, group in groups.items()}
+
+
+@pytest.mark.parametrize("job", [volume_weighted_prices, volume_accumulation, traded_volumes, name_periods])
+def test_no_task_gets_a_whole_hot_day_and_the_result_stays_the_same(spark, job):
+    time = F.expr("TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, 0, 0, id / 1000)")
+    day = skewed(spark, 999).select(
+        *(time.alias(name) for name in ("ts", "date")),
+        F.col("key").alias("cid"),
+        F.col("key").cast("string").alias("symbol"),
+        F.col("id").alias("seq"),
+        F.lit("compA").alias("feed"),
+        F.when(F.col("id") == 300, "STRAY").otherwise("USUAL").alias("name"),
+        (F.col("id") + 1).cast("float").alias("value"),
+        (F.col("id") % 7 + 1).alias("volume"),
+    )
+    with changed_settings(spark, {MIN_HOT_ROWS_SETTING: str(N_ROWS)}):
+        unsplit = rows(job(day))
+
+    with largest_shuffle_reads(spark) as reads:
+        assert rows(job(day)) == unsplit
+
+    assert 0 < max(reads) < N_ROWS / 3
