@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Literal text up to this length is looked up whole; longer text by its pieces of this length.
 GRAM_LENGTH = 6
 
+_BLANK = "\x7f"
+
 
 def is_plain_text(term: Column) -> Column:
     """Whether the term has neither wildcards nor backslashes."""
@@ -32,11 +34,34 @@ def required_grams(term: Column) -> Column:
 
     A term made of wildcards alone requires only the empty text.
     """
+    runs = _literal_runs(term)
+    grams = F.array_distinct(F.flatten(F.transform(runs, _longest_grams)))
+    return F.when(F.size(runs) == 0, F.array(F.lit(""))).otherwise(grams)
+
+
+def letters_of(term: Column) -> Column:
+    """The distinct case-folded characters that the term asks for, in order, as one text."""
+    return F.array_join(F.sort_array(F.array_distinct(F.split(F.array_join(_literal_runs(term), ""), ""))), "")
+
+
+def outline(text: Column, letters: Column) -> Column:
+    """The text with a blank for each character that only a wildcard could match in a term of these letters.
+
+    Such a term matches the outline wherever it matches the text. The lower case of a sigma depends on its
+    neighbours, so a term with one, or with the blank itself, is shown the whole text.
+    """
+
+    def shown(character: Column) -> Column:
+        folded = fold_case(character)
+        return F.when(letters.contains(folded) | (F.length(folded) != 1), character).otherwise(_BLANK)
+
+    needs_all = letters.contains("σ") | letters.contains(_BLANK)
+    return F.when(needs_all, text).otherwise(F.array_join(F.transform(F.split(text, ""), shown), ""))
+
+
+def _literal_runs(term: Column) -> Column:
     escaped_runs = F.regexp_extract_all(fold_case(term), F.lit(r"(?s)(?:[^\\%_]++|\\.)++"), 0)
-    runs = F.transform(escaped_runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
-    return F.when(F.size(escaped_runs) == 0, F.array(F.lit(""))).otherwise(
-        F.array_distinct(F.flatten(F.transform(runs, _longest_grams)))
-    )
+    return F.transform(escaped_runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
 
 
 def _longest_grams(text: Column) -> Column:

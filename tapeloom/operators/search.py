@@ -1,7 +1,10 @@
 """Resolving a table of search terms to companies by symbol.
 
 Terms are never tried against every symbol. Each distinct term is filed under the rarest piece of
-text that a match must contain, and an equi-join on that piece finds the few symbols worth testing.
+text that a match must contain, and an equi-join on that piece finds the symbols that have it. These
+are reduced to outlines, which show only the letters that the term has, and counted by outline. So however
+many terms consist of wildcards around a common piece, its symbols are read once, and each of those terms
+is tried on a few outlines.
 """
 
 from __future__ import annotations
@@ -12,7 +15,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.patterns import GRAM_LENGTH, fold_case, is_plain_text, like_pattern, required_grams
+from tapeloom.functions.patterns import (
+    GRAM_LENGTH,
+    fold_case,
+    is_plain_text,
+    letters_of,
+    like_pattern,
+    outline,
+    required_grams,
+)
 from tapeloom.functions.symbols import NO_COMPANY
 from tapeloom.operators.skew import lookup
 from tapeloom.partitioning import spread
@@ -31,6 +42,8 @@ _WHOLE = _Place("", "", F.equal_null)
 _START = _Place("", "%", F.startswith)
 _ANYWHERE = _Place("%", "%", F.contains)
 
+_FILE_KEY = ["gram", "letters"]
+
 
 def resolve_exactly(searches: DataFrame, companies: DataFrame) -> DataFrame:
     """Add ``n_matches``, the companies whose symbol is the ``term``, and ``company_id``.
@@ -57,7 +70,7 @@ def resolve_loosely(searches: DataFrame, companies: DataFrame) -> DataFrame:
         .when(_matches(_ANYWHERE, ignore_case=True), 5)
     )
     loose = (
-        _candidates(unsettled, symbols)
+        _candidates(*_filed(unsettled, symbols))
         .groupBy("term", tier.alias("tier"))
         .agg(F.sum("n_matches").alias("n_matches"), F.min("first_id").alias("first_id"))
         .groupBy("term")
@@ -73,12 +86,13 @@ def find_containing(searches: DataFrame, companies: DataFrame) -> DataFrame:
     first, so no list is ever built that is longer than some search allows.
     """
     terms = searches.groupBy("term").agg(F.max("getmax").alias("getmax"))
-    matches = _candidates(terms, _symbols(companies)).where(_matches(_ANYWHERE, ignore_case=True))
-    counted = materialize(matches.groupBy("term", "getmax").agg(F.sum("n_matches").alias("n_matches")))
+    filed, outlines = _filed(terms, _symbols(companies))
+    outlines = materialize(outlines)
+    matches = materialize(_candidates(filed, outlines).where(_matches(_ANYWHERE, ignore_case=True)))
+    counted = matches.groupBy("term", "getmax").agg(F.sum("n_matches").alias("n_matches"))
     few_enough = F.col("n_matches") < F.col("getmax")
-    listable = materialize(
-        lookup(matches, counted.where(few_enough), "term", "left_semi").select("term", "symbol")
-    )
+    wanted = lookup(matches, counted.where(few_enough), "term", "left_semi").select("term", *_FILE_KEY, "outline")
+    listable = lookup(outlines, wanted, [*_FILE_KEY, "outline"], "inner").select("term", "symbol")
     id_lists = (
         lookup(companies.select("symbol", "id"), listable, "symbol", "inner")
         .groupBy("term")
@@ -106,20 +120,26 @@ def _with_answer(matched: DataFrame) -> DataFrame:
     return matched.withColumn("company_id", company_id).fillna({"n_matches": 0}).drop("first_id")
 
 
-def _candidates(terms: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Pair each distinct term with the symbols that have the rarest of its required grams."""
+def _filed(terms: DataFrame, symbols: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct terms under their ``gram`` and ``letters``, and each symbol's outline under every such key."""
     term = F.col("term")
     required = materialize(spread(terms, "term").withColumn("gram", F.explode(required_grams(term))))
-    wanted = required.select("gram").distinct()
-    offered = materialize(lookup(_each_gram(spread(symbols, "symbol")), wanted, "gram", "left_semi"))
-    filed = (
+    offered = materialize(lookup(_each_gram(spread(symbols, "symbol")), required.select("gram"), "gram", "left_semi"))
+    filed = materialize(
         lookup(required, offered.groupBy("gram").count(), "gram")
         .groupBy(*terms.columns)
         .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
         .withColumns({"pattern": like_pattern(term), "lower_pattern": like_pattern(F.lower(term))})
-        .withColumn("is_plain", is_plain_text(term))
+        .withColumns({"is_plain": is_plain_text(term), "letters": letters_of(term)})
     )
-    return lookup(offered, spread(filed, "term"), "gram", "inner")
+    seen = lookup(offered, filed.select(*_FILE_KEY).distinct(), "gram", "inner")
+    return filed, seen.withColumn("outline", outline(F.col("symbol"), F.col("letters")))
+
+
+def _candidates(filed: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Pair each term with the distinct outlines under its key, and count the companies behind each."""
+    counts = F.sum("n_matches").alias("n_matches"), F.min("first_id").alias("first_id")
+    return lookup(outlines.groupBy(*_FILE_KEY, "outline").agg(*counts), filed, _FILE_KEY, "inner")
 
 
 def _each_gram(symbols: DataFrame) -> DataFrame:
@@ -137,11 +157,11 @@ def _each_gram(symbols: DataFrame) -> DataFrame:
 
 
 def _matches(place: _Place, ignore_case: bool = False) -> Column:
-    """Whether a candidate's symbol has the term in that place.
+    """Whether a candidate's outline has the term in that place.
 
     LIKE compiles a pattern for every row, so terms without wildcards get a plain text test.
     """
     case = F.lower if ignore_case else F.col
     pattern = F.concat(F.lit(place.before), "lower_pattern" if ignore_case else "pattern", F.lit(place.after))
-    plainly = place.plain_test(case("symbol"), case("term"))
-    return F.when(F.col("is_plain"), plainly).otherwise(F.like(case("symbol"), pattern))
+    plainly = place.plain_test(case("outline"), case("term"))
+    return F.when(F.col("is_plain"), plainly).otherwise(F.like(case("outline"), pattern))

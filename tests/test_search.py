@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from tapeloom.operators import search
 from tapeloom.operators.search import find_containing, resolve_exactly, resolve_loosely
 from tests.support import companies_of, rows, table
 
@@ -102,3 +103,15 @@ def test_substring_search_misses_no_match(spark, random_search):
     found = find_containing(searches_of(spark, terms, getmax=8), companies_of(spark, *symbols))
 
     assert rows(found, "search_id", "n_matches", "company_ids") == expected
+
+
+def test_wildcards_around_a_common_prefix_are_not_tried_on_every_symbol(spark, monkeypatch):
+    random, tried, candidates = Random(0), [], search._candidates
+    symbols = [f"1rP{''.join(random.choices('ABCDEFGHIJKLMNOPQRSTUVWXYZ', k=4))}" for _ in range(3000)]
+    terms = {prefix + "".join(random.choices("_%", k=n % 7)) for prefix in ("", "1rP") for n in range(200)}
+    monkeypatch.setattr(search, "_candidates", lambda *tables: tried.append(candidates(*tables)) or tried[0])
+
+    resolved = resolve_loosely(searches_of(spark, terms), companies_of(spark, *symbols))
+
+    assert set(rows(resolved, "n_matches")) <= {(0,), (3000,)}
+    assert tried[0].count() < len(terms) + len(symbols)
