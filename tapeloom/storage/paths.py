@@ -24,10 +24,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def names_matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The base names of the files that match a glob pattern."""
+def files_matching(spark: SparkSession, pattern: str) -> list[tuple[list[str], float]]:
+    """For each file that matches a glob pattern, the parts of its path and the Unix time of its last change."""
     file_system, path = resolve(spark, pattern)
-    return [found.getPath().getName() for found in file_system.globStatus(path) or ()]
+    found = file_system.globStatus(path) or ()
+    return [(file.getPath().toString().split("/"), file.getModificationTime() / 1000) for file in found]
 
 
 def make_folder(spark: SparkSession, location: str) -> bool:

@@ -11,22 +11,20 @@ import re
 from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeloom.functions.times import day_of, is_one_of, period_start
+from tapeloom.functions.times import PERIODS, day_of, is_one_of, period_start
 from tapeloom.partitioning import gather
 from tapeloom.runtime import run_together
 from tapeloom.storage import paths
 from tapeloom.storage.scratch import scratch_folder
+from tapeloom.storage.versions import Slots, publish, slots_in
 
 WRITE_MODES = ("append", "replace", "fail")
 
-_VERSION_MARKER = "_version_"
-
 
 class WriteRefused(ValueError):
     """A write was turned down before it changed anything."""
@@ -44,9 +42,13 @@ class Store:
         self.name = f"tapeloom_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION ?", [self.location])
 
+    def folder_of(self, name: str) -> str:
+        """Where the table of this name lies, or would lie."""
+        return f"{self.location}/{_identifier(name)}"
+
     def has_table(self, name: str) -> bool:
         """Whether a table of this name was ever created here, by any session."""
-        return paths.exists(self.spark, f"{self.location}/{_identifier(name)}")
+        return paths.exists(self.spark, self.folder_of(name))
 
     def read(self, name: str) -> DataFrame:
         """The content of a table that ``write`` made, in this session or an earlier one."""
@@ -81,7 +83,7 @@ class Store:
         return run_together(self.spark, *(partial(self.save, name, rows) for name, rows in tables.items()))
 
     def _open(self, name: str, schema: str | None = None) -> Table | DatedTable:
-        if paths.names_matching(self.spark, f"{self.location}/{_identifier(name)}/*=*"):
+        if paths.files_matching(self.spark, f"{self.folder_of(name)}/{{{','.join(PERIODS)}}}=*"):
             raise ValueError(f"{name} is split by time, so it has to be opened as a DatedTable")
         return Table(self, name, schema)
 
@@ -89,62 +91,52 @@ class Store:
 class Table:
     """An unpartitioned table, created if missing, whose content can be replaced in one step.
 
-    It alternates between two folders. New content is written in full to the idle one, which becomes
-    the live one by getting a marker file with the next version number. A stop thus leaves the old
-    table or the new one, and the new content may be computed from the old.
+    New content is written in full to a folder of its own before it is published; see ``versions``. A stop
+    thus leaves the old table or the new one, and the new content may be computed from the old.
     """
 
     def __init__(self, store: Store, name: str, schema: str | None = None):
         self.spark = store.spark
         self.name = f"{store.name}.{_identifier(name)}"
-        self._folders = [f"{store.location}/{_identifier(name)}/{side}" for side in "ab"]
+        self._location = store.folder_of(name)
         if not self.spark.catalog.tableExists(self.name):
             self._attach(schema)
         self.schema = self.spark.table(self.name).schema
 
     def read(self) -> DataFrame:
-        """The present content. It stays readable through the next ``replace``, but no further."""
-        rows = self.spark.read.schema(self.schema).parquet(self._state().live)
+        """The present content. Once replaced, it stays readable for ``spark.tapeloom.table.keepMinutes``."""
+        rows = self.spark.read.schema(self.schema).parquet(f"{self._location}/{self._slots().live}")
         # Told that a new table is empty, the optimizer drops the joins against it.
         return rows if rows.inputFiles() else rows.limit(0)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns match by name, and omitted ones become null."""
-        conform(rows, self.schema).write.mode("append").parquet(self._state().live)
+        conform(rows, self.schema).write.mode("append").parquet(f"{self._location}/{self._slots().live}")
         self.spark.catalog.refreshTable(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. Columns match as in ``append``."""
-        rows, (version, live, idle) = conform(rows, self.schema), self._state()
-        # After a stop just before the last line, the catalog would still point to the idle folder.
-        self._point_to(live)
-        rows.write.mode("overwrite").parquet(idle)
-        paths.make_empty_file(self.spark, f"{idle}/{_VERSION_MARKER}{version + 1}")
-        self._point_to(idle)
-
-    def _state(self) -> _State:
-        def version_of(folder: str) -> int:
-            markers = paths.names_matching(self.spark, f"{folder}/{_VERSION_MARKER}*")
-            return max((int(name.removeprefix(_VERSION_MARKER)) for name in markers), default=0)
+        rows, slots = conform(rows, self.schema), self._slots()
+        if slots.version:
+            # After a stop just before the last line, the catalog would still point to an old slot.
+            self._point_to(slots.live)
+        rows.write.mode("overwrite").parquet(f"{self._location}/{slots.free}")
+        publish(self.spark, self._location, slots)
+        self._point_to(slots.free)
 
-        (_, idle), (version, live) = sorted((version_of(folder), folder) for folder in self._folders)
-        return _State(version, live, idle)
+    def _slots(self) -> Slots:
+        return next(iter(slots_in(self.spark, self._location).values()), Slots())
 
-    def _point_to(self, folder: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION ?", [folder])
+    def _point_to(self, slot: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION ?", [f"{self._location}/{slot}"])
 
     def _attach(self, schema: str | None) -> None:
-        version, live, _ = self._state()
-        paths.make_folder(self.spark, live)
+        version, live, _ = self._slots()
+        folder = f"{self._location}/{live}"
+        paths.make_folder(self.spark, folder)
         # A table that was written before has the columns of its files.
         columns = "" if version or schema is None else f"({schema})"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {columns} USING parquet LOCATION ?", [live])
-
-
-class _State(NamedTuple):
-    version: int
-    live: str
-    idle: str
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {columns} USING parquet LOCATION ?", [folder])
 
 
 class DatedTable:
@@ -169,7 +161,7 @@ class DatedTable:
     ):
         self.spark = store.spark
         self.name = f"{store.name}.{_identifier(name)}"
-        self.location = f"{store.location}/{_identifier(name)}"
+        self.location = store.folder_of(name)
         self._schema = StructType.fromDDL(f"{schema}, batch bigint" if batched else schema)
         self._time, self._order, self._grain = time, order, grain
         self._period = period_start(time, grain)

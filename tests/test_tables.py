@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tapeloom import schemas
 from tapeloom.runtime import run_together, small_frame
+from tapeloom.session import changed_settings
 from tapeloom.storage import paths
 from tapeloom.storage.scratch import materialize, scratch_scope
 from tapeloom.storage.tables import Store, WriteRefused
+from tapeloom.storage.versions import KEEP_SETTING
 from tapeloom.storage.warehouse import DEFAULT_MARKETS, Warehouse, fact_table
 from tests.support import at, bars_of, companies_of, day, rows, table
 
@@ -59,6 +61,20 @@ def test_a_table_can_be_replaced_by_rows_computed_from_itself(spark, store):
     assert rows(counter.read()) == [(8, "first")]
 
 
+def test_replaced_content_stays_readable_for_the_stated_time_and_then_makes_room(spark, store):
+    stored = store.write("people", people(spark, (0, "first")))
+    reader, folders = stored.read(), set()
+    for number in range(3):
+        stored.replace(people(spark, (number, "later")))
+    assert rows(reader) == [(0, "first")]
+
+    with changed_settings(spark, {KEEP_SETTING: "0"}):
+        for number in range(4):
+            stored.replace(people(spark, (number, "last")))
+            folders |= folders_read(stored.read())
+    assert (len(folders), rows(stored.read())) == (2, [(3, "last")])
+
+
 # Made-up hostile names.
 @pytest.mark.parametrize("name", ["../escape", "a; DROP TABLE b", ""])
 def test_only_plain_names_become_tables(spark, store, name):
