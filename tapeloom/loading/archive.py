@@ -18,17 +18,29 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.feeds import feed_rank
-from tapeloom.functions.times import day_of
-from tapeloom.loading.facts import replace_days, store_listings
-from tapeloom.loading.landing import land, landed_quotes_table, skipped_files_table
-from tapeloom.operators.companies import combine_sightings, company_ids, listings_by_feed, listings_of
-from tapeloom.operators.facts import PRICES, finish_bars, for_bar_table, symbol_days, ticks
+from tapeloom.functions.times import day_of, is_one_of
+from tapeloom.loading.facts import replace_days, store_bars, store_listings
+from tapeloom.loading.landing import (
+    FILE_COLUMNS,
+    land,
+    landed_quotes_table,
+    ordered_within_instants,
+    skipped_files_table,
+)
+from tapeloom.operators.companies import (
+    combine_sightings,
+    company_ids,
+    day_edge_times,
+    listings_by_feed,
+    listings_of,
+    sightings_in,
+)
+from tapeloom.operators.facts import PRICES, merge_partial_bars, symbol_days, ticks
 from tapeloom.operators.frames import days_in, unite
 from tapeloom.operators.skew import lookup
 from tapeloom.runtime import run_together
 from tapeloom.sizing import can_broadcast
-from tapeloom.sources.archive import Archive, skipped_in
+from tapeloom.sources.archive import MISSING_MODULE, Archive, skipped_in
 from tapeloom.sources.manifest import BAD_TIME, NOT_LISTED
 from tapeloom.storage.scratch import materialize, scratch_scope
 from tapeloom.storage.tables import Table
@@ -38,10 +50,8 @@ log = logging.getLogger(__name__)
 
 COMPANY_RULES = ("latest", "by_feed")
 
-_SIGHTINGS = (
-    "symbol string, pea boolean, naming struct<ts: timestamp_ntz, "
-    "seq: struct<feed_rank: bigint, path: string, row_no: int>, name: string>"
-)
+_NAMES_IN_ONE_FILE = 1_000_000
+_SIGHTINGS = "symbol string, pea boolean, naming struct<ts: timestamp_ntz, seq: bigint, name: string>"
 
 
 def load_archive(
@@ -54,11 +64,12 @@ def load_archive(
     """Take in the archive's files that aren't done yet, and return the days they had quotes for.
 
     The archive's selection names the years and feeds. Empty and unreadable files are tried once,
-    unless ``retry_skipped`` is set.
+    unless ``retry_skipped`` is set; one that needed a missing Python module is tried in every run. A bar
+    whose volume exceeds 64 bits goes to ``rejected_bars``.
 
     Under the rule ``latest``, companies follow ``latest_listings``, and any split into runs gives
     the same warehouse but for the numbering of ids. Under ``by_feed`` they follow
-    ``listings_by_feed``, which reads all landed quotes again; a later run then never takes back a
+    ``listings_by_feed``, which reads the other days' quotes again; a later run then never takes back a
     company or an eligibility that an earlier one stored.
     """
     if company_rule not in COMPANY_RULES:
@@ -80,6 +91,7 @@ class _Run:
     def __init__(self, archive: Archive, warehouse: Warehouse, company_rule: str, retry_skipped: bool):
         self.spark, self.archive, self.warehouse = warehouse.spark, archive, warehouse
         self.company_rule, self.retry_skipped = company_rule, retry_skipped
+        self.feeds = archive.selection.feeds
         self.landed = landed_quotes_table(warehouse)
         self.skipped = skipped_files_table(warehouse)
         # All that the quotes so far tell about each symbol, so that a late file can't undo a rename.
@@ -97,17 +109,23 @@ class _Run:
             return []
 
         report = land(new_files, self.landed, batch)
-        days = days_in(report.where(F.col("n_rows") > 0))
+        with_quotes = report.where(F.col("n_rows") > 0).select(*FILE_COLUMNS)
+        days = days_in(with_quotes)
         log.info("landed quotes of %d days", len(days))
-        run_together(self.spark, partial(self._rebuild, days), partial(self._record_skipped, report))
+        rebuild = partial(self._rebuild, days, with_quotes, batch)
+        run_together(self.spark, rebuild, partial(self._record_skipped, report))
 
         loaded = report.where(F.col("reason").isNull()).select(F.col("path").alias("name"))
-        self.warehouse.file_done.replace(done.unionByName(loaded))
+        if batch and loaded.count() <= _NAMES_IN_ONE_FILE:
+            # A single file appears in one step too, and spares rewriting the names of all earlier nights.
+            self.warehouse.file_done.append(loaded.coalesce(1))
+        else:
+            self.warehouse.file_done.replace(done.unionByName(loaded))
         return days
 
     def _new_files(self, done: DataFrame) -> Archive | None:
         earlier = self.skipped.read().select("path", F.col("reason").alias("earlier"))
-        worth_retrying = F.col("earlier").isin(NOT_LISTED, BAD_TIME) | F.lit(self.retry_skipped)
+        worth_retrying = F.col("earlier").isin(NOT_LISTED, BAD_TIME, MISSING_MODULE) | F.lit(self.retry_skipped)
         pending = materialize(
             self.archive.selection.describe(self.archive.files.select("path"))
             .join(done.withColumnRenamed("name", "path"), "path", "left_anti")
@@ -121,22 +139,28 @@ class _Run:
         others = self.skipped.read().join(report, "path", "left_anti")
         self.skipped.replace(others.unionByName(skipped_in(report)))
 
-    def _rebuild(self, days: Sequence[date]) -> None:
+    def _rebuild(self, days: Sequence[date], new_files: DataFrame, batch: int) -> None:
         """Bring the companies, and then the facts, up to date with all landed quotes of the days."""
-        quotes = self._in_order(self.landed.read_days(days))
-        summary = materialize(symbol_days(quotes))
-        self.sightings.replace(combine_sightings(unite(self.sightings.read(), summary)))
-        companies = store_listings(self.warehouse, self._listings())
+        quotes = self.landed.read_days(days)
+        files = unite(new_files, quotes.where(F.col("batch") != batch).select(*FILE_COLUMNS).distinct())
+        summary = materialize(self._summarize(quotes, files))
+        self.sightings.replace(combine_sightings(unite(self.sightings.read(), sightings_in(summary))))
+        companies = store_listings(self.warehouse, self._listings(summary, days))
 
-        bars = for_bar_table(finish_bars(summary, "date"), companies)
         still_by_day = can_broadcast(company_ids(companies))
         run_together(
             self.spark,
             partial(self.warehouse.stocks.replace_days, ticks(quotes, companies), days, still_by_day),
-            partial(self.warehouse.daystocks.replace_days, bars, days),
+            partial(store_bars, self.warehouse, merge_partial_bars(summary, "date"), companies, days),
         )
         self._settle_unmatched(summary, companies, days)
 
+    def _summarize(self, quotes: DataFrame, files: DataFrame) -> DataFrame:
+        """All that bars and companies need of the quotes. Those of a day's edge snapshots stay apart."""
+        edges = day_edge_times(files, self.feeds).withColumn("edge", F.col("ts"))
+        ordered = ordered_within_instants(quotes, files, self.feeds)
+        return symbol_days(ordered.join(edges, ["feed", "ts"], "left"), "feed", "edge")
+
     def _settle_unmatched(self, summary: DataFrame, companies: DataFrame, rebuilt: Sequence[date]) -> None:
         """Rebuild the earlier days of symbols that only now have a company, and note who still has none."""
         waiting = self.unmatched.read()
@@ -144,15 +168,15 @@ class _Run:
         if days:
             log.info("rebuilding %d earlier days for newly named symbols", len(days))
             replace_days(self.warehouse, self._in_order(self.landed.read_days(days)), companies, days)
-        quoted = waiting.unionByName(summary.select("symbol", "date"))
+        quoted = waiting.unionByName(summary.select("symbol", "date").dropna())
         self.unmatched.replace(quoted.join(companies, "symbol", "left_anti").distinct())
 
     def _in_order(self, quotes: DataFrame) -> DataFrame:
-        """Order quotes of one instant by feed, file and row, which doesn't depend on when they came."""
-        rank = feed_rank(F.col("feed"), self.archive.selection.feeds).alias("feed_rank")
-        return quotes.withColumn("seq", F.struct(rank, "path", "row_no"))
-
-    def _listings(self) -> DataFrame:
-        if self.company_rule == "by_feed":
-            return listings_by_feed(self._in_order(self.landed.read()), self.archive.selection.feeds)
-        return listings_of(self.sightings.read())
+        return ordered_within_instants(quotes, quotes.select(*FILE_COLUMNS).distinct(), self.feeds)
+
+    def _listings(self, summary: DataFrame, days: Sequence[date]) -> DataFrame:
+        if self.company_rule == "latest":
+            return listings_of(self.sightings.read())
+        other_days = self.landed.read_with_period().where(~is_one_of("day", days))
+        quotes = unite(summary, self._in_order(other_days)) if other_days.inputFiles() else summary
+        return listings_by_feed(quotes, self.feeds)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tapeloom.functions.times import day_of
+from tapeloom.loading.facts import record_oversized_bars
 from tapeloom.operators.facts import finish_bars, merge_partial_bars, partial_bars
 from tapeloom.operators.frames import days_in
 from tapeloom.storage.tables import DatedTable, Store
@@ -12,7 +13,7 @@ from tapeloom.storage.tables import DatedTable, Store
 _STAMPED_PRICE = "struct<ts: timestamp_ntz, seq: bigint, price: float>"
 _PARTIAL_BARS = (
     f"symbol string, date date, first {_STAMPED_PRICE}, last {_STAMPED_PRICE}, "
-    "high float, low float, volume bigint, n_quotes bigint"
+    "high float, low float, volume decimal(38,0), n_quotes bigint"
 )
 _BARS = (
     "symbol string, date date, open float, high float, low float, close float, "
@@ -29,6 +30,7 @@ class BarBook:
     """
 
     def __init__(self, store: Store):
+        self._store = store
         self.partials = DatedTable(store, "partial_bars", _PARTIAL_BARS, "date", ["symbol"], batched=True)
         self.bars = DatedTable(store, "daily_bars", _BARS, "date", ["symbol"])
 
@@ -38,3 +40,4 @@ class BarBook:
         days = days_in(self.partials.read_batch(delivery), "date")
         merged = merge_partial_bars(self.partials.read_days(days), "date")
         self.bars.replace_days(finish_bars(merged, "date"), days)
+        record_oversized_bars(self._store, merged, days)

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.operators.quality import KEPT, with_verdict
+from tapeloom.functions.times import day_of
+from tapeloom.loading.landing import raw_quotes_of
+from tapeloom.operators.facts import PRICES, daily_bars
+from tapeloom.operators.frames import unite
+from tapeloom.operators.indicators import with_daily_bands
+from tapeloom.operators.quality import KEPT, scorecard, with_verdict
+from tapeloom.operators.rolling import BAND_COLUMNS
 from tapeloom.runtime import run_together
 from tapeloom.storage.scratch import scratch_scope
 from tapeloom.storage.tables import Store
+from tapeloom.storage.warehouse import Warehouse
 
 
 class RowsUnaccountedFor(RuntimeError):
     """The clean table and the quarantine don't add up to the input."""
 
 
-def clean(quotes: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Write and return the tables ``clean_quotes`` and ``quarantined_quotes``.
+def clean(quotes: DataFrame, store: Store) -> DataFrame:
+    """Write the tables ``clean_quotes`` and ``quarantined_quotes``, and return the rows of both.
 
-    Clean quotes have a parsed ``price`` and their symbol's latest name in capitals. Quarantined
-    quotes keep all their columns as they were, beside that ``price`` and their ``verdict``.
+    Clean quotes have a parsed ``price`` and their symbol's latest name in capitals, which the result
+    gives as ``clean_name``. Quarantined quotes keep all their columns as they were, beside that ``price``
+    and their ``verdict``.
     """
     with scratch_scope(store.spark):
         judged, is_kept = with_verdict(quotes), F.col("verdict") == KEPT
@@ -31,4 +39,31 @@ def clean(quotes: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     n_kept, n_quarantined, n_quotes = run_together(store.spark, kept.count, quarantined.count, quotes.count)
     if n_kept + n_quarantined != n_quotes:
         raise RowsUnaccountedFor(f"{n_kept} kept and {n_quarantined} quarantined of {n_quotes} quotes")
-    return kept, quarantined
+    return unite(kept.withColumns({"verdict": F.lit(KEPT), "clean_name": F.col("name")}), quarantined)
+
+
+def clean_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Audit and ``clean`` the quotes that loads have landed in a warehouse, leaving its loaded tables alone.
+
+    Also writes ``quality_scorecard``, and the ``clean_bars`` of the kept quotes. The result tells for each
+    symbol and date what became of its quotes, with any clean bar and its Bollinger bands.
+    """
+    warehouse = Warehouse.existing(spark, location)
+    with scratch_scope(spark):
+        quotes = raw_quotes_of(warehouse)
+        judged = clean(quotes, warehouse)
+        kept = warehouse.read("clean_quotes").withColumn("last_raw", F.col("price").cast("string"))
+        _, bars = warehouse.save_all(quality_scorecard=scorecard(quotes), clean_bars=daily_bars(kept))
+
+    def with_verdict_of(verdict: str) -> Column:
+        return F.sum(F.when(F.col("verdict") == verdict, F.col("count")).otherwise(0)).alias(f"n_{verdict}")
+
+    verdicts = judged.groupBy("symbol", day_of("ts").alias("date"), "verdict", "clean_name").count()
+    days = verdicts.groupBy("symbol", "date").agg(
+        F.sum("count").alias("n_quotes"),
+        with_verdict_of(KEPT),
+        with_verdict_of("duplicate"),
+        F.max("clean_name").alias("clean_name"),
+    )
+    banded = with_daily_bands(bars, "symbol").select("symbol", "date", *PRICES, "volume", *BAND_COLUMNS)
+    return days.join(banded, ["symbol", "date"], "left")

@@ -10,21 +10,22 @@ from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.times import day_of, is_one_of
 from tapeloom.operators.companies import merge_listings
-from tapeloom.operators.facts import company_bars, ticks
-from tapeloom.operators.frames import days_in
+from tapeloom.operators.facts import MAX_VOLUME, finish_bars, for_bar_table, partial_bars, ticks
+from tapeloom.operators.frames import days_in, unite
 from tapeloom.runtime import run_together, small_frame
 from tapeloom.storage.scratch import materialize, scratch_scope
-from tapeloom.storage.tables import Table
+from tapeloom.storage.tables import DatedTable, Store, Table
 from tapeloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _FINISHED_DAYS = "delivery string, day date"
+_REJECTED_BARS = "symbol string, date date, volume decimal(38,0), reason string"
 
 # Spark can't skip Parquet data by a time without a zone, so every step would scan all quotes.
 # A load with more steps than this first copies them, split by day.
@@ -37,9 +38,35 @@ def store_listings(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
     return warehouse.companies.read()
 
 
-def replace_days(
-    warehouse: Warehouse, quotes: DataFrame, companies: DataFrame, days: Sequence[date]
-) -> None:
+def rejected_bars_table(store: Store) -> DatedTable:
+    """The bars that loads had to leave out, each with its summed volume and the reason."""
+    return DatedTable(store, "rejected_bars", _REJECTED_BARS, "date", ["symbol"])
+
+
+def record_oversized_bars(store: Store, partials: DataFrame, days: Sequence[date]) -> None:
+    """Note which of the days' bars have a volume that the bar table can't hold."""
+    oversized = partials.where(F.col("volume") > MAX_VOLUME).withColumn("reason", F.lit("volume_overflow"))
+    if store.has_table("rejected_bars") or not oversized.isEmpty():
+        rejected_bars_table(store).replace_days(oversized.select("symbol", "date", "volume", "reason"), days)
+
+
+def store_bars(warehouse: Warehouse, partials: DataFrame, companies: DataFrame, days: Sequence[date]) -> None:
+    """Make the daily partial bars, which are read twice, all the bars that are stored for the days."""
+    bars = for_bar_table(finish_bars(partials, "date"), companies)
+    run_together(
+        warehouse.spark,
+        partial(warehouse.daystocks.replace_days, bars, days),
+        partial(record_oversized_bars, warehouse, partials, days),
+    )
+
+
+def replace_bars(warehouse: Warehouse, quotes: DataFrame, companies: DataFrame, days: Sequence[date]) -> None:
+    """Make the bars of the quotes all that are stored for the days."""
+    with scratch_scope(warehouse.spark):
+        store_bars(warehouse, materialize(partial_bars(quotes, "date", day_of("ts"))), companies, days)
+
+
+def replace_days(warehouse: Warehouse, quotes: DataFrame, companies: DataFrame, days: Sequence[date]) -> None:
     """Make the ticks and bars of the quotes all that is stored for their days.
 
     No other day is read or written, so after a stop it is enough to call this again.
@@ -47,7 +74,7 @@ def replace_days(
     run_together(
         warehouse.spark,
         partial(warehouse.stocks.replace_days, ticks(quotes, companies), days),
-        partial(warehouse.daystocks.replace_days, company_bars(quotes, companies), days),
+        partial(replace_bars, warehouse, quotes, companies, days),
     )
 
 
@@ -115,7 +142,7 @@ class DailyLoad:
     def _load(self, quotes: DataFrame, days: Sequence[date]) -> None:
         self._warehouse.stocks.replace_days(ticks(quotes, self._companies), days)
         self._stop_if_asked("stocks", days)
-        self._warehouse.daystocks.replace_days(company_bars(quotes, self._companies), days)
+        replace_bars(self._warehouse, quotes, self._companies, days)
         self._stop_if_asked("daystocks", days)
         done = small_frame(quotes.sparkSession, [(self._delivery, day) for day in days], _FINISHED_DAYS)
         self._finished.append(done.coalesce(1))
@@ -127,21 +154,23 @@ class DailyLoad:
 
 
 def stored_per_day(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
-    """What the two fact tables hold for each of the days; 0 where they hold nothing."""
-    day = day_of("date").alias("day")
-    tick_totals = (
-        warehouse.stocks.read_days(days)
-        .groupBy(day)
-        .agg(
-            F.count("*").alias("n_ticks"),
-            F.count_if(F.col("cid").isNull()).alias("n_unknown"),
-            F.sum("volume").alias("tick_volume"),
-        )
+    """What the two fact tables hold for each of the days: 0 for nothing, null for a volume beyond 64 bits."""
+    facts = unite(
+        small_frame(warehouse.spark, [[day] for day in days], "day date"),
+        *(
+            table.read_days(days).select(day_of("date").alias("day"), "cid", "volume", F.lit(is_tick).alias("is_tick"))
+            for table, is_tick in ((warehouse.stocks, True), (warehouse.daystocks, False))
+        ),
     )
-    bar_totals = (
-        warehouse.daystocks.read_days(days)
-        .groupBy(day)
-        .agg(F.count("*").alias("n_bars"), F.sum("volume").alias("bar_volume"))
+    is_tick = F.col("is_tick")
+
+    def volume_of(kind: Column) -> Column:
+        return F.try_sum(F.zeroifnull(F.when(kind, F.col("volume"))))
+
+    return facts.groupBy("day").agg(
+        F.count_if(is_tick).alias("n_ticks"),
+        F.count_if(is_tick & F.col("cid").isNull()).alias("n_unknown"),
+        volume_of(is_tick).alias("tick_volume"),
+        F.count_if(~is_tick).alias("n_bars"),
+        volume_of(~is_tick).alias("bar_volume"),
     )
-    calendar = small_frame(warehouse.spark, [[day] for day in days], "day date")
-    return calendar.join(tick_totals, "day", "left").join(bar_totals, "day", "left").fillna(0)

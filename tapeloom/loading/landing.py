@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom import schemas
+from tapeloom.functions.feeds import FEEDS, feed_rank
 from tapeloom.operators.frames import unite
+from tapeloom.operators.series import number_rows
+from tapeloom.operators.skew import lookup
 from tapeloom.sources.archive import Archive, skipped_in
 from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import DatedTable, Store, Table
 
+FILE_COLUMNS = ("path", "feed", "ts")
+
+# A landed quote's ``seq`` ends in its row number. Before that comes its file's place, perhaps after its feed's.
+_ROW_BITS, _FILE_BITS = 31, 22
+
 
 def landed_quotes_table(store: Store, name: str = "landed_quotes") -> DatedTable:
     """The landed quotes. Each delivery is a batch of its own within the days that it touches."""
@@ -29,7 +39,7 @@ def land(archive: Archive, table: DatedTable, batch: int) -> DataFrame:
     second time, to tell why. One that has changed in between is left out, so that it stays pending.
     """
     table.replace_batch(archive.quotes_by_day(), batch, grouped=True)
-    per_file = table.read_batch(batch).groupBy("path", "feed", "ts")
+    per_file = table.read_batch(batch).groupBy(*FILE_COLUMNS)
     stored = materialize(per_file.agg(F.count("*").alias("n_rows")))
     others = archive.only(archive.files.select("path").join(stored, "path", "left_anti")).report()
     return unite(stored, materialize(others.where(F.zeroifnull("n_rows") == 0)))
@@ -41,3 +51,30 @@ def land_archive(archive: Archive, store: Store) -> tuple[DataFrame, DataFrame]:
     report = land(archive, landed, 0)
     skipped_files_table(store).replace(skipped_in(report))
     return landed.read_batch(0).drop("batch"), report
+
+
+def ordered_within_instants(quotes: DataFrame, files: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    """Add a ``seq`` that orders the landed quotes of one instant by feed, path and row.
+
+    Of their ``files``, only the rare ones that share a feed and time with another are joined. A file
+    that lands later can raise a quote's ``seq``, but never lower it.
+    """
+    place = F.dense_rank().over(Window.partitionBy("feed", "ts").orderBy("path")) - 1
+    followers = files.select("path", place.alias("place")).where(F.col("place") > 0)
+    file_order = F.shiftleft(feed_rank(F.col("feed"), feeds), _FILE_BITS) + F.zeroifnull("place")
+    ordered = lookup(quotes, followers, "path").withColumn("seq", F.shiftleft(file_order, _ROW_BITS) + F.col("row_no"))
+    return ordered.drop("place")
+
+
+def raw_quotes_of(store: Store, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """All landed quotes as raw quotes, with their ``path`` and ``row_no``.
+
+    ``seq`` is unique and ascends with time, feed, path and row. A file whose arrival isn't known counts
+    as punctual.
+    """
+    quotes = landed_quotes_table(store).read().drop("batch")
+    files = quotes.select(*FILE_COLUMNS).distinct().withColumn("rank", feed_rank(F.col("feed"), feeds))
+    places = number_rows(materialize(files), ["ts", "rank", "path"]).select("path", "position")
+    seq = F.shiftleft("position", _ROW_BITS) + F.col("row_no")
+    numbered = lookup(quotes, places, "path").select(seq.alias("seq"), *quotes.columns)
+    return numbered.withColumn("arrived_at", F.coalesce("arrived_at", "ts"))

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.feeds import FEEDS, feed_rank, is_savings_plan
 from tapeloom.functions.symbols import market_of
 from tapeloom.functions.times import day_of
 from tapeloom.operators.frames import unite
-from tapeloom.operators.quotes import stamped
+from tapeloom.operators.quotes import last_quotes, stamped
 from tapeloom.operators.series import number_rows
 from tapeloom.operators.skew import lookup
 
@@ -24,6 +24,11 @@ def sighting() -> list[Column]:
     return [F.max(stamped("name")).alias("naming"), F.bool_or(is_savings_plan(F.col("feed"))).alias("pea")]
 
 
+def sightings_in(quotes: DataFrame) -> DataFrame:
+    """One sighting per symbol."""
+    return quotes.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(*sighting())
+
+
 def combine_sightings(seen: DataFrame) -> DataFrame:
     """One sighting per symbol. Order and repeats don't matter, so results can be combined again."""
     return seen.groupBy("symbol").agg(F.max("naming").alias("naming"), F.bool_or("pea").alias("pea"))
@@ -38,19 +43,22 @@ def listings_of(combined: DataFrame) -> DataFrame:
 
 def latest_listings(quotes: DataFrame) -> DataFrame:
     """Each symbol under its latest name, eligible if the savings-plan feed ever carried it."""
-    return listings_of(quotes.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(*sighting()))
+    return listings_of(sightings_in(last_quotes(quotes, ["symbol", "name", "feed"])))
 
 
-def day_edge_quotes(quotes: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """The quotes of each feed's first and last snapshot of every day."""
-    quotes = quotes.where(F.col("feed").isin(list(feeds)))
-    edges = (
-        quotes.groupBy("feed", day_of("ts"))
-        .agg(F.array(F.min("ts"), F.max("ts")).alias("edges"))
+def day_edge_times(snapshots: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """The first and last ``ts`` of each ``feed`` and day. The calendar bounds them, so they are broadcast."""
+    return F.broadcast(
+        snapshots.where(F.col("feed").isin(list(feeds)))
+        .groupBy("feed", day_of("ts"))
+        .agg(F.array_distinct(F.array(F.min("ts"), F.max("ts"))).alias("edges"))
         .select("feed", F.explode("edges").alias("ts"))
     )
-    # Two rows per named feed and calendar day, however many quotes there are.
-    return quotes.join(F.broadcast(edges), ["feed", "ts"], "left_semi")
+
+
+def day_edge_quotes(quotes: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """The quotes of each feed's first and last snapshot of every day."""
+    return quotes.join(day_edge_times(quotes, feeds), ["feed", "ts"], "left_semi")
 
 
 def last_listing_per_feed(quotes: DataFrame) -> DataFrame:
@@ -81,9 +89,10 @@ def listings_by_feed(quotes: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFra
 def compare_listing_rules(quotes: DataFrame) -> DataFrame:
     """The symbols that ``listings_by_feed`` loses or describes otherwise than ``latest_listings``."""
     latest = (
-        quotes.where(F.col("symbol").isNotNull())
+        last_quotes(quotes, ["symbol", "name", "feed"], F.count_if(F.col("volume") > 0).alias("n_ticks"))
+        .where(F.col("symbol").isNotNull())
         .groupBy("symbol")
-        .agg(*sighting(), F.count_if(F.col("volume") > 0).alias("n_ticks"))
+        .agg(*sighting(), F.sum("n_ticks").alias("n_ticks"))
         .dropna(subset="naming")
         .withColumns({"latest_name": F.col("naming.name"), "latest_pea": F.col("pea")})
     )

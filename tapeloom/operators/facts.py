@@ -12,11 +12,12 @@ from tapeloom.functions.columns import names_where
 from tapeloom.functions.prices import finite, is_finite
 from tapeloom.functions.symbols import is_one_company
 from tapeloom.functions.times import day_of, each_period, time_slot
-from tapeloom.operators.companies import sighting, with_company_id
-from tapeloom.operators.quotes import packed_order, stamped, with_price, with_quoted_number
+from tapeloom.operators.companies import with_company_id
+from tapeloom.operators.quotes import last_quotes, stamped, with_price, with_quoted_number
 from tapeloom.operators.skew import lookup
 
 PRICES = ("open", "high", "low", "close")
+MAX_VOLUME = 2**63 - 1
 
 
 def ticks(quotes: DataFrame, companies: DataFrame) -> DataFrame:
@@ -33,22 +34,23 @@ def partial_bars(quotes: DataFrame, period: str, start: Column) -> DataFrame:
     ``period`` names the column that gets the ``start`` of each. Every quote counts, whatever its
     volume. Partial bars of separate deliveries can be merged.
     """
-    quotes = quotes.withColumn(period, start)
-    return _summarize(quotes, period, packed_order(quotes, period))
+    quotes = quotes.where(F.col("symbol").isNotNull()).withColumn(period, start)
+    return _summarize(quotes, ["symbol", period]).drop("ts", "seq")
 
 
-def merge_partial_bars(partials: DataFrame, period: str) -> DataFrame:
+def merge_partial_bars(partials: DataFrame, period: str, *more: str) -> DataFrame:
     """The partial bars that all the underlying quotes would have given at once."""
-    merge = {"first": F.min, "last": F.max, "high": F.max, "low": F.min}
-    merge |= {"volume": F.sum, "n_quotes": F.sum}
-    return partials.groupBy("symbol", period).agg(*(f(name).alias(name) for name, f in merge.items()))
+    merge = {"first": F.min, "last": F.max, "high": F.max, "low": F.min, "volume": F.sum, "n_quotes": F.sum}
+    groups = partials.where(F.col("symbol").isNotNull()).groupBy("symbol", period, *more)
+    return groups.agg(*(f(name).alias(name) for name, f in merge.items()))
 
 
 def finish_bars(partials: DataFrame, period: str, *more: str) -> DataFrame:
-    """The bars of the periods in which the summed volume is positive."""
+    """The bars of the periods whose summed volume is positive and fits in 64 bits."""
+    ends = {"open": F.col("first.price"), "close": F.col("last.price")}
     return (
-        partials.where(F.col("volume") > 0)
-        .withColumns({"open": F.col("first.price"), "close": F.col("last.price")})
+        partials.where(F.col("volume").between(1, MAX_VOLUME))
+        .withColumns({**ends, "volume": F.col("volume").try_cast("bigint")})
         .select("symbol", period, *more, *PRICES, "volume", "n_quotes")
     )
 
@@ -58,16 +60,19 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
     return finish_bars(partial_bars(quotes, "date", day_of("ts")), "date")
 
 
-def symbol_days(quotes: DataFrame) -> DataFrame:
-    """Per symbol and ``date``, both the partial bar and the combined sighting, from a single scan."""
-    return _summarize(quotes.withColumn("date", day_of("ts")), "date", None, *sighting())
+def symbol_days(quotes: DataFrame, *more: str) -> DataFrame:
+    """Partial bars per symbol, null included, ``date``, ``name`` and further columns.
+
+    Each row also stands for its last quote, so names can be told from this single scan too.
+    """
+    return _summarize(quotes.withColumn("date", day_of("ts")), ["symbol", "date", "name", *more])
 
 
 def named_daily_bars(quotes: DataFrame) -> DataFrame:
     """The ``daily_bars`` of symbols that have a name, with the latest one."""
-    latest_name = F.max("naming").over(Window.partitionBy("symbol"))["name"]
-    named = symbol_days(quotes).withColumn("name", latest_name).dropna(subset="name")
-    return finish_bars(named, "date", "name")
+    days = symbol_days(quotes).repartition("symbol")
+    named = days.withColumn("name", F.max(stamped("name")).over(Window.partitionBy("symbol"))["name"])
+    return finish_bars(merge_partial_bars(named.dropna(subset="name"), "date", "name"), "date", "name")
 
 
 def intraday_bars(quotes: DataFrame, length: timedelta) -> DataFrame:
@@ -135,25 +140,22 @@ def narrow_types(quotes: DataFrame, companies: DataFrame) -> DataFrame:
     return wide.withColumns({**narrow, "overflowed": overflowed})
 
 
-def _summarize(quotes: DataFrame, period: str, order: Column | None, *more: Column) -> DataFrame:
-    """Aggregate quotes into partial bars, by their ``packed_order`` if they have one."""
-    priced = with_price(quotes.where(F.col("symbol").isNotNull()))
-    if order is None:
-        first, last = F.min(stamped("price")), F.max(stamped("price"))
-    else:
-        priced = priced.withColumn("_order", F.when(F.col("price").isNotNull(), order))
-        first, last = _stamped_price(F.min_by), _stamped_price(F.max_by)
-    return priced.groupBy("symbol", period).agg(
-        first.alias("first"),
-        last.alias("last"),
+def _summarize(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A partial bar for each group, with the ``ts`` and ``seq`` of its last quote."""
+    has_price = F.col("price").isNotNull()
+
+    def stamped_price(extreme: Callable[..., Column], pick: Callable[..., Column]) -> Column:
+        picked = [pick(name, F.when(has_price, F.col("_order"))).alias(name) for name in ("seq", "price")]
+        time = extreme(F.when(has_price, F.col("ts")))
+        return F.when(F.max("price").isNotNull(), F.struct(time.alias("ts"), *picked))
+
+    return last_quotes(
+        with_price(quotes),
+        keys,
+        stamped_price(F.min, F.min_by).alias("first"),
+        stamped_price(F.max, F.max_by).alias("last"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.sum("volume").alias("volume"),
+        F.sum(F.col("volume").cast("decimal(28,0)")).alias("volume"),
         F.count("*").alias("n_quotes"),
-        *more,
     )
-
-
-def _stamped_price(pick: Callable[[str, str], Column]) -> Column:
-    fields = [pick(name, "_order").alias(name) for name in ("ts", "seq", "price")]
-    return F.when(F.max("price").isNotNull(), F.struct(*fields))

@@ -35,11 +35,9 @@ def with_daily_bands(closes: DataFrame, key: str = "cid", bands: Bands = STANDAR
 def breakouts(closes: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
     """The runs of successive closes that lie on one side outside their own bands."""
     history, close = company_history(), F.col("close")
-    side = F.when(close > F.col("upper_band"), "above").when(close < F.col("lower_band"), "below")
     starts_run = ~F.col("side").eqNullSafe(F.lag("side").over(history))
     return (
-        with_daily_bands(closes, bands=bands)
-        .withColumn("side", F.when(F.col("deviation") > 0, side))
+        _with_side(closes, bands)
         .withColumn("start_date", F.max(F.when(starts_run, F.col("date"))).over(history))
         .dropna(subset="side")
         .groupBy("cid", "start_date", "side")
@@ -54,6 +52,37 @@ def breakouts(closes: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
     )
 
 
+def band_trades(closes: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
+    """The trades of buying after a close under the lower band, and selling after one over the upper.
+
+    A signal is carried out at the next close. So a position is held exactly if the latest earlier close
+    outside the bands was below them, which a window can tell. One that is never ``sold`` ends at the last close.
+    """
+    history = company_history()
+    latest_side = F.last("side", ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    point = F.struct("date", "close")
+    ratio = F.col("exit.close") / F.col("close")
+    return (
+        _with_side(closes, bands)
+        .withColumns({"held": latest_side.eqNullSafe("below"), "end": F.max(point).over(Window.partitionBy("cid"))})
+        .withColumn("was_held", F.lag("held", default=False).over(history))
+        .where(F.col("held") != F.col("was_held"))
+        .withColumn("sale", F.lead(point).over(history))
+        .where("held")
+        .withColumn("exit", F.coalesce("sale", "end"))
+        .select(
+            "cid",
+            F.col("date").alias("entry_date"),
+            F.col("close").alias("entry_price"),
+            F.col("exit.date").alias("exit_date"),
+            F.col("exit.close").alias("exit_price"),
+            F.col("sale").isNotNull().alias("sold"),
+            (ratio - 1).alias("trade_return"),
+            F.product(ratio).over(history).alias("growth"),
+        )
+    )
+
+
 def crossovers(closes: DataFrame, fast_length: int = 10, slow_length: int = 20) -> DataFrame:
     """The days on which the fast moving average is first on the other side of the slow one."""
     history, lead = company_history(), F.col("fast") - F.col("slow")
@@ -66,3 +95,10 @@ def crossovers(closes: DataFrame, fast_length: int = 10, slow_length: int = 20)
         .where(F.col("side") != F.col("previous_side"))
         .select("cid", "date", "side", "fast", "slow")
     )
+
+
+def _with_side(closes: DataFrame, bands: Bands) -> DataFrame:
+    """Add ``side``: whether a close is strictly ``above`` or ``below`` its own bands, else null."""
+    close = F.col("close")
+    side = F.when(close > F.col("upper_band"), "above").when(close < F.col("lower_band"), "below")
+    return with_daily_bands(closes, bands=bands).withColumn("side", F.when(F.col("deviation") > 0, side))

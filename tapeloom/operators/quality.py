@@ -11,11 +11,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.functions.columns import computed_once
 from tapeloom.functions.prices import price_marker
 from tapeloom.functions.symbols import SYMBOL_PATTERN, is_well_formed
 from tapeloom.functions.times import day_of
-from tapeloom.operators.quotes import with_price
+from tapeloom.operators.quotes import last_quotes, with_price
 from tapeloom.operators.skew import lookup
 from tapeloom.runtime import run_together
 from tapeloom.storage.scratch import materialize
@@ -64,8 +63,8 @@ def malformed_symbols(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataF
 
 def name_uses(quotes: DataFrame) -> DataFrame:
     """Per symbol and name, how often and when it was quoted."""
-    last_use = F.max(F.struct("ts", "seq")).alias("last_use")
-    return _named(quotes).groupBy("symbol", "name").agg(*_usage(), last_use)
+    uses = last_quotes(_named(quotes), ["symbol", "name"], *_usage())
+    return uses.withColumn("last_use", F.struct("ts", "seq")).drop("ts", "seq")
 
 
 def renames(uses: DataFrame) -> DataFrame:
@@ -133,8 +132,8 @@ def with_verdict(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
     """Add ``price``, ``clean_name`` and ``verdict``: the first cleaning rule that a quote breaks, or kept.
 
     Among the otherwise sound quotes of one symbol and instant, the last to land is kept. Kept quotes
-    get their symbol's latest name in capitals. What these two rules need to know is worked out at
-    once, so the result is cheap to read several times.
+    get their symbol's latest name in capitals. Each rule is applied once and its outcome stored, so
+    the result is cheap to read several times.
     """
     fault = (
         F.when(_incomplete(), "missing")
@@ -143,7 +142,7 @@ def with_verdict(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
         .when(_not_positive("price"), "price")
         .when(F.col("volume") < 0, "volume")
     )
-    checked = with_price(quotes).withColumn("verdict", computed_once(fault))
+    checked = materialize(with_price(quotes).withColumn("verdict", fault))
     sound = checked.where(F.col("verdict").isNull())
     repeats = repeated_instants(sound).drop("n_rows")
     names = _latest_names(name_uses(sound)).withColumn("latest_name", F.upper("latest_name"))

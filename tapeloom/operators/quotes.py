@@ -1,21 +1,19 @@
 """First steps on quotes.
 
-A quote has ``feed``, ``ts``, ``symbol``, ``name``, ``last_raw`` and ``volume``. Its ``seq``, of
-any ordered type, breaks ties between quotes of one instant.
+A quote has ``feed``, ``ts``, ``symbol``, ``name``, ``last_raw`` and ``volume``. Its ``seq``, a
+bigint, breaks ties between quotes of one instant.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from tapeloom.functions.columns import computed_once
 from tapeloom.functions.prices import bare_price, decimal_number, finite, is_finite
 
-# Room for a day and a half of seconds and for 70 trillion quotes, in a positive 64-bit number.
-_SECOND_BITS, _SEQ_BITS = 17, 46
-
 
 def with_quoted_number(quotes: DataFrame) -> DataFrame:
     """Add ``price`` just as ``last_raw`` gives it: null if malformed, infinite if too large."""
@@ -38,19 +36,16 @@ def stamped(column: str) -> Column:
     return F.when(F.col(column).isNotNull(), F.struct("ts", "seq", column))
 
 
-def packed_order(quotes: DataFrame, start: str) -> Column | None:
-    """One number that orders the quotes of a period by ``ts``, then ``seq``; None if they don't all fit.
+def quote_order() -> Column:
+    """One number that orders any quotes by ``ts``, then ``seq``.
 
-    ``start`` names the column with each quote's period. Finding out takes a scan of ``ts`` and
-    ``seq``. In return, Spark can aggregate by hashing instead of sorting all quotes first.
+    Unlike a struct it has a fixed width, so Spark aggregates by hashing instead of sorting all quotes.
     """
-    if not isinstance(quotes.schema["seq"].dataType, IntegralType):
-        return None
-    elapsed = F.col("ts") - F.col(start).cast("timestamp_ntz")
-    second, seq = elapsed.cast("bigint"), F.col("seq")
-    fits = (
-        (elapsed == second.cast("interval second"))
-        & second.between(0, 2**_SECOND_BITS - 1)
-        & seq.between(0, 2**_SEQ_BITS - 1)
-    )
-    return F.shiftleft(second, _SEQ_BITS) + seq if quotes.agg(F.bool_and(fits)).first()[0] else None
+    seconds = F.expr("ts - TIMESTAMP_NTZ '1970-01-01'").cast("decimal(18,6)")
+    return (seconds * 10**6).cast("decimal(18,0)") * F.expr(f"{2**64}BD") + F.col("seq")
+
+
+def last_quotes(quotes: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """For each group, the ``ts`` and ``seq`` of its last quote. Further aggregates may use ``_order``."""
+    last = F.max("ts").alias("ts"), F.max_by("seq", "_order").alias("seq")
+    return quotes.withColumn("_order", computed_once(quote_order())).groupBy(*keys).agg(*last, *more)

@@ -15,10 +15,10 @@ RAW_QUOTES = (
     "symbol string, name string, last_raw string, volume bigint"
 )
 LANDED_QUOTES = (
-    "path string, row_no int, feed string, ts timestamp_ntz, index_symbol string, "
+    "path string, row_no int, feed string, ts timestamp_ntz, arrived_at timestamp_ntz, index_symbol string, "
     "symbol string, name string, last_raw string, volume bigint"
 )
-SKIPPED_FILES = "path string, reason string, n_bytes bigint"
+SKIPPED_FILES = "path string, reason string, n_bytes bigint, error string"
 
 INPUT_TABLES = {
     "markets": MARKETS,
@@ -29,6 +29,7 @@ INPUT_TABLES = {
     "raw_quotes": RAW_QUOTES,
     "snapshot_files": "path string, arrived_at timestamp_ntz, content string",
     "frame_files": "path string, content binary",
+    "mixed_files": "path string, content binary",
     "chart_requests": (
         "request_id bigint, chart_style string, company_names array<string>, "
         "market_aliases array<string>, start_date date, end_date date"

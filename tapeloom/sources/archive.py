@@ -15,8 +15,9 @@ from tapeloom.sources.manifest import STANDARD_SELECTION, Selection
 
 EMPTY = "empty"
 UNREADABLE = "unreadable"
+MISSING_MODULE = "missing_module"
 
-_ABOUT_A_FILE = ("path", "feed", "ts", "reason", "n_bytes", "n_rows")
+_ABOUT_A_FILE = ("path", "feed", "ts", "reason", "n_bytes", "error", "n_rows")
 
 # From described files with their ``content`` to what ``one_row_per_quote`` gives.
 Decoder = Callable[[DataFrame], DataFrame]
@@ -24,8 +25,11 @@ Decoder = Callable[[DataFrame], DataFrame]
 
 def to_decode(described: DataFrame) -> DataFrame:
     """A decoder's first step: note each file's size, and blank the content that its name rules out."""
+    arrival = F.col("arrived_at") if "arrived_at" in described.columns else F.lit(None)
     return described.select(
         *("path", "feed", "ts", "reason"),
+        arrival.cast("timestamp_ntz").alias("arrived_at"),
+        F.lit(None).cast("string").alias("error"),
         F.zeroifnull(F.octet_length("content")).cast("bigint").alias("n_bytes"),
         F.when(F.col("reason").isNull(), F.col("content")).alias("content"),
     )
@@ -40,8 +44,8 @@ def one_row_per_quote(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("reason", F.coalesce("reason", fault))
         .withColumn("n_rows", F.array_size("quotes").cast("bigint"))
-        .select(*_ABOUT_A_FILE, F.posexplode_outer("quotes").alias("offset", "quote"))
-        .select(*_ABOUT_A_FILE, (F.col("offset") + 1).alias("row_no"), "quote.*")
+        .select(*_ABOUT_A_FILE, "arrived_at", F.posexplode_outer("quotes").alias("offset", "quote"))
+        .select(*_ABOUT_A_FILE, "arrived_at", (F.col("offset") + 1).alias("row_no"), "quote.*")
     )
 
 
@@ -49,7 +53,8 @@ def one_row_per_quote(files: DataFrame) -> DataFrame:
 class Archive:
     """A table with one ``path`` per file, the decoder for their format, and the files to take.
 
-    Files are decoded whenever a result is read. One bad file never affects another.
+    The table may also tell when each ``arrived_at``. Files are decoded whenever a result is read.
+    One bad file never affects another.
     """
 
     files: DataFrame
@@ -79,11 +84,11 @@ class Archive:
 
 
 def skipped_in(report: DataFrame) -> DataFrame:
-    """``path``, ``reason`` and ``n_bytes`` of the files that are left out."""
-    return report.where(F.col("reason").isNotNull()).select("path", "reason", "n_bytes")
+    """``path``, ``reason`` and ``n_bytes`` of the files that are left out, and the type of any ``error``."""
+    return report.where(F.col("reason").isNotNull()).select("path", "reason", "n_bytes", "error")
 
 
 def _quotes_in(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("row_no").isNotNull()).select(
-        "path", "row_no", "feed", "ts", "index_symbol", "symbol", "name", "last_raw", "volume"
+        "path", "row_no", "feed", "ts", "arrived_at", "index_symbol", "symbol", "name", "last_raw", "volume"
     )

@@ -8,8 +8,10 @@ mount or an object store.
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,6 +32,7 @@ ship_with_tasks(__name__)
 _BYTES_PER_TASK = 32 * 2**20
 _BYTES_TO_OPEN_A_FILE = 8 * 2**10
 _BYTES_PER_BATCH = 32 * 2**20
+_NAMES_PER_BATCH = 10_000
 
 
 def folder_archive(
@@ -69,10 +72,19 @@ def _list_folders(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Re
     file_system, root = fs.FileSystem.from_uri(uri)
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            entries = file_system.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
-            sizes = {f"{folder}/{entry.base_name}": entry.size for entry in entries if entry.is_file}
-            if sizes:
-                yield pa.record_batch({"path": list(sizes), "size": list(sizes.values())})
+            for files in batched(_files_in(file_system, f"{root}/{folder}"), _NAMES_PER_BATCH):
+                names, sizes = zip(*files, strict=True)
+                yield pa.record_batch({"path": [f"{folder}/{name}" for name in names], "size": list(sizes)})
+
+
+def _files_in(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, int]]:
+    """The names and sizes of a folder's files. Arrow lists a folder only as a whole; a mount is streamed."""
+    if not isinstance(file_system, fs.LocalFileSystem):
+        entries = file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        yield from ((entry.base_name, entry.size) for entry in entries if entry.is_file)
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

@@ -1,13 +1,12 @@
-"""Snapshots whose content is a compressed pickle of a pandas data frame.
+"""Snapshots whose content is a pickle of a pandas data frame, packed or not.
 
 Loading a pickle can run any code, so the caller has to declare the archive trusted.
 """
 
 from __future__ import annotations
 
-import bz2
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import Any
 
@@ -16,81 +15,95 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from tapeloom.runtime import ship_with_tasks
-from tapeloom.sources.archive import Decoder, one_row_per_quote, to_decode
+from tapeloom.sources.archive import MISSING_MODULE, Decoder, one_row_per_quote, to_decode
+from tapeloom.sources.packing import unpack
 
 ship_with_tasks(__name__)
 
-Decompress = Callable[[bytes], bytes]
-
-_COLUMNS = (
-    "struct<index_symbol: array<string>, symbol: array<string>, name: array<string>, "
-    "last_raw: array<string>, volume: array<bigint>>"
+_OUTCOME = (
+    "failure string, lacks_module boolean, "
+    "quotes array<struct<index_symbol: string, symbol: string, name: string, last_raw: string, volume: bigint>>"
 )
 _FILES_PER_BATCH = 128
 
 
-def frame_decoder(*, trusted: bool = False, decompress: Decompress = bz2.decompress) -> Decoder:
-    """The decoder for pickled frames. For uncompressed files, pass ``bytes`` as ``decompress``."""
+def frame_decoder(*, trusted: bool = False, ending: str | None = None) -> Decoder:
+    """The decoder for pickled frames. Each is unpacked by its own ending, or all as if they had ``ending``."""
     if not trusted:
         raise PermissionError("a pickle can run code when loaded, so its source must be declared trusted")
-    return partial(_decode_frames, decompress=decompress)
+    return partial(_decode_frames, ending=ending)
+
+
+def quotes_in_frame(frame: pd.DataFrame) -> pa.StructArray:
+    """A snapshot's rows. Whole columns are converted at once, unless their values are of mixed kinds."""
+    if not isinstance(frame, pd.DataFrame):
+        raise TypeError(f"a snapshot is a data frame, not a {type(frame).__name__}")
+    found = {name: column.to_numpy() for name, column in frame.items()}
+    symbol, name, last, volume = (
+        found.get(column, np.full(len(frame), np.nan)) for column in ("symbol", "name", "last", "volume")
+    )
+    columns = [*map(_texts, (frame.index.to_numpy(), symbol, name, last)), _whole_numbers(volume)]
+    return pa.StructArray.from_arrays(columns, ["index_symbol", "symbol", "name", "last_raw", "volume"])
+
+
+def _decode_frames(described: DataFrame, ending: str | None) -> DataFrame:
+    files = to_decode(described)
+    frames = files.mapInArrow(partial(_unpickle, ending=ending), f"{files.drop('content').schema.toDDL()}, {_OUTCOME}")
+    was_tried = F.col("reason").isNull() & (F.col("n_bytes") > 0)
+    verdict = {
+        "reason": F.coalesce("reason", F.when(F.col("lacks_module"), MISSING_MODULE)),
+        "error": F.when(was_tried, F.col("failure")),
+    }
+    return one_row_per_quote(frames.withColumns(verdict))
 
 
-def _decode_frames(described: DataFrame, decompress: Decompress) -> DataFrame:
-    files, kind = to_decode(described), StructType.fromDDL(_COLUMNS)
-    unpickle = partial(_unpickle, kind=to_arrow_type(kind), decompress=decompress)
-    frames = files.mapInArrow(unpickle, f"{files.drop('content').schema.toDDL()}, frame {_COLUMNS}")
-    quotes = F.arrays_zip(*(F.col(f"frame.{name}") for name in kind.names))
-    return one_row_per_quote(frames.withColumn("quotes", quotes))
+def _unpickle(batches: Iterator[pa.RecordBatch], ending: str | None) -> Iterator[pa.RecordBatch]:
+    no_quotes = quotes_in_frame(pd.DataFrame())
 
+    def load(path: str, content: bytes | None) -> tuple[pa.StructArray, str | None, bool]:
+        try:
+            frame = pd.read_pickle(io.BytesIO(unpack(content or b"", ending or path)), compression=None)
+            return quotes_in_frame(frame), None, False
+        except MemoryError:
+            # The executor's trouble, not the file's: fail the task so that it is tried again.
+            raise
+        except Exception as error:
+            # A damaged pickle can raise an error of any type.
+            return no_quotes, type(error).__name__, isinstance(error, ImportError)
 
-def _unpickle(
-    batches: Iterator[pa.RecordBatch], kind: pa.DataType, decompress: Decompress
-) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _FILES_PER_BATCH):
             files = batch.slice(start, _FILES_PER_BATCH)
-            frames = [_load(content, decompress) for content in files["content"].to_pylist()]
-            yield files.drop_columns("content").append_column("frame", pa.array(frames, kind))
-
-
-def _load(content: bytes | None, decompress: Decompress) -> dict[str, list] | None:
+            frames, errors, lacks_module = zip(*map(load, files["path"].to_pylist(), files["content"].to_pylist()))
+            failures = pa.array(errors, pa.string())
+            bounds = np.cumsum([0, *map(len, frames)], dtype=np.int32)
+            quotes = pa.ListArray.from_arrays(bounds, pa.concat_arrays(frames), mask=failures.is_valid())
+            kept = files.drop_columns("content")
+            names = [*kept.column_names, "failure", "lacks_module", "quotes"]
+            yield pa.record_batch([*kept.columns, failures, pa.array(lacks_module), quotes], names)
+
+
+def _texts(values: np.ndarray) -> pa.Array:
+    if values.dtype.kind in "iuf":
+        return pa.array(values, from_pandas=True).cast(pa.string())
     try:
-        # Left to decompress by itself, pandas stops at the pickle's end and misses a cut-off file.
-        frame = pd.read_pickle(io.BytesIO(decompress(content or b"")), compression=None)
-        return _columns(frame) if isinstance(frame, pd.DataFrame) else None
-    except MemoryError:
-        # The executor's trouble, not the file's: fail the task so that it is tried again.
-        raise
-    except Exception:
-        # A damaged pickle can raise an error of any type.
-        return None
-
-
-def _columns(frame: pd.DataFrame) -> dict[str, list]:
-    found = dict(frame.items())
-
-    def column(name: str, convert: Callable[[Any], Any]) -> list:
-        return list(map(convert, found[name].tolist())) if name in found else [None] * len(frame)
-
-    return {
-        "index_symbol": list(map(_text, frame.index.tolist())),
-        "symbol": column("symbol", _text),
-        "name": column("name", _text),
-        "last_raw": column("last", _text),
-        "volume": column("volume", _whole_number),
-    }
+        return pa.array(values, pa.string(), from_pandas=True)
+    except (pa.ArrowException, UnicodeError):
+        texts = pd.array(values, "string[python]").to_numpy(na_value=None)
+    try:
+        return pa.array(texts, pa.string())
+    except UnicodeError:
+        # Arrow refuses a lone surrogate.
+        return pa.array([text and text.encode(errors="replace") for text in texts], pa.string())
 
 
-def _text(value: Any) -> str | None:
-    if not isinstance(value, str):
-        return None if pd.isna(value) is True else _text(str(value))
-    # A lone surrogate would make Arrow refuse the whole batch.
-    return value if value.isascii() else value.encode(errors="replace").decode()
+def _whole_numbers(values: np.ndarray) -> pa.Array:
+    if values.dtype.kind not in "iuf":
+        return pa.array(map(_whole_number, values.astype(object)), pa.int64())
+    fits = (values >= -(2**63)) & (values < 2**63) & (values == values.round())
+    return pa.array(np.where(fits, values, 0).astype(np.int64), mask=~fits)
 
 
 def _whole_number(value: Any) -> int | None:

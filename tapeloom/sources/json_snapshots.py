@@ -12,6 +12,13 @@ from tapeloom.sources.archive import one_row_per_quote, to_decode
 _QUOTE = "struct<index: string, symbol: string, name: string, last: string, volume: variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The parser rewrites numbers, and gives up on a file with one of a thousand characters. So those and
+# all prices are put in quotes first. The two groups are the member's name and its number.
+_NUMBER_TO_KEEP = (
+    r'([{,]\s*+"(?:last"|\w*+"(?=\s*+:\s*+[-+.\deE]{1000}))\s*+:\s*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}])"
+)
+
 
 def decode_json(described: DataFrame) -> DataFrame:
     """Decode files whose ``content`` is text or UTF-8 bytes. Each is read as a whole or not at all."""
@@ -55,7 +62,7 @@ def _with_objects(files: DataFrame, element_type: str) -> DataFrame:
     content is wrapped in an outer array and followed by a seal, which the parser reaches only if
     the content is exactly one value.
     """
-    text = F.try_validate_utf8(F.col("content").cast("string"))
+    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), _NUMBER_TO_KEEP, '$1"$2"')
     sealed = F.concat(F.lit("["), text, F.lit(',[{"index":"'), "seal", F.lit('"}]]'))
     parsed = F.from_json(sealed, f"array<array<{element_type}>>", _STRICT_JSON)
     objects = F.get("parsed", 0)

@@ -56,6 +56,8 @@ def write_odd_data(folder: Path, seed: int = 0) -> None:
         "console_queries": [{"query_id": -1, "sql_text": "FROM stocks"}, {"query_id": 2**60}],
         "file_done": [{"name": "2020/gone"}, *({"name": f["path"]} for f in files if random.random() < 0.6)],
     }
+    endings = (".bz2", ".BZ2", ".gz", ".tar.bz2", ".zip", "")
+    tables["mixed_files"] = [file | {"path": file["path"] + random.choice(endings)} for file in tables["frame_files"]]
     for name, records in tables.items():
         n_files = 3 if len(records) > 50 else 1
         for part in range(n_files):

@@ -39,21 +39,22 @@ def test_every_quote_shapes_a_bar_and_only_the_summed_volume_decides_if_it_exist
 
 
 @pytest.mark.parametrize(
-    ("earlier", "later", "is_hashed"),
+    ("earlier", "later"),
     [
-        (("09:00", 1), ("09:00", 2), True),
-        (("00:00", 2**46 - 1), ("00:00:01", 0), True),
-        (("23:59:59", 2**46 - 2), ("23:59:59", 2**46 - 1), True),
-        (("09:00", 2**47), ("09:00:01", 0), False),
-        (("09:00", 5), ("09:00:01", -(2**62)), False),
-        (("09:00:00.25", 2), ("09:00:00.5", 1), False),
+        (("09:00", 1), ("09:00", 2)),
+        (("00:00", 2**46 - 1), ("00:00:01", 0)),
+        (("23:59:59", 2**46 - 2), ("23:59:59", 2**46 - 1)),
+        (("09:00", 2**47), ("09:00:01", 0)),
+        (("09:00", 5), ("09:00:01", -(2**62))),
+        (("09:00", 2**63 - 1), ("09:00:00.000001", -(2**63))),
+        (("09:00:00.25", 2), ("09:00:00.5", 1)),
     ],
 )
-def test_open_and_close_go_by_time_then_landing_order(spark, earlier, later, is_hashed):
+def test_open_and_close_go_by_time_then_landing_order(spark, earlier, later):
     closing, opening = quote(later[0], last="3", seq=later[1]), quote(earlier[0], last="4", seq=earlier[1])
     bars = daily_bars(quotes_of(spark, closing, opening))
 
-    assert ("SortAggregate" not in plan_of(bars)) == is_hashed
+    assert "SortAggregate" not in plan_of(bars)
     assert rows(bars, "open", "close") == [(4, 3)]
 
 

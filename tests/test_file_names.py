@@ -2,7 +2,10 @@
 
 from datetime import datetime
 
+from dateutil.parser import ParserError, parse
+
 from tapeloom.plans.archive import lenient_file_times
+from tapeloom.sources.dataset import read_table
 from tapeloom.sources.manifest import STANDARD_SELECTION, Selection, day_edges, name_faults
 from tests.support import deliver, rows, table
 
@@ -91,3 +94,16 @@ def test_lenient_reading_recovers_the_time_from_common_layouts(spark, tmp_path):
     found = rows(lenient_file_times(spark, str(tmp_path)), "path", "ts", "recovered")
 
     assert {row[0].removeprefix("2020/compA ").removesuffix(".json"): row[1:] for row in found} == expected
+
+
+def test_lenient_times_agree_with_a_free_form_parser_wherever_a_name_has_a_whole_date(spark, large_sample_dir):
+    def parsed(path, feed):
+        text = path.partition(feed)[2].partition(".")[0]
+        try:
+            one, other = (parse(text, default=datetime(n, n, n), ignoretz=True) for n in (1, 2))
+        except ParserError:
+            return None
+        return one if one == other else None
+
+    listed = Selection(lenient_times=True).listed(read_table(spark, large_sample_dir, "mixed_files"))
+    assert [row for row in rows(listed, "path", "feed", "ts") if row[2] != parsed(*row[:2])] == []
