@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.times import day_of
-from tapeloom.operators.quotes import only_priced
-from tapeloom.storage.tables import Store, Table
+from tapeloom.operators.quotes import last_quotes, only_priced
+from tapeloom.storage.buckets import BucketedTable
+from tapeloom.storage.scratch import materialize
+from tapeloom.storage.tables import Store
 from tapeloom.streaming.job import StreamJob
 
 _QUOTE = "struct<ts: timestamp_ntz, seq: bigint, price: float>"
@@ -17,25 +19,31 @@ class QuoteBoard(StreamJob):
     """Keeps each symbol's latest price and its change since the previous close.
 
     The table holds two quotes per symbol: its last one, and the last of an earlier day. Whatever
-    comes later can only displace these, so they are all the history that is needed. A snapshot
-    quotes nearly every symbol, so each micro-batch merges into the table and swaps it as a whole.
+    comes later can only displace these, so they are all the history that is needed. It is split into
+    ``n_buckets`` by symbol, and a micro-batch reads and writes only those of its own symbols.
     """
 
     name = "quote_board"
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, n_buckets: int = 32):
         super().__init__(store)
-        self.board = Table(store, self.name, f"symbol string, latest {_QUOTE}, previous {_QUOTE}")
+        schema = f"symbol string, latest {_QUOTE}, previous {_QUOTE}"
+        self.board = BucketedTable(store, self.name, schema, "symbol", n_buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         priced = only_priced(stream.where(F.col("symbol").isNotNull())).where(F.col("price") > 0)
-        return priced.select("symbol", F.struct("ts", "seq", "price").alias("quote"))
+        return priced.select("symbol", day_of("ts").alias("day"), "ts", "seq", "price")
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
+        closes = last_quotes(rows, ["symbol", "day"], F.max_by("price", "_order").alias("price"))
+        closes = materialize(closes.select("symbol", F.struct("ts", "seq", "price").alias("quote")))
+        buckets = self.board.buckets_of(closes)
+        if not buckets:
+            return
         held = F.explode(F.array_compact(F.array("latest", "previous"))).alias("quote")
         newest_first = Window.partitionBy("symbol").orderBy(F.desc("day"))
-        self.board.replace(
-            rows.unionByName(self.board.read().select("symbol", held))
+        merged = (
+            closes.unionByName(self.board.read(buckets).select("symbol", held))
             .groupBy("symbol", day_of("quote.ts").alias("day"))
             .agg(F.max("quote").alias("latest"))
             .withColumn("previous", F.lead("latest").over(newest_first))
@@ -43,6 +51,7 @@ class QuoteBoard(StreamJob):
             .where(F.col("age") == 1)
             .select("symbol", "latest", "previous")
         )
+        self.board.replace(merged, buckets)
 
     def result(self) -> DataFrame:
         price, close = F.col("latest.price"), F.col("previous.price")

@@ -5,22 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom import schemas
 from tapeloom.functions.times import day_of
-from tapeloom.loading.landing import land, landed_quotes_table
+from tapeloom.loading.landing import land
 from tapeloom.operators.quotes import with_price
+from tapeloom.operators.skew import lookup
 from tapeloom.sources.archive import Archive, Decoder
 from tapeloom.sources.json_snapshots import decode_json
 from tapeloom.sources.manifest import STANDARD_SELECTION, Selection
+from tapeloom.storage.compaction import CompactedTable
+from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import DatedTable, Store
 from tapeloom.streaming.job import StreamJob
 
-_FILE_LOG = "path string, feed string, ts timestamp_ntz, reason string, n_bytes bigint, n_rows bigint"
+_FILE_LOG = "path string, feed string, ts timestamp_ntz, reason string, n_bytes bigint, error string, n_rows bigint"
 
 
 class SnapshotIngest(StreamJob):
     """Lands the quotes of a stream of ``path`` and ``content``, each file exactly once.
 
-    ``file_log`` records every file: as done with its ``n_rows``, or as skipped with its ``reason``.
+    ``file_log`` records every file: as done with its ``n_rows``, or as skipped with its ``reason``. A path
+    that is sent again is passed over once it is done. ``quotes.compact`` merges the files of closed days.
     """
 
     name = "snapshot_ingest"
@@ -30,21 +35,29 @@ class SnapshotIngest(StreamJob):
     ):
         super().__init__(store)
         self._decoder, self._selection = decoder, selection
-        self.quotes = landed_quotes_table(store, "streamed_quotes")
+        self.quotes = CompactedTable(store, "streamed_quotes", schemas.LANDED_QUOTES, "ts")
         self.file_log = DatedTable(store, "file_log", _FILE_LOG, "ts", ["path"], "year", batched=True)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        archive = Archive(rows.select("path", "content"), self._decoder, self._selection)
-        self.file_log.replace_batch(land(archive, self.quotes, batch), batch)
+        # Of one batch's copies of a path, the longest is the likeliest to be whole.
+        copy = F.struct(F.octet_length("content").alias("n_bytes"), *rows.drop("path").columns)
+        files = rows.groupBy("path").agg(F.max(copy).alias("copy")).select("path", "copy.*").drop("n_bytes")
+        if batch > 0:
+            done = self.file_log.read().where((F.col("batch") < batch) & F.col("reason").isNull()).select("path")
+            files = files.join(lookup(done, rows.select("path"), "path", "left_semi"), "path", "left_anti")
+        archive = Archive(materialize(files), self._decoder, self._selection)
+        self.file_log.replace_batch(land(archive, self.quotes.deliveries, batch), batch)
 
     def result(self) -> DataFrame:
-        """Per feed and day, the files that came and the quotes that they held."""
+        """Per feed and day, the files that came and the quotes that they held. A volume beyond 64 bits is null."""
         day, traded = day_of("ts").alias("day"), F.col("volume") > 0
         files = (
             self.file_log.read()
             .where(F.col("ts").isNotNull())
+            .groupBy("path", "feed", "ts")
+            .agg(F.bool_and(F.col("reason").isNotNull()).alias("is_skipped"))
             .groupBy("feed", day)
-            .agg(F.count("*").alias("n_files"), F.count("reason").alias("n_unreadable"))
+            .agg(F.count("*").alias("n_files"), F.count_if("is_skipped").alias("n_unreadable"))
         )
         quotes = (
             with_price(self.quotes.read())
@@ -53,7 +66,8 @@ class SnapshotIngest(StreamJob):
                 F.count("*").alias("n_quotes"),
                 F.count("price").alias("n_priced"),
                 F.count_if(traded).alias("n_ticks"),
-                F.sum(F.when(traded, F.col("volume"))).alias("volume"),
+                F.sum(F.when(traded, F.col("volume").cast("decimal(28,0)"))).alias("volume"),
             )
         )
-        return files.join(quotes, ["feed", "day"], "left").fillna(0)
+        totals = files.join(quotes, ["feed", "day"], "left").fillna(0)
+        return totals.withColumn("volume", F.col("volume").try_cast("bigint"))

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeloom.session import changed_settings
 from tapeloom.storage.scratch import scratch_scope
 from tapeloom.storage.tables import Store
 
@@ -18,8 +15,6 @@ class StreamJob(ABC):
     """Feeds a stream into tables of a store, where the stream's checkpoint lies too."""
 
     name: str
-    output_mode = "append"
-    settings: Mapping[str, str] = MappingProxyType({})
 
     def __init__(self, store: Store):
         self.store = store
@@ -39,16 +34,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval like ``"1 minute"``, or without one until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.location}/checkpoints/{self.name}")
+            .writeStream.option("checkpointLocation", f"{self.store.location}/checkpoints/{self.name}")
             .foreachBatch(self._absorb_and_tidy)
             .trigger(**trigger)
+            .start()
         )
-        # A query keeps the settings with which it started.
-        with changed_settings(stream.sparkSession, self.settings):
-            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that arrived since the last run, stop, and return the result."""

@@ -3,49 +3,55 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from types import MappingProxyType
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.functions.times import time_slot
-from tapeloom.storage.tables import Store, Table
+from tapeloom.functions.times import day_of, time_slot
+from tapeloom.operators.frames import days_in
+from tapeloom.storage.tables import DatedTable, Store
 from tapeloom.streaming.job import StreamJob
 
-_SESSIONS = (
-    "feed string, first_ts timestamp_ntz, last_ts timestamp_ntz, n_quotes bigint, gap_seconds bigint"
-)
+_STRETCHES = "feed string, first_ts timestamp_ntz, last_ts timestamp_ntz, n_quotes bigint"
 
 
 class FeedSessions(StreamJob):
     """Keeps the sessions of each feed; a silence longer than ``max_gap`` starts a new one.
 
-    A session window would send all of a feed's quotes to one task. Instead the stream is counted
-    in slots as long as the gap, inside which no session can end. The state is one row per feed and
-    slot however many quotes there are, and those rows are stitched into sessions.
+    A session window would send all of a feed's quotes to one task. Instead each micro-batch is counted
+    in slots as long as the gap, inside which no session can end. The slots of the days that it touches
+    are then stitched into those days' sessions, which are joined across midnight when they are read.
     """
 
     name = "feed_sessions"
-    output_mode = "complete"
-    # Every partition has its own state store, and commits it in every micro-batch.
-    settings = MappingProxyType({"spark.sql.shuffle.partitions": "8"})
 
     def __init__(self, store: Store, max_gap: timedelta = timedelta(minutes=15)):
         super().__init__(store)
         self._max_gap = max_gap
-        self.sessions = Table(store, self.name, _SESSIONS)
+        self.slots = DatedTable(store, "feed_slots", _STRETCHES, "first_ts", ["feed", "first_ts"], batched=True)
+        self.sessions = DatedTable(store, self.name, _STRETCHES, "first_ts", ["feed", "first_ts"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy("feed", time_slot("ts", self._max_gap)).agg(
+        return stream.select("feed", "ts")
+
+    def absorb(self, rows: DataFrame, batch: int) -> None:
+        slots = rows.groupBy("feed", day_of("ts"), time_slot("ts", self._max_gap)).agg(
             F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_quotes")
         )
+        self.slots.replace_batch(slots.select("feed", "first_ts", "last_ts", "n_quotes"), batch)
+        days = days_in(self.slots.read_batch(batch), "first_ts")
+        stitched = self._stitch(self.slots.read_days(days), day_of("first_ts"))
+        self.sessions.replace_days(stitched.drop("gap_seconds"), days)
 
-    def absorb(self, rows: DataFrame, batch: int) -> None:
-        timeline = Window.partitionBy("feed").orderBy("first_ts")
+    def result(self) -> DataFrame:
+        return self._stitch(self.sessions.read())
+
+    def _stitch(self, stretches: DataFrame, *within: Column) -> DataFrame:
+        timeline = Window.partitionBy("feed", *within).orderBy("first_ts")
         silence = F.col("silence")
         opening = F.when(silence.isNull() | (silence > self._max_gap), F.col("first_ts"))
-        self.sessions.replace(
-            rows.withColumn("silence", F.col("first_ts") - F.lag("last_ts").over(timeline))
+        return (
+            stretches.withColumn("silence", F.col("first_ts") - F.lag("last_ts").over(timeline))
             .withColumn("session", F.max(opening).over(timeline))
             .groupBy("feed", F.col("session").alias("first_ts"))
             .agg(
@@ -54,6 +60,3 @@ class FeedSessions(StreamJob):
                 F.min_by(silence, "last_ts").cast("bigint").alias("gap_seconds"),
             )
         )
-
-    def result(self) -> DataFrame:
-        return self.sessions.read()

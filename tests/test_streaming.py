@@ -15,7 +15,7 @@ from tapeloom.streaming.board import QuoteBoard
 from tapeloom.streaming.facts import LiveBars, UniqueTicks
 from tapeloom.streaming.ingest import SnapshotIngest
 from tapeloom.streaming.sessions import FeedSessions
-from tests.support import assert_matches_sql, at, deliver, quote, rows
+from tests.support import assert_matches_sql, at, day, deliver, quote, quotes_of, rows, snapshot, table
 
 JOBS = [
     (streams.stream_snapshot_ingest, SnapshotIngest, "snapshot_files"),
@@ -68,3 +68,37 @@ def test_a_running_stream_joins_two_sessions_when_a_late_quote_bridges_them(spar
         assert rows(job.result()) == [("compA", at("09:00"), at("09:30"), 3, None)]
     finally:
         query.stop()
+
+
+def test_one_quote_rewrites_one_bucket_of_the_board_and_an_open_reader_survives(spark, store):
+    job = QuoteBoard(store, n_buckets=8)
+    job.absorb(job.prepare(quotes_of(spark, *(quote("09:00", f"S{n}") for n in range(100)))), 0)
+    reader = job.result()
+
+    for batch in range(1, 4):
+        job.absorb(job.prepare(quotes_of(spark, quote(f"09:0{batch}", "S7", f"1{batch}"))), batch)
+
+    assert len(set(job.result().inputFiles()) & set(reader.inputFiles())) == 7
+    assert rows(reader, "price") == [(1,)] * 100
+    assert rows(job.result(), "price") == [(1,)] * 99 + [(13,)]
+
+
+def test_a_session_runs_across_midnight_though_a_batch_rewrites_only_its_own_day(spark, store):
+    job = FeedSessions(store)
+    job.absorb(quotes_of(spark, quote("1 23:55")), 0)
+    first_day = job.sessions.read().inputFiles()
+
+    job.absorb(quotes_of(spark, quote("2 00:10")), 1)
+
+    assert job.sessions.read(end=day(1)).inputFiles() == first_day
+    assert rows(job.result()) == [("compA", at("1 23:55"), at("2 00:10"), 2, None)]
+
+
+def test_a_resent_file_lands_once_even_if_its_first_copy_was_cut_short(spark, store):
+    sound, mended = (snapshot(time, ("A", "ACME", 1, 1)) for time in ("09:00", "10:00"))
+    job = SnapshotIngest(store)
+
+    for batch, files in enumerate([[sound, sound, mended | {"content": "[{"}], [sound, mended]]):
+        job.absorb(table(spark, "snapshot_files", files), batch)
+
+    assert rows(job.result(), "n_files", "n_unreadable", "n_quotes") == [(2, 0, 2)]
