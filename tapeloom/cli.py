@@ -14,10 +14,11 @@ from pyspark.errors import AnalysisException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeloom.console import NotAQuery
+from tapeloom.console import NotAQuery, UnfitResult
 from tapeloom.desk import Chart, Desk
 from tapeloom.functions.feeds import FEEDS, YEARS
 from tapeloom.loading.archive import COMPANY_RULES, load_archive
+from tapeloom.loading.cleaning import clean_warehouse
 from tapeloom.loading.facts import stored_per_day
 from tapeloom.plans.catalog import jobs
 from tapeloom.session import build_session
@@ -49,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope(spark):
             _deliver(options.action(spark, options), options)
-    except (AnalysisException, FileNotFoundError, NotAQuery, PermissionError) as error:
+    except (AnalysisException, FileNotFoundError, NotAQuery, PermissionError, UnfitResult) as error:
         raise SystemExit(f"tapeloom: {error}") from error
 
 
@@ -76,11 +77,17 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return stored_per_day(warehouse, days).orderBy("day")
 
 
+def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return clean_warehouse(spark, options.warehouse)
+
+
 def _companies(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _desk(spark, options).company_names()
 
 
 def _chart(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.sql:
+        return _desk(spark, options).chart_over(options.style, options.sql).orderBy("position")
     chart = Chart(options.company, options.markets, options.start, options.end)
     return _CHART_STYLES[options.style](_desk(spark, options), chart)
 
@@ -135,10 +142,12 @@ def _parser() -> argparse.ArgumentParser:
     add("--lenient-times", action="store_true", help="accept any common time layout in file names")
     add("--retry-skipped", action="store_true", help="read empty and unreadable files again")
 
+    command("clean", _clean, "audit and clean the quotes that loads have landed", "warehouse")
     command("companies", _companies, "list the company names", "warehouse")
 
     add = command("chart", _chart, "give the data of a chart", "warehouse")
-    add("company", nargs="+", help="exact company names")
+    add("company", nargs="*", help="exact company names")
+    add("--sql", metavar="QUERY", help="chart this query's result instead of named companies")
     add("--style", choices=_CHART_STYLES, default="candles", help="what to chart (default: candles)")
     add("--markets", nargs="+", default=(), metavar="ALIAS", help="only the listings of these markets")
     add("--start", type=date.fromisoformat, help="the first day, together with --end")
@@ -153,9 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     add("query", help="Spark SQL")
     add("argument", nargs="*", help="values for the query's ? markers")
 
-    add = command("run", _run, "run a ready-made job over a folder of Parquet tables")
+    add = command("run", _run, "run a ready-made job over a warehouse or a folder of Parquet tables")
     add("job", choices=jobs(), metavar="job", help="a name that the jobs command lists")
-    add("data_dir", help="the folder of the input tables")
+    add("data_dir", help="the warehouse, or the folder of the input tables")
     add("--output-dir", help="where to keep the tables that the job stores")
     add("--trust-pickles", action="store_true", help="allow unpickling, which can run code")
 

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.functions.prices import finite
+from tapeloom.operators.facts import PRICES
 from tapeloom.operators.indicators import with_bands
 from tapeloom.operators.rolling import BAND_COLUMNS, STANDARD_BANDS, Bands
 from tapeloom.operators.series import over_series
 from tapeloom.runtime import run_together, small_frame
+from tapeloom.storage import results
 from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import Store, Table
 
@@ -25,13 +27,16 @@ Arguments = Mapping[str, Any] | Sequence[Any]
 OUTCOMES = "query_id bigint, ok boolean, column_names array<string>, n_rows bigint, error string"
 
 _STATEMENTS_PER_WRITE = 1000
-_NOT_IN_PARQUET = ("void", "interval", "struct<>")
 
 
 class NotAQuery(ValueError):
     """The text is empty, malformed, several statements, or a statement that could change something."""
 
 
+class UnfitResult(ValueError):
+    """A query's result lacks a column that the chart needs."""
+
+
 class Console:
     """Makes tables available by name, as temporary views, and runs read-only SQL over them.
 
@@ -67,6 +72,17 @@ class Console:
         banded = with_bands(usable, ["cid"], ["date", "_close"], "_close", bands)
         return banded.select(*rows.columns, *BAND_COLUMNS)
 
+    def candles_over(self, text: str, arguments: Arguments | None = None, bands: Bands = STANDARD_BANDS) -> DataFrame:
+        """Number the candles of a query that gives ``date``, four prices and ``volume``, and add their bands.
+
+        All rows are one series, unless the query also gives a ``cid`` or a ``name`` to tell several apart.
+        """
+        rows = self._query_with(["date", *PRICES, "volume"], text, arguments)
+        series = F.struct(F.lit(0), *(name for name in rows.columns if name.lower() in ("cid", "name")))
+        usable = rows.withColumns({"_series": series, "_close": finite(F.col("close"))})
+        banded = with_bands(usable, ["_series"], ["date", "_close", *PRICES, "volume"], "_close", bands)
+        return banded.select("position", *rows.drop("position", *BAND_COLUMNS).columns, *BAND_COLUMNS)
+
     def line_over(self, text: str, arguments: Arguments | None = None) -> DataFrame:
         """Number the points of one line per name, from a query of ``name``, ``date`` and ``value``."""
         rows = self._query_with(["name", "date", "value"], text, arguments)
@@ -92,11 +108,9 @@ class Console:
     def _answer(self, store: Store, query_id: int, text: str | None) -> tuple:
         try:
             result = self.query(text)
-            stored = _storable(result)
             # Writing evaluates every column, so errors that a mere count would skip show up too.
-            stored.write.mode("overwrite").parquet(_result_folder(store, query_id))
-            written = self.spark.read.schema(stored.schema).parquet(_result_folder(store, query_id))
-            return query_id, True, result.columns, written.count(), None
+            n_rows = results.write_result(result, _result_folder(store, query_id))
+            return query_id, True, result.columns, n_rows, None
         except (NotAQuery, PySparkException, Py4JJavaError) as error:
             return query_id, False, None, None, str(error).strip() or type(error).__name__
 
@@ -105,27 +119,15 @@ class Console:
         present = [name.lower() for name in rows.columns]
         lacking = [name for name in columns if present.count(name) != 1]
         if lacking:
-            raise ValueError(f"the query must give exactly one column each of {', '.join(lacking)}")
+            raise UnfitResult(f"the query must give exactly one column each of {', '.join(lacking)}")
         # The query may be costly, or give other rows each time it runs.
         return materialize(rows)
 
 
 def read_result(store: Store, query_id: int) -> DataFrame:
-    """The rows that ``Console.answer_all`` stored for a statement, under their own column names."""
-    rows = store.spark.read.parquet(_result_folder(store, query_id))
-    return rows.toDF(*(field.metadata["name"] for field in rows.schema))
+    """The rows that ``Console.answer_all`` stored for a statement, with their names, types and order."""
+    return results.read_result(store.spark, _result_folder(store, query_id))
 
 
 def _result_folder(store: Store, query_id: int) -> str:
     return f"{store.location}/results/{int(query_id)}"
-
-
-def _storable(result: DataFrame) -> DataFrame:
-    """Number the columns, whose names may repeat, and turn types that Parquet lacks into text."""
-    numbered = result.toDF(*(f"c{i}" for i in range(len(result.columns))))
-    columns = []
-    for field, name in zip(numbered.schema, result.columns, strict=True):
-        as_text = any(kind in field.dataType.simpleString() for kind in _NOT_IN_PARQUET)
-        column = F.col(field.name).cast("string") if as_text else F.col(field.name)
-        columns.append(column.alias(field.name, metadata={"name": name}))
-    return numbered.select(*columns)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.console import Arguments, Console
+from tapeloom.console import Arguments, Console, UnfitResult
 from tapeloom.operators import charts, search
 from tapeloom.operators.companies import listed_companies
 from tapeloom.operators.rolling import STANDARD_BANDS, Bands
@@ -78,11 +78,24 @@ class Desk:
 
         Ticks and bars have a further column ``day``; a filter on it opens only those days' files.
         """
+        return self._console().query(text, arguments)
+
+    def chart_over(self, style: str, text: str, arguments: Arguments | None = None) -> DataFrame:
+        """A chart of the caller's own query: ``candles`` with bands and volume, or ``lines`` by name.
+
+        Candles need the columns date, open, high, low, close and volume; lines need date, value and name.
+        """
+        styles = {"candles": Console.candles_over, "lines": Console.line_over}
+        if style not in styles:
+            raise UnfitResult(f"a query can be charted as {' or '.join(styles)}, not as {style}")
+        return styles[style](self._console(), text, arguments)
+
+    def _console(self) -> Console:
         tables = {
             name: table.read_with_period() if isinstance(table, DatedTable) else table.read()
             for name, table in self._warehouse.tables().items()
         }
-        return Console(self._spark, tables).query(text, arguments)
+        return Console(self._spark, tables)
 
     def _choose(self, chart: Chart) -> DataFrame:
         request = (0, None, list(chart.companies), list(chart.markets), chart.start, chart.end)

@@ -53,7 +53,7 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and report every file that a load leaves out, with the reason."""
     archive = Archive(read_table(spark, data_dir, "snapshot_files"), decode_json)
-    return Store(spark, output_dir).save("skipped_files", skipped_in(archive.report()))
+    return Store(spark, output_dir).save("skipped_files", skipped_in(archive.report())).drop("error")
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,19 +63,27 @@ def snapshot_scan(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def frame_archive_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trusted: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trusted: bool = False
 ) -> DataFrame:
-    """Land the quotes of all pickled snapshots in one table; the data set is taken as trusted."""
-    archive = Archive(read_table(spark, data_dir, "frame_files"), frame_decoder(trusted=trusted))
+    """Land the quotes of all bzip2-packed pickles in one table, if their source is ``trusted``."""
+    archive = Archive(read_table(spark, data_dir, "frame_files"), frame_decoder(trusted=trusted, ending=".bz2"))
     return _land(archive, Store(spark, output_dir))
 
 
-def union_snapshots(spark: SparkSession, data_dir: str, trusted: bool = True) -> DataFrame:
+def mixed_archive_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trusted: bool = False
+) -> DataFrame:
+    """Land the quotes of pickles that are packed and dated in many ways, if their source is ``trusted``."""
+    files, decoder = read_table(spark, data_dir, "mixed_files"), frame_decoder(trusted=trusted)
+    return _land(Archive(files, decoder, Selection(lenient_times=True)), Store(spark, output_dir))
+
+
+def union_snapshots(spark: SparkSession, data_dir: str, trusted: bool = False) -> DataFrame:
     """Read the JSON and the pickled archive as one quote table, tagging each row with its format."""
     json_files, frame_files = read_tables(spark, data_dir, "snapshot_files", "frame_files")
     archives = {
         "json": Archive(json_files, decode_json),
-        "frame": Archive(frame_files, frame_decoder(trusted=trusted)),
+        "frame": Archive(frame_files, frame_decoder(trusted=trusted, ending=".bz2")),
     }
     quotes = unite(*(a.quotes().withColumn("format", F.lit(kind)) for kind, a in archives.items()))
     return with_price(quotes).select("format", *_QUOTE_COLUMNS)

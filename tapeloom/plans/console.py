@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeloom.console import Arguments, Console
+from tapeloom.desk import Desk
+from tapeloom.operators.facts import PRICES
+from tapeloom.operators.frames import unite
+from tapeloom.operators.rolling import BAND_COLUMNS
+from tapeloom.runtime import run_together
 from tapeloom.sources.dataset import read_table
 from tapeloom.storage.tables import Store
+from tapeloom.storage.warehouse import Warehouse
+
+_TABLES = ("markets", "companies", "stocks", "daystocks")
 
 # The default statements aggregate before they join, so a busy company doesn't burden one task.
 MARKET_ACTIVITY = """
@@ -55,6 +65,28 @@ per_market AS (
 SELECT alias AS name, date, value FROM per_market JOIN markets ON id = mid
 """
 
+PARIS_CANDLES = """
+SELECT CAST(date AS TIMESTAMP_NTZ) AS date, avg(open) AS open, avg(high) AS high, avg(low) AS low,
+       avg(close) AS close, sum(volume) AS volume
+FROM daystocks
+WHERE greatest(abs(open), abs(high), abs(low), abs(close)) < float('inf') AND open + high + low + close IS NOT NULL
+  AND cid IN (SELECT c.id FROM companies c JOIN markets m ON m.id = c.mid WHERE m.alias = 'paris')
+GROUP BY daystocks.date
+"""
+
+HOURLY_MARKET_PRICES = """
+WITH per_company AS (
+    SELECT cid, day, hour(date) AS hour, sum(value) AS total, count(*) AS n_ticks
+    FROM stocks
+    WHERE abs(value) < float('inf')
+    GROUP BY ALL
+)
+SELECT m.alias AS name, CAST(day AS TIMESTAMP_NTZ) + make_dt_interval(0, hour) AS date,
+       sum(total) / sum(n_ticks) AS value
+FROM per_company JOIN companies c ON c.id = cid JOIN markets m ON m.id = c.mid
+GROUP BY m.alias, day, hour
+"""
+
 
 def adhoc_sql(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every statement typed into the console, storing its full result or telling its error."""
@@ -82,6 +114,19 @@ def line_over_sql(spark: SparkSession, data_dir: str, statement: str = MARKET_TU
     return _console(spark, data_dir).line_over(statement)
 
 
+def warehouse_sql_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the tables as a warehouse, and chart the mean Paris candle and each market's hourly price by SQL."""
+    warehouse = Warehouse(spark, output_dir)
+    copies = (partial(warehouse.write, name, read_table(spark, data_dir, name), "replace") for name in _TABLES)
+    run_together(spark, *copies)
+
+    desk = Desk(Warehouse.existing(spark, warehouse.location))
+    charts = unite(
+        desk.chart_over("candles", PARIS_CANDLES).withColumn("chart_style", F.lit("Chandelier")),
+        desk.chart_over("lines", HOURLY_MARKET_PRICES).withColumn("chart_style", F.lit("Ligne")),
+    )
+    return charts.select("chart_style", "name", "position", "date", *PRICES, "volume", *BAND_COLUMNS, "value")
+
+
 def _console(spark: SparkSession, data_dir: str) -> Console:
-    names = ("markets", "companies", "stocks", "daystocks")
-    return Console(spark, {name: read_table(spark, data_dir, name) for name in names})
+    return Console(spark, {name: read_table(spark, data_dir, name) for name in _TABLES})

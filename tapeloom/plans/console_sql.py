@@ -27,3 +27,22 @@ FROM (
     WHERE isfinite(s.value) AND s.value > 0 AND volume > 0 GROUP BY 1, 2, mid
 )
 """
+
+WAREHOUSE_SQL_CHARTS = f"""
+WITH candles AS (
+    SELECT date::TIMESTAMP AS date, avg(open::DOUBLE) AS open, avg(high::DOUBLE) AS high,
+           avg(low::DOUBLE) AS low, avg(close::DOUBLE) AS close, sum(volume)::BIGINT AS volume
+    FROM daystocks b JOIN {LISTED_COMPANIES} USING (cid)
+    WHERE alias = 'paris' AND isfinite(b.open) AND isfinite(b.high) AND isfinite(b.low) AND isfinite(b.close)
+    GROUP BY 1
+),
+lines AS (
+    SELECT alias AS name, date_trunc('hour', date) AS date, avg(value::DOUBLE) AS value
+    FROM stocks s JOIN {LISTED_COMPANIES} USING (cid) WHERE isfinite(s.value) GROUP BY 1, 2
+)
+SELECT 'Chandelier' AS chart_style, NULL::VARCHAR AS name, row_number() OVER (ORDER BY date) AS position, *,
+       {bands("close")}
+FROM candles WINDOW ten AS (ORDER BY date ROWS 9 PRECEDING)
+UNION ALL BY NAME
+SELECT 'Ligne' AS chart_style, row_number() OVER (PARTITION BY name ORDER BY date) AS position, * FROM lines
+"""

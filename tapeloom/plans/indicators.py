@@ -30,6 +30,11 @@ def band_breakouts(spark: SparkSession, data_dir: str, bands: Bands = STANDARD_B
     return indicators.breakouts(_closes(spark, data_dir), bands)
 
 
+def band_backtest(spark: SparkSession, data_dir: str, bands: Bands = STANDARD_BANDS) -> DataFrame:
+    """Try the bands as a trading rule: buy under the lower one, and sell over the upper."""
+    return indicators.band_trades(_closes(spark, data_dir), bands)
+
+
 def average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen for the days on which the 10-close average crosses the 20-close one."""
     return indicators.crossovers(_closes(spark, data_dir))

@@ -33,6 +33,32 @@ SELECT cid, min(date) AS start_date, max(date) AS end_date, side, count(*) AS n_
 FROM runs WHERE side IS NOT NULL GROUP BY cid, side, run
 """
 
+BAND_BACKTEST = f"""
+WITH RECURSIVE closes AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY cid ORDER BY date) AS n FROM {BANDED_CLOSES}
+),
+steps(cid, n, held, changed) AS (
+    SELECT cid, n, false, false FROM closes WHERE n = 1
+    UNION ALL
+    SELECT cid, n + 1, held <> signal, signal
+    FROM (
+        SELECT *, coalesce(if(held, close > upper_band, close < lower_band), false) AS signal
+        FROM steps JOIN closes USING (cid, n)
+    )
+),
+days AS (SELECT * FROM steps JOIN closes USING (cid, n)),
+trades AS (
+    SELECT b.cid, b.date AS entry_date, b.close AS entry_price, bool_or(NOT later.held) AS sold,
+           coalesce(min(later.n) FILTER (NOT later.held), max(later.n)) AS n
+    FROM days b JOIN days later ON later.cid = b.cid AND later.n >= b.n
+    WHERE b.held AND b.changed GROUP BY ALL
+)
+SELECT cid, entry_date, entry_price, date AS exit_date, close AS exit_price, sold,
+       close / entry_price - 1 AS trade_return,
+       product(close / entry_price) OVER (PARTITION BY cid ORDER BY entry_date) AS growth
+FROM trades JOIN closes USING (cid, n)
+"""
+
 AVERAGE_CROSSOVERS = f"""
 WITH averages AS (
     SELECT cid, date, avg(close) OVER (history ROWS 9 PRECEDING) AS fast,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 from tapeloom.functions.times import day_of, is_one_of
 from tapeloom.loading.archive import load_archive, loaded_bars
 from tapeloom.loading.bar_book import BarBook
-from tapeloom.loading.facts import DailyLoad, LoadStopped, replace_days, stored_per_day
+from tapeloom.loading.facts import DailyLoad, replace_bars, replace_days, stored_per_day
 from tapeloom.loading.repair import repair
-from tapeloom.operators.facts import PRICES, company_bars, ticks
+from tapeloom.operators.facts import PRICES, ticks
 from tapeloom.operators.frames import days_in, unite
 from tapeloom.runtime import run_together
 from tapeloom.sources.archive import Archive
@@ -26,9 +25,9 @@ from tapeloom.storage.warehouse import Warehouse
 
 
 def warehouse_init(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set a warehouse up twice, which must do no harm, and list the columns of its tables."""
+    """Create the warehouse tables that are missing, and list the columns of all."""
     markets = read_table(spark, data_dir, "markets")
-    warehouse = Warehouse(spark, output_dir).set_up(markets).set_up(markets)
+    warehouse = Warehouse(spark, output_dir).set_up(markets)
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
         columns = F.posexplode(F.lit(rows.columns)).alias("offset", "column_name")
@@ -55,50 +54,46 @@ def archive_load(
 
 
 def frame_archive_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trusted: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trusted: bool = False
 ) -> DataFrame:
-    """Fill a warehouse from the archive of pickled snapshots; the data set is taken as trusted."""
+    """Fill a warehouse from the archive of bzip2-packed pickles, if its source is ``trusted``."""
     files, markets = read_tables(spark, data_dir, "frame_files", "markets")
-    archive, warehouse = Archive(files, frame_decoder(trusted=trusted)), Warehouse(spark, output_dir)
+    archive = Archive(files, frame_decoder(trusted=trusted, ending=".bz2"))
+    warehouse = Warehouse(spark, output_dir)
     load_archive(archive, warehouse, markets, company_rule="by_feed")
     return loaded_bars(warehouse)
 
 
 def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay two nights: first the files of ``file_done``, then all; mark the days the second touched."""
-    files, file_done = read_tables(spark, data_dir, "snapshot_files", "file_done")
-    tonight = Archive(files, decode_json)
-    last_night = tonight.only(file_done.withColumnRenamed("name", "path"))
+    """Take the archive's new files into a warehouse, and mark the bars of the days that they touched."""
     warehouse = Warehouse(spark, output_dir)
-    load_archive(last_night, warehouse)
-    touched = load_archive(tonight, warehouse)
+    touched = load_archive(Archive(read_table(spark, data_dir, "snapshot_files"), decode_json), warehouse)
     return loaded_bars(warehouse).withColumn("touched", is_one_of("date", touched))
 
 
 def load_ticks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the traded quotes as ticks, replacing the days that they fall on."""
+    """Store the traded quotes as ticks, replacing all that was stored for the quotes' days."""
+    quotes, companies = read_tables(spark, data_dir, "raw_quotes", "companies")
     stocks = Warehouse(spark, output_dir).stocks
-    stocks.replace_periods(ticks(*read_tables(spark, data_dir, "raw_quotes", "companies")))
+    stocks.replace_days(ticks(quotes, companies), days_in(quotes))
     return stocks.read()
 
 
 def load_daily_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the quotes as daily bars, replacing the days that they fall on."""
-    daystocks = Warehouse(spark, output_dir).daystocks
-    daystocks.replace_periods(company_bars(*read_tables(spark, data_dir, "raw_quotes", "companies")))
-    return daystocks.read()
+    """Store the quotes as daily bars, replacing all that was stored for the quotes' days."""
+    quotes, companies = read_tables(spark, data_dir, "raw_quotes", "companies")
+    warehouse = Warehouse(spark, output_dir)
+    replace_bars(warehouse, quotes, companies, days_in(quotes))
+    return warehouse.daystocks.read()
 
 
 def resume_fact_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rehearse a recovery: stop a load between its last ticks and bars, restart it, count each day."""
+    """Load the ticks and bars of the days that no earlier run finished, and count what each day holds."""
     quotes, companies = read_tables(spark, data_dir, "raw_quotes", "companies")
-    warehouse, days = Warehouse(spark, output_dir), days_in(quotes)
-    load = partial(DailyLoad, warehouse, quotes, companies, "raw_quotes")
-    with suppress(LoadStopped):
-        interrupted = load(should_stop=lambda table, written: table == "stocks" and days[-1] in written)
-        interrupted.run(days_per_step=max(len(days) - 1, 1))
-    load().run()
-    return stored_per_day(warehouse, days)
+    warehouse = Warehouse(spark, output_dir)
+    load = DailyLoad(warehouse, quotes, companies, delivery=data_dir)
+    load.run()
+    return stored_per_day(warehouse, load.finished_days())
 
 
 def reload_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -131,7 +126,7 @@ def merge_late_quotes(spark: SparkSession, data_dir: str, output_dir: str | None
         .groupBy("symbol", "date")
         .agg(
             F.sum(F.when(batch == late, F.col("n_quotes")).otherwise(0)).alias("n_late"),
-            F.sum(F.when((batch == punctual) & (volume > 0), volume)).alias("old_volume"),
+            F.sum(F.when((batch == punctual) & (volume > 0), volume)).try_cast("bigint").alias("old_volume"),
         )
     )
     merged = book.bars.read().join(effect, ["symbol", "date"])

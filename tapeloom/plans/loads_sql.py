@@ -33,13 +33,15 @@ def _loaded_bars(listings: str, more_columns: str = "") -> str:
     """
 
 
+def nightly_load(is_new_file: str) -> str:
+    """The bars after a nightly load, for a condition that tells the files it took in."""
+    touched = f", b.date IN (SELECT ts::DATE FROM quotes WHERE {is_new_file}) AS touched"
+    return _loaded_bars(latest_listings_of("quotes"), touched)
+
+
 ARCHIVE_LOAD = _loaded_bars(listings_by_feed_of("quotes"))
 
-INCREMENTAL_LOAD = _loaded_bars(
-    latest_listings_of("quotes"),
-    """, b.date IN (SELECT ts::DATE FROM quotes WHERE path NOT IN (SELECT name FROM file_done))
-       AS touched""",
-)
+INCREMENTAL_LOAD = nightly_load("true")
 
 LOAD_TICKS = f"""
 SELECT ts AS date, cid, price AS value, volume

@@ -7,20 +7,30 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.columns import names_where
 from tapeloom.functions.symbols import SYMBOL_PATTERN
-from tapeloom.loading.cleaning import clean
+from tapeloom.loading.archive import load_archive
+from tapeloom.loading.cleaning import clean, clean_warehouse
 from tapeloom.operators import quality
-from tapeloom.operators.frames import unite
-from tapeloom.sources.dataset import read_table
+from tapeloom.sources.archive import Archive
+from tapeloom.sources.dataset import read_table, read_tables
+from tapeloom.sources.json_snapshots import decode_json
 from tapeloom.sources.manifest import STANDARD_SELECTION, name_faults
 from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import Store
+from tapeloom.storage.warehouse import Warehouse
 
 
 def clean_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all cleaning rules, store the clean and the quarantined quotes, and give each its verdict."""
-    kept, quarantined = clean(_quotes(spark, data_dir), Store(spark, output_dir))
-    kept = kept.withColumns({"verdict": F.lit(quality.KEPT), "clean_name": F.col("name")})
-    return unite(kept, quarantined).select("seq", "symbol", "ts", "price", "volume", "verdict", "clean_name")
+    judged = clean(_quotes(spark, data_dir), Store(spark, output_dir))
+    return judged.select("seq", "symbol", "ts", "price", "volume", "verdict", "clean_name")
+
+
+def clean_loaded_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the archive, clean the quotes that it landed, and build bars and bands from the clean ones."""
+    files, markets = read_tables(spark, data_dir, "snapshot_files", "markets")
+    warehouse = Warehouse(spark, output_dir)
+    load_archive(Archive(files, decode_json), warehouse, markets, company_rule="by_feed")
+    return clean_warehouse(spark, warehouse.location)
 
 
 def dq_missing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,29 +1,48 @@
 """What the jobs in ``quality`` return, in DuckDB SQL."""
 
-from tapeloom.plans.shared_sql import NAMED_FILES, PRICED_QUOTES
+from tapeloom.plans.shared_sql import ARCHIVE_QUOTES, NAMED_FILES, PRICED_QUOTES, bands, bars_of
 
 _MALFORMED = "NOT regexp_full_match(symbol, '[A-Za-z0-9_.-]+')"
 _INCOMPLETE = "symbol IS NULL OR name IS NULL OR last_raw IS NULL OR volume IS NULL"
 
-CLEAN_QUOTES = f"""
-WITH checked AS (
-    SELECT *, CASE WHEN {_INCOMPLETE} THEN 'missing'
-                   WHEN index_symbol IS DISTINCT FROM symbol THEN 'header'
-                   WHEN {_MALFORMED} THEN 'symbol'
-                   WHEN price IS NULL OR price <= 0 THEN 'price'
-                   WHEN volume < 0 THEN 'volume' END AS fault
-    FROM {PRICED_QUOTES}
+
+def _judged(priced_quotes: str) -> str:
+    return f"""
+    WITH checked AS (
+        SELECT *, CASE WHEN {_INCOMPLETE} THEN 'missing'
+                       WHEN index_symbol IS DISTINCT FROM symbol THEN 'header'
+                       WHEN {_MALFORMED} THEN 'symbol'
+                       WHEN price IS NULL OR price <= 0 THEN 'price'
+                       WHEN volume < 0 THEN 'volume' END AS fault
+        FROM {priced_quotes}
+    ),
+    judged AS (
+        SELECT *, coalesce(fault, CASE WHEN seq < max(seq) OVER (PARTITION BY symbol, ts, fault)
+                                       THEN 'duplicate' ELSE 'kept' END) AS verdict
+        FROM checked
+    )
+    SELECT seq, symbol, ts, price, volume, verdict,
+           CASE WHEN verdict = 'kept'
+                THEN upper(first(name) OVER (PARTITION BY symbol, verdict ORDER BY ts DESC))
+           END AS clean_name
+    FROM judged
+    """
+
+
+CLEAN_QUOTES = _judged(PRICED_QUOTES)
+
+CLEAN_LOADED_WAREHOUSE = f"""
+WITH verdicts AS MATERIALIZED ({_judged(ARCHIVE_QUOTES)}),
+days AS (
+    SELECT symbol, ts::DATE AS date, count(*) AS n_quotes, count(*) FILTER (verdict = 'kept') AS n_kept,
+           count(*) FILTER (verdict = 'duplicate') AS n_duplicate, max(clean_name) AS clean_name
+    FROM verdicts GROUP BY ALL
 ),
-judged AS (
-    SELECT *, coalesce(fault, CASE WHEN seq < max(seq) OVER (PARTITION BY symbol, ts, fault)
-                                   THEN 'duplicate' ELSE 'kept' END) AS verdict
-    FROM checked
+banded AS (
+    SELECT * EXCLUDE (n_quotes), {bands("close")} FROM {bars_of("(FROM verdicts WHERE verdict = 'kept')")}
+    WINDOW ten AS (PARTITION BY symbol ORDER BY date ROWS 9 PRECEDING)
 )
-SELECT seq, symbol, ts, price, volume, verdict,
-       CASE WHEN verdict = 'kept'
-            THEN upper(first(name) OVER (PARTITION BY symbol, verdict ORDER BY ts DESC))
-       END AS clean_name
-FROM judged
+SELECT * FROM days LEFT JOIN banded USING (symbol, date)
 """
 
 DQ_MISSING = """

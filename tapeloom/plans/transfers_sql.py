@@ -27,3 +27,8 @@ FROM (SELECT date, cid, {finite("value")} AS value, volume FROM stocks) GROUP BY
 DATABASE_QUERY_SCAN = f"""
 SELECT date, cid, mid, pea, close, volume FROM {FINITE_BARS} JOIN companies ON id = cid
 """
+
+DATABASE_BOUND_QUERY = f"""
+SELECT date, cid, name, pea, close, volume FROM {FINITE_BARS} JOIN companies ON id = cid
+WHERE date BETWEEN '2020-01-01' AND '2023-12-31' AND (pea OR contains(name, 'L'''))
+"""

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeloom.storage.scratch import materialize
+
 URL_SETTING = "spark.tapeloom.jdbc.url"
 
 _LOAD_ATTEMPTS = 3
+_UNLIMITED = 2**31 - 1
 
 
 class IncompleteLoad(RuntimeError):
@@ -34,21 +38,27 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> Database:
-        """The database that ``spark.tapeloom.jdbc.url`` names, or in local mode a new embedded one."""
+    def of_session(cls, spark: SparkSession) -> AbstractContextManager[Database]:
+        """For a block, the database that ``spark.tapeloom.jdbc.url`` names, or in local mode an ``embedded`` one."""
         url = spark.conf.get(URL_SETTING, None)
         if url:
-            return cls(spark, url)
+            return nullcontext(cls(spark, url))
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"set {URL_SETTING}: executors can't share an embedded database")
         return cls.embedded(spark)
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> Database:
-        """A new, empty Derby database in this process's memory. It serves only in local mode."""
+    @contextmanager
+    def embedded(cls, spark: SparkSession) -> Iterator[Database]:
+        """A new Derby database in this process's memory, dropped when the block ends. For local mode only."""
         url = f"jdbc:derby:memory:tapeloom_{uuid.uuid4().hex}"
-        with cls(spark, f"{url};create=true")._connection():
-            return cls(spark, url)
+        cls(spark, f"{url};create=true")._connect().close()
+        try:
+            yield cls(spark, url)
+        finally:
+            # Derby reports a successful drop as an error.
+            with suppress(Py4JJavaError):
+                cls(spark, f"{url};drop=true")._connect()
 
     def append(self, rows: DataFrame, table: str, batch_size: int = 10_000) -> int:
         """Append all rows to a table, which is created if missing, and return their number.
@@ -70,12 +80,20 @@ class Database:
             self.execute(f"DROP TABLE {staging}")
         return n_rows
 
-    def query(self, sql: str, split_on: str | None = None, fetch_size: int = 1000) -> DataFrame:
+    def query(
+        self, sql: str, arguments: Sequence[object] = (), split_on: str | None = None, fetch_size: int = 1000
+    ) -> DataFrame:
         """The result of a query that the database runs, fetched ``fetch_size`` rows at a time.
 
         With ``split_on``, a number, date or time column of the result, each connection reads its
         own range of it. The outer ranges are open-ended and take the nulls, so no row is lost.
+
+        ``arguments`` are bound to the ``?`` markers as values. Spark's reader can't bind any, so the
+        database then puts the result in a staging table, which is copied to scratch space and dropped.
         """
+        if arguments:
+            with self._staged(sql, arguments) as staging:
+                return materialize(self.query(f"SELECT * FROM {staging}", (), split_on, fetch_size))
         options = {**self.properties, "fetchsize": str(fetch_size), "preferTimestampNTZ": "true"}
         ranges = self._ranges(sql, self.quoted(split_on)) if split_on else None
         return self.spark.read.jdbc(self.url, f"({sql}) answer", predicates=ranges, properties=options)
@@ -86,11 +104,8 @@ class Database:
 
     def execute(self, statement: str, *arguments: object) -> int:
         """Run and commit a statement, binding its ``?`` markers; return the rows it changed."""
-        with self._connection() as connection:
-            prepared = connection.prepareStatement(statement)
-            for place, value in enumerate(arguments, 1):
-                prepared.setObject(place, value)
-            return prepared.executeUpdate()
+        with closing(self._connect()) as connection:
+            return self._prepare(connection, statement, arguments).executeUpdate()
 
     def quoted(self, column: str) -> str:
         """A column name as this database wants it quoted."""
@@ -134,14 +149,40 @@ class Database:
         return {**self.properties, "url": self.url, **more}
 
     @contextmanager
-    def _connection(self) -> Iterator[JavaObject]:
+    def _staged(self, sql: str, arguments: Sequence[object]) -> Iterator[str]:
+        """For a block, the name of a new table that holds the query's result."""
+        with closing(self._connect()) as connection:
+            result = self._prepare(connection, sql, arguments).getMetaData()
+            places = range(1, result.getColumnCount() + 1)
+            columns = ", ".join(f"{self.quoted(result.getColumnLabel(n))} {_declared_type(result, n)}" for n in places)
+        staging = f"tapeloom_{uuid.uuid4().hex[:16]}"
+        self.execute(f"CREATE TABLE {staging} ({columns})")
+        try:
+            self.execute(f"INSERT INTO {staging} {sql}", *arguments)
+            yield staging
+        finally:
+            self.execute(f"DROP TABLE {staging}")
+
+    def _prepare(self, connection: JavaObject, statement: str, arguments: Sequence[object]) -> JavaObject:
+        prepared, java_sql = connection.prepareStatement(statement), self.spark._jvm.java.sql
+        for place, value in enumerate(arguments, 1):
+            if isinstance(value, date):
+                value = (java_sql.Timestamp if isinstance(value, datetime) else java_sql.Date).valueOf(str(value))
+            prepared.setObject(place, value)
+        return prepared
+
+    def _connect(self) -> JavaObject:
         """A connection opened the way Spark opens its own, so that added jars are found."""
         jvm = self.spark._jvm
         settings = jvm.PythonUtils.toScalaMap(self._options(dbtable="unused"))
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
         dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        connection = dialect.createConnectionFactory(options).apply(-1)
-        try:
-            yield connection
-        finally:
-            connection.close()
+        return dialect.createConnectionFactory(options).apply(-1)
+
+
+def _declared_type(result: JavaObject, place: int) -> str:
+    """The type of a result's column, as the database writes it in a table's definition."""
+    name, size = result.getColumnTypeName(place), result.getPrecision(place)
+    if size and name.upper() in ("DECIMAL", "NUMERIC"):
+        return f"{name}({size}, {result.getScale(place)})"
+    return f"{name}({size})" if 0 < size < _UNLIMITED and name.upper().endswith("CHAR") else name

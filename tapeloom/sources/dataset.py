@@ -1,10 +1,16 @@
-"""A data set: a folder with one Parquet file or folder, ``<name>.parquet``, per input table."""
+"""A data set: a folder with one Parquet file or folder, ``<name>.parquet``, per input table.
+
+A loaded warehouse serves as one too. Its landed quotes are then the raw quotes.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeloom.loading.landing import raw_quotes_of
 from tapeloom.schemas import INPUT_TABLES
+from tapeloom.storage import paths
+from tapeloom.storage.warehouse import Warehouse
 
 # Keeps a backlog from becoming one huge micro-batch that a stop would have to redo.
 BYTES_PER_MICRO_BATCH = 256 * 2**30
@@ -12,7 +18,11 @@ BYTES_PER_MICRO_BATCH = 256 * 2**30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table against its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if paths.exists(spark, path) or not Warehouse.is_at(spark, data_dir):
+        return spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    warehouse = Warehouse(spark, data_dir)
+    return raw_quotes_of(warehouse).drop("path", "row_no") if name == "raw_quotes" else warehouse.read(name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -42,10 +42,15 @@ class Warehouse(Store):
     and rewrite the rows of another. To see days that another session has added, open it anew.
     """
 
+    @staticmethod
+    def is_at(spark: SparkSession, location: str) -> bool:
+        """Whether a warehouse was set up at a location."""
+        return paths.exists(spark, f"{location}/markets")
+
     @classmethod
     def existing(cls, spark: SparkSession, location: str) -> Warehouse:
         """The warehouse that was set up at a location; a mistyped one isn't created."""
-        if not paths.exists(spark, f"{location}/markets"):
+        if not cls.is_at(spark, location):
             raise FileNotFoundError(f"there is no warehouse at {location}")
         return cls(spark, location)
 

@@ -6,8 +6,9 @@ import pytest
 from tapeloom.console import Console, NotAQuery, read_result
 from tapeloom.operators.rolling import Bands
 from tapeloom.plans.console import adhoc_sql
+from tapeloom.session import changed_settings
 from tapeloom.storage.tables import Store
-from tests.support import bars_of, companies_of, day, duckdb_over, rows, table
+from tests.support import AS_IF_HUGE, bars_of, companies_of, day, duckdb_over, rows, table
 
 
 @pytest.fixture
@@ -90,3 +91,22 @@ def test_the_console_agrees_with_duckdb_on_the_sample_statements(spark, sample_d
                 expected.append((query_id, False, None, None))
 
     assert rows(adhoc_sql(spark, sample_dir).drop("error")) == expected
+
+
+def test_results_come_back_with_their_names_types_and_order(spark, console, store):
+    statements = [
+        "SELECT struct(a.symbol, b.symbol) AS s, 1 AS `a.b c` FROM companies a, companies b ORDER BY 1 DESC",
+        "SELECT named_struct('interval_days', id) AS s, INTERVAL '1 2' DAY TO HOUR FROM companies ORDER BY id",
+        "SELECT array(NULL), struct(), map('k', struct(NULL AS x, 2 AS X)), CAST(NULL AS struct<a: int>)",
+        "SELECT id FROM range(0, 5000, 1, 7) ORDER BY hash(id)",
+        "SELECT make_interval(1, 2, 3) AS span",
+    ]
+    typed = table(spark, "console_queries", ({"query_id": i, "sql_text": s} for i, s in enumerate(statements)))
+
+    with changed_settings(spark, AS_IF_HUGE):
+        assert rows(console.answer_all(typed, store), "error") == [(None,)] * 5
+
+    for query_id, statement in enumerate(statements):
+        stored, direct = read_result(store, query_id), spark.sql(statement)
+        assert stored.dtypes == direct.dtypes
+        assert stored.selectExpr("string(struct(*))").collect() == direct.selectExpr("string(struct(*))").collect()

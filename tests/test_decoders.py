@@ -2,19 +2,23 @@
 
 import bz2
 import pickle
+import sys
+import zipfile
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tapeloom.plans.archive import frame_archive_scan, snapshot_scan, union_snapshots
+from tapeloom.loading.archive import load_archive
+from tapeloom.plans.archive import frame_archive_scan, mixed_archive_scan, snapshot_scan, union_snapshots
+from tapeloom.plans.loads import frame_archive_load
 from tapeloom.sources.archive import Archive
 from tapeloom.sources.folders import folder_archive
-from tapeloom.sources.frame_snapshots import frame_decoder
+from tapeloom.sources.frame_snapshots import frame_decoder, quotes_in_frame
 from tapeloom.sources.json_snapshots import decode_json
 from tapeloom.storage.tables import Store
-from tests.support import NAN, at, deliver, pickled, rows, snapshot, table, values, write_files
+from tests.support import NAN, at, day, deliver, pickled, rows, snapshot, table, values, write_files
 
 QUOTE_COLUMNS = ("row_no", "index_symbol", "symbol", "name", "last_raw", "volume")
 
@@ -29,7 +33,7 @@ def decoded(spark, *contents, name="snapshot_files", decoder=decode_json):
 
 
 def unpickled(spark, *contents):
-    return decoded(spark, *contents, name="frame_files", decoder=frame_decoder(trusted=True))
+    return decoded(spark, *contents, name="frame_files", decoder=frame_decoder(trusted=True, ending=".bz2"))
 
 
 def test_json_is_read_whole_or_not_at_all(spark):
@@ -62,8 +66,9 @@ def test_a_bad_json_value_spoils_only_itself(spark):
 def test_pickles_are_loaded_only_from_a_trusted_source(spark, sample_dir):
     with pytest.raises(PermissionError):
         frame_decoder()
-    with pytest.raises(PermissionError):
-        frame_archive_scan(spark, sample_dir, trusted=False)
+    for job in (frame_archive_scan, mixed_archive_scan, union_snapshots, frame_archive_load):
+        with pytest.raises(PermissionError):
+            job(spark, sample_dir)
 
 
 def test_frame_columns_match_by_name_and_missing_values_become_null(spark):
@@ -95,7 +100,7 @@ def test_a_damaged_pickle_is_skipped_with_its_reason(spark):
 
 
 def test_the_frame_scan_lands_what_pandas_reads(spark, sample_dir, tmp_path):
-    landed = frame_archive_scan(spark, sample_dir, str(tmp_path))
+    landed = frame_archive_scan(spark, sample_dir, str(tmp_path), trusted=True)
     skipped = dict(rows(Store(spark, str(tmp_path)).read("skipped_files"), "path", "reason"))
 
     expected = []
@@ -132,7 +137,7 @@ def test_both_formats_unite_into_one_table(spark, tmp_path):
     deliver(tmp_path, "snapshot_files", [snapshot("09:00", ("A", "ACME", 2, 1))])
     deliver(tmp_path, "frame_files", [{"path": path_of(0), "content": pickled(frame)}])
 
-    assert rows(union_snapshots(spark, str(tmp_path)), "format", "ts", "symbol", "name", "price") == [
+    assert rows(union_snapshots(spark, str(tmp_path), trusted=True), "format", "ts", "symbol", "name", "price") == [
         ("frame", at("09:00"), "B", None, 3),
         ("json", at("09:00"), "A", "ACME", 2),
     ]
@@ -156,3 +161,69 @@ def test_files_in_folders_are_read_under_their_own_names(spark, tmp_path):
 def test_a_missing_archive_is_an_error_and_not_an_empty_load(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         folder_archive(spark, str(tmp_path / "mistyped"))
+
+
+def test_a_json_price_lands_as_it_was_written_and_no_number_is_too_long(spark):
+    prices = ["41.20", "2e2", "1e400", "-0", "9" * 1200]
+    objects = [f'{{"last" : {price}}}' for price in prices]
+    objects.append(f'{{"volume": {"9" * 1200}, "name": ",\\"last\\":1.0}}"}}')
+
+    quotes = decoded(spark, f"[{', '.join(objects)}]", '[{"last": 01}]').quotes()
+
+    assert values(quotes, "last_raw", "row_no") == [*prices, None]
+    assert rows(quotes.where("row_no = 6"), "name", "volume") == [(',"last":1.0}', None)]
+
+
+def test_uniform_columns_take_no_python_call_per_cell():
+    def n_calls(n_rows):
+        frame, calls = pd.DataFrame({"symbol": "A", "name": "É", "last": 1.5, "volume": 2.0}, ["A"] * n_rows), []
+        sys.setprofile(lambda *event: calls.append(event))
+        quotes_in_frame(frame)
+        sys.setprofile(None)
+        return len(calls)
+
+    assert n_calls(10) >= n_calls(10_000)
+
+
+def test_each_pickle_is_unpacked_as_its_ending_says(spark, tmp_path):
+    endings = (".bz2", ".gz", ".xz", ".pkl.gz", ".zip", ".tar", ".tar.gz", ".tar.bz2", ".tar.xz", ".pkl", "")
+    packed = {}
+    for ending in endings:
+        pd.DataFrame({"symbol": ["A"]}).to_pickle(tmp_path / f"frame{ending}")
+        packed[ending] = (tmp_path / f"frame{ending}").read_bytes()
+    with zipfile.ZipFile(tmp_path / "frame.zip", "a") as bundle:
+        bundle.writestr("second", packed[""])
+    sound = [*packed.items(), (".TAR.GZ", packed[".tar.gz"])]
+    unsound = [(".gz", packed[".bz2"]), (".tar", packed[".tar.gz"]), ("", packed[".xz"]), (".gz", packed[".gz"][:-4])]
+    unsound.append((".zip", (tmp_path / "frame.zip").read_bytes()))
+    files = ({"path": path_of(n) + ending, "content": content} for n, (ending, content) in enumerate(sound + unsound))
+
+    report = Archive(table(spark, "mixed_files", files), frame_decoder(trusted=True)).report()
+
+    assert values(report, "n_rows", "path") == [1] * len(sound) + [None] * len(unsound)
+
+
+def test_the_mixed_scan_lands_what_pandas_reads_from_files_of_those_endings(spark, sample_dir, store, tmp_path):
+    landed = mixed_archive_scan(spark, sample_dir, store.location, trusted=True)
+    reasons = dict(rows(store.read("skipped_files"), "path", "reason"))
+    files = pq.read_table(f"{sample_dir}/mixed_files.parquet").to_pylist()
+
+    expected = []
+    for file in (file for file in files if file["path"] not in reasons):
+        write_files(tmp_path, [file])
+        symbols = pd.read_pickle(tmp_path / file["path"]).reindex(columns=["symbol"])["symbol"]
+        expected += [(file["path"], n, None if pd.isna(symbol) else symbol) for n, symbol in enumerate(symbols, 1)]
+
+    assert len(reasons) < 0.2 * len(files)
+    assert rows(landed, "path", "row_no", "symbol") == sorted(expected)
+
+
+def test_a_file_that_needs_a_missing_module_is_tried_again_by_the_next_load(spark, warehouse):
+    readable = pickled(pd.DataFrame({"symbol": ["A"]}))
+    # A made-up pickle that names a class of a module which isn't installed.
+    load_archive(unpickled(spark, bz2.compress(b"cno_such_module\nFrame\n."), b"junk", readable), warehouse)
+    skipped = rows(warehouse.read("skipped_files"), "reason", "error")
+    assert skipped == [("missing_module", "ModuleNotFoundError"), ("unreadable", "OSError")]
+
+    assert load_archive(unpickled(spark, readable, readable, readable), warehouse) == [day(1)]
+    assert rows(warehouse.file_done.read()) == [(path_of(0),), (path_of(2),)]

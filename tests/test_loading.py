@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tapeloom.loading.archive import load_archive, loaded_bars
 from tapeloom.loading.bar_book import BarBook
-from tapeloom.loading.facts import DailyLoad, DaysFailed, LoadStopped, replace_days, stored_per_day
+from tapeloom.loading.facts import DailyLoad, DaysFailed, LoadStopped, rejected_bars_table, replace_days, stored_per_day
 from tapeloom.loading.repair import repair
-from tapeloom.plans.loads import frame_archive_load
+from tapeloom.plans.loads import frame_archive_load, load_daily_bars, load_ticks
 from tapeloom.sources.archive import Archive
 from tapeloom.sources.folders import folder_archive
 from tapeloom.sources.json_snapshots import decode_json
+from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import DatedTable, Table
 from tapeloom.storage.warehouse import Warehouse
 from tests.support import (
@@ -136,7 +137,7 @@ def test_a_pickled_archive_loads_like_a_json_one(spark, tmp_path):
     deliver(tmp_path, "frame_files", [*frames, FIRST_NIGHT[3] | {"content": None}])
     deliver(tmp_path, "markets", [{"id": 11, "name": "Paris", "alias": "paris"}])
 
-    bars = frame_archive_load(spark, str(tmp_path))
+    bars = frame_archive_load(spark, str(tmp_path), trusted=True)
 
     assert rows(bars, "date", "symbol", "name", "open", "close", "n_ticks") == ALL_BARS
 
@@ -171,8 +172,9 @@ def test_a_daily_load_resumes_with_the_half_written_day(spark, warehouse):
 
 
 def test_a_failed_day_is_reported_and_does_not_hold_up_the_others(spark, warehouse):
-    overflowing = [quote("2 09:00", volume=2**62)] * 2
-    load = DailyLoad(warehouse, quotes_of(spark, *overflowing, quote("3 09:00")), companies_of(spark), "q1")
+    quotes = materialize(quotes_of(spark, quote("2 09:00"), quote("3 09:00")))
+    unreadable = F.when(F.col("seq") == 1, F.raise_error("bad block")).otherwise(F.col("last_raw"))
+    load = DailyLoad(warehouse, quotes.withColumn("last_raw", unreadable), companies_of(spark), "q1")
 
     with pytest.raises(DaysFailed) as failure:
         load.run()
@@ -207,3 +209,52 @@ def test_repair_merges_doubled_companies_and_a_second_repair_changes_nothing(spa
         assert rows(repaired.companies.read(), "id") == [(1,), (3,), (4,)]
         assert rows(repaired.stocks.read(), "cid") == [(1,), (4,), (9,), (9,)]
         assert rows(repaired.daystocks.read(), "cid") == [(1,), (4,), (9,), (9,)]
+
+
+def test_a_volume_beyond_64_bits_costs_only_its_own_bar_until_it_is_corrected(spark, warehouse):
+    files = [snapshot(f"1 {hour}:00", ("A", "ACME", 1, 2**63 - 1), ("B", "BETA", 2, 1)) for hour in (10, 11)]
+
+    load_archive(archive_of(spark, files), warehouse, company_rule="by_feed")
+
+    assert rows(loaded_bars(warehouse), "symbol", "volume") == [("B", 2)]
+    assert rows(rejected_bars_table(warehouse).read()) == [("A", day(1), 2**64 - 2, "volume_overflow")]
+    assert rows(stored_per_day(warehouse, [day(1)]), "n_ticks", "tick_volume") == [(4, None)]
+
+    load_archive(archive_of(spark, [*files, snapshot("1 12:00", ("A", "ACME", 1, 1 - 2**63))]), warehouse)
+
+    assert rows(loaded_bars(warehouse), "symbol", "volume") == [("A", 2**63 - 1), ("B", 2)]
+    assert rejected_bars_table(warehouse).read().isEmpty()
+
+
+def test_streamed_bars_survive_a_volume_beyond_64_bits(spark, store):
+    book = BarBook(store)
+    for delivery in range(2):
+        book.apply(quotes_of(spark, quote("09:00", "A", volume=2**62), quote("09:00", "B")), delivery)
+
+    assert rows(book.bars.read(), "symbol", "volume") == [("B", 2)]
+    assert rows(rejected_bars_table(store).read(), "symbol", "volume") == [("A", 2**63)]
+
+
+def test_files_of_one_second_count_in_path_order_whichever_night_they_come(spark, warehouse):
+    first, last = (snapshot("2 09:00", ("A", f"NAME {n}", n, 1), ending=f"{n}.json") for n in (1, 2))
+    older = snapshot("1 09:00", ("B", "BETA", 5, 1), feed="peapme")
+    renamed = snapshot("2 09:00", ("B", "OUTRANKED", 6, 1), feed="compB")
+
+    for files in ([older, last], [older, last, first, renamed]):
+        load_archive(archive_of(spark, files), warehouse, company_rule="by_feed")
+
+    assert bars_in(warehouse) == [
+        (day(1), "B", "BETA", 5, 5, 1),
+        (day(2), "A", "NAME 2", 1, 2, 2),
+        (day(2), "B", "BETA", 6, 6, 1),
+    ]
+
+
+@pytest.mark.parametrize("job", [load_ticks, load_daily_bars])
+def test_a_reloaded_day_without_trades_ends_up_empty(spark, tmp_path, job):
+    for delivery, quotes in enumerate([[quote("1 09:00"), quote("2 09:00")], [quote("2 09:00", volume=0)]]):
+        deliver(tmp_path / str(delivery), "raw_quotes", quotes)
+        deliver(tmp_path / str(delivery), "companies", [])
+        stored = job(spark, str(tmp_path / str(delivery)), str(tmp_path / "warehouse"))
+
+    assert rows(stored.select(F.col("date").cast("date"))) == [(day(1),)]

@@ -8,7 +8,7 @@ from tapeloom.plans.catalog import jobs
 from tapeloom.sources.archive import Archive
 from tapeloom.sources.dataset import read_table
 from tapeloom.sources.json_snapshots import decode_json
-from tests.support import plan_of
+from tests.support import plan_of, plans_run_by
 
 
 def scans_of(frame, capsys, detail):
@@ -60,3 +60,24 @@ def test_landing_shuffles_files_and_not_their_quotes(spark, sample_dir):
     plan = plan_of(Archive(read_table(spark, sample_dir, "snapshot_files"), decode_json).quotes_by_day())
     after_decoding, before_decoding = plan.split("from_json")
     assert (after_decoding.count("Exchange"), before_decoding.count("Exchange")) == (0, 1)
+
+
+@pytest.mark.parametrize(
+    ("name", "source", "max_scans"),
+    [
+        ("archive_load", "landed_quotes", 3),
+        ("load_daily_bars", "raw_quotes", 2),
+        ("quotes_to_candles", "raw_quotes", 1),
+        ("build_companies_latest", "raw_quotes", 1),
+        ("clean_quotes", "raw_quotes", 2),
+    ],
+)
+def test_quotes_are_scanned_few_times_and_never_sorted_to_be_aggregated(spark, sample_dir, name, source, max_scans):
+    with plans_run_by(spark) as plans:
+        jobs()[name](spark, sample_dir).write.format("noop").mode("overwrite").save()
+
+    scans = [(plan, n) for plan in plans for n, line in enumerate(plan) if "Scan" in line and f"/{source}" in line]
+    assert 0 < len(scans) <= max_scans
+    for plan, n in scans:
+        first_step = next((line for line in plan[n::-1] if re.search("Aggregate|Exchange", line)), "")
+        assert "SortAggregate" not in first_step

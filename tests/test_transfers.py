@@ -23,7 +23,8 @@ AWKWARD_TEXTS = (
 
 @pytest.fixture
 def database(spark):
-    return Database.embedded(spark)
+    with Database.embedded(spark) as embedded:
+        yield embedded
 
 
 def test_text_comes_back_from_csv_unchanged(spark, tmp_path):
@@ -98,3 +99,22 @@ def test_the_session_names_the_database_and_the_caller_the_query(spark, database
 
     assert rows(counts) == sql_rows("SELECT mid, count(*) FROM companies GROUP BY mid", odd_dir)
     assert database.count("sys.systables WHERE tabletype = 'T'") == 2
+
+
+def test_query_arguments_are_values_and_leave_no_table_behind(spark, database):
+    # Made-up injection attempts.
+    notes = ["' OR '' = '", "%", "L'; DROP TABLE notes --", "?"]
+    records = [(note, day(n), at(f"{n} 09:00"), n % 2 == 0) for n, note in enumerate(notes, 1)]
+    database.append(small_frame(spark, records, "NOTE string, D date, T timestamp_ntz, EVEN boolean"), "notes")
+    query = "SELECT * FROM notes WHERE LOCATE(?, note) > 0 AND d <= ? AND t >= ? AND even = ? AND '?' <> ''"
+
+    for record in records:
+        assert rows(database.query(query, record, split_on="D", fetch_size=1)) == [record]
+    assert database.count("sys.systables WHERE tabletype = 'T'") == 1
+
+
+def test_an_embedded_database_is_gone_after_its_block(spark):
+    with Database.embedded(spark) as database:
+        database.execute("CREATE TABLE notes (id INT)")
+    with pytest.raises(Py4JJavaError, match="not found"):
+        database.execute("DROP TABLE notes")
