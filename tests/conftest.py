@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -15,6 +16,11 @@ from tapeloom.storage.warehouse import Warehouse
 from tests.odd_data import write_odd_data
 from tests.support import deliver
 
+# Thousands of tiny jobs gain more from quick compiling and process starts than from optimized code.
+_QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+if sys.platform == "linux":
+    _QUICK_JVM += " -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -28,7 +34,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.system.home={folder}",
         },
     )
     session.sparkContext.setLogLevel("OFF")
