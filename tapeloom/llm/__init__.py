@@ -2,8 +2,9 @@
 
 Nothing else in the library depends on this package. Its operators take tables of documents, which
 have a ``doc_id`` (bigint), a ``text`` and any other columns. An operator that adds a column
-replaces one of the same name; all other columns pass through, whatever they are called. Inputs may
-be read more than once, so they must give the same rows each time.
+replaces one of the same name; all other columns pass through, whatever they are called. A text of any
+length is processed whole, by one task, and an empty table gives an empty result. Inputs may be read
+more than once, so they must give the same rows each time.
 """
 
 from tapeloom.runtime import ship_with_tasks

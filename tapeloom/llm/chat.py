@@ -118,7 +118,8 @@ def format_windows(
     - ``n_tokens``, which is over the budget only if a single new turn doesn't fit. No turn is cut.
 
     Rows go by ``turn``, null last, then by role and text; repeated rows all stay. A null role or text
-    counts as empty. Rows without a ``conv_id`` are one conversation. Other columns are ignored.
+    counts as empty. Rows without a ``conv_id`` are one conversation. Other columns are ignored, and
+    an empty table has no windows.
     """
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),

@@ -58,6 +58,7 @@ def with_leaks(
     An entry gives the item, and the first word, from 0, and similarity of its best window. Every row
     is judged by its whole text alone; a null or empty one has no leak. An item without words matches
     nothing, and one shorter than a shingle only a text of just those words. Repeated items count once.
+    Of equally good windows, the first is given. Either table may be empty; other columns pass through.
 
     An index holds about ``index_bytes`` of items. A larger benchmark takes one pass over the documents
     for each such part, with the same result.

@@ -114,6 +114,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - ``n_tokens``, at least the end, and ``n_known``, those that occur in the training texts;
     - ``base_score``, the log10 probability of the tokens by their counts alone, each raised by 0.5;
     - ``score``, their log10 probability by the model, whose state runs through the whole text.
+
+    A null text counts as empty, and a repeated row is scored each time. Other columns are ignored.
     """
     log_total = float(np.log10(_smoothed_total(model.n_tokens, model.n_distinct)))
 

@@ -51,6 +51,7 @@ def with_copies(docs: DataFrame, size: Column, recipe: Recipe) -> DataFrame:
     What is taken from a source misses its target by at most half of one document. Null is a source like
     any other, and a null or negative ``size`` counts as 0. Rows with the same ``doc_id``, or with none and
     the same size, count each but are taken together. The result doesn't depend on the rows' order.
+    Other columns pass through, and an empty table stays empty.
     """
     source = F.col("source").cast("string")
     known_size = F.greatest(size.cast("bigint"), F.lit(0))

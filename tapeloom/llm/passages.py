@@ -58,7 +58,8 @@ def find_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFra
     same of the source. ``n_edits`` words differ. A document's passages may overlap.
 
     Words lie between ASCII white space, with A to Z in lower case. Rows without an id or a text take no
-    part. Rows with the same id are never each other's source, so repeated rows count once.
+    part. Rows with the same id are never each other's source, so repeated rows count once. Other columns
+    are ignored, and an empty table has no passages.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
 

@@ -48,7 +48,8 @@ def assign_shards(
     Rows with the same ``group``, a bigint, stay together, and the shards hold ascending groups, null last.
     No other such split has a smaller largest sum of ``size``. Among the splits that tie, cuts go where
     they even out the rest, and shards are empty only if there are too few groups. Slots go by group and
-    then by ``order``; repeated rows get one each. A null or negative size counts as 0.
+    then by ``order``; repeated rows get one each. A null or negative size counts as 0. All other columns
+    pass through, and an empty table stays empty.
 
     A span is split in ``2 ** split_bits`` at a time.
     """

@@ -79,7 +79,7 @@ def count_tokens(
     ``n_crossing`` tokens lie in several sections. The rule gives such a token to the ``first`` or ``last``
     of them, to the one with ``most`` of its characters, the first of equals, or will ``split`` it by
     characters. ``n_outside`` tokens lie in no section; with those of the sections they add up to all.
-    A null text counts as empty.
+    A null text counts as empty, and a long one is encoded whole. No row or other column affects another.
     """
     if rule not in get_args(Rule):
         raise ValueError(f"the rule must be one of {get_args(Rule)}")

@@ -73,7 +73,8 @@ def top_k(index: VectorIndex, queries: DataFrame, k: int = 5, block_queries: int
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the lower id, and with fewer
     than ``k`` other rows, all are given. Queries are screened like indexed rows. The shorter of two vectors
-    is filled up with zeros, and a score beyond 64 bits counts as the nearest one within.
+    is filled up with zeros, and a score beyond 64 bits counts as the nearest one within. An empty index
+    or query table gives no rows. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
