@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tapeloom.llm.arrays import bounds_of, distinct, from_lists, owners, to_lists
 from tapeloom.llm.frames import store_step
 from tapeloom.llm.words import in_pieces, pieces
-from tapeloom.sizing import cores
 from tapeloom.storage.scratch import scratch_scope
 
 _HASH_BITS = 22
@@ -82,13 +81,8 @@ def train_toxicity(
         .limit(max_examples)
     )
     with scratch_scope(docs.sparkSession):
-        examples = store_step(
-            docs.select("doc_id", "text")
-            .join(F.broadcast(sample), "doc_id")
-            .select("text", "label")
-            .repartition(cores(docs.sparkSession), "text")
-            .distinct()
-        )
+        labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+        examples = store_step(labelled.select("text", "label").distinct())
         telling = _most_telling(_count_ngrams(examples, lengths), max_features)
         telling = telling.filter(np.cumsum(telling["n_texts"].to_numpy()) <= max_entries)
         features, ratios = telling["feature"].to_numpy(), telling["ratio"].to_numpy()
