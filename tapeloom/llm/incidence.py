@@ -12,7 +12,7 @@ _DENSE_SPEED = 128
 _PANEL_COLUMNS = 2048
 
 
-def overlap_counts(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+def overlap_counts(left: pa.Array, right: pa.Array) -> np.ndarray:
     """``left`` times the transpose of ``right``, where each row is given as the list of its columns.
 
     A sparse column adds 1 for each pair of its rows. Crowded ones are multiplied as dense panels.
@@ -51,7 +51,26 @@ def least_linked(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray
     return nodes, nodes[roots]
 
 
-def _by_column(rows: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def link_summary(linked: np.ndarray, left: np.ndarray, right: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each weighted node, the least node that it can reach, and the summed weight of its neighbours.
+
+    ``linked`` has a row for each of the nodes ``left`` and a column for each of ``right``. As in Boruvka's
+    algorithm, a node follows only one link out of its group at a time, so the links are never all listed.
+    """
+    nodes = roots = np.arange(len(weights))
+    neighbours = np.zeros_like(weights)
+    neighbours[left] += linked @ weights[right]
+    neighbours[right] += (linked * weights[left, None]).sum(axis=0)
+    while linked.any():
+        rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        one_end = np.concatenate((nodes, left[rows], right[columns]))
+        other_end = np.concatenate((roots, right[linked.argmax(axis=1)[rows]], left[linked.argmax(axis=0)[columns]]))
+        roots = least_linked(one_end, other_end)[1]
+        linked = linked & (roots[left, None] != roots[right])
+    return np.array([roots, neighbours])
+
+
+def _by_column(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     columns, bounds = from_lists(rows)
     order = np.argsort(columns.to_numpy())
     return columns.to_numpy()[order], owners(bounds)[order]

@@ -24,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.llm.arrays import bounds_of, changes, mix, owners, run_bounds, to_lists
+from tapeloom.llm.arrays import bounds_of, changes, from_lists, mix, owners, run_bounds, to_lists
 from tapeloom.llm.exchange import PARCELS, bucket_of, count_buckets, pack, repeated_records, unpack
 from tapeloom.llm.frames import document_key, join_narrow, store_outcome, store_step
-from tapeloom.llm.incidence import least_linked, overlap_counts
+from tapeloom.llm.incidence import least_linked, link_summary, overlap_counts
 from tapeloom.llm.words import Hashes, in_pieces, shingles, split_words
 from tapeloom.operators.components import component_roots
 from tapeloom.operators.frames import unused_name
@@ -35,6 +35,7 @@ from tapeloom.sizing import shuffle_partitions
 
 _ENTRY = np.dtype([("key", "<u4"), ("doc_id", "<i8")])
 _SET_HASH = ["set_sum", "set_mixed_sum"]
+_MIN_BLOCK_ROWS = 48
 _BLOCK_ENTRIES = 250_000
 _LINKS_PER_TASK = 1_000_000
 
@@ -51,7 +52,7 @@ class Likeness:
             raise ValueError("a shingle needs a word, and the percentage must be from 1 to 100")
 
 
-def link_documents(docs: DataFrame, likeness: Likeness = Likeness(), block_rows: int = 256) -> DataFrame:
+def link_documents(docs: DataFrame, likeness: Likeness = Likeness(), block_rows: int = 1024) -> DataFrame:
     """Group the documents that are linked, directly or through others. One row for each input row:
 
     - ``doc_id`` and ``text_hash``, the ``xxhash64`` of the text, tell the row;
@@ -61,13 +62,13 @@ def link_documents(docs: DataFrame, likeness: Likeness = Likeness(), block_rows:
 
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a
     shingle is one shingle. One that is null or has no word is linked with nothing. Repeated rows are
-    copies like any other.
+    copies like any other. ``block_rows`` bounds the rows of a block and has no effect on the result.
     """
 
     def steps() -> DataFrame:
         sets = store_step(_shingle_sets(docs, likeness))
         rows = store_step(_distinct_rows(sets))
-        products = store_step(_multiply(_tiles(rows, _homes(rows, likeness), block_rows), likeness))
+        products = store_step(_multiply(_blocks(rows, _homes(rows, likeness), block_rows), likeness))
         return _by_document(sets, _groups(rows, products))
 
     return store_outcome(docs.sparkSession, steps)
@@ -170,46 +171,49 @@ def _homes(rows: DataFrame, likeness: Likeness) -> DataFrame:
     return store_step(leading.join(homes, "shingle").groupBy("row", "size").agg(F.collect_set("home").alias("homes")))
 
 
-def _tiles(rows: DataFrame, homes: DataFrame, block_rows: int) -> DataFrame:
-    """Each row once for every pair of blocks, ``left`` and ``right``, in which it takes part."""
+def _blocks(rows: DataFrame, homes: DataFrame, block_rows: int) -> DataFrame:
+    """The ``members`` of each ``block`` of each ``home``, which has ``n_blocks``."""
     members = homes.withColumn("home", F.explode("homes"))
+    # Larger blocks are copied less often, but two of them shouldn't be more than a task's even share.
+    even_share = members.count() // shuffle_partitions(rows.sparkSession)
+    block_rows = min(block_rows, max(even_share // 2, _MIN_BLOCK_ROWS))
     n_blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_ENTRIES)).cast("int")
+    # A pair that shares several homes is counted in the least of them.
+    lesser_homes = F.filter("homes", lambda home: home < F.col("home"))
+    member = F.struct("row", "size", "copies", "shingles", lesser_homes.alias("lesser_homes"))
     return (
         members.join(store_step(members.groupBy("home").agg(n_blocks.alias("n_blocks"))), "home")
         .join(rows.select("row", "copies", "shingles").hint("merge"), "row")
-        .withColumn("block", F.pmod(F.hash("row"), "n_blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
-        .drop("n_blocks", "partner")
+        .groupBy("home", "n_blocks", F.pmod(F.hash("row"), "n_blocks").alias("block"))
+        .agg(F.collect_list(member).alias("members"))
     )
 
 
-def _multiply(tiles: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each tile and ``row`` with links there: their number, and the least row that they lead to."""
-
-    def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        home, *blocks = (part.as_py() for part in key)
-        left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in blocks)
-        rows, sizes, copies = (tile[name].to_numpy() for name in ("row", "size", "copies"))
-        overlap = overlap_counts(tile["shingles"].take(left), tile["shingles"].take(right))
-        linked = 100 * overlap >= likeness.percent * (sizes[left, None] + sizes[right] - overlap)
-        if blocks[0] == blocks[1]:
+def _multiply(blocks: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each pair of blocks and each ``row`` with links there: their number, and one row for their group."""
+
+    def multiply(key: tuple[pa.Scalar, ...], pair: pa.Table) -> pa.Table:
+        home, *numbers = (part.as_py() for part in key)
+        members, bounds = from_lists(pair["members"])
+        left, right = (np.flatnonzero(pair["block"].to_numpy()[owners(bounds)] == number) for number in numbers)
+        rows, sizes, copies = (members.field(name).to_numpy() for name in ("row", "size", "copies"))
+        overlap, met_before = (
+            overlap_counts(members.field(name).take(left), members.field(name).take(right))
+            for name in ("shingles", "lesser_homes")
+        )
+        linked = (100 * overlap >= likeness.percent * (sizes[left, None] + sizes[right] - overlap)) & (met_before == 0)
+        if numbers[0] == numbers[1]:
             linked = np.triu(linked, 1)
-        linked &= overlap_counts(tile["lesser_homes"].take(left), tile["lesser_homes"].take(right)) == 0
-        one, other = (side[places] for side, places in zip((left, right), linked.nonzero(), strict=True))
-        nodes, parents = least_linked(rows[one], rows[other])
-        n_links = np.zeros(len(nodes), np.int64)
-        np.add.at(n_links, np.searchsorted(nodes, rows[np.append(one, other)]), copies[np.append(other, one)])
-        return pa.table({"home": np.full(len(nodes), home), "row": nodes, "parent": parents, "n_links": n_links})
+        parents, n_links = link_summary(linked, left, right, copies)
+        found = {"home": np.full(len(rows), home), "row": rows, "parent": rows[parents], "n_links": n_links}
+        return pa.table({name: values[n_links > 0] for name, values in found.items()})
 
-    # A pair that shares several homes is counted in the least of them.
-    lesser_homes = F.filter("homes", lambda home: home < F.col("home"))
-    tile_key = ["home", "left", "right"]
+    pair_key = ["home", "left", "right"]
     return (
-        tiles.withColumn("lesser_homes", lesser_homes)
-        .drop("homes")
-        .repartition(shuffle_partitions(tiles.sparkSession), *tile_key)
-        .groupBy(*tile_key)
+        blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
+        .repartition(shuffle_partitions(blocks.sparkSession), *pair_key)
+        .groupBy(*pair_key)
         .applyInArrow(multiply, "home bigint, row bigint, parent bigint, n_links bigint")
     )
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tapeloom.llm.incidence import least_linked, overlap_counts
+from tapeloom.llm.incidence import least_linked, link_summary, overlap_counts
 from tapeloom.llm.jaccard import Likeness, drop_near_duplicates, link_documents
 from tapeloom.llm.jobs import jaccard_components
 from tapeloom.llm.jobs_sql import JACCARD_COMPONENTS
@@ -50,7 +50,7 @@ def brute_force(records, likeness):
 def test_the_sparse_and_the_dense_product_add_up_to_all_overlaps():
     random = Random(0)
     sets = [{*random.sample(range(5000), 2500), *random.sample(range(5000, 7000), 40)} for _ in range(60)] + [set()]
-    left, right = (pa.chunked_array([list(map(list, side))]) for side in (sets[:25], sets[25:]))
+    left, right = (pa.array(list(map(list, side))) for side in (sets[:25], sets[25:]))
     assert overlap_counts(left, right).tolist() == [[len(a & b) for b in sets[25:]] for a in sets[:25]]
 
 
@@ -61,6 +61,14 @@ def test_every_node_gets_the_least_of_its_component(links):
     assert dict(zip(*found)) == {node: min(reachable(node, neighbours)) for node in neighbours}
 
 
+@given(st.sets(st.tuples(st.integers(0, 7), st.integers(8, 19))))
+def test_a_block_of_links_is_summed_up_without_losing_any(links):
+    linked = np.array([[(a, b) in links for b in range(8, 20)] for a in range(8)])
+    neighbours = [[a + b - node for a, b in links if node in (a, b)] for node in range(20)]
+    found = link_summary(linked, np.arange(8), np.arange(8, 20), np.arange(20))
+    assert found.T.tolist() == [[min(reachable(node, neighbours)), sum(neighbours[node])] for node in range(20)]
+
+
 @pytest.mark.parametrize("likeness", [Likeness(3, 90), Likeness(1, 50)])
 def test_every_link_is_found_once_among_chains_crowds_and_odd_rows(spark, likeness, monkeypatch):
     monkeypatch.setattr("tapeloom.llm.jaccard._LINKS_PER_TASK", 300)
