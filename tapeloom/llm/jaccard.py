@@ -193,7 +193,7 @@ def _multiply(blocks: DataFrame, likeness: Likeness) -> DataFrame:
     """For each pair of blocks and each ``row`` with links there: their number, and one row for their group."""
 
     def multiply(key: tuple[pa.Scalar, ...], pair: pa.Table) -> pa.Table:
-        home, *numbers = (part.as_py() for part in key)
+        numbers = [part.as_py() for part in key[1:]]
         members, bounds = from_lists(pair["members"])
         left, right = (np.flatnonzero(pair["block"].to_numpy()[owners(bounds)] == number) for number in numbers)
         rows, sizes, copies = (members.field(name).to_numpy() for name in ("row", "size", "copies"))
@@ -205,7 +205,7 @@ def _multiply(blocks: DataFrame, likeness: Likeness) -> DataFrame:
         if numbers[0] == numbers[1]:
             linked = np.triu(linked, 1)
         parents, n_links = link_summary(linked, left, right, copies)
-        found = {"home": np.full(len(rows), home), "row": rows, "parent": rows[parents], "n_links": n_links}
+        found = {"row": rows, "parent": rows[parents], "n_links": n_links}
         return pa.table({name: values[n_links > 0] for name, values in found.items()})
 
     pair_key = ["home", "left", "right"]
@@ -214,7 +214,7 @@ def _multiply(blocks: DataFrame, likeness: Likeness) -> DataFrame:
         .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
         .repartition(shuffle_partitions(blocks.sparkSession), *pair_key)
         .groupBy(*pair_key)
-        .applyInArrow(multiply, "home bigint, row bigint, parent bigint, n_links bigint")
+        .applyInArrow(multiply, "row bigint, parent bigint, n_links bigint")
     )
 
 
@@ -225,7 +225,7 @@ def _roots(products: DataFrame) -> DataFrame:
         return pa.table(list(least_linked(links["row"].to_numpy(), links["parent"].to_numpy())), ["row", "parent"])
 
     links = products.where(F.col("row") != F.col("parent"))
-    lot = F.pmod(F.hash("home"), F.lit(1 + links.count() // _LINKS_PER_TASK)).alias("lot")
+    lot = F.pmod(F.hash("row"), F.lit(1 + links.count() // _LINKS_PER_TASK)).alias("lot")
     stars = links.select(lot, "row", "parent").groupBy("lot").applyInArrow(contract, "row bigint, parent bigint")
     return component_roots(stars).withColumnRenamed("node", "row")
 
