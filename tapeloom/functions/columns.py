@@ -21,3 +21,12 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the order given."""
     names = [F.when(holds, name).otherwise("") for name, holds in conditions.items()]
     return F.array_remove(F.array(*names), "")
+
+
+def exact_sum(bigint: str) -> Column:
+    """The sum of the named column as a decimal, which can't overflow.
+
+    Three 64-bit sums, each of a third of the bits, take far less time per row than one of decimals.
+    """
+    low, middle, high = f"{bigint} & {2**21 - 1}", f"({bigint} >> 21) & {2**21 - 1}", f"{bigint} >> 42"
+    return F.expr(f"sum({high}) * {2**42}BD + sum({middle}) * {2**21}BD + sum({low})")

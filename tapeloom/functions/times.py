@@ -23,7 +23,9 @@ def date_literal(day: date) -> Column:
 
 def is_one_of(column: str, days: Iterable[date]) -> Column:
     """Whether the named date column holds one of the days."""
-    return F.col(column).isin([date_literal(day) for day in days])
+    # As one text, years of days take a single call to the JVM.
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
 
 
 def period_start(time: str, period: str) -> Column:

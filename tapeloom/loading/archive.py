@@ -144,8 +144,11 @@ class _Run:
         quotes = self.landed.read_days(days)
         files = unite(new_files, quotes.where(F.col("batch") != batch).select(*FILE_COLUMNS).distinct())
         summary = materialize(self._summarize(quotes, files))
-        self.sightings.replace(combine_sightings(unite(self.sightings.read(), sightings_in(summary))))
-        companies = store_listings(self.warehouse, self._listings(summary, days))
+        sightings = combine_sightings(unite(self.sightings.read(), sightings_in(summary)))
+        listings = listings_of(sightings) if self.company_rule == "latest" else self._by_feed(summary, days)
+        companies, _ = run_together(
+            self.spark, partial(store_listings, self.warehouse, listings), partial(self.sightings.replace, sightings)
+        )
 
         still_by_day = can_broadcast(company_ids(companies))
         run_together(
@@ -174,9 +177,7 @@ class _Run:
     def _in_order(self, quotes: DataFrame) -> DataFrame:
         return ordered_within_instants(quotes, quotes.select(*FILE_COLUMNS).distinct(), self.feeds)
 
-    def _listings(self, summary: DataFrame, days: Sequence[date]) -> DataFrame:
-        if self.company_rule == "latest":
-            return listings_of(self.sightings.read())
+    def _by_feed(self, summary: DataFrame, days: Sequence[date]) -> DataFrame:
         other_days = self.landed.read_with_period().where(~is_one_of("day", days))
         quotes = unite(summary, self._in_order(other_days)) if other_days.inputFiles() else summary
         return listings_by_feed(quotes, self.feeds)

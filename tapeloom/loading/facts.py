@@ -17,6 +17,7 @@ from tapeloom.functions.times import day_of, is_one_of
 from tapeloom.operators.companies import merge_listings
 from tapeloom.operators.facts import MAX_VOLUME, finish_bars, for_bar_table, partial_bars, ticks
 from tapeloom.operators.frames import days_in, unite
+from tapeloom.partitioning import spread
 from tapeloom.runtime import run_together, small_frame
 from tapeloom.storage.scratch import materialize, scratch_scope
 from tapeloom.storage.tables import DatedTable, Store, Table
@@ -63,7 +64,8 @@ def store_bars(warehouse: Warehouse, partials: DataFrame, companies: DataFrame,
 def replace_bars(warehouse: Warehouse, quotes: DataFrame, companies: DataFrame, days: Sequence[date]) -> None:
     """Make the bars of the quotes all that are stored for the days."""
     with scratch_scope(warehouse.spark):
-        store_bars(warehouse, materialize(partial_bars(quotes, "date", day_of("ts"))), companies, days)
+        needed = spread(quotes.select("seq", "ts", "symbol", "last_raw", "volume"), "seq")
+        store_bars(warehouse, materialize(partial_bars(needed, "date", day_of("ts"))), companies, days)
 
 
 def replace_days(warehouse: Warehouse, quotes: DataFrame, companies: DataFrame, days: Sequence[date]) -> None:

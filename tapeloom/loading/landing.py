@@ -18,8 +18,8 @@ from tapeloom.storage.tables import DatedTable, Store, Table
 
 FILE_COLUMNS = ("path", "feed", "ts")
 
-# A landed quote's ``seq`` ends in its row number. Before that comes its file's place, perhaps after its feed's.
-_ROW_BITS, _FILE_BITS = 31, 22
+# A landed quote's ``seq`` ends in its row number. Before that comes its file's place.
+_ROW_BITS = 31
 
 
 def landed_quotes_table(store: Store, name: str = "landed_quotes") -> DatedTable:
@@ -56,12 +56,14 @@ def land_archive(archive: Archive, store: Store) -> tuple[DataFrame, DataFrame]:
 def ordered_within_instants(quotes: DataFrame, files: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """Add a ``seq`` that orders the landed quotes of one instant by feed, path and row.
 
-    Of their ``files``, only the rare ones that share a feed and time with another are joined. A file
-    that lands later can raise a quote's ``seq``, but never lower it.
+    It is made of the feed's rank and the row. Only at the rare instants for which a feed has several of
+    the ``files`` does it take a join, to move the later files up. A file that lands later can thus raise a
+    quote's ``seq``, but never lower it.
     """
-    place = F.dense_rank().over(Window.partitionBy("feed", "ts").orderBy("path")) - 1
+    rank, instant = feed_rank(F.col("feed"), feeds), Window.partitionBy("ts")
+    place = F.dense_rank().over(instant.orderBy(rank, "path")) - F.dense_rank().over(instant.orderBy(rank))
     followers = files.select("path", place.alias("place")).where(F.col("place") > 0)
-    file_order = F.shiftleft(feed_rank(F.col("feed"), feeds), _FILE_BITS) + F.zeroifnull("place")
+    file_order = rank + F.zeroifnull("place")
     ordered = lookup(quotes, followers, "path").withColumn("seq", F.shiftleft(file_order, _ROW_BITS) + F.col("row_no"))
     return ordered.drop("place")
 

@@ -14,7 +14,7 @@ from tapeloom.functions.feeds import FEEDS, feed_rank, is_savings_plan
 from tapeloom.functions.symbols import market_of
 from tapeloom.functions.times import day_of
 from tapeloom.operators.frames import unite
-from tapeloom.operators.quotes import last_quotes, stamped
+from tapeloom.operators.quotes import daily_namings, stamped
 from tapeloom.operators.series import number_rows
 from tapeloom.operators.skew import lookup
 
@@ -43,7 +43,7 @@ def listings_of(combined: DataFrame) -> DataFrame:
 
 def latest_listings(quotes: DataFrame) -> DataFrame:
     """Each symbol under its latest name, eligible if the savings-plan feed ever carried it."""
-    return listings_of(sightings_in(last_quotes(quotes, ["symbol", "name", "feed"])))
+    return listings_of(sightings_in(daily_namings(quotes)))
 
 
 def day_edge_times(snapshots: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
@@ -89,7 +89,7 @@ def listings_by_feed(quotes: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFra
 def compare_listing_rules(quotes: DataFrame) -> DataFrame:
     """The symbols that ``listings_by_feed`` loses or describes otherwise than ``latest_listings``."""
     latest = (
-        last_quotes(quotes, ["symbol", "name", "feed"], F.count_if(F.col("volume") > 0).alias("n_ticks"))
+        daily_namings(quotes, F.count_if(F.col("volume") > 0).alias("n_ticks"))
         .where(F.col("symbol").isNotNull())
         .groupBy("symbol")
         .agg(*sighting(), F.sum("n_ticks").alias("n_ticks"))

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.functions.columns import names_where
+from tapeloom.functions.columns import exact_sum, names_where
 from tapeloom.functions.prices import finite, is_finite
 from tapeloom.functions.symbols import is_one_company
 from tapeloom.functions.times import day_of, each_period, time_slot
 from tapeloom.operators.companies import with_company_id
-from tapeloom.operators.quotes import last_quotes, stamped, with_price, with_quoted_number
+from tapeloom.operators.quotes import (
+    first_stamped,
+    last_quotes,
+    last_stamped,
+    stamped,
+    with_price,
+    with_quoted_number,
+)
 from tapeloom.operators.skew import lookup
 
 PRICES = ("open", "high", "low", "close")
@@ -35,7 +42,7 @@ def partial_bars(quotes: DataFrame, period: str, start: Column) -> DataFrame:
     volume. Partial bars of separate deliveries can be merged.
     """
     quotes = quotes.where(F.col("symbol").isNotNull()).withColumn(period, start)
-    return _summarize(quotes, ["symbol", period]).drop("ts", "seq")
+    return _summarize(quotes, ["symbol"], period).drop("ts", "seq")
 
 
 def merge_partial_bars(partials: DataFrame, period: str, *more: str) -> DataFrame:
@@ -65,7 +72,7 @@ def symbol_days(quotes: DataFrame, *more: str) -> DataFrame:
 
     Each row also stands for its last quote, so names can be told from this single scan too.
     """
-    return _summarize(quotes.withColumn("date", day_of("ts")), ["symbol", "date", "name", *more])
+    return _summarize(quotes.withColumn("date", day_of("ts")), ["symbol", "name", *more], "date")
 
 
 def named_daily_bars(quotes: DataFrame) -> DataFrame:
@@ -140,22 +147,16 @@ def narrow_types(quotes: DataFrame, companies: DataFrame) -> DataFrame:
     return wide.withColumns({**narrow, "overflowed": overflowed})
 
 
-def _summarize(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A partial bar for each group, with the ``ts`` and ``seq`` of its last quote."""
-    has_price = F.col("price").isNotNull()
-
-    def stamped_price(extreme: Callable[..., Column], pick: Callable[..., Column]) -> Column:
-        picked = [pick(name, F.when(has_price, F.col("_order"))).alias(name) for name in ("seq", "price")]
-        time = extreme(F.when(has_price, F.col("ts")))
-        return F.when(F.max("price").isNotNull(), F.struct(time.alias("ts"), *picked))
-
+def _summarize(quotes: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+    """A partial bar for each group and period, with the ``ts`` and ``seq`` of its last quote."""
     return last_quotes(
         with_price(quotes),
         keys,
-        stamped_price(F.min, F.min_by).alias("first"),
-        stamped_price(F.max, F.max_by).alias("last"),
+        period,
+        first_stamped("price", period).alias("first"),
+        last_stamped("price", period).alias("last"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.sum(F.col("volume").cast("decimal(28,0)")).alias("volume"),
+        exact_sum("volume").alias("volume"),
         F.count("*").alias("n_quotes"),
     )

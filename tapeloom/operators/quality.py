@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tapeloom.functions.prices import price_marker
 from tapeloom.functions.symbols import SYMBOL_PATTERN, is_well_formed
 from tapeloom.functions.times import day_of
-from tapeloom.operators.quotes import last_quotes, with_price
+from tapeloom.operators.quotes import daily_namings, with_price
 from tapeloom.operators.skew import lookup
+from tapeloom.partitioning import spread
 from tapeloom.runtime import run_together
 from tapeloom.storage.scratch import materialize
 
@@ -63,8 +64,9 @@ def malformed_symbols(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataF
 
 def name_uses(quotes: DataFrame) -> DataFrame:
     """Per symbol and name, how often and when it was quoted."""
-    uses = last_quotes(_named(quotes), ["symbol", "name"], *_usage())
-    return uses.withColumn("last_use", F.struct("ts", "seq")).drop("ts", "seq")
+    merge = {"n_quotes": F.sum, "first_ts": F.min, "last_ts": F.max}
+    days = daily_namings(_named(quotes), *_usage()).groupBy("symbol", "name")
+    return days.agg(*(f(name).alias(name) for name, f in merge.items()), F.max(F.struct("ts", "seq")).alias("last_use"))
 
 
 def renames(uses: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ def with_verdict(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
         .when(_not_positive("price"), "price")
         .when(F.col("volume") < 0, "volume")
     )
-    checked = materialize(with_price(quotes).withColumn("verdict", fault))
+    checked = materialize(with_price(spread(quotes, "seq")).withColumn("verdict", fault))
     sound = checked.where(F.col("verdict").isNull())
     repeats = repeated_instants(sound).drop("n_rows")
     names = _latest_names(name_uses(sound)).withColumn("latest_name", F.upper("latest_name"))

@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.columns import computed_once
 from tapeloom.functions.prices import bare_price, decimal_number, finite, is_finite
+from tapeloom.functions.times import day_of
+
+# Room for a day and a half of seconds and for 70 trillion quotes, in a positive 64-bit number.
+_SECOND_BITS, _SEQ_BITS = 17, 46
+
+# How the time since the period's start, and ``seq``, come back out of either order key.
+_WIDE_SEQ = f"bigint(pmod({{key}} + {2**63}BD, {2**64}BD) - {2**63}BD)"
+_KEY_PARTS = {
+    "_narrow": (f"INTERVAL 1 SECOND * shiftright({{key}}, {_SEQ_BITS})", f"{{key}} & {2**_SEQ_BITS - 1}"),
+    "_wide": (f"INTERVAL 1 MICROSECOND * (({{key}} - {_WIDE_SEQ}) div {2**64}BD)", _WIDE_SEQ),
+}
 
 
 def with_quoted_number(quotes: DataFrame) -> DataFrame:
@@ -36,16 +47,54 @@ def stamped(column: str) -> Column:
     return F.when(F.col(column).isNotNull(), F.struct("ts", "seq", column))
 
 
-def quote_order() -> Column:
-    """One number that orders any quotes by ``ts``, then ``seq``.
+def last_quotes(quotes: DataFrame, keys: Sequence[str], period: str, *more: Column) -> DataFrame:
+    """For each group and period, the ``ts`` and ``seq`` of its last quote, found by hashing instead of sorting.
 
-    Unlike a struct it has a fixed width, so Spark aggregates by hashing instead of sorting all quotes.
-    """
-    seconds = F.expr("ts - TIMESTAMP_NTZ '1970-01-01'").cast("decimal(18,6)")
-    return (seconds * 10**6).cast("decimal(18,0)") * F.expr(f"{2**64}BD") + F.col("seq")
+    ``period`` names the column with the start of each quote's period. Further aggregates may use
+    ``first_stamped`` and ``last_stamped``.
 
-
-def last_quotes(quotes: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """For each group, the ``ts`` and ``seq`` of its last quote. Further aggregates may use ``_order``."""
-    last = F.max("ts").alias("ts"), F.max_by("seq", "_order").alias("seq")
-    return quotes.withColumn("_order", computed_once(quote_order())).groupBy(*keys).agg(*last, *more)
+    Hashing takes an order key of fixed width. Most quotes have a whole second and a modest ``seq``, which
+    fit in 64 bits. Only the others pay for a 38-digit key, and the two winners meet at the end.
+    """
+    elapsed, seq = F.col("ts") - F.col(period).cast("timestamp_ntz"), F.col("seq")
+    second = elapsed.cast("bigint")
+    fits = (
+        (elapsed == second.cast("interval second"))
+        & second.between(0, 2**_SECOND_BITS - 1)
+        & seq.between(0, 2**_SEQ_BITS - 1)
+    )
+    wide = (elapsed.cast("decimal(18,6)") * 10**6).cast("decimal(18,0)") * F.expr(f"{2**64}BD") + seq
+    return (
+        quotes.withColumn("_narrow", F.when(fits, F.shiftleft(second, _SEQ_BITS) + seq))
+        .withColumn("_wide", F.when(F.col("_narrow").isNull(), wide))
+        .groupBy(*keys, period)
+        .agg(F.greatest(*_winners("max", period)).alias("_last"), *more)
+        .select("*", "_last.ts", "_last.seq")
+        .drop("_last")
+    )
+
+
+def first_stamped(column: str, period: str) -> Column:
+    """Within ``last_quotes``, the least of the ``stamped`` values of a fixed-width column."""
+    return F.least(*_winners("min", period, column))
+
+
+def last_stamped(column: str, period: str) -> Column:
+    """Within ``last_quotes``, the greatest of the ``stamped`` values of a fixed-width column."""
+    return F.greatest(*_winners("max", period, column))
+
+
+def daily_namings(quotes: DataFrame, *more: Column) -> DataFrame:
+    """The ``last_quotes`` of each symbol, name, feed and ``date``: all that it takes to follow names."""
+    return last_quotes(quotes.withColumn("date", day_of("ts")), ["symbol", "name", "feed"], "date", *more)
+
+
+def _winners(extreme: str, period: str, column: str | None = None) -> list[Column]:
+    """For either key, its ``min`` or ``max`` as ``(ts, seq, column)``, among the quotes that have the column."""
+    winners = []
+    for key, (elapsed, seq) in _KEY_PARTS.items():
+        order = f"if({column} IS NULL, NULL, {key})" if column else key
+        best, value = f"{extreme}({order})", f", {extreme}_by({column}, {order}) AS {column}" if column else ""
+        fields = f"CAST({period} AS timestamp_ntz) + {elapsed} AS ts, {seq} AS seq{value}".format(key=best)
+        winners.append(F.expr(f"if({best} IS NULL, NULL, struct({fields}))"))
+    return winners

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,16 +75,17 @@ def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None
 def load_ticks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the traded quotes as ticks, replacing all that was stored for the quotes' days."""
     quotes, companies = read_tables(spark, data_dir, "raw_quotes", "companies")
-    stocks = Warehouse(spark, output_dir).stocks
-    stocks.replace_days(ticks(quotes, companies), days_in(quotes))
-    return stocks.read()
+    warehouse = Warehouse(spark, output_dir)
+    days = _days_to_clear(warehouse, "stocks", quotes)
+    warehouse.stocks.replace_days(ticks(quotes, companies), days)
+    return warehouse.stocks.read()
 
 
 def load_daily_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the quotes as daily bars, replacing all that was stored for the quotes' days."""
     quotes, companies = read_tables(spark, data_dir, "raw_quotes", "companies")
     warehouse = Warehouse(spark, output_dir)
-    replace_bars(warehouse, quotes, companies, days_in(quotes))
+    replace_bars(warehouse, quotes, companies, _days_to_clear(warehouse, "daystocks", quotes))
     return warehouse.daystocks.read()
 
 
@@ -155,3 +157,8 @@ def repair_double_load(spark: SparkSession, data_dir: str, output_dir: str | Non
         .groupBy(F.col("surviving_id").alias("id"), "symbol")
         .agg(F.count("*").alias("n_merged"), *(F.zeroifnull(F.sum(name)).alias(name) for name in tables))
     )
+
+
+def _days_to_clear(warehouse: Warehouse, table: str, quotes: DataFrame) -> list[date]:
+    """The quotes' days, or none if the table is new, which saves a scan."""
+    return days_in(quotes) if warehouse.has_table(table) else []

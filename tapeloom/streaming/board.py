@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.times import day_of
-from tapeloom.operators.quotes import last_quotes, only_priced
+from tapeloom.operators.quotes import last_quotes, last_stamped, only_priced
 from tapeloom.storage.buckets import BucketedTable
 from tapeloom.storage.scratch import materialize
 from tapeloom.storage.tables import Store
@@ -35,8 +35,8 @@ class QuoteBoard(StreamJob):
         return priced.select("symbol", day_of("ts").alias("day"), "ts", "seq", "price")
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        closes = last_quotes(rows, ["symbol", "day"], F.max_by("price", "_order").alias("price"))
-        closes = materialize(closes.select("symbol", F.struct("ts", "seq", "price").alias("quote")))
+        closes = last_quotes(rows, ["symbol"], "day", last_stamped("price", "day").alias("quote"))
+        closes = materialize(closes.select("symbol", "quote"))
         buckets = self.board.buckets_of(closes)
         if not buckets:
             return
