@@ -85,7 +85,7 @@ class CompactedTable:
         return sorted(folder for folder in folders if paths.exists(self._store.spark, folder))
 
     def _days(self) -> dict[date, _Day]:
-        """Like Spark's own listing of a table, this takes an entry for each file on the driver."""
+        """Like Spark's own listing of a table, this holds an entry for each file in memory."""
         delivered = Counter(tuple(file.split("/")[-3:-1]) for file in self.deliveries.read().inputFiles())
         merges = self._ledger.read().collect()
         replaced = {folder for merge in merges for folder in merge.replaced}
