@@ -52,19 +52,22 @@ class Vocabulary:
     """The content of a tokenizer's file, which goes to the tasks so that they need no copy of it."""
 
     content: bytes
-    is_rank_file: bool
+    ending: str
 
     @classmethod
     def read(cls, name: str, folder: str | None = None) -> Vocabulary:
-        """Read a ``.tiktoken`` rank file or a ``tokenizers`` JSON file, by default from ``$TOKENIZER_DIR``."""
+        """Read a ``.tiktoken`` rank file, a ``tokenizers`` JSON file or a SentencePiece ``.model``.
+
+        The folder is by default ``$TOKENIZER_DIR``.
+        """
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        if path.suffix not in (".tiktoken", ".json"):
-            raise ValueError(f"{name} is neither a .tiktoken nor a .json file")
-        return cls(path.read_bytes(), path.suffix == ".tiktoken")
+        if path.suffix not in _ENCODERS:
+            raise ValueError(f"{name} must end in one of {', '.join(_ENCODERS)}")
+        return cls(path.read_bytes(), path.suffix)
 
     def encoder(self) -> Callable[[list[str]], _Spans]:
         """A function that gives the spans of the texts' tokens. Special tokens' names are ordinary text."""
-        return _rank_encoder(self.content) if self.is_rank_file else _json_encoder(self.content)
+        return _ENCODERS[self.ending](self.content)
 
 
 def count_tokens(
@@ -139,14 +142,34 @@ def _json_encoder(content: bytes) -> Callable[[list[str]], _Spans]:
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> _Spans:
-        offsets = [tokenizer.encode(text, add_special_tokens=False).offsets for text in texts]
-        bounds = bounds_of([len(own) for own in offsets])
-        spans = np.array(list(chain.from_iterable(offsets)), np.int64).reshape(-1, 2)
-        return _Spans(*(spans.T + bounds_of([len(text) for text in texts])[owners(bounds)]), bounds)
+        return _end_to_end(texts, [tokenizer.encode(text, add_special_tokens=False).offsets for text in texts])
+
+    return encode
+
+
+def _sentencepiece_encoder(content: bytes) -> Callable[[list[str]], _Spans]:
+    from sentencepiece import SentencePieceProcessor
+
+    processor = SentencePieceProcessor(model_proto=content)
+
+    def encode(texts: list[str]) -> _Spans:
+        spans = _end_to_end(texts, [processor.encode(text, return_type="offset_mapping")["offsets"] for text in texts])
+        # A character's leading bytes, and the blank put before a text, have no width. They go with what follows.
+        return spans._replace(ends=np.maximum(spans.ends, spans.starts + 1))
 
     return encode
 
 
+_ENCODERS = {".tiktoken": _rank_encoder, ".json": _json_encoder, ".model": _sentencepiece_encoder}
+
+
+def _end_to_end(texts: list[str], offsets: list[list[tuple[int, int]]]) -> _Spans:
+    """Each text's own offsets, counted on through all the texts."""
+    bounds = bounds_of([len(own) for own in offsets])
+    spans = np.array(list(chain.from_iterable(offsets)), np.int64).reshape(-1, 2)
+    return _Spans(*(spans.T + bounds_of([len(text) for text in texts])[owners(bounds)]), bounds)
+
+
 def _matches(pattern: re.Pattern, texts: list[str]) -> pa.Array:
     found = [[(match.lastgroup, *match.span()) for match in pattern.finditer(text)] for text in texts]
     return pa.array(found, pa.list_(pa.struct({"name": pa.string(), "start": pa.int64(), "end": pa.int64()})))

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tapeloom.llm.jobs import sentence_tokens
@@ -61,6 +62,18 @@ def test_fields_are_encoded_together_so_a_token_may_span_two(spark, file):
     assert counts == (1, 1, 0, [("head", 0, 2, 0), ("body", 2, 11, 1), ("note", 11, 11, 0)])
 
 
+def test_sentencepiece_gives_the_bytes_of_a_rare_character_to_its_own_line(spark):
+    pieces = Vocabulary.read("piece_bpe_32k.model")
+    processor = SentencePieceProcessor(model_proto=pieces.content)
+    texts = ["𠜎\n𠜎", None, "", " ", "  héllo 😀\n\n<s> world ", "word\n" * 10**4]
+
+    found = counts_of(docs_of(spark, enumerate(texts)), "text", LINES, pieces)
+
+    assert [part.n_tokens for part in found[0].sections] == [1 + 4 + 1, 4]
+    for text, row in zip(texts, found, strict=True):
+        assert row.n_tokens == sum(part.n_tokens for part in row.sections) == len(processor.encode(text or ""))
+
+
 def test_odd_sections_are_cut_to_the_text_and_to_each_other(spark, ranks):
     parts = "array(('late', 5, 99), ('early', NULL, 7), NULL, ('reversed', 9, 2))"
     table = spark.sql(f"SELECT 'one two three' AS text, {parts} AS parts UNION ALL SELECT 'one', NULL")
