@@ -9,19 +9,20 @@ out those blocks without losing a link:
    least row that leads with a shingle is the *home* of all that do, so linked rows share a home.
 3. The rows of a home are cut into blocks of bounded size. Each pair of blocks is multiplied in a task
    of its own, which reports link counts and a spanning forest instead of pairs.
+4. Where only the groups are wanted, rows that are known to be in one group aren't multiplied.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.llm.arrays import bounds_of, changes, from_lists, mix, owners, run_bounds, to_lists
@@ -37,6 +38,7 @@ _ENTRY = np.dtype([("key", "<u4"), ("doc_id", "<i8")])
 _SET_HASH = ["set_sum", "set_mixed_sum"]
 _MIN_BLOCK_ROWS = 48
 _BLOCK_ENTRIES = 250_000
+_PIVOTS_PER_HOME = 128
 _LINKS_PER_TASK = 1_000_000
 
 
@@ -52,7 +54,9 @@ class Likeness:
             raise ValueError("a shingle needs a word, and the percentage must be from 1 to 100")
 
 
-def link_documents(docs: DataFrame, likeness: Likeness = Likeness(), block_rows: int = 1024) -> DataFrame:
+def link_documents(
+    docs: DataFrame, likeness: Likeness = Likeness(), block_rows: int = 1024, count_links: bool = True
+) -> DataFrame:
     """Group the documents that are linked, directly or through others. One row for each input row:
 
     - ``doc_id`` and ``text_hash``, the ``xxhash64`` of the text, tell the row;
@@ -63,13 +67,23 @@ def link_documents(docs: DataFrame, likeness: Likeness = Likeness(), block_rows:
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a
     shingle is one shingle. One that is null or has no word is linked with nothing. Repeated rows are
     copies like any other. ``block_rows`` bounds the rows of a block and has no effect on the result.
+
+    Counting the links among different near copies takes work that grows with their square. Without
+    ``count_links`` there is no ``n_links``; the groups are the same, and a close-knit one costs only its size.
     """
 
     def steps() -> DataFrame:
         sets = store_step(_shingle_sets(docs, likeness))
         rows = store_step(_distinct_rows(sets))
-        products = store_step(_multiply(_blocks(rows, _homes(rows, likeness), block_rows), likeness))
-        return _by_document(sets, _groups(rows, products))
+        members = _homes(rows, likeness).withColumn("home", F.explode("homes"))
+
+        def multiply(chosen: DataFrame, is_open: Column) -> DataFrame:
+            return store_step(_multiply(_blocks(rows, chosen, is_open, block_rows), likeness))
+
+        if count_links:
+            return _by_document(sets, _groups(rows, multiply(members, F.lit(True))))
+        products = _spanning_products(members, multiply, min(block_rows, _PIVOTS_PER_HOME))
+        return _by_document(sets, _groups(rows, products)).drop("n_links")
 
     return store_outcome(docs.sparkSession, steps)
 
@@ -77,7 +91,8 @@ def link_documents(docs: DataFrame, likeness: Likeness = Likeness(), block_rows:
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Keep the first document of each group of ``link_documents``, unchanged and only once."""
     key, rank = unused_name(docs, "key"), unused_name(docs, "rank")
-    firsts = link_documents(docs, likeness).where("is_first").select(F.struct("doc_id", "text_hash").alias(key))
+    groups = link_documents(docs, likeness, count_links=False)
+    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias(key))
     others = docs.drop("text").columns
     repeats = Window.partitionBy(key).orderBy(F.struct(*(docs[f"`{name}`"] for name in others)).cast("string"))
     return (
@@ -171,20 +186,50 @@ def _homes(rows: DataFrame, likeness: Likeness) -> DataFrame:
     return store_step(leading.join(homes, "shingle").groupBy("row", "size").agg(F.collect_set("home").alias("homes")))
 
 
-def _blocks(rows: DataFrame, homes: DataFrame, block_rows: int) -> DataFrame:
-    """The ``members`` of each ``block`` of each ``home``, which has ``n_blocks``."""
-    members = homes.withColumn("home", F.explode("homes"))
+def _spanning_products(
+    members: DataFrame, multiply: Callable[[DataFrame, Column], DataFrame], n_pivots: int
+) -> DataFrame:
+    """Enough of the product to connect every group.
+
+    About ``n_pivots`` rows of each home first meet all of it, which connects most of a crowd of near copies.
+    Of the other rows, those outside the home's largest group then meet all. Any pair left is connected.
+    """
+    strides = store_step(members.groupBy("home").agg(F.ceil(F.count("*") / n_pivots).alias("stride")))
+    members = members.join(strides, "home")
+    is_pivot = F.pmod(F.xxhash64("row"), "stride") == 0
+    products = multiply(members, is_pivot)
+    if strides.where(F.col("stride") > 1).isEmpty():
+        return products
+    others = store_step(_with_roots(members.where(~is_pivot), products))
+    group_sizes = others.groupBy("home", "root").count()
+    largest = store_step(group_sizes.groupBy("home").agg(F.max_by("root", "count").alias("largest")))
+    return products.union(multiply(others.join(largest, "home"), F.col("root") != F.col("largest")))
+
+
+def _blocks(rows: DataFrame, members: DataFrame, is_open: Column, block_rows: int) -> DataFrame:
+    """The ``members`` of each ``block`` of each ``home``, which has to meet the home's first ``n_partners``.
+
+    Open rows fill the first blocks and meet all rows. The others don't meet each other.
+    """
     # Larger blocks are copied less often, but two of them shouldn't be more than a task's even share.
     even_share = members.count() // shuffle_partitions(rows.sparkSession)
     block_rows = min(block_rows, max(even_share // 2, _MIN_BLOCK_ROWS))
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_ENTRIES)).cast("int")
+
+    def n_blocks(chosen: Column) -> Column:
+        size = F.when(chosen, F.col("size"))
+        return F.ceil(F.greatest(F.count(size) / block_rows, F.sum(size) / _BLOCK_ENTRIES)).cast("int")
+
+    layouts = members.groupBy("home").agg(n_blocks(is_open).alias("n_open"), n_blocks(~is_open).alias("n_closed"))
+    n_open, n_closed = F.col("n_open"), F.col("n_closed")
+    block = F.when(is_open, F.pmod(F.hash("row"), n_open)).otherwise(n_open + F.pmod(F.hash("row"), n_closed))
+    n_partners = F.when(is_open, n_open + n_closed).otherwise(n_open)
     # A pair that shares several homes is counted in the least of them.
     lesser_homes = F.filter("homes", lambda home: home < F.col("home"))
     member = F.struct("row", "size", "copies", "shingles", lesser_homes.alias("lesser_homes"))
     return (
-        members.join(store_step(members.groupBy("home").agg(n_blocks.alias("n_blocks"))), "home")
+        members.join(store_step(layouts.where(n_open > 0)), "home")
         .join(rows.select("row", "copies", "shingles").hint("merge"), "row")
-        .groupBy("home", "n_blocks", F.pmod(F.hash("row"), "n_blocks").alias("block"))
+        .groupBy("home", block.alias("block"), n_partners.alias("n_partners"))
         .agg(F.collect_list(member).alias("members"))
     )
 
@@ -210,7 +255,7 @@ def _multiply(blocks: DataFrame, likeness: Likeness) -> DataFrame:
 
     pair_key = ["home", "left", "right"]
     return (
-        blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
         .repartition(shuffle_partitions(blocks.sparkSession), *pair_key)
         .groupBy(*pair_key)
@@ -218,8 +263,8 @@ def _multiply(blocks: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _roots(products: DataFrame) -> DataFrame:
-    """The ``root`` of each linked ``row``. Bounded lots of links are first contracted to stars."""
+def _with_roots(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``root`` of each ``row``'s group. Bounded lots of links are first contracted to stars."""
 
     def contract(links: pa.Table) -> pa.Table:
         return pa.table(list(least_linked(links["row"].to_numpy(), links["parent"].to_numpy())), ["row", "parent"])
@@ -227,17 +272,16 @@ def _roots(products: DataFrame) -> DataFrame:
     links = products.where(F.col("row") != F.col("parent"))
     lot = F.pmod(F.hash("row"), F.lit(1 + links.count() // _LINKS_PER_TASK)).alias("lot")
     stars = links.select(lot, "row", "parent").groupBy("lot").applyInArrow(contract, "row bigint, parent bigint")
-    return component_roots(stars).withColumnRenamed("node", "row")
+    roots = component_roots(stars).withColumnRenamed("node", "row")
+    return rows.join(roots, "row", "left").withColumn("root", F.coalesce("root", "row"))
 
 
 def _groups(rows: DataFrame, products: DataFrame) -> DataFrame:
     """For each set that may link, the ``first`` document of its component and one copy's ``n_links``."""
     degrees = products.groupBy("row").agg(F.sum("n_links").alias("n_links"))
     placed = store_step(
-        rows.drop("shingles")
+        _with_roots(rows.drop("shingles"), products)
         .join(degrees, "row", "left")
-        .join(_roots(products), "row", "left")
-        .withColumn("root", F.coalesce("root", "row"))
         .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
     )
     firsts = store_step(placed.groupBy("root").agg(F.min("first").alias("first")))

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tapeloom.llm import jaccard
 from tapeloom.llm.incidence import least_linked, link_summary, overlap_counts
 from tapeloom.llm.jaccard import Likeness, drop_near_duplicates, link_documents
 from tapeloom.llm.jobs import jaccard_components
@@ -86,8 +87,31 @@ def test_every_link_is_found_once_among_chains_crowds_and_odd_rows(spark, likene
     records = [*enumerate(texts, -5), (3, texts[8]), (3, "same id"), (None, "no id"), (None, " ".join(base))]
 
     found = link_documents(docs_of(spark, records), likeness, block_rows=16)
+    groups = link_documents(docs_of(spark, records), likeness, block_rows=8, count_links=False)
 
-    assert_same_rows(rows(found, "doc_id", "n_shingles", "component_id", "n_links"), brute_force(records, likeness))
+    expected = list(brute_force(records, likeness))
+    assert_same_rows(rows(found, "doc_id", "n_shingles", "component_id", "n_links"), expected)
+    assert_same_rows(rows(groups, "doc_id", "n_shingles", "component_id"), [row[:3] for row in expected])
+
+
+def test_a_crowd_of_near_copies_is_grouped_without_comparing_all_its_pairs(spark, monkeypatch):
+    random, multiply, n_sent = Random(0), jaccard._multiply, []
+    base = random_words(random, 100)
+    crowd = [base + random_words(random, 2) for _ in range(2000)]
+    # Each of these links with its neighbours only, and the first also with the crowd.
+    trail = base + random_words(random, 80)
+    records = list(enumerate(map(" ".join, crowd + [trail[start : start + 100] for start in range(8, 81, 8)])))
+
+    def count_and_multiply(blocks, likeness):
+        n_sent.append(blocks.selectExpr("zeroifnull(sum(size(members) * n_partners))").first()[0])
+        return multiply(blocks, likeness)
+
+    monkeypatch.setattr(jaccard, "_multiply", count_and_multiply)
+    groups = link_documents(docs_of(spark, records), block_rows=16, count_links=False)
+
+    assert rows(groups, "doc_id", "component_id") == [(doc_id, 0) for doc_id, _ in records]
+    # The whole product would send each row to 125 blocks.
+    assert sum(n_sent) < 10 * len(records)
 
 
 def test_one_document_of_each_group_stays_and_the_threshold_itself_links(spark):
@@ -105,8 +129,9 @@ def test_one_document_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert_own_columns_kept(kept)
 
 
-def test_no_documents_have_no_links(spark):
-    assert link_documents(docs_of(spark, [])).isEmpty()
+@pytest.mark.parametrize("count_links", [True, False])
+def test_no_documents_have_no_links(spark, count_links):
+    assert link_documents(docs_of(spark, []), count_links=count_links).isEmpty()
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):
