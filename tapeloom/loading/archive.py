@@ -30,9 +30,12 @@ from tapeloom.loading.landing import (
 from tapeloom.operators.companies import (
     combine_sightings,
     company_ids,
+    day_edge_quotes,
     day_edge_times,
-    listings_by_feed,
+    last_listing_per_feed,
+    last_quote_per_feed,
     listings_of,
+    merge_feeds,
     sightings_in,
 )
 from tapeloom.operators.facts import PRICES, merge_partial_bars, symbol_days, ticks
@@ -52,6 +55,7 @@ COMPANY_RULES = ("latest", "by_feed")
 
 _NAMES_IN_ONE_FILE = 1_000_000
 _SIGHTINGS = "symbol string, pea boolean, naming struct<ts: timestamp_ntz, seq: bigint, name: string>"
+_LAST_EDGE_QUOTES = "feed string, symbol string, ts timestamp_ntz, seq bigint, name string"
 
 
 def load_archive(
@@ -69,8 +73,8 @@ def load_archive(
 
     Under the rule ``latest``, companies follow ``latest_listings``, and any split into runs gives
     the same warehouse but for the numbering of ids. Under ``by_feed`` they follow
-    ``listings_by_feed``, which reads the other days' quotes again; a later run then never takes back a
-    company or an eligibility that an earlier one stored.
+    ``listings_by_feed``; a later run then never takes back a company or an eligibility that an earlier
+    one stored.
     """
     if company_rule not in COMPANY_RULES:
         raise ValueError(f"company_rule must be one of {COMPANY_RULES}, not {company_rule!r}")
@@ -145,7 +149,7 @@ class _Run:
         files = unite(new_files, quotes.where(F.col("batch") != batch).select(*FILE_COLUMNS).distinct())
         summary = materialize(self._summarize(quotes, files))
         sightings = combine_sightings(unite(self.sightings.read(), sightings_in(summary)))
-        listings = listings_of(sightings) if self.company_rule == "latest" else self._by_feed(summary, days)
+        listings = self._latest(sightings) if self.company_rule == "latest" else self._by_feed(summary, days)
         companies, _ = run_together(
             self.spark, partial(store_listings, self.warehouse, listings), partial(self.sightings.replace, sightings)
         )
@@ -177,7 +181,27 @@ class _Run:
     def _in_order(self, quotes: DataFrame) -> DataFrame:
         return ordered_within_instants(quotes, quotes.select(*FILE_COLUMNS).distinct(), self.feeds)
 
+    def _latest(self, sightings: DataFrame) -> DataFrame:
+        """The listings under ``latest``. What runs under the other rule have noted goes out of date."""
+        if self.warehouse.has_table("last_edge_quotes"):
+            self.warehouse.save("last_edge_quotes", self.warehouse.read("last_edge_quotes").limit(0))
+        return listings_of(sightings)
+
     def _by_feed(self, summary: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The listings under ``by_feed``, from each feed's last day-edge quote of each symbol.
+
+        These are noted from run to run. Other days are read again only if there are no notes, or if a late
+        file has moved a day's edge away from a noted symbol.
+        """
+        notes = Table(self.warehouse, "last_edge_quotes", _LAST_EDGE_QUOTES)
+        edges = summary.where(F.col("edge").isNotNull())
         other_days = self.landed.read_with_period().where(~is_one_of("day", days))
-        quotes = unite(summary, self._in_order(other_days)) if other_days.inputFiles() else summary
-        return listings_by_feed(quotes, self.feeds)
+        if other_days.inputFiles():
+            noted, is_rebuilt = notes.read().withColumn("date", day_of("ts")), is_one_of("date", days)
+            withdrawn = noted.where(is_rebuilt).join(edges, ["feed", "symbol", "date"], "left_anti")
+            if noted.isEmpty() or not withdrawn.isEmpty():
+                edges = unite(edges, day_edge_quotes(self._in_order(other_days), self.feeds))
+            else:
+                edges = unite(edges, noted.where(~is_rebuilt))
+        notes.replace(last_quote_per_feed(edges))
+        return merge_feeds(last_listing_per_feed(notes.read()), self.feeds)

@@ -61,12 +61,21 @@ def day_edge_quotes(quotes: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFram
     return quotes.join(day_edge_times(quotes, feeds), ["feed", "ts"], "left_semi")
 
 
-def last_listing_per_feed(quotes: DataFrame) -> DataFrame:
-    """The listing in each feed's last quote of a symbol, unless that quote has no name."""
+def last_quote_per_feed(quotes: DataFrame) -> DataFrame:
+    """The ``ts``, ``seq`` and ``name`` of each feed's last quote of a symbol."""
     return (
         quotes.where(F.col("symbol").isNotNull())
         .groupBy("feed", "symbol")
-        .agg(F.max(F.struct("ts", "seq", "name"))["name"].alias("name"))
+        .agg(F.max(F.struct("ts", "seq", "name")).alias("quote"))
+        .select("feed", "symbol", "quote.*")
+    )
+
+
+def last_listing_per_feed(quotes: DataFrame) -> DataFrame:
+    """The listing in each feed's last quote of a symbol, unless that quote has no name."""
+    return (
+        last_quote_per_feed(quotes)
+        .drop("ts", "seq")
         .dropna(subset="name")
         .withColumns({"mid": market_of(F.col("symbol")), "pea": is_savings_plan(F.col("feed"))})
     )

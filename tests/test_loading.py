@@ -1,6 +1,8 @@
 """Loads give the same warehouse however they are split up, repeated or interrupted."""
 
 import json
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tapeloom.loading.archive import load_archive, loaded_bars
 from tapeloom.loading.bar_book import BarBook
 from tapeloom.loading.facts import DailyLoad, DaysFailed, LoadStopped, rejected_bars_table, replace_days, stored_per_day
+from tapeloom.loading.landing import landed_quotes_table
 from tapeloom.loading.repair import repair
 from tapeloom.plans.loads import frame_archive_load, load_daily_bars, load_ticks
 from tapeloom.sources.archive import Archive
@@ -250,6 +253,31 @@ def test_files_of_one_second_count_in_path_order_whichever_night_they_come(spark
     ]
 
 
+def test_a_nightly_load_by_feed_reads_other_days_only_when_its_notes_fall_short(spark, warehouse):
+    def names_after(*files, rule="by_feed"):
+        load_archive(archive_of(spark, files), warehouse, company_rule=rule)
+        return dict(rows(warehouse.companies.read(), "symbol", "name"))
+
+    def naming(time, symbol, name):
+        return snapshot(time, (symbol, name, 1, 1))
+
+    first_night = naming("1 09:00", "A", "FIRST"), naming("2 09:00", "B", "BETA"), naming("2 12:00", "A", "NOON")
+    assert names_after(*first_night)["A"] == "NOON"
+    # With this late file, noon is no longer an edge of its day.
+    assert names_after(naming("2 17:00", "B", "BETA"))["A"] == "FIRST"
+    assert names_after(naming("3 09:00", "A", "THIRD"), rule="latest")["A"] == "THIRD"
+    assert names_after(naming("4 09:00", "B", "BETA"))["A"] == "THIRD"
+
+    # Deliberately corrupted for the test, so that reading an earlier day would fail.
+    for file in landed_quotes_table(warehouse).read(end=day(3)).inputFiles():
+        Path(urlparse(file).path).write_bytes(b"ruined")
+    assert names_after(naming("4 17:00", "B", "LATE"), naming("5 09:00", "C", "NEW")) == {
+        "A": "THIRD",
+        "B": "LATE",
+        "C": "NEW",
+    }
+
+
 @pytest.mark.parametrize("job", [load_ticks, load_daily_bars])
 def test_a_reloaded_day_without_trades_ends_up_empty(spark, tmp_path, job):
     for delivery, quotes in enumerate([[quote("1 09:00"), quote("2 09:00")], [quote("2 09:00", volume=0)]]):
