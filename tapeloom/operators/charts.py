@@ -98,12 +98,9 @@ def name_menu(companies: DataFrame) -> DataFrame:
 
 
 def _chosen_bars(choice: DataFrame, bars: DataFrame) -> DataFrame:
-    """One row per series and bar. A date range counts only if both of its ends are given.
-
-    The rows are stored, so that looking for long series doesn't scan and join all bars a second time.
-    """
+    """One row per series and bar. A date range counts only if both of its ends are given."""
     start, end = F.col("start_date"), F.col("end_date")
-    return materialize(
+    return (
         lookup(bars, choice, "cid", "inner")
         .where(start.isNull() | end.isNull() | F.col("date").between(start, end))
         .drop("start_date", "end_date")

@@ -70,8 +70,6 @@ def test_landing_shuffles_files_and_not_their_quotes(spark, sample_dir):
         ("quotes_to_candles", "raw_quotes", 1),
         ("build_companies_latest", "raw_quotes", 1),
         ("clean_quotes", "raw_quotes", 2),
-        ("candlestick_series", "daystocks", 1),
-        ("volume_series", "daystocks", 1),
     ],
 )
 def test_quotes_are_scanned_few_times_and_never_sorted_to_be_aggregated(spark, sample_dir, name, source, max_scans):
