@@ -7,7 +7,7 @@ those, which leaves few enough for ordinary joins.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -58,30 +58,32 @@ def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
 
 def repeated_records(
     docs: DataFrame,
-    extract: Callable[[np.ndarray, pa.Array], tuple[np.ndarray, np.ndarray]],
+    extract: Callable[..., tuple[np.ndarray, np.ndarray]],
     dtype: np.dtype,
     n_buckets: int,
     finish: Callable[[np.ndarray], pa.RecordBatch],
     schema: str,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """What ``finish`` makes, bucket by bucket, of the records whose key occurs more than once.
 
     ``extract`` turns ids, none of them null, and texts into 64-bit keys and their records, whose
     field ``key`` holds at least the key's lower half. No repeated record is missed, but a few come
-    twice, and a shortened key lets a few others through.
+    twice, and a shortened key lets a few others through. ``extract`` is also given the ``extra`` columns.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in in_pieces(batches, _TEXT_BYTES_PER_PIECE):
             ids = piece["doc_id"].to_numpy()
-            yield _addressed(*extract(ids, piece["text"]), n_buckets, salt=mix(ids[:1].view(np.uint64)))
+            keys, records = extract(ids, piece["text"], *(piece[name] for name in extra))
+            yield _addressed(keys, records, n_buckets, salt=mix(ids[:1].view(np.uint64)))
 
     def receive(parcels: pa.Table) -> pa.Table:
         records = unpack(parcels, dtype)
         return pa.Table.from_batches([finish(records[_multiplicities(records["key"])[0] > 1])])
 
     # Sorted, a retried task cuts the same pieces, and so sends each record where it went before.
-    parcels = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text").mapInArrow(send, PARCELS)
+    parcels = docs.select("doc_id", "text", *extra).sortWithinPartitions("doc_id", "text").mapInArrow(send, PARCELS)
     return parcels.groupBy("bucket").applyInArrow(receive, schema)
 
 

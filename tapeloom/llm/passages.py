@@ -5,6 +5,8 @@
 2. Each seed is joined to its first occurrence in the corpus, never to all. A passage that a million
    documents share thus makes a million matches.
 3. The matches between two documents are chained, and each chain is aligned on just the words around it.
+4. That settles most repeats cheaply. The words that are left get a second search, with every short seed
+   and among all earlier documents that hold it; see ``contexts``.
 """
 
 from __future__ import annotations
@@ -16,11 +18,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.llm.arrays import changes, from_lists, owners, ranges, run_bounds, to_lists
+from tapeloom.llm.arrays import bounds_of, changes, from_lists, owners, ranges, run_bounds, to_lists
 from tapeloom.llm.chaining import REACH, Match, Passage, align, chains, without_covered
+from tapeloom.llm.contexts import context_matches
 from tapeloom.llm.exchange import count_buckets, repeated_records
 from tapeloom.llm.frames import document_key, join_narrow, store_outcome, store_step
 from tapeloom.llm.words import WORD_PATTERN, hash_spans, in_pieces, split_words
@@ -28,6 +31,9 @@ from tapeloom.operators.frames import unused_name
 from tapeloom.sizing import shuffle_partitions
 
 _SEED = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i2")])
+_MARKED_SEED = np.dtype(
+    [("key", "<i8"), ("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("open", "?"), ("near_open", "?")]
+)
 _PASSAGE_COLUMNS = ("doc_id", "text_hash", "source_id", *Passage._fields)
 
 
@@ -35,9 +41,9 @@ _PASSAGE_COLUMNS = ("doc_id", "text_hash", "source_id", *Passage._fields)
 class RepeatRules:
     """What counts as a repeated passage: ``min_words`` words, of which ``percent`` need no edit.
 
-    One seed of ``seed_words`` is taken from every ``window`` in a row. A verbatim repeat of
-    ``min_words + window - 1`` words, by default 50, is therefore always found, but for at most
-    ``window - 1`` words at either end. Any other is found if its intact seeds span a third of ``min_words``.
+    The first search takes one seed of ``seed_words`` from every ``window`` in a row, and the second all.
+    A verbatim repeat is always found. Any other is aligned if its intact seeds span a third of ``min_words``.
+    Of sources that share just the same seeds with a place, the first stands for all.
     """
 
     min_words: int = 43
@@ -62,11 +68,20 @@ def find_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFra
     are ignored, and an empty table has no passages.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
+    min_span = rules.min_words // 3
+    max_drift = rules.min_words * (100 - rules.percent) // 100
+
+    def passages(matches: DataFrame) -> DataFrame:
+        return _aligned(_with_words(store_step(_chains(matches, rules)), texts), rules)
 
     def steps() -> DataFrame:
-        seeds = store_step(_shared_seeds(texts, rules))
-        found = store_step(_chains(_matches(seeds), rules))
-        return _aligned(_with_words(found, texts), rules).distinct()
+        n_buckets = count_buckets(texts)
+        found = store_outcome(
+            docs.sparkSession, lambda: passages(_matches(store_step(_shared_seeds(texts, rules, n_buckets))))
+        )
+        seeds = store_step(_marked_seeds(texts, found, rules, n_buckets))
+        matches = context_matches(seeds, rules.seed_words, rules.min_words, max_drift, min_span)
+        return found.union(passages(matches)).distinct()
 
     return store_outcome(docs.sparkSession, steps)
 
@@ -100,7 +115,7 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     )
 
 
-def _shared_seeds(texts: DataFrame, rules: RepeatRules) -> DataFrame:
+def _shared_seeds(texts: DataFrame, rules: RepeatRules, n_buckets: int) -> DataFrame:
     def seeds(ids: np.ndarray, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, bounds = split_words(batch)
         places = _winnow(words, bounds, rules)
@@ -114,11 +129,55 @@ def _shared_seeds(texts: DataFrame, rules: RepeatRules) -> DataFrame:
         records["start"], records["length"] = places - bounds[rows], lengths
         return keys, records
 
-    def as_rows(records: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({name: records[name].copy() for name in _SEED.names})
-
     schema = "key bigint, doc_id bigint, start int, length smallint"
-    return repeated_records(texts, seeds, _SEED, count_buckets(texts), as_rows, schema)
+    return repeated_records(texts, seeds, _SEED, n_buckets, _as_rows, schema)
+
+
+def _marked_seeds(texts: DataFrame, found: DataFrame, rules: RepeatRules, n_buckets: int) -> DataFrame:
+    """Every short seed that repeats; it is ``open`` if one of its words is in no passage ``found``.
+
+    Seeds deep inside a verbatim passage are left out, because its source has them in the same context.
+    ``variant`` tells apart the texts that share an id.
+    """
+
+    def seeds(ids: np.ndarray, batch: pa.Array, variants: pa.Array, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, bounds = split_words(batch)
+        passages, passage_bounds = from_lists(spans)
+        begins, ends = (passages.field(name).to_numpy() + bounds[owners(passage_bounds)] for name in ("start", "end"))
+        n_open = bounds_of(~_within(begins, ends, len(words)))
+        margin = rules.min_words + rules.seed_words
+        deep = (passages.field("n_edits").to_numpy() == 0) & (ends - begins > 2 * margin)
+        places = ranges(bounds[:-1], np.maximum(np.diff(bounds) - rules.seed_words + 1, 0))
+        places = places[~_within(begins[deep] + margin, ends[deep] - margin, len(words))[places]]
+        rows = owners(bounds)[places]
+        keys = hash_spans(words, places, places + rules.seed_words)
+        records = np.empty(len(keys), _MARKED_SEED)
+        records["key"], records["doc_id"] = keys.view(np.int64), ids[rows]
+        records["variant"], records["start"] = variants.fill_null(0).to_numpy()[rows], places - bounds[rows]
+        records["open"] = n_open[places + rules.seed_words] > n_open[places]
+        before = np.maximum(places - rules.min_words, bounds[rows])
+        records["near_open"] = n_open[np.minimum(places + margin, bounds[rows + 1])] > n_open[before]
+        return keys, records
+
+    keyed = texts.withColumn("key", document_key())
+    variant = F.row_number().over(Window.partitionBy("key.doc_id").orderBy("key.text_hash")) - 1
+    variants = keyed.select("key").distinct().withColumn("variant", variant).where(F.col("variant") > 0)
+    spans = found.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
+        F.collect_set(F.struct("start", "end", "n_edits")).alias("spans")
+    )
+    marked = keyed.join(store_step(spans.join(variants, "key", "full")), "key", "left")
+    schema = "key bigint, doc_id bigint, variant int, start int, open boolean, near_open boolean"
+    return repeated_records(marked, seeds, _MARKED_SEED, n_buckets, _as_rows, schema, ("variant", "spans"))
+
+
+def _as_rows(records: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: records[name].copy() for name in records.dtype.names})
+
+
+def _within(begins: np.ndarray, ends: np.ndarray, n_places: int) -> np.ndarray:
+    """Whether each place lies in one of the spans."""
+    steps = np.bincount(begins, minlength=n_places + 1) - np.bincount(ends, minlength=n_places + 1)
+    return np.cumsum(steps[:-1]) > 0
 
 
 def _winnow(words: np.ndarray, bounds: np.ndarray, rules: RepeatRules) -> np.ndarray:

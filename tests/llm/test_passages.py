@@ -90,6 +90,35 @@ def test_edited_passages_are_found_and_their_alignments_are_true(spark):
         assert edit_distance(own, source) <= row.n_edits <= 0.1 * (len(own) + len(source))
 
 
+def test_an_edited_passage_is_found_although_its_parts_came_earlier(spark):
+    random = Random(2)
+    texts = []
+    for _ in range(20):
+        one, other = random_words(random, 30), random_words(random, 30)
+        texts += [one, other, one + other, [*one[:20], "changed", *one[21:], *other]]
+
+    found = find_repeats(docs_of(spark, enumerate(map(" ".join, texts))))
+
+    expected = [(n + 3, n + 2, 0, 60, 1) for n in range(0, 80, 4)]
+    assert_same_rows(rows(found, "doc_id", "source_id", "start", "end", "n_edits"), expected)
+
+
+def test_the_one_source_is_found_among_many_that_hold_some_of_its_lines(spark):
+    random = Random(3)
+    lines, other = [random_words(random, 16) for _ in range(3)], random_words(random, 70)
+
+    def page(missing=None):
+        parts = (random_words(random, 16) if n == missing else line for n, line in enumerate(lines))
+        return [word for part in parts for word in (*part, *random_words(random, 1))]
+
+    texts = [other, *(page(n % 3) for n in range(300)), page(), *(page(n % 3) for n in range(300))]
+    records = [*enumerate(texts), (1000, page()), (1000, other)]
+
+    found = find_repeats(docs_of(spark, ((doc_id, " ".join(words)) for doc_id, words in records)))
+
+    assert_same_rows(rows(found, "doc_id", "source_id", "start", "end"), [(1000, 0, 0, 70), (1000, 301, 0, 50)])
+
+
 def test_no_documents_have_no_repeats(spark):
     docs = docs_of(spark, [])
     assert remove_repeats(docs, find_repeats(docs)).isEmpty()
