@@ -42,7 +42,7 @@ class RepeatRules:
     """What counts as a repeated passage: ``min_words`` words, of which ``percent`` need no edit.
 
     The first search takes one seed of ``seed_words`` from every ``window`` in a row, and the second all.
-    A verbatim repeat is always found. Any other is aligned if its intact seeds span a third of ``min_words``.
+    A verbatim repeat is always found. Any other is aligned if it has two intact seeds in line that don't overlap.
     Of sources that share just the same seeds with a place, the first stands for all.
     """
 
@@ -68,20 +68,21 @@ def find_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFra
     are ignored, and an empty table has no passages.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
-    min_span = rules.min_words // 3
+    long_span = rules.min_words // 3
+    two_seeds = min(2 * rules.seed_words, long_span)
     max_drift = rules.min_words * (100 - rules.percent) // 100
 
-    def passages(matches: DataFrame) -> DataFrame:
-        return _aligned(_with_words(store_step(_chains(matches, rules)), texts), rules)
+    def passages(matches: DataFrame, min_span: int) -> DataFrame:
+        return _aligned(_with_words(store_step(_chains(matches, rules, min_span)), texts), rules)
 
     def steps() -> DataFrame:
         n_buckets = count_buckets(texts)
         found = store_outcome(
-            docs.sparkSession, lambda: passages(_matches(store_step(_shared_seeds(texts, rules, n_buckets))))
+            docs.sparkSession, lambda: passages(_matches(store_step(_shared_seeds(texts, rules, n_buckets))), long_span)
         )
         seeds = store_step(_marked_seeds(texts, found, rules, n_buckets))
-        matches = context_matches(seeds, rules.seed_words, rules.min_words, max_drift, min_span)
-        return found.union(passages(matches)).distinct()
+        matches = context_matches(seeds, rules.seed_words, rules.min_words, max_drift, two_seeds)
+        return found.union(passages(matches, two_seeds)).distinct()
 
     return store_outcome(docs.sparkSession, steps)
 
@@ -203,9 +204,8 @@ def _matches(seeds: DataFrame) -> DataFrame:
     return seeds.join(firsts, "key").where(F.col("source_id") < F.col("doc_id"))
 
 
-def _chains(matches: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The chains between two documents that are long enough to be worth aligning."""
-    min_span = rules.min_words // 3
+def _chains(matches: DataFrame, rules: RepeatRules, min_span: int) -> DataFrame:
+    """The chains between two documents that span ``min_span`` words."""
     chain_type = pa.list_(pa.struct(dict.fromkeys(Match._fields, pa.int32())))
 
     def chain_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

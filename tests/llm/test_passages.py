@@ -119,6 +119,20 @@ def test_the_one_source_is_found_among_many_that_hold_some_of_its_lines(spark):
     assert_same_rows(rows(found, "doc_id", "source_id", "start", "end"), [(1000, 0, 0, 70), (1000, 301, 0, 50)])
 
 
+def test_short_and_heavily_edited_passages_are_found(spark):
+    random = Random(4)
+    every_eighth, all_but_two_seeds = range(7, 60, 8), (5, *range(11, 60, 5))
+    sources = [random_words(random, 61) for _ in range(80)]
+    copies = [
+        [f"changed{n}" if place in changed else word for place, word in enumerate(source)]
+        for n, (source, changed) in enumerate(zip(sources, [every_eighth, all_but_two_seeds] * 40))
+    ]
+
+    found = find_repeats(docs_of(spark, enumerate(map(" ".join, sources + copies))))
+
+    assert_same_rows(rows(found, "doc_id", "source_id", "start", "end"), [(n + 80, n, 0, 61) for n in range(80)])
+
+
 def test_no_documents_have_no_repeats(spark):
     docs = docs_of(spark, [])
     assert remove_repeats(docs, find_repeats(docs)).isEmpty()
