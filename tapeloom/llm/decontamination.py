@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -35,10 +35,10 @@ _SPANS_AT_ONCE = 512
 class LeakRules:
     """When a window counts as a leak of an item.
 
-    Words are compared without case and punctuation, in shingles of ``shingle_words``. A shingle weighs
-    less the more items have it. Similarity is the weight that window and item share, over the weight
-    of the heavier one. A verbatim leak is always within the ``radius``; with the defaults, so are 97 in
-    100 of the windows that only just reach ``min_similarity``.
+    Words are compared without case and punctuation, in shingles of ``shingle_words``, or of the item's
+    length if that is less. A shingle weighs less the more items have it. Similarity is the weight that
+    window and item share, over the weight of the heavier one. A verbatim leak is always within the
+    ``radius``; with the defaults, so are 97 in 100 of the windows that only just reach ``min_similarity``.
     """
 
     shingle_words: int = 5
@@ -57,7 +57,7 @@ def with_leaks(
 
     An entry gives the item, and the first word, from 0, and similarity of its best window. Every row
     is judged by its whole text alone; a null or empty one has no leak. An item without words matches
-    nothing, and one shorter than a shingle only a text of just those words. Repeated items count once.
+    nothing, and one shorter than a shingle every text that quotes it whole. Repeated items count once.
     Of equally good windows, the first is given. Either table may be empty; other columns pass through.
 
     An index holds about ``index_bytes`` of items. A larger benchmark takes one pass over the documents
@@ -70,7 +70,7 @@ def with_leaks(
 
     def leaks_of(part: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        return _leaks(_ItemIndex(own.toArrow(), weights, rules))
+        return _leaks(_indexes(own.toArrow(), weights, rules))
 
     found = unused_name(docs, "leaks")
     docs = docs.withColumn(found, leaks_of(0))
@@ -97,10 +97,24 @@ def _common_shingles(items: DataFrame, n_items: int, width: int) -> pa.Table:
     return counts.count().where(F.col("count") > max(1, n_items // _RARE_FROM)).toArrow()
 
 
-def _leaks(index: _ItemIndex) -> Column:
+def _indexes(items: pa.Table, weights: _ShingleWeights, rules: LeakRules) -> list[_ItemIndex]:
+    """An index for each width of shingle: the full one, and the length of every item that is shorter."""
+    n_words = np.diff(split_bare_words(items["text"].combine_chunks()).bounds)
+    widths = np.minimum(n_words, rules.shingle_words)
+    return [
+        _ItemIndex(items.filter(widths == width), weights, replace(rules, shingle_words=width))
+        for width in {*widths.tolist(), rules.shingle_words} - {0}
+    ]
+
+
+def _leaks(indexes: list[_ItemIndex]) -> Column:
+    def search(texts: pa.Array) -> Iterator[list[tuple]]:
+        words = split_bare_words(texts)
+        return (sum(found, []) for found in zip(*(index.search(words) for index in indexes), strict=True))
+
     @F.arrow_udf(LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:
-        return pa.array([found for piece in pieces(texts) for found in index.search(texts[piece])], _ARROW_LEAKS)
+        return pa.array([found for piece in pieces(texts) for found in search(texts[piece])], _ARROW_LEAKS)
 
     return leaks("text")
 
@@ -124,7 +138,7 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, weights: _ShingleWeights, rules: LeakRules):
         self._ids, self._weights, self._rules = items["item_id"].to_pylist(), weights, rules
         self._hamming = HammingSearch(rules.radius)
-        self._items = values, bounds = self._shingles(items["text"].combine_chunks())
+        self._items = values, bounds = shingles(split_bare_words(items["text"].combine_chunks()), rules.shingle_words)
         item_weights, lengths = weights.of(values), np.diff(bounds)
 
         self._by_length = {}
@@ -141,11 +155,11 @@ class _ItemIndex:
         self._uses, self._use_bounds = uses[order], run_bounds(values[order])
         self._known = KeyIndex(values[order][self._use_bounds[:-1]])
 
-    def search(self, texts: pa.Array) -> list[list[tuple]]:
+    def search(self, words: Hashes) -> list[list[tuple]]:
         """For each text, its leaks as ``(item_id, first word, similarity)``."""
-        found = self._shingles(texts)
+        found = shingles(words, self._rules.shingle_words)
         weights = self._weights.of(found.values)
-        best: list[dict[int, tuple[float, int]]] = [{} for _ in range(len(texts))]
+        best: list[dict[int, tuple[float, int]]] = [{} for _ in words.bounds[1:]]
         for row, start, end, item in self._candidates(found, weights):
             so_far = best[row].get(item, (0.0, 0))
             if so_far[0] < 1:
@@ -154,9 +168,6 @@ class _ItemIndex:
                     best[row][item] = max(so_far, (similarity, int(found.bounds[row] - start)))
         return [[(self._ids[item], -back, value) for item, (value, back) in row.items()] for row in best]
 
-    def _shingles(self, texts: pa.Array) -> Hashes:
-        return shingles(split_bare_words(texts), self._rules.shingle_words)
-
     def _candidates(self, found: Hashes, weights: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Each window, as ``(row, start, end)``, with each item whose fingerprint is near its own."""
         running_weight = bounds_of(weights)

@@ -78,11 +78,24 @@ def test_leaks_are_found_anywhere_and_odd_rows_have_none(spark, index_bytes):
         3: [(None, 54, 1.0), (1, 0, 1.0)],
         4: [(1, 9, 0.9)],
         5: [(1, 0, 0.9)],
+        7: [(3, 9, 1.0)],
         8: [(3, 0, 1.0)],
         None: [(None, 0, 1.0)],
     }
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+    random = Random(3)
+    items = [random_words(random, count) for count in range(1, 7)]
+    quoting = [random_words(random, 7) + item + random_words(random, 3) for item in items]
+    clean = [random_words(random, 7) + item[:-1] + ["changed"] for item in items]
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+
+    found = with_leaks(docs_of(spark, enumerate(map(" ".join, quoting + clean))), benchmark)
+
+    assert leaks_by_id(found) == {n: [(n, 7, 1.0)] if n < 6 else [] for n in range(12)}
+
+
 def test_nearly_all_windows_at_the_threshold_are_found(spark):
     random = Random(1)
     items = [random_words(random, 29) for _ in range(300)]
