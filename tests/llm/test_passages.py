@@ -5,12 +5,13 @@ from random import Random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tapeloom.llm.chaining import Match, Passage, align, chain_scores, chains, without_covered
+from tapeloom.llm.chaining import Match, Passage, _fronts, _outward, align, chain_scores, chains, without_covered
 from tapeloom.llm.jobs import deduplicated_passages
 from tapeloom.llm.passages import find_repeats, remove_repeats
 from tapeloom.llm.tables import read_corpus
+from tapeloom.session import changed_settings
 from tests.llm.support import assert_own_columns_kept, docs_of, edited, random_words, words_of
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, largest_shuffle_reads, rows
 
 MATCHES = st.lists(st.builds(Match, st.integers(0, 150), st.integers(0, 150), st.integers(1, 12)), max_size=25)
 
@@ -53,6 +54,35 @@ def test_an_alignment_bridges_edits_grows_outward_and_breaks_at_other_text():
     assert list(align(words, source, chain, 80)) == [Passage(1, 44, 5, 50, 3), Passage(64, 84, 50, 70, 0)]
 
 
+def test_sparing_a_search_never_changes_how_far_an_alignment_grows():
+    random = Random(5)
+    for _ in range(3000):
+        vocabulary, rate = random.choice([2, 5, 50, 10**6]), random.choice([0.05, 0.2, 0.3, 1])
+        source = [random.randrange(vocabulary) for _ in range(random.randrange(65))]
+        words = [-1] * random.choice([0, 0, random.randrange(12)])
+        for word in source[len(words) :]:
+            other = random.randrange(vocabulary)
+            words += random.choice([[], [other], [word, other]]) if random.random() < rate else [word]
+        percent = random.choice([60, 80, 80, 100])
+        assert _outward(words, source, percent) == max(_fronts(words, source, percent))[1:]
+
+
+def test_texts_without_repeats_and_seeds_that_nobody_looks_for_are_not_shuffled_as_rows(spark):
+    random = Random(6)
+    texts = [" ".join(random_words(random, 90)) for _ in range(400)]
+    docs = docs_of(spark, enumerate(texts + texts[:40]))
+
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "1"}):
+        with largest_shuffle_reads(spark) as to_find:
+            found = find_repeats(docs)
+        with largest_shuffle_reads(spark) as to_cut:
+            removed = rows(remove_repeats(docs, found), "doc_id", "n_removed_words")
+
+    assert removed == [(n, 90 * (n >= 400)) for n in range(440)]
+    assert 0 < max(to_find) < 40 * 90
+    assert 0 < max(to_cut) < len(texts) / 2
+
+
 def test_repeats_are_cut_from_later_documents_and_all_else_stays(spark):
     random = Random(0)
     passage, brief, book = (" ".join(random_words(random, count)) for count in (50, 30, 60_000))
