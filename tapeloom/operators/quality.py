@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tapeloom.functions.prices import price_marker
 from tapeloom.functions.symbols import SYMBOL_PATTERN, is_well_formed
 from tapeloom.functions.times import day_of
+from tapeloom.operators.frames import unite
 from tapeloom.operators.quotes import daily_namings, with_price
+from tapeloom.operators.sieve import Sieve, sift
 from tapeloom.operators.skew import lookup
 from tapeloom.partitioning import spread
 from tapeloom.runtime import run_together
@@ -22,6 +24,7 @@ from tapeloom.storage.scratch import materialize
 
 REQUIRED_COLUMNS = ("symbol", "name", "last_raw", "volume")
 INSTANT = ("symbol", "ts")
+NAMING = ("symbol", "name")
 KEPT = "kept"
 
 
@@ -135,7 +138,8 @@ def with_verdict(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
 
     Among the otherwise sound quotes of one symbol and instant, the last to land is kept. Kept quotes
     get their symbol's latest name in capitals. Each rule is applied once and its outcome stored, so
-    the result is cheap to read several times.
+    the result is cheap to read several times. Only quotes that may repeat an instant or bear an outdated
+    name are shuffled whole.
     """
     fault = (
         F.when(_incomplete(), "missing")
@@ -147,12 +151,13 @@ def with_verdict(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
     checked = materialize(with_price(spread(quotes, "seq")).withColumn("verdict", fault))
     sound = checked.where(F.col("verdict").isNull())
     repeats = repeated_instants(sound).drop("n_rows")
-    names = _latest_names(name_uses(sound)).withColumn("latest_name", F.upper("latest_name"))
-    repeats, names = run_together(quotes.sparkSession, *(partial(materialize, t) for t in (repeats, names)))
+    repeats, uses = run_together(quotes.sparkSession, *(partial(materialize, t) for t in (repeats, name_uses(sound))))
+    renamed = materialize(_outdated_names(uses))
+    affected, others = sift(checked, Sieve(repeats, INSTANT), Sieve(renamed, NAMING))
     return (
-        lookup(lookup(checked, names, "symbol"), repeats, INSTANT)
+        unite(materialize(lookup(lookup(affected, renamed, NAMING), repeats, INSTANT)), others)
         .withColumn("verdict", F.coalesce("verdict", F.when(_superseded(), "duplicate").otherwise(KEPT)))
-        .withColumn("clean_name", F.when(F.col("verdict") == KEPT, F.col("latest_name")))
+        .withColumn("clean_name", F.when(F.col("verdict") == KEPT, F.coalesce("latest_name", F.upper("name"))))
         .select(*checked.columns, "clean_name")
     )
 
@@ -197,6 +202,12 @@ def _latest_names(uses: DataFrame) -> DataFrame:
     return uses.groupBy("symbol").agg(F.max_by("name", "last_use").alias("latest_name"))
 
 
+def _outdated_names(uses: DataFrame) -> DataFrame:
+    """The names that differ in capitals from their symbol's latest, with that ``latest_name`` in capitals."""
+    named = uses.join(_latest_names(uses), "symbol").select(*NAMING, F.upper("latest_name").alias("latest_name"))
+    return named.where(F.upper("name") != F.col("latest_name"))
+
+
 def _usage() -> list[Column]:
     return [F.count("*").alias("n_quotes"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
 

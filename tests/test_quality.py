@@ -3,7 +3,8 @@
 import pytest
 
 from tapeloom.plans import quality
-from tests.support import deliver, quote, rows, values
+from tapeloom.session import changed_settings
+from tests.support import deliver, largest_shuffle_reads, quote, rows, values
 
 QUOTES = (
     quote("09:00", name="Old", last="1(c)"),
@@ -24,6 +25,24 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def mostly_sound_dir(spark, tmp_path_factory):
+    """2,000 quotes of different instants, the first 20 under an old name, and the last 30 of them once more."""
+    folder = tmp_path_factory.mktemp("mostly_sound")
+    times = [f"{hour}:{minute}" for hour in range(10, 14) for minute in range(10, 60)]
+    quotes = [quote(time, f"S{n}", name="Old" if time in times[:2] else "New") for time in times for n in range(10)]
+    deliver(folder, "raw_quotes", ({"seq": seq, **fields} for seq, fields in enumerate(quotes + quotes[-30:])))
+    return str(folder)
+
+
+def run_without_broadcasts(job, spark, data_dir, store, *columns):
+    """The job's rows, and how many rows it shuffled in all."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "1"}
+    with changed_settings(spark, settings), largest_shuffle_reads(spark) as reads:
+        found = rows(job(spark, data_dir, store.location), *columns)
+    return found, sum(reads)
+
+
 def kept_in(store, name):
     return [seq for (seq,) in rows(store.read(name), "seq")]
 
@@ -42,6 +61,16 @@ def test_cleaning_splits_the_quotes_and_leaves_the_quarantined_unchanged(spark,
     ]
 
 
+def test_cleaning_joins_only_the_repeated_and_renamed_quotes(spark, mostly_sound_dir, store):
+    found, n_shuffled = run_without_broadcasts(
+        quality.clean_quotes, spark, mostly_sound_dir, store, "seq", "verdict", "clean_name"
+    )
+
+    assert found == [(n, "duplicate", None) if 1970 <= n < 2000 else (n, "kept", "NEW") for n in range(2030)]
+    # Once to spread so small an input, and once to count the instants.
+    assert 2000 <= n_shuffled < 2.5 * 2000
+
+
 def test_missing_values_are_counted_and_dropped(spark, data_dir, store):
     assert rows(quality.dq_missing(spark, data_dir, store.location)) == [(5, "compA", ["name", "last_raw"])]
     assert rows(store.read("missing_counts"), "symbol", "name", "last_raw", "volume") == [(0, 1, 1, 0)]
