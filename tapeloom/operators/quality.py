@@ -117,8 +117,9 @@ def repeated_instants(quotes: DataFrame, keys: Sequence[str] = INSTANT) -> DataF
 def describe_repeats(quotes: DataFrame, repeats: DataFrame, keys: Sequence[str] = INSTANT) -> DataFrame:
     """Tell for each of the ``repeated_instants`` how many feeds sent it and whether they disagree."""
     content = F.struct("last_raw", "volume")
+    repeated, _ = sift(quotes.select(*keys, "feed", "last_raw", "volume"), Sieve(repeats, keys))
     return (
-        lookup(quotes.select(*keys, "feed", "last_raw", "volume"), repeats, keys, "inner")
+        lookup(repeated, repeats, keys, "inner")
         .groupBy(*keys, "n_rows", "kept_seq")
         .agg(
             F.size(F.collect_set("feed")).cast("bigint").alias("n_feeds"),
@@ -129,8 +130,9 @@ def describe_repeats(quotes: DataFrame, repeats: DataFrame, keys: Sequence[str]
 
 
 def drop_repeats(quotes: DataFrame, repeats: DataFrame, keys: Sequence[str] = INSTANT) -> DataFrame:
-    """Keep only the last quote to land of each of the ``repeated_instants``."""
-    return lookup(quotes, repeats, keys).where(~_superseded()).select(*quotes.columns)
+    """Keep only the last quote to land of each of the ``repeated_instants``. Few other quotes are shuffled."""
+    repeated, single = sift(quotes, Sieve(repeats, keys))
+    return unite(lookup(repeated, repeats, keys).where(~_superseded()).select(*quotes.columns), single)
 
 
 def with_verdict(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:

@@ -109,6 +109,15 @@ def test_the_last_quote_of_an_instant_is_kept(spark, data_dir, store):
     assert kept_in(store, "unique_quotes") == [1, 4, 5, 6, 7, 8]
 
 
+def test_dropping_duplicates_joins_only_the_repeated_quotes(spark, mostly_sound_dir, store):
+    found, n_shuffled = run_without_broadcasts(quality.dq_duplicates, spark, mostly_sound_dir, store, "kept_seq")
+
+    assert found == [(n,) for n in range(2000, 2030)]
+    assert kept_in(store, "unique_quotes") == [*range(1970), *range(2000, 2030)]
+    # Once to count the instants.
+    assert 2000 <= n_shuffled < 1.5 * 2000
+
+
 def test_the_symbol_pattern_can_be_chosen(spark, data_dir):
     assert rows(quality.dq_symbols(spark, data_dir), "symbol") == [("B\n",)]
     assert rows(quality.dq_symbols(spark, data_dir, "B|C"), "symbol") == [("1rPA",), ("B\n",)]
