@@ -5,7 +5,7 @@ from random import Random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tapeloom.llm.chaining import Match, Passage, _fronts, _outward, align, chain_scores, chains, without_covered
+from tapeloom.llm.chaining import REACH, Match, Passage, _fronts, _outward, align, chain_scores, chains, without_covered
 from tapeloom.llm.jobs import deduplicated_passages
 from tapeloom.llm.passages import find_repeats, remove_repeats
 from tapeloom.llm.tables import read_corpus
@@ -83,6 +83,59 @@ def test_texts_without_repeats_and_seeds_that_nobody_looks_for_are_not_shuffled_
     assert 0 < max(to_cut) < len(texts) / 2
 
 
+def test_the_seeds_of_a_common_line_are_not_shuffled_one_by_one(spark):
+    random = Random(7)
+    line, passage = random_words(random, 40), random_words(random, 120)
+    texts = [line + random_words(random, 70) + passage for _ in range(300)]
+    docs = docs_of(spark, enumerate(map(" ".join, texts)))
+
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "1"}):
+        with largest_shuffle_reads(spark) as reads:
+            found = find_repeats(docs)
+
+    rests = {doc_id: text.split() for doc_id, text in rows(remove_repeats(docs, found), "doc_id", "text")}
+    assert rests == {n: words[:110] if n else words for n, words in enumerate(texts)}
+    assert 0 < max(reads) < 10 * len(texts)
+
+
+def test_an_alignment_agrees_with_searching_its_gap_and_both_ends():
+    random = Random(8)
+    for _ in range(1500):
+        vocabulary, rate = random.choice([2, 5, 50, 10**6]), random.choice([0.05, 0.2, 0.3, 1])
+        percent = random.choice([60, 80, 80, 100])
+        theirs = [[random.randrange(vocabulary) for _ in range(random.randrange(n))] for n in (65, 12, 65)]
+        own = [[], [], []]
+        for part, source_part in zip(own, theirs):
+            for word in source_part:
+                other = random.randrange(vocabulary)
+                part += random.choice([[], [other], [word, other]]) if random.random() < rate else [word]
+        bridges = [edits for _, i, j, edits in _fronts(own[1], theirs[1], percent) if not own[1][i:] + theirs[1][j:]]
+        words, source = ([*head[::-1], *[-1] * 60, *gap, *[-2] * 60, *tail] for head, gap, tail in (own, theirs))
+        chain = [Match(words.index(word), source.index(word), 60) for word in (-1, -2)]
+
+        passages = list(align(words, source, chain, percent))
+
+        back, on = (max(_fronts(own[n][:REACH], theirs[n], percent))[1:] for n in (0, 2))
+        assert (chain[0].start - passages[0].start, chain[0].source_start - passages[0].source_start) == back[:2]
+        assert (passages[-1].end - chain[1].end, passages[-1].source_end - chain[1].source_end) == on[:2]
+        if bridges and (percent < 100 or not bridges[0]):
+            assert [passage.n_edits for passage in passages] == [back[2] + bridges[0] + on[2]]
+        else:
+            assert len(passages) == 2
+
+
+def test_repeated_rows_change_no_passage(spark):
+    random = Random(9)
+    lines = [random_words(random, 12) for _ in range(5)]
+    pages = (edited(random, [word for line in random.choices(lines, k=6) for word in line], 4) for _ in range(150))
+    records = list(enumerate(map(" ".join, pages), -20))
+
+    once, with_repeats = (rows(find_repeats(docs_of(spark, each))) for each in (records, records * 2 + records[::3]))
+
+    assert len(once) > 20
+    assert_same_rows(with_repeats, once)
+
+
 def test_repeats_are_cut_from_later_documents_and_all_else_stays(spark):
     random = Random(0)
     passage, brief, book = (" ".join(random_words(random, count)) for count in (50, 30, 60_000))

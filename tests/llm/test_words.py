@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tapeloom.llm.arrays import KeyIndex, mix
+from tapeloom.llm.arrays import KeyIndex, from_bundles, grouped, mix, to_bundles
 from tapeloom.llm.exchange import pack, repeated_records, unpack
 from tapeloom.llm.words import pieces, shingles, split_bare_words, split_words
 from tests.llm.support import docs_of, words_of
@@ -51,6 +51,19 @@ def test_the_key_index_finds_just_its_keys(keys, others):
     assert found.tolist() == [keys.index(key) if key in keys else -1 for key in keys + others]
 
 
+@given(st.lists(st.sampled_from([0, 1, 2**62, 2**63, 2**63 + 1]) | st.integers(0, 2**64 - 1)))
+def test_grouping_keeps_the_order_of_equal_keys_and_tells_all_others_apart(keys):
+    order, bounds = grouped(np.array(keys, np.uint64))
+    groups = [order[first:last].tolist() for first, last in pairwise(bounds)]
+    assert sorted(groups) == sorted([n for n, other in enumerate(keys) if other == key] for key in set(keys))
+
+
+def test_a_slice_of_bundles_gives_its_own_records_back():
+    records = np.array([(n, -n) for n in range(9)], [("key", "<u4"), ("doc_id", "<i8")])
+    values, bounds = from_bundles(to_bundles(records, np.array([0, 2, 2, 7, 9]))[1:3], records.dtype)
+    assert (values.tolist(), bounds.tolist()) == (records[2:7].tolist(), [0, 0, 5])
+
+
 def test_parcels_give_their_records_back():
     records = np.array([(n, -n) for n in range(9)], [("key", "<u4"), ("doc_id", "<i8")])
     parcels = pa.Table.from_batches([pack(records, np.arange(9) % 2 * 300)])
