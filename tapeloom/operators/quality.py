@@ -141,7 +141,8 @@ def with_verdict(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
     Among the otherwise sound quotes of one symbol and instant, the last to land is kept. Kept quotes
     get their symbol's latest name in capitals. Each rule is applied once and its outcome stored, so
     the result is cheap to read several times. Only quotes that may repeat an instant or bear an outdated
-    name are shuffled whole.
+    name are shuffled whole. They are set aside in one pass, along with the faulty ones, so asking for the
+    quotes that aren't kept reads no others.
     """
     fault = (
         F.when(_incomplete(), "missing")
@@ -151,13 +152,17 @@ def with_verdict(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
         .when(F.col("volume") < 0, "volume")
     )
     checked = materialize(with_price(spread(quotes, "seq")).withColumn("verdict", fault))
-    sound = checked.where(F.col("verdict").isNull())
-    repeats = repeated_instants(sound).drop("n_rows")
-    repeats, uses = run_together(quotes.sparkSession, *(partial(materialize, t) for t in (repeats, name_uses(sound))))
+    is_sound = F.col("verdict").isNull()
+    sound = checked.where(is_sound)
+    repeats, uses = repeated_instants(sound).drop("n_rows"), name_uses(sound).select(*NAMING, "last_use")
+    repeats, uses = run_together(quotes.sparkSession, partial(materialize, repeats), partial(materialize, uses))
     renamed = materialize(_outdated_names(uses))
-    affected, others = sift(checked, Sieve(repeats, INSTANT), Sieve(renamed, NAMING))
+    doubtful, others = sift(checked, Sieve(repeats, INSTANT), Sieve(renamed, NAMING), also=~is_sound)
+    # Unless stored, these would be sifted out again each time that a lookup searches them for hot keys.
+    doubtful = materialize(doubtful)
+    affected = materialize(lookup(lookup(doubtful.where(is_sound), renamed, NAMING), repeats, INSTANT))
     return (
-        unite(materialize(lookup(lookup(affected, renamed, NAMING), repeats, INSTANT)), others)
+        unite(affected, doubtful.where(~is_sound), others.withColumn("verdict", F.lit(KEPT)))
         .withColumn("verdict", F.coalesce("verdict", F.when(_superseded(), "duplicate").otherwise(KEPT)))
         .withColumn("clean_name", F.when(F.col("verdict") == KEPT, F.coalesce("latest_name", F.upper("name"))))
         .select(*checked.columns, "clean_name")

@@ -43,10 +43,13 @@ class Sieve:
         )
 
 
-def sift(rows: DataFrame, *sieves: Sieve) -> tuple[DataFrame, DataFrame]:
-    """Split the rows into those that may have a partner in one of the sieves, and those that have none."""
+def sift(rows: DataFrame, *sieves: Sieve, also: Column | bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split the rows into those that may have a partner in one of the sieves, and those that have none.
+
+    Rows for which ``also`` holds go with the first, whatever their keys. It must never be null.
+    """
     flag = unused_name(rows, "may_match")
-    marked = rows.withColumn(flag, F.lit(False))
+    marked = rows.withColumn(flag, F.lit(also))
     for sieve in sieves:
         marked = sieve.mark(marked, flag)
     return marked.where(F.col(flag)).drop(flag), marked.where(~F.col(flag)).drop(flag)

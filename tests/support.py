@@ -182,18 +182,34 @@ def plans_run_by(spark: SparkSession) -> Iterator[list[list[str]]]:
 @contextmanager
 def largest_shuffle_reads(spark: SparkSession) -> Iterator[list[int]]:
     """A list that, after the block, holds for each of its stages the most shuffled rows that a task read."""
-    context, group, reads = spark.sparkContext, uuid.uuid4().hex, []
+    reads = []
+    with _task_metrics(spark) as stages:
+        yield reads
+    reads.extend(max((task.shuffleReadMetrics().recordsRead() for task in tasks), default=0) for tasks in stages)
+
+
+@contextmanager
+def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds for each of its stages the rows that it read from files."""
+    reads = []
+    with _task_metrics(spark) as stages:
+        yield reads
+    reads.extend(sum(task.inputMetrics().recordsRead() for task in tasks) for tasks in stages)
+
+
+@contextmanager
+def _task_metrics(spark: SparkSession) -> Iterator[list[list]]:
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield reads
+        yield stages
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         tasks = context._jsc.sc().statusStore().taskList(stage, 0, 1000)
-        metrics = (tasks.apply(n).taskMetrics().get().shuffleReadMetrics() for n in range(tasks.size()))
-        reads.append(max((read.recordsRead() for read in metrics), default=0))
+        stages.append([tasks.apply(n).taskMetrics().get() for n in range(tasks.size())])
 
 
 _SPARK_TYPES = {
