incremental_load: work out bars and sightings once per run

Symptom: Loading 1.04 million quotes over two nights read 17.6 million rows and shuffled 509 MB.
Evidence: Each night scanned its summary five times, merging bars twice and sightings twice. The summary was also split by day-edge snapshots, which the rule "latest" never uses and which took another scan of the landed quotes.
Fix: Store the merged bars and the sightings first and let later steps read them. Look for day edges only under the rule "by_feed".
Effect: at 1 GB of input CPU 1380 -> 1299 s, shuffle 3.69 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.51 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 411 -> 302 MB; at 6 GB of input CPU 6283 -> 4486 s, shuffle 41.72 -> 35.59 GB, spill 0.00 -> 0.00 GB, read 22.73 -> 16.61 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 776 -> 742 MB; with hot keys, at 1 GB of input CPU 1562 -> 1713 s, shuffle 3.69 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.51 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 445 -> 302 MB.

@@ -149,43 +149,49 @@ class _Run:
         files = unite(new_files, quotes.where(F.col("batch") != batch).select(*FILE_COLUMNS).distinct())
         summary = materialize(self._summarize(quotes, files))
         sightings = combine_sightings(unite(self.sightings.read(), sightings_in(summary)))
-        listings = self._latest(sightings) if self.company_rule == "latest" else self._by_feed(summary, days)
-        companies, _ = run_together(
-            self.spark, partial(store_listings, self.warehouse, listings), partial(self.sightings.replace, sightings)
+        # Several steps need the sightings and the merged bars, so both are stored first.
+        _, partials = run_together(
+            self.spark,
+            partial(self.sightings.replace, sightings),
+            partial(materialize, merge_partial_bars(summary, "date")),
         )
+        listings = self._latest() if self.company_rule == "latest" else self._by_feed(summary, days)
+        companies = store_listings(self.warehouse, listings)
 
         still_by_day = can_broadcast(company_ids(companies))
         run_together(
             self.spark,
             partial(self.warehouse.stocks.replace_days, ticks(quotes, companies), days, still_by_day),
-            partial(store_bars, self.warehouse, merge_partial_bars(summary, "date"), companies, days),
+            partial(store_bars, self.warehouse, partials, companies, days),
         )
-        self._settle_unmatched(summary, companies, days)
+        self._settle_unmatched(partials, companies, days)
 
     def _summarize(self, quotes: DataFrame, files: DataFrame) -> DataFrame:
-        """All that bars and companies need of the quotes. Those of a day's edge snapshots stay apart."""
-        edges = day_edge_times(files, self.feeds).withColumn("edge", F.col("ts"))
+        """All that bars and companies need of the quotes. For ``by_feed``, a day's edge snapshots stay apart."""
         ordered = ordered_within_instants(quotes, files, self.feeds)
+        if self.company_rule == "latest":
+            return symbol_days(ordered, "feed")
+        edges = day_edge_times(files, self.feeds).withColumn("edge", F.col("ts"))
         return symbol_days(ordered.join(edges, ["feed", "ts"], "left"), "feed", "edge")
 
-    def _settle_unmatched(self, summary: DataFrame, companies: DataFrame, rebuilt: Sequence[date]) -> None:
+    def _settle_unmatched(self, partials: DataFrame, companies: DataFrame, rebuilt: Sequence[date]) -> None:
         """Rebuild the earlier days of symbols that only now have a company, and note who still has none."""
         waiting = self.unmatched.read()
         days = sorted(set(days_in(waiting.join(companies, "symbol", "left_semi"), "date")) - set(rebuilt))
         if days:
             log.info("rebuilding %d earlier days for newly named symbols", len(days))
             replace_days(self.warehouse, self._in_order(self.landed.read_days(days)), companies, days)
-        quoted = waiting.unionByName(summary.select("symbol", "date").dropna())
+        quoted = waiting.unionByName(partials.select("symbol", "date").dropna())
         self.unmatched.replace(quoted.join(companies, "symbol", "left_anti").distinct())
 
     def _in_order(self, quotes: DataFrame) -> DataFrame:
         return ordered_within_instants(quotes, quotes.select(*FILE_COLUMNS).distinct(), self.feeds)
 
-    def _latest(self, sightings: DataFrame) -> DataFrame:
+    def _latest(self) -> DataFrame:
         """The listings under ``latest``. What runs under the other rule have noted goes out of date."""
         if self.warehouse.has_table("last_edge_quotes"):
             self.warehouse.save("last_edge_quotes", self.warehouse.read("last_edge_quotes").limit(0))
-        return listings_of(sightings)
+        return listings_of(self.sightings.read())
 
     def _by_feed(self, summary: DataFrame, days: Sequence[date]) -> DataFrame:
         """The listings under ``by_feed``, from each feed's last day-edge quote of each symbol.

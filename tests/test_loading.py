@@ -28,6 +28,7 @@ from tests.support import (
     day,
     deliver,
     pickled,
+    plans_run_by,
     quote,
     quotes_of,
     rows,
@@ -102,6 +103,23 @@ def test_a_nightly_load_touches_only_what_its_new_files_affect(spark, warehouse)
     assert (warehouse.file_done.read().count(), warehouse.read("skipped_files").count()) == (6, 0)
 
 
+def test_a_load_merges_bars_and_sightings_once_whatever_the_quotes_lack(spark, warehouse):
+    # Made-up faults: a quote that comes twice, and others without a symbol, name, price or volume.
+    files = [
+        snapshot("09:00", ("A", "OLD", 1, 1), ("A", "OLD", 1, 1), (None, "NOBODY", 9, 1), ("B", None, 5, None)),
+        snapshot("10:00", ("A", "NEW", 3, 1)),
+        snapshot("11:00", ("A", None, None, 1)),
+    ]
+
+    with plans_run_by(spark) as plans:
+        load_archive(archive_of(spark, files), warehouse)
+
+    assert bars_in(warehouse) == [(day(1), "A", "NEW", 1, 3, 4)]
+    assert rows(warehouse.read("unmatched_symbols")) == [("B", day(1))]
+    steps = ("sum(volume#", "max(naming#", "edge#")
+    assert [sum(step in " ".join(plan) for plan in plans) for step in steps] == [1, 1, 0]
+
+
 def test_a_load_that_is_stopped_again_and_again_loses_and_doubles_nothing(spark, warehouse):
     load_archive(archive_of(spark, FIRST_NIGHT), warehouse)
     tonight = archive_of(spark, FIRST_NIGHT + SECOND_NIGHT)
