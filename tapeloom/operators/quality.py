@@ -135,15 +135,8 @@ def drop_repeats(quotes: DataFrame, repeats: DataFrame, keys: Sequence[str] = IN
     return unite(lookup(repeated, repeats, keys).where(~_superseded()).select(*quotes.columns), single)
 
 
-def with_verdict(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
-    """Add ``price``, ``clean_name`` and ``verdict``: the first cleaning rule that a quote breaks, or kept.
-
-    Among the otherwise sound quotes of one symbol and instant, the last to land is kept. Kept quotes
-    get their symbol's latest name in capitals. Each rule is applied once and its outcome stored, so
-    the result is cheap to read several times. Only quotes that may repeat an instant or bear an outdated
-    name are shuffled whole. They are set aside in one pass, along with the faulty ones, so asking for the
-    quotes that aren't kept reads no others.
-    """
+def checked_quotes(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
+    """A stored copy of the quotes with their ``price``, and as ``verdict`` any rule that each breaks by itself."""
     fault = (
         F.when(_incomplete(), "missing")
         .when(mislabelled(), "header")
@@ -151,7 +144,20 @@ def with_verdict(quotes: DataFrame, pattern: str = SYMBOL_PATTERN) -> DataFrame:
         .when(_not_positive("price"), "price")
         .when(F.col("volume") < 0, "volume")
     )
-    checked = materialize(with_price(spread(quotes, "seq")).withColumn("verdict", fault))
+    return materialize(with_price(spread(quotes, "seq")).withColumn("verdict", fault))
+
+
+def with_verdict(quotes: DataFrame, pattern: str = SYMBOL_PATTERN, checked: DataFrame | None = None) -> DataFrame:
+    """Add ``price``, ``clean_name`` and ``verdict``: the first cleaning rule that a quote breaks, or kept.
+
+    Among the otherwise sound quotes of one symbol and instant, the last to land is kept. Kept quotes
+    get their symbol's latest name in capitals. Each rule is applied once and its outcome stored, so
+    the result is cheap to read several times. Only quotes that may repeat an instant or bear an outdated
+    name are shuffled whole. They are set aside in one pass, along with the faulty ones, so asking for the
+    quotes that aren't kept reads no others. A caller that has the ``checked_quotes`` passes them as ``checked``.
+    """
+    if checked is None:
+        checked = checked_quotes(quotes, pattern)
     is_sound = F.col("verdict").isNull()
     sound = checked.where(is_sound)
     repeats, uses = repeated_instants(sound).drop("n_rows"), name_uses(sound).select(*NAMING, "last_use")

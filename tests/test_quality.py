@@ -2,10 +2,25 @@
 
 import pytest
 
-from tapeloom.loading.cleaning import clean
+from tapeloom.loading.cleaning import clean, clean_warehouse
+from tapeloom.loading.landing import land_archive
 from tapeloom.plans import quality
 from tapeloom.session import changed_settings
-from tests.support import AS_IF_HUGE, deliver, largest_shuffle_reads, quote, quotes_of, rows, scanned_rows, values
+from tapeloom.sources.archive import Archive
+from tapeloom.sources.json_snapshots import decode_json
+from tests.support import (
+    AS_IF_HUGE,
+    deliver,
+    largest_shuffle_reads,
+    plans_run_by,
+    quote,
+    quotes_of,
+    rows,
+    scanned_rows,
+    snapshot,
+    table,
+    values,
+)
 
 QUOTES = (
     quote("09:00", name="Old", last="1(c)"),
@@ -101,6 +116,23 @@ def test_cleaning_accounts_for_nulls_and_for_rows_that_come_twice(spark, store,
     ]
 
 
+def test_a_warehouse_is_scored_without_reading_its_landed_quotes_again(spark, warehouse):
+    files = [
+        snapshot("09:00", ("A", "Acme", 1, 1), ("A", "Acme", 1, 1), (None, None, None, None)),
+        snapshot("09:00", ("A", "ACME", 2, 1), feed="peapme"),
+    ]
+    land_archive(Archive(table(spark, "snapshot_files", files), decode_json), warehouse.set_up())
+
+    with plans_run_by(spark) as plans:
+        days = clean_warehouse(spark, warehouse.location)
+
+    assert rows(days, "symbol", "n_quotes", "n_kept", "close") == [(None, 1, 0, None), ("A", 3, 1, 2)]
+    scores = rows(warehouse.read("quality_scorecard"), "feed", "n_quotes", "n_missing", "n_name", "n_duplicate")
+    assert scores == [("compA", 3, 1, 2, 2), ("peapme", 1, 0, 0, 0)]
+    # Once each to list the files, to apply the rules and to be counted.
+    assert 0 < sum("Scan" in line and "/landed_quotes" in line for plan in plans for line in plan) <= 3
+
+
 def test_missing_values_are_counted_and_dropped(spark, data_dir, store):
     assert rows(quality.dq_missing(spark, data_dir, store.location)) == [(5, "compA", ["name", "last_raw"])]
     assert rows(store.read("missing_counts"), "symbol", "name", "last_raw", "volume") == [(0, 1, 1, 0)]
